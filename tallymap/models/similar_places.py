@@ -18,6 +18,7 @@ from tallymap.models.party_mix import PartyMixes
 from tallymap.operators.ranking import top_per_group
 from tallymap.schemas import PLACE
 from tallymap.session import shuffle_partitions
+from tallymap.sources.tables import empty_table
 from tallymap.storage.scratch import materialize
 
 SHARD_PLACES = 20_000
@@ -61,7 +62,7 @@ def similar_places(
         probes = _probes_needed(drawn[pivot_count:], members, cells, matches, recall)
         found = _search(seekers, members, cells, probes, matches, shard_places)
     else:
-        found = places.sparkSession.createDataFrame([], _MATCHES)
+        found = empty_table(places.sparkSession, _MATCHES)
 
     others = places.select("id", *PLACE).toDF("other_id", "other_municipio", "other_place_key")
     return (

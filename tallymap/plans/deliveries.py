@@ -12,6 +12,7 @@ from tallymap.operators.lines import all_present
 from tallymap.operators.ranking import top_per_group
 from tallymap.schemas import SECTION, TABLES, ddl
 from tallymap.sources.csv_files import FILE_COLUMNS, TALLY_LAYOUT, CsvScan, scan_deliveries
+from tallymap.sources.tables import empty_table
 from tallymap.storage.batch_table import BatchTable
 from tallymap.storage.scratch import materialize
 
@@ -28,15 +29,13 @@ class TallyStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
         self._table = BatchTable(spark, root, SECTION)
 
     def initialize(self, lines: DataFrame) -> None:
         """Start from ``lines``, which may be empty. Does nothing if the store already exists."""
         if not self._table.exists():
-            self._table.write(
-                _as_stored(lines), ledger=self._empty(_LEDGER), quarantine=self._empty(_QUARANTINE)
-            )
+            ledger, quarantine = (empty_table(lines.sparkSession, it) for it in (_LEDGER, _QUARANTINE))
+            self._table.write(_as_stored(lines), ledger=ledger, quarantine=quarantine)
 
     def lines(self) -> DataFrame:
         """The merged table. A delivered line's ``line_no`` is its number within its file."""
@@ -75,9 +74,6 @@ class TallyStore:
         )
         return loaded
 
-    def _empty(self, schema: str) -> DataFrame:
-        return self._spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>")))
-
 
 def _as_stored(lines: DataFrame) -> DataFrame:
     return lines.select(

@@ -6,7 +6,6 @@ be traceable, so lines are split here, with built-in expressions only. One recor
 """
 
 import re
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from tallymap import schemas
 from tallymap.operators.joins import join_by_key
 from tallymap.sources.encodings import decode
+from tallymap.sources.listing import file_name, numbered_files
 from tallymap.sources.tables import spread
 from tallymap.storage.scratch import materialize
 
@@ -92,7 +92,7 @@ def scan_deliveries(
         decode(content, "utf-8")
     )
     files = deliveries.select(
-        *FILE_COLUMNS, F.length(content).alias("size"), F.split(text, "\r?\n").alias("lines")
+        *FILE_COLUMNS, (F.length(content) == 0).alias("is_empty"), F.split(text, "\r?\n").alias("lines")
     ).withColumns({"header": F.get("lines", 0), "decodes": F.isnotnull("lines")})
     lines = _read_headers(files, layout, separator).select(
         *FILE_COLUMNS,
@@ -106,7 +106,7 @@ def scan_deliveries(
 
 def scan_paths(
     spark: SparkSession,
-    paths: str | Sequence[str],
+    paths: str | list[str],
     layout: CsvLayout,
     separator: str = DEFAULT_SEPARATOR,
     encoding: str | None = None,
@@ -116,28 +116,23 @@ def scan_paths(
     A large file is split among many tasks. A first pass counts each split's lines, finds the
     headers and checks the encoding, and a second pass parses.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.text(paths, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file_name"),
+    source = spark.read.text(paths, lineSep="\n")
+    raw = source.select(
+        file_name(),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.regexp_replace(decode(F.col("value").cast("binary"), encoding), r"\r\z", "").alias("text"),
     )
     splits = materialize(_describe_splits(raw, layout))
-    listing = (
-        spark.read.format("binaryFile")
-        .load(paths)
-        .select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("modificationTime").alias("sent_at"),
-            F.col("length").alias("size"),
-        )
-        .withColumn("file_id", F.row_number().over(Window.orderBy("file_name")).cast("bigint"))
-    )
     contents = splits.groupBy("file_name").agg(
         F.min_by("header", "split").alias("header"), F.bool_and("decodes").alias("decodes")
     )
-    files = _read_headers(listing.join(contents, "file_name", "left"), layout, separator)
+    files = (
+        numbered_files(source)
+        .join(contents, "file_name", "left")
+        .withColumns({"is_empty": F.isnull("decodes"), "sent_at": F.lit(None).cast("timestamp")})
+        .transform(_read_headers, layout, separator)
+    )
     files = materialize(files.select(*FILE_COLUMNS, "reason", "shape"))
 
     index = F.col("serial") - F.col("first_serial")
@@ -183,7 +178,7 @@ def _read_headers(files: DataFrame, layout: CsvLayout, separator: str) -> DataFr
     )
     required = F.lit([name.upper() for name in layout.required])
     reason = (
-        F.when(F.col("size") == 0, EMPTY)
+        F.when(F.col("is_empty"), EMPTY)
         .when(~F.col("decodes"), UNDECODABLE)
         .when(F.isnull("names") | (F.size(F.array_except(required, "names")) > 0), MISSING_COLUMNS)
     )

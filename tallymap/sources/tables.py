@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallymap.schemas import TABLES, ddl
 
@@ -18,6 +19,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>")))
+
+
 def spread(rows: DataFrame, source: DataFrame) -> DataFrame:
     """Deal ``rows`` out to all cores if their ``source`` has too few partitions to busy them.
 

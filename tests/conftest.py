@@ -1,8 +1,8 @@
 import pytest
 
 from tallymap.session import get_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests import odd_election
+from tests.support import sample_data, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,3 +17,34 @@ def spark(tmp_path_factory):
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_election.build())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session", params=["odd", "sample"])
+def data_dir(request, odd_data) -> str:
+    """The made-up odd election, and then the smallest sample."""
+    return odd_data if request.param == "odd" else sample_data("sf0.001")
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
+            before.setdefault(name, spark.conf.get(name))
+            spark.conf.set(name, value)
+
+    yield apply
+    for name, value in before.items():
+        spark.conf.set(name, value)

@@ -111,7 +111,7 @@ def assert_rows(actual: Sequence[tuple], expected: Iterable[tuple], tolerance: f
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gives."""
     actual, expected = frame.toArrow(), pa.table(database(data_dir).sql(sql))
-    assert actual.column_names == expected.column_names
+    assert actual.column_names == expected.column_names, actual.column_names
     for found, wanted in zip(actual.schema, expected.schema):
         if not (pa.types.is_nested(found.type) or pa.types.is_timestamp(found.type)):
             assert found.type == wanted.type, f"{found.name}: {found.type} != {wanted.type}"
