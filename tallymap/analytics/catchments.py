@@ -22,8 +22,9 @@ CATCHMENT_PROPERTIES = ["location_id", "area_m2", "perimeter_m"]
 _TOWN = ["cd_municipio"]
 _PLANE = ("x", "y")
 _SEEDS_EACH_WAY = 12
-_CUTS_PER_PASS = 64
-_REACH_GROWTH = 8
+_CUTS_PER_PASS = 256
+_FIRST_REACH = 2
+_REACH_GROWTH = 16
 _TOLERANCE_M = 1e-7
 
 
@@ -61,6 +62,7 @@ def _sites(places: DataFrame, municipalities: DataFrame) -> DataFrame:
             "lat",
             "lon",
             "x_scale",
+            F.hypot((east - west) * x_scale + 1, (north - south) * y_scale + 1).alias("diagonal"),
             ((F.col("lon") - west) * x_scale).alias("x"),
             ((F.col("lat") - south) * y_scale).alias("y"),
             F.array(
@@ -76,19 +78,19 @@ def _sites(places: DataFrame, municipalities: DataFrame) -> DataFrame:
 def _seeded(sites: DataFrame) -> DataFrame:
     """Cut each cell by its neighbours along a curve, whose spacing also sets its first ``reach``."""
     seeds = F.sort_array(F.transform("nearby", _as_rival))
-    spacing = F.get("seeds", _SEEDS_EACH_WAY)["distance"]
+    spacing = F.get("rivals", _SEEDS_EACH_WAY)["distance"]
     return (
         proximity.with_curve_neighbours(sites, _TOWN, _PLANE, _SEEDS_EACH_WAY)
-        .withColumn("seeds", seeds)
-        .withColumn("ring", _cut(F.col("ring"), F.col("seeds")))
-        .withColumn("reach", F.coalesce(spacing * _REACH_GROWTH, F.lit(float("inf"))))
-        .drop("nearby", "seeds")
+        .withColumn("rivals", seeds)
+        .withColumn("ring", _cut_ring())
+        .withColumn("reach", F.coalesce(spacing * _FIRST_REACH, F.lit(float("inf"))))
+        .drop("nearby", "rivals")
     )
 
 
 def _cut_further(cells: DataFrame, sites: DataFrame, cuts_per_pass: int) -> DataFrame:
     """Apply the nearest cuts within reach. Cuts beyond ``cuts_per_pass`` wait for the next pass."""
-    cells = cells.withColumn("radius", F.least("reach", _influence(F.col("ring"))))
+    cells = cells.withColumn("radius", F.least("reach", _influence()))
     cutting = (
         proximity.within_radius(
             cells.select("location_id", *_TOWN, *_PLANE, "radius", "ring"), sites, _TOWN, "radius", _PLANE
@@ -106,8 +108,8 @@ def _cut_further(cells: DataFrame, sites: DataFrame, cuts_per_pass: int) -> Data
     return (
         cells.join(rivals, "location_id", "left")
         .withColumn("rivals", F.coalesce("rivals", F.array()))
-        .withColumn("ring", _cut(F.col("ring"), F.col("rivals")))
-        .withColumn("final", exhausted & (_influence(F.col("ring")) <= F.col("reach")))
+        .withColumn("ring", _cut_ring())
+        .withColumn("final", exhausted & (_influence() <= F.col("reach")))
         .withColumn("reach", F.col("reach") * F.when(exhausted, _REACH_GROWTH).otherwise(1))
         .drop("rivals", "radius")
     )
@@ -143,9 +145,10 @@ def _as_rival(other: Column) -> Column:
     return F.struct(F.sqrt(x * x + y * y).alias("distance"), x.alias("x"), y.alias("y"))
 
 
-def _influence(ring: Column) -> Column:
-    """How far away a site can be and still cut this ring."""
-    return 2 * F.array_max(F.transform(ring, lambda corner: F.hypot(corner["x"], corner["y"])))
+def _influence() -> Column:
+    """How far away a site of the box can be and still cut the ``ring``."""
+    farthest_corner = F.array_max(F.transform("ring", lambda corner: F.hypot(corner["x"], corner["y"])))
+    return F.least(2 * farthest_corner, "diagonal")
 
 
 def _following(ring: Column) -> Column:
@@ -161,8 +164,8 @@ def _cuts(ring: Column, rival: Column) -> Column:
     return F.exists(ring, lambda corner: _overreach(corner, rival) > _TOLERANCE_M * rival["distance"])
 
 
-def _cut(ring: Column, rivals: Column) -> Column:
-    """Sutherland-Hodgman clipping of a convex ring by the bisector towards each rival."""
+def _cut_ring() -> Column:
+    """Sutherland-Hodgman clipping of the ``ring`` by the bisector towards each of the ``rivals``."""
 
     def clip(ring: Column, rival: Column) -> Column:
         def remains_of_edge(a: Column, b: Column) -> Column:
@@ -174,4 +177,4 @@ def _cut(ring: Column, rivals: Column) -> Column:
         remains = F.flatten(F.zip_with(ring, _following(ring), remains_of_edge))
         return F.when(_cuts(ring, rival), F.array_compact(remains)).otherwise(ring)
 
-    return F.aggregate(rivals, ring, clip)
+    return F.aggregate("rivals", "ring", clip)

@@ -32,14 +32,11 @@ def closest_rivals(lines: DataFrame, rivals: int = 5, tile_cells: int = TILE_CEL
     Only candidates who share a place are rivals. ``tile_cells`` bounds a tile's candidates times
     its places.
     """
-    votes = (
-        at_known_places(scoring_lines(lines, COUNCIL).where(is_candidate()))
-        .groupBy(*CANDIDATE, "place_key")
-        .agg(vote_sum().alias("votes"))
-    )
+    counted = at_known_places(scoring_lines(lines, COUNCIL).where(is_candidate()))
+    votes = counted.groupBy(*CANDIDATE, "place_key").agg(vote_sum().alias("votes"))
     norms = votes.groupBy(*CANDIDATE).agg(F.sqrt(F.sum(F.pow("votes", 2))).alias("norm"))
     cells = F.approx_count_distinct("sq_candidato") * F.approx_count_distinct("place_key")
-    sizes = votes.groupBy("cd_municipio").agg(F.ceil(cells / tile_cells).alias("tiles"))
+    sizes = counted.groupBy("cd_municipio").agg(F.ceil(cells / tile_cells).alias("tiles"))
     tile = ["cd_municipio", "tile"]
     pairs = (
         join_by_key(join_by_key(votes, norms, CANDIDATE), sizes, ["cd_municipio"])

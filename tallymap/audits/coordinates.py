@@ -1,9 +1,10 @@
 """Checks of the points in the place register."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions import geo
+from tallymap.operators.geocoding import with_box
 from tallymap.operators.joins import join_by_key
 from tallymap.operators.lines import all_present
 from tallymap.operators.ranking import exact_median
@@ -58,3 +59,37 @@ def misplaced(
         *town, F.greatest(F.col("median") * factor, F.lit(min_limit_m)).alias("limit_m")
     )
     return join_by_key(measured, limits, town).where(F.col("distance_m") > F.col("limit_m"))
+
+
+def repairs(places: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Points outside their box, with the typing ``mistake`` whose undoing puts them inside.
+
+    Clamping would put such a place on the edge of the map; the repair puts it where it belongs.
+    The mistake and the repaired point are null if no common slip explains the point.
+    """
+    lat, lon = F.col("lat"), F.col("lon")
+
+    def rescaled(value: Column, low: str, high: str) -> Column:
+        shifts = (value / 10.0**digits for digits in range(8))
+        return F.coalesce(*(F.when(shifted.between(F.col(low), F.col(high)), shifted) for shifted in shifts))
+
+    undone = [
+        ("swapped_axes", lon, lat),
+        ("wrong_sign", -lat, lon),
+        ("wrong_sign", lat, -lon),
+        ("wrong_sign", -lat, -lon),
+        ("decimal_point", rescaled(lat, "south", "north"), rescaled(lon, "west", "east")),
+    ]
+    attempts = (
+        F.when(
+            geo.is_in_box(y, x),
+            F.struct(F.lit(mistake).alias("mistake"), y.alias("repaired_lat"), x.alias("repaired_lon")),
+        )
+        for mistake, y, x in undone
+    )
+    return (
+        with_box(places.where(~geo.is_pending()), municipalities)
+        .where(~geo.is_in_box(lat, lon))
+        .withColumn("repair", F.coalesce(*attempts))
+        .select("location_id", "cd_municipio", "lat", "lon", "repair.*")
+    )

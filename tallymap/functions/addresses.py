@@ -7,11 +7,6 @@ from pyspark.sql import functions as F
 TIDY_RULES = ((r",\s*,", ", "), (r"\s+", " "))
 
 
-def _strip(text: Column) -> Column:
-    """Drop outer Unicode white space; ``trim`` only knows the plain space."""
-    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s+\z", "")
-
-
 def with_suffix(address: Column | str, suffix: Column | str) -> Column:
     """The street address followed by its town. A null suffix adds nothing."""
     return F.concat(address, F.coalesce(suffix, F.lit("")))
@@ -22,7 +17,8 @@ def published_address(address: Column | str, suffix: Column | str) -> Column:
     text = with_suffix(address, suffix)
     for pattern, replacement in TIDY_RULES:
         text = F.regexp_replace(text, rf"(?sU)\A(.*?){pattern}", f"$1{replacement}")
-    return _strip(text)
+    # ``trim`` only knows the plain space, and other white space may be left.
+    return F.regexp_replace(text, r"(?U)\A\s+|(?<!\s)\s+\z", "")
 
 
 def lookup_text(address: Column | str) -> Column:
@@ -30,7 +26,7 @@ def lookup_text(address: Column | str) -> Column:
     text = F.coalesce(address, F.lit(""))
     for pattern, replacement in TIDY_RULES:
         text = F.regexp_replace(text, f"(?U){pattern}", replacement)
-    return F.btrim(_strip(text), F.lit(",")).alias("lookup_text")
+    return F.btrim(F.trim(text), F.lit(",")).alias("lookup_text")
 
 
 def folded(text: Column | str) -> Column:

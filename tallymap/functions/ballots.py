@@ -17,10 +17,13 @@ SPOILED_LABEL = "NULO"
 BLANK_OR_SPOILED_LABEL = "BRANCO/NULO"
 PARTY_LIST_PREFIX = "Legenda: "
 
+# What stands between the name and the address in a place key.
+KEY_JOINT = ", "
+
 
 def place_key() -> Column:
     """``<name>, <address>`` as typed; null if either is. It holds within one municipality."""
-    return F.concat("nm_local_votacao", F.lit(", "), "ds_local_votacao_endereco").alias("place_key")
+    return F.concat("nm_local_votacao", F.lit(KEY_JOINT), "ds_local_votacao_endereco").alias("place_key")
 
 
 def party_number() -> Column:

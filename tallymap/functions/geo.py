@@ -37,11 +37,9 @@ def is_mappable() -> Column:
     return is_within(WEB_MAP_MAX_LAT) & (F.col("lat") != 0) & (F.col("lon") != 0)
 
 
-def is_in_box() -> Column:
+def is_in_box(lat: Column, lon: Column) -> Column:
     """True if the point lies in the row's box, edges included."""
-    return F.col("lat").between(F.col("south"), F.col("north")) & F.col("lon").between(
-        F.col("west"), F.col("east")
-    )
+    return lat.between(F.col("south"), F.col("north")) & lon.between(F.col("west"), F.col("east"))
 
 
 def clamp_to_box(lat: Column, lon: Column) -> tuple[Column, Column]:

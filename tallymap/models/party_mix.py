@@ -123,13 +123,19 @@ def main_axes(mixes: PartyMixes, axes: int = 2) -> Fitted:
         _total(F.zip_with(centred, _numbers(weights), lambda a, b: a * b)).alias(f"score_{number}")
         for number, (weights, _) in enumerate(components, start=1)
     ]
-    model = places.sparkSession.createDataFrame(
-        [
-            (number, party, weight, share * total_variance, share)
-            for number, (weights, share) in enumerate(components, start=1)
-            for party, weight in zip(mixes.parties, weights)
-        ],
-        "component int, party string, weight double, explained_variance double, explained_share double",
+    described = (
+        F.struct(
+            F.lit(number).alias("component"),
+            F.lit(share * total_variance).alias("explained_variance"),
+            F.lit(share).alias("explained_share"),
+            F.map_from_arrays(_texts(mixes.parties), _numbers(weights)).alias("weights"),
+        )
+        for number, (weights, share) in enumerate(components, start=1)
+    )
+    model = (
+        places.sparkSession.tvf.inline(F.array(*described))
+        .select("*", F.explode("weights").alias("party", "weight"))
+        .drop("weights")
     )
     return Fitted(mixes.places.select(*PLACE, "votes", *scores), model)
 

@@ -18,6 +18,7 @@ from tallymap.operators.geocoding import address_book, with_lookup_text
 from tallymap.operators.joins import join_by_key
 from tallymap.operators.lines import all_present
 from tallymap.operators.ranking import top_per_group
+from tallymap.session import shuffle_partitions
 from tallymap.storage.scratch import materialize
 
 DEFAULT_MAX_EDITS = 3
@@ -46,6 +47,8 @@ def fuzzy_matches(
     hits = _with_suffixes(book.withColumnRenamed("lookup_text", "matched_text"), missed)
     close = (
         _asked(questions, max_edits)
+        # Spark's size estimates overlook the signatures, and might have it broadcast either side.
+        .hint("merge")
         .join(_filed(hits, max_edits), ["signature", "address_suffix"])
         .withColumn("edits", F.levenshtein("lookup_text", "matched_text", max_edits))
         .where(F.col("edits") >= 0)
@@ -109,7 +112,8 @@ def _with_signatures(
         "street", first, piece(first, first_shift), second, piece(second, second_shift)
     )
     return (
-        rows.withColumn("own_street", F.length(text) - F.length("address_suffix"))
+        rows.repartition(shuffle_partitions(rows.sparkSession), text)
+        .withColumn("own_street", F.length(text) - F.length("address_suffix"))
         .withColumn("alignment", F.explode(table))
         .withColumn("street", F.col("own_street") - longer)
         .select(*rows.columns, signature.alias("signature"))

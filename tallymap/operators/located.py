@@ -1,6 +1,7 @@
 """Tie the place register's points to the tally lines, which name a place only by its spelling."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tallymap.functions.ballots import vote_sum
 from tallymap.functions.geo import is_in_box
@@ -17,7 +18,7 @@ def listed_once(places: DataFrame) -> DataFrame:
 
 def inside_box(places: DataFrame, municipalities: DataFrame) -> DataFrame:
     """The places that lie in their municipality's box, with its edges."""
-    return with_box(places, municipalities).where(is_in_box())
+    return with_box(places, municipalities).where(is_in_box(F.col("lat"), F.col("lon")))
 
 
 def votes_by_spelling(lines: DataFrame, option: Column | str) -> DataFrame:

@@ -27,11 +27,13 @@ def with_curve_neighbours(
     They are usually close but not surely the closest, which makes them a cheap first bound for an
     exact search. The curve is cut into ranges, so a hot group spans many tasks.
     """
+    tasks = shuffle_partitions(points.sparkSession)
     along_curve = Window.partitionBy(*group, "_range").orderBy("_z").rowsBetween(-each_way, each_way)
     return (
         points.withColumn("_z", geo.z_order())
-        .repartitionByRange(*group, "_z")
+        .repartitionByRange(tasks, *group, "_z")
         .withColumn("_range", F.spark_partition_id())
+        .repartitionById(tasks, "_range")
         .withColumn("nearby", F.collect_list(F.struct(*axes)).over(along_curve))
         .drop("_z", "_range")
     )
@@ -76,6 +78,8 @@ def within_radius(
     )
     return (
         probes.repartition(shuffle_partitions(probes.sparkSession), *cell, "_shard")
+        # A broadcast of the probes would leave all pairing to the few tasks that hold the targets.
+        .hint("merge")
         .join(entries.drop("_shards"), [*cell, "_shard"])
         .where(squared_distance(F.col("other"), axes) <= reach * reach)
         .drop(*cell[len(group) :], "_shards", "_shard")

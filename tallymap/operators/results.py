@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.addresses import published_address
-from tallymap.functions.ballots import is_valid, place_key, published_share, vote_sum
+from tallymap.functions.ballots import KEY_JOINT, is_valid, place_key, published_share, vote_sum
 from tallymap.operators.labels import with_labels
 from tallymap.operators.lines import all_present, at_known_places, for_offices, valid_lines
 from tallymap.operators.ranking import with_position
@@ -98,6 +98,23 @@ def office_results(
     return with_proportion(tally(for_offices(lines, offices), ["nr_votavel", "ds_cargo"]), precision)
 
 
+def first_spellings(lines: DataFrame, order: Column | str = "line_no") -> DataFrame:
+    """The places that ``tally`` would name, at a fraction of its cost when votes are not needed."""
+    # The length of the name says where the key divides, and unlike the name it is a number.
+    return (
+        at_known_places(lines)
+        .groupBy(*PLACE, "sq_candidato")
+        .agg(F.min_by(F.length("nm_local_votacao"), order).alias("divide"))
+        .select(*PLACE, "divide")
+        .distinct()
+        .select(
+            *PLACE,
+            F.left("place_key", "divide").alias("nm_local_votacao"),
+            F.substr("place_key", F.col("divide") + len(KEY_JOINT) + 1).alias("ds_local_votacao_endereco"),
+        )
+    )
+
+
 def distinct_places(tallies: DataFrame, municipalities: DataFrame) -> DataFrame:
     """The places that the tallies name, with their published addresses."""
     return (
@@ -122,6 +139,17 @@ def place_directory(tallies: DataFrame, municipalities: DataFrame) -> DataFrame:
     return numbered.select("cd_municipio", "location_id", *order)
 
 
+def crosswalk(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Each place's id in two directories, null where one lacks it.
+
+    Ids shift whenever the set of places changes, so links and coordinates that were stored by id
+    can only be carried from one publication to the next through this table.
+    """
+    return earlier.withColumnRenamed("location_id", "earlier_id").join(
+        later.withColumnRenamed("location_id", "later_id"), [*PLACE, "address", "name"], "full"
+    )
+
+
 def with_location_id(rows: DataFrame, directory: DataFrame) -> DataFrame:
     """Add the place's id: null without a place, and one row per id if a key has several."""
     return rows.join(directory.select(*PLACE, "location_id"), PLACE, "left")

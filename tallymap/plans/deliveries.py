@@ -49,12 +49,14 @@ class TallyStore:
 
     def load(self, deliveries: DataFrame) -> int:
         """Load the files that the ledger lacks, and return how many they were."""
-        fresh = deliveries.join(self.loaded_files().select("file_id"), "file_id", "anti")
-        ledger = materialize(fresh.select(*FILE_COLUMNS))
-        if not (loaded := ledger.count()):
+        ledger = materialize(deliveries.select(*FILE_COLUMNS).join(self.loaded_files(), "file_id", "anti"))
+        loaded, first, last = ledger.agg(F.count("*"), F.min("file_id"), F.max("file_id")).first()
+        if not loaded:
             return 0
 
-        scan = scan_deliveries(fresh, TALLY_LAYOUT).materialized()
+        # Ids grow with receipt, so this range keeps the scan away from the history already loaded.
+        recent = deliveries.where(F.col("file_id").between(first, last))
+        scan = scan_deliveries(recent, TALLY_LAYOUT, only=ledger).materialized()
         offered = _as_stored(
             scan.accepted("sent_at")
             .where(all_present(*SECTION))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallymap.audits import coordinates, registry, tallies
+from tallymap.audits import coordinates, map_gaps, registry, tallies
 from tallymap.operators.identities import resolve_sites
 from tallymap.sources.tables import read_table, read_tables
 
@@ -47,6 +47,16 @@ def misplaced_places(spark: SparkSession, data_dir: str) -> DataFrame:
     return coordinates.misplaced(read_table(spark, data_dir, "places"))
 
 
+def coordinate_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Points outside their box, and the typing mistake that would explain each."""
+    return coordinates.repairs(*read_tables(spark, data_dir, "places", "municipalities"))
+
+
+def unmapped_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each municipality's valid votes the map cannot show, and why."""
+    return map_gaps.unmapped_votes(*read_tables(spark, data_dir, "votes", "gazetteer", "municipalities"))
+
+
 def resolve_place_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings of polling places grouped into sites, so that one site gets one marker."""
     return resolve_sites(read_table(spark, data_dir, "votes"))

@@ -79,6 +79,40 @@ FROM (SELECT location_id, cd_municipio, {sql.distance("mapped", "centres")} AS d
 QUALIFY distance_m > limit_m
 """
 
+COORDINATE_REPAIRS = f"""
+WITH outside AS (
+    SELECT * FROM places JOIN municipalities USING (cd_municipio)
+    WHERE NOT {sql.IS_PENDING} AND NOT (lat BETWEEN south AND north AND lon BETWEEN west AND east)),
+attempts AS (
+    SELECT *, [0] AS turn, 'swapped_axes' AS mistake, lon AS y, lat AS x FROM outside
+    UNION ALL SELECT outside.*, [n], 'wrong_sign', a * lat, b * lon
+    FROM outside, (VALUES (1, -1, 1), (2, 1, -1), (3, -1, -1)) signs(n, a, b)
+    UNION ALL SELECT outside.*, [4, a, b], 'decimal_point', lat / pow(10, a), lon / pow(10, b)
+    FROM outside, range(8) lat_digits(a), range(8) lon_digits(b)),
+repairs AS (
+    SELECT location_id, mistake, y AS repaired_lat, x AS repaired_lon
+    FROM attempts WHERE y BETWEEN south AND north AND x BETWEEN west AND east
+    QUALIFY turn = min(turn) OVER (PARTITION BY location_id))
+SELECT location_id, cd_municipio, lat, lon, mistake, repaired_lat, repaired_lon
+FROM outside LEFT JOIN repairs USING (location_id)
+"""
+
+UNMAPPED_VOTES = f"""
+WITH {sql.BEST_HITS},
+addressed AS (
+    SELECT *, {sql.lookup_text(sql.PUBLISHED_ADDRESS)} AS lookup_text, coalesce(qt_votos, 0) AS n,
+           {sql.PLACE_KEY} IS NOT NULL AS placed, NULL::DOUBLE AS lat, NULL::DOUBLE AS lon
+    FROM votes LEFT JOIN municipalities USING (cd_municipio)
+    WHERE {sql.IS_VALID} AND cd_municipio IS NOT NULL),
+{sql.looked_up("addressed")}
+SELECT cd_municipio, sum(n)::BIGINT AS valid_votes, sum(if(placed, 0, n))::BIGINT AS placeless,
+       sum(if(placed AND lat IS NULL, n, 0))::BIGINT AS missed,
+       sum(if(placed AND NOT (lat BETWEEN south AND north AND lon BETWEEN west AND east), n, 0))::BIGINT
+       AS misplaced,
+       100 * (valid_votes - placeless - missed - misplaced) / nullif(valid_votes, 0) AS mapped_share
+FROM looked_up GROUP BY cd_municipio
+"""
+
 RESOLVE_PLACE_IDENTITIES = rf"""
 WITH RECURSIVE {sql.SPELLINGS},
 folded AS MATERIALIZED (

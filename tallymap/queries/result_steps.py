@@ -1,6 +1,6 @@
 """The results job step by step, to trace a published figure back to its lines."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -156,7 +156,7 @@ def shown_parties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places that the tallies name."""
-    return results.distinct_places(_place_tallies(spark, data_dir), _municipalities(spark, data_dir))
+    return results.distinct_places(_spellings(spark, data_dir), _municipalities(spark, data_dir))
 
 
 def sorted_places(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,13 +166,13 @@ def sorted_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place key's ids within its municipality."""
-    directory = results.place_directory(_place_tallies(spark, data_dir), _municipalities(spark, data_dir))
+    directory = results.place_directory(_spellings(spark, data_dir), _municipalities(spark, data_dir))
     return directory.select(*PLACE, "location_id")
 
 
 def tallies_with_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tallies with the id of their place."""
-    located = results.with_location_id(_place_tallies(spark, data_dir), location_ids(spark, data_dir))
+    located = results.with_location_id(tallies_with_totals(spark, data_dir), location_ids(spark, data_dir))
     return located.select(*_RESULT, "location_id", "votes")
 
 
@@ -214,14 +214,14 @@ def written_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _published_by(query, spark: SparkSession, data_dir: str) -> str:
+def _published_by(query: Callable, spark: SparkSession, data_dir: str) -> str:
     root = scratch_folder(spark, "trace")
     query(spark, data_dir, root)
     return Versions(spark, root).current()
 
 
-def _place_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return results.tally(_votes(spark, data_dir), PLACE_TEXTS)
+def _spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return results.first_spellings(_votes(spark, data_dir))
 
 
 def _delivered(spark: SparkSession, data_dir: str) -> CsvScan:

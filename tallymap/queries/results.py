@@ -9,7 +9,7 @@ from tallymap.functions.ballots import COUNCIL
 from tallymap.operators import labels, results
 from tallymap.operators.lines import in_municipality
 from tallymap.plans import election_results, national_results, results_map
-from tallymap.schemas import CANDIDATE, PLACE_TEXTS
+from tallymap.schemas import CANDIDATE
 from tallymap.sinks import products
 from tallymap.sources.tables import read_table, read_tables, table_path
 from tallymap.storage.scratch import scratch_folder
@@ -45,12 +45,18 @@ def ballot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_directory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Number each municipality's polling places and publish them as lists ready for geocoding."""
     lines, municipalities = read_tables(spark, data_dir, "votes", "municipalities")
-    directory = results.place_directory(results.tally(lines, PLACE_TEXTS), municipalities)
+    directory = results.place_directory(results.first_spellings(lines), municipalities)
     with Versions(spark, output or scratch_folder(spark, "place-lists")).new() as folder:
         products.write_place_lists(directory, folder, products.place_record())
     return directory
 
 
+def location_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each polling place's id on the map of the first vote and on the map of the runoff."""
+    municipalities, *votes = read_tables(spark, data_dir, "municipalities", "votes", "runoff_votes")
+    return results.crosswalk(*(results.place_directory(results.first_spellings(it), municipalities) for it in votes))
+
+
 def export_candidate_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one JSON array of votes and shares per candidate, and read the arrays back."""
     with Versions(spark, output or scratch_folder(spark, "records")).new() as folder:

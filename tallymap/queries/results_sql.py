@@ -6,6 +6,13 @@ CANDIDATE_PLACE_RESULTS = f"WITH {sql.RESULTS} SELECT * FROM results"
 
 PLACE_DIRECTORY = f"WITH {sql.RESULTS} SELECT * FROM directory"
 
+LOCATION_ID_CROSSWALK = f"""
+SELECT cd_municipio, place_key, address, name, a.location_id AS earlier_id, b.location_id AS later_id
+FROM ({PLACE_DIRECTORY}) a
+FULL JOIN (WITH {sql.results("runoff_votes", "candidates", "line_no")} SELECT * FROM directory) b
+USING (cd_municipio, place_key, address, name)
+"""
+
 CANDIDATE_SUMMARY = f"WITH {sql.RESULTS} SELECT * FROM summary"
 
 OFFICE_RESULTS = f"""

@@ -84,14 +84,21 @@ class CsvScan:
 
 
 def scan_deliveries(
-    deliveries: DataFrame, layout: CsvLayout, separator: str = DEFAULT_SEPARATOR
+    deliveries: DataFrame,
+    layout: CsvLayout,
+    separator: str = DEFAULT_SEPARATOR,
+    only: DataFrame | None = None,
 ) -> CsvScan:
-    """Parse a table that holds one file per row, in Latin-1 if it says so and else in UTF-8."""
+    """Parse a table that holds one file per row, in Latin-1 if it says so and else in UTF-8.
+
+    With ``only``, just the files whose ``file_id`` it lists are parsed.
+    """
+    chosen = deliveries if only is None else deliveries.join(only, "file_id", "semi")
     content = F.col("content")
     text = F.when(F.col("encoding") == "latin1", decode(content, "latin1")).otherwise(
         decode(content, "utf-8")
     )
-    files = deliveries.select(
+    files = chosen.select(
         *FILE_COLUMNS, (F.length(content) == 0).alias("is_empty"), F.split(text, "\r?\n").alias("lines")
     ).withColumns({"header": F.get("lines", 0), "decodes": F.isnotnull("lines")})
     lines = _read_headers(files, layout, separator).select(

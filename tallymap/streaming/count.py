@@ -24,16 +24,23 @@ DEFAULT_WINDOW = "10 minutes"
 
 
 def place_shares(lines: DataFrame, root: str, precision: int = DEFAULT_PRECISION) -> StreamJob:
-    """Each candidate id's valid votes and share per place. A line updates its whole place."""
-    key = [*PLACE, "sq_candidato"]
-    votes = at_known_places(valid_lines(lines)).groupBy(*key).agg(vote_sum().alias("votes"))
+    """Each candidate id's valid votes and share per place. A line updates its whole place.
 
-    def with_shares(places: DataFrame) -> DataFrame:
-        return places.withColumn(
-            "total_votes_location", F.sum("votes").over(Window.partitionBy(*PLACE))
-        ).withColumn("proportion", rounded_share("votes", "total_votes_location", precision))
-
-    return derived(votes, root, key, PLACE, with_shares)
+    The table holds the running sums itself, so they are not kept in the state store as well.
+    """
+    table, key = BatchTable(lines.sparkSession, root, PLACE), [*PLACE, "sq_candidato"]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        votes = batch.groupBy(*key).agg(vote_sum().alias("votes"))
+        if table.exists():
+            earlier = table.read().join(batch.select(*PLACE).distinct(), PLACE, "semi")
+            both = earlier.select(*votes.columns).unionByName(votes).repartition(*PLACE)
+            votes = both.groupBy(*key).agg(F.sum("votes").alias("votes"))
+        totalled = votes.withColumn("total_votes_location", F.sum("votes").over(Window.partitionBy(*PLACE)))
+        share = rounded_share("votes", "total_votes_location", precision)
+        table.write(totalled.withColumn("proportion", share), batch_id)
+
+    return StreamJob(at_known_places(valid_lines(lines)).select(*key, "qt_votos"), table, merge, "append")
 
 
 def count_progress(lines: DataFrame, root: str, window: str = DEFAULT_WINDOW) -> StreamJob:

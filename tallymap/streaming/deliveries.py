@@ -32,7 +32,7 @@ def option_totals(deliveries: DataFrame, root: str) -> StreamJob:
         if table.exists():
             originals = join_by_key(originals, table.read_log("ledger"), _SAME_FILE, "anti")
         originals = materialize(originals)
-        scan = scan_deliveries(batch.join(originals, "file_id", "semi"), TALLY_LAYOUT).materialized()
+        scan = scan_deliveries(batch, TALLY_LAYOUT, only=originals).materialized()
         totals = (
             scan.accepted()
             .where(all_present(*_OPTION))
