@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.ballots import MAYOR, percent, vote_sum
+from tallymap.models.section_mix import section_mixes, usual_mixes, with_mended_mix
 from tallymap.operators.joins import join_by_key
-from tallymap.operators.lines import all_present, scoring_lines
+from tallymap.operators.lines import all_present, scoring_lines, valid_lines
 from tallymap.operators.sections import electorates
 from tallymap.schemas import SECTION, ZONE
 from tallymap.storage.scratch import materialize
@@ -25,37 +26,29 @@ _RACE = [*_TOWN, "nr_votavel"]
 
 def backtest(lines: DataFrame, rolls: DataFrame, early_minutes: int = 90) -> DataFrame:
     """The share after ``early_minutes``, the projection from that moment, and the final share."""
-    began = lines.agg(F.min("counted_at")).scalar()
-    elapsed_us = F.unix_micros("counted_at") - F.unix_micros(began)
-    counts = materialize(
-        scoring_lines(lines, MAYOR)
-        .where(all_present(*SECTION))
-        .withColumn("early", elapsed_us < early_minutes * 60_000_000)
-        .groupBy(*SECTION, "nr_votavel")
-        .agg(vote_sum(F.col("early")).alias("votes"), vote_sum().alias("final_votes"))
-    )
-    final = (
-        counts.groupBy(*_RACE)
-        .agg(F.sum("final_votes").alias("votes"))
-        .select(*_RACE, _share_of_race("votes").alias("final_share"))
-    )
+    elapsed_us = F.unix_micros("counted_at") - F.unix_micros(lines.agg(F.min("counted_at")).scalar())
+    mayoral = scoring_lines(lines, MAYOR).where(all_present(*SECTION))
+    final = mayoral.groupBy(*_RACE).agg(vote_sum().alias("votes"))
     return (
-        project(counts.where(F.col("votes") > 0).drop("final_votes"), rolls)
-        .join(final, _RACE)
+        project(mayoral.where(elapsed_us < early_minutes * 60_000_000), rolls)
+        .join(final.select(*_RACE, _share_of_race("votes").alias("final_share")), _RACE)
         .select(*_RACE, "early_share", "final_share", "projected_share")
     )
 
 
-def project(counts: DataFrame, rolls: DataFrame) -> DataFrame:
-    """``early_share`` and ``projected_share`` from the ``votes`` so far per section and number."""
-    fractions = counts.withColumn(
-        "fraction", F.col("votes") / F.sum("votes").over(Window.partitionBy(*SECTION))
-    )
-    weights = materialize(_section_weights(counts, rolls))
+def project(lines: DataFrame, rolls: DataFrame) -> DataFrame:
+    """Each mayoral number's ``early_share`` of the lines so far, and its ``projected_share``."""
+    reported = materialize(section_mixes(valid_lines(lines)))
+    counted = F.zeroifnull(F.try_element_at("mix", "nr_votavel")) * F.col("votes")
     return (
-        fractions.join(weights, SECTION)
+        with_mended_mix(reported, usual_mixes(reported, ZONE))
+        .join(_votes_stood_for(reported, rolls), SECTION)
+        .select("*", F.explode("mended").alias("nr_votavel", "fraction"))
         .groupBy(*_RACE)
-        .agg(F.sum("votes").alias("votes"), F.sum(F.col("fraction") * F.col("weight")).alias("expected"))
+        .agg(
+            F.sum(F.rint(counted)).alias("votes"),
+            F.sum(counted + F.col("fraction") * F.col("stands_for")).alias("expected"),
+        )
         .select(
             *_RACE,
             _share_of_race("votes").alias("early_share"),
@@ -64,9 +57,9 @@ def project(counts: DataFrame, rolls: DataFrame) -> DataFrame:
     )
 
 
-def _section_weights(counts: DataFrame, rolls: DataFrame) -> DataFrame:
-    """How many votes each reported section stands for: its own and a part of those awaited."""
-    sections = materialize(_with_awaited_votes(counts, rolls))
+def _votes_stood_for(counted: DataFrame, rolls: DataFrame) -> DataFrame:
+    """How many of the awaited votes each reported section ``stands_for``."""
+    sections = materialize(_with_awaited_votes(counted, rolls))
     reported = sections.where(all_present("votes")).select(*SECTION, "number", "votes")
     next_door = reported.select(
         *ZONE,
@@ -90,20 +83,16 @@ def _section_weights(counts: DataFrame, rolls: DataFrame) -> DataFrame:
     towns = zones.groupBy(*_TOWN).agg(
         F.try_divide(F.sum("for_zone") * MUNICIPALITY_WEIGHT, F.sum("reported")).alias("for_town")
     )
-    weight = F.col("votes") + F.col("for_neighbours") + F.col("for_zone") + F.col("for_town")
+    weight = F.col("for_neighbours") + F.col("for_zone") + F.col("for_town")
     return join_by_key(
         sections.where(all_present("votes")), join_by_key(zones, towns, _TOWN), ZONE
-    ).select(*SECTION, weight.alias("weight"))
+    ).select(*SECTION, weight.alias("stands_for"))
 
 
-def _with_awaited_votes(counts: DataFrame, rolls: DataFrame) -> DataFrame:
+def _with_awaited_votes(counted: DataFrame, rolls: DataFrame) -> DataFrame:
     """All sections, with their ``votes`` if they have reported and else the ``awaited`` ones."""
     electorate = F.when(F.col("electorate") > 0, F.col("electorate"))
-    sections = (
-        counts.groupBy(*SECTION)
-        .agg(F.sum("votes").alias("votes"))
-        .join(electorates(rolls), SECTION, "full")
-    )
+    sections = counted.select(*SECTION, "votes").join(electorates(rolls), SECTION, "full")
     towns = sections.groupBy(*_TOWN).agg(
         F.avg(F.col("votes") / electorate).alias("vote_rate"), F.avg("votes").alias("usual_votes")
     )

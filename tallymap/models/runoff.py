@@ -5,6 +5,7 @@ rates, one matrix per municipality. Spark reduces the sections to sums of produc
 fractions, so the solver sees a matrix the size of the ballot and never the sections.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,21 +13,20 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.functions.ballots import MAYOR, vote_sum
+from tallymap.models.section_mix import section_mixes, usual_mixes, with_mended_mix
 from tallymap.operators.joins import join_by_key
-from tallymap.operators.lines import all_present, for_offices, valid_lines
+from tallymap.operators.lines import valid_lines
 from tallymap.schemas import SECTION
-from tallymap.session import shuffle_partitions
+from tallymap.session import run_together, shuffle_partitions
 from tallymap.storage.scratch import materialize
 
 # Pull towards "finalists keep their voters and the rest split evenly", for small training sets.
-PREDICTION_RIDGE = 0.01
+PREDICTION_RIDGE = 0.05
+# How much a training section counts when one of its runoff lines is lost.
+DAMAGED_WEIGHT = 0.01
 
 _MAX_SOLVER_STEPS = 100_000
-_RATES = (
-    "cd_municipio string, from_option string, to_option string, sections bigint, rate double, "
-    "mean_fraction double"
-)
+_RATES = "cd_municipio string, from_option string, to_option string, sections bigint, rate double"
 
 
 class Forecast(NamedTuple):
@@ -41,8 +41,11 @@ def transfer_rates(
 
     Rates are not negative, and those of one first option add up to 1.
     """
-    sections = _paired_sections(first_lines, runoff_lines)
-    return _fit(sections, min_sections, ridge=0.0).drop("mean_fraction")
+    first, runoff = (
+        section_mixes(lines).select(*SECTION, F.col("mix").alias(name))
+        for lines, name in ((first_lines, "first"), (runoff_lines, "runoff"))
+    )
+    return _fit(first.join(runoff, SECTION).withColumn("weight", F.lit(1.0)), min_sections=min_sections)
 
 
 def predict_held_out(
@@ -52,65 +55,61 @@ def predict_held_out(
 
     ``errors`` gives the mean absolute error beside that of predicting the training mean.
     """
-    sections = materialize(_paired_sections(first_lines, valid_lines(runoff_lines)))
+    first, runoff = run_together(
+        first_lines.sparkSession,
+        (partial(materialize, section_mixes(lines)) for lines in (first_lines, valid_lines(runoff_lines))),
+    )
+    features = with_mended_mix(first, usual_mixes(first)).select(*SECTION, F.col("mended").alias("first"))
+    sections = materialize(runoff.join(features, SECTION))
+    training = sections.where(~held_out)
+    usual = materialize(usual_mixes(training).where(F.col("sections") >= min_sections))
+    weighted = with_mended_mix(training, usual).withColumns(
+        {"runoff": F.col("mix"), "weight": F.when(F.col("intact"), 1.0).otherwise(DAMAGED_WEIGHT)}
+    )
     models = (
-        _fit(sections.where(~held_out), min_sections, PREDICTION_RIDGE)
-        .groupBy("cd_municipio", F.col("to_option").alias("nr_votavel"), "mean_fraction")
+        _fit(weighted, ridge=PREDICTION_RIDGE)
+        .groupBy("cd_municipio", F.col("to_option").alias("nr_votavel"))
         .agg(F.map_from_entries(F.collect_list(F.struct("from_option", "rate"))).alias("rates"))
+        .join(usual, "cd_municipio")
+        .select("cd_municipio", "nr_votavel", "rates", F.try_element_at("usual", "nr_votavel").alias("baseline"))
     )
 
     def add_transfer(total: Column, option: Column) -> Column:
-        rate = F.coalesce(F.try_element_at("rates", option["key"]), "mean_fraction")
-        return total + option["value"] * rate
+        return total + option["value"] * F.coalesce(F.try_element_at("rates", option["key"]), "baseline")
 
     predicted = F.least(F.aggregate(F.map_entries("first"), F.lit(0.0), add_transfer), F.lit(1.0))
     scored = materialize(
         join_by_key(sections.where(held_out), models, ["cd_municipio"]).select(
             *SECTION,
             "nr_votavel",
-            F.zeroifnull(F.try_element_at("runoff", "nr_votavel")).alias("actual"),
+            F.zeroifnull(F.try_element_at("mix", "nr_votavel")).alias("actual"),
             predicted.alias("predicted"),
-            "mean_fraction",
+            "baseline",
         )
     )
     errors = scored.agg(
         F.count("*").alias("rows"),
         F.avg(F.abs(F.col("predicted") - F.col("actual"))).alias("model_error"),
-        F.avg(F.abs(F.col("mean_fraction") - F.col("actual"))).alias("baseline_error"),
+        F.avg(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_error"),
     )
-    return Forecast(scored.drop("mean_fraction"), errors)
-
-
-def _paired_sections(first_lines: DataFrame, runoff_lines: DataFrame) -> DataFrame:
-    """Sections with mayoral votes both times, as maps ``first`` and ``runoff`` of fractions."""
-
-    def fractions(lines: DataFrame, name: str) -> DataFrame:
-        counts = F.map_from_entries(F.sort_array(F.collect_list(F.struct("nr_votavel", "votes"))))
-        return (
-            for_offices(lines, [MAYOR])
-            .where((F.col("qt_votos") > 0) & all_present("nr_votavel", *SECTION))
-            .groupBy(*SECTION, "nr_votavel")
-            .agg(vote_sum().alias("votes"))
-            .groupBy(*SECTION)
-            .agg(counts.alias("counts"), F.sum("votes").alias("total"))
-            .select(*SECTION, F.transform_values("counts", lambda _, n: n / F.col("total")).alias(name))
-        )
+    return Forecast(scored.drop("baseline"), errors)
 
-    return fractions(first_lines, "first").join(fractions(runoff_lines, "runoff"), SECTION)
 
+def _fit(sections: DataFrame, min_sections: int = 0, ridge: float = 0.0) -> DataFrame:
+    """Rates from sections with a ``weight`` and the two mixes ``first`` and ``runoff``."""
 
-def _fit(sections: DataFrame, min_sections: int, ridge: float) -> DataFrame:
     def terms(side: str) -> Column:
         return F.transform(F.map_entries(side), lambda entry: entry.withField("side", F.lit(side)))
 
-    # The constant term's products are the number of sections and the sums of the fractions.
+    # The constant term's square adds up to the number of sections.
     constant = F.struct(F.lit("").alias("key"), F.lit(1.0).alias("value"), F.lit("one").alias("side"))
     return (
         sections.withColumn("terms", F.concat(F.array(constant), terms("first"), terms("runoff")))
-        .select("cd_municipio", "terms", F.inline("terms").alias("row", "left", "row_side"))
+        .select("cd_municipio", "weight", "terms", F.inline("terms").alias("row", "left", "row_side"))
         .select("*", F.inline("terms").alias("column", "right", "column_side"))
+        .where(F.col("row") <= F.col("column"))
         .groupBy("cd_municipio", "row_side", "row", "column_side", "column")
-        .agg(F.sum(F.col("left") * F.col("right")).alias("moment"))
+        .agg(F.sum(F.col("weight") * F.col("left") * F.col("right")).alias("moment"))
         .repartition(shuffle_partitions(sections.sparkSession), "cd_municipio")
         .groupBy("cd_municipio")
         .applyInPandas(lambda moments: _fit_municipality(moments, min_sections, ridge), _RATES)
@@ -119,13 +118,13 @@ def _fit(sections: DataFrame, min_sections: int, ridge: float) -> DataFrame:
 
 def _fit_municipality(moments: pd.DataFrame, min_sections: int, ridge: float) -> pd.DataFrame:
     rows, columns = (list(zip(moments[f"{axis}_side"], moments[axis])) for axis in ("row", "column"))
-    sums = dict(zip(zip(rows, columns), moments["moment"]))
+    sums = dict(zip(map(frozenset, zip(rows, columns)), moments["moment"]))
     one, first, runoff = (
-        sorted({term for term in rows if term[0] == side}) for side in ("one", "first", "runoff")
+        sorted({term for term in rows + columns if term[0] == side}) for side in ("one", "first", "runoff")
     )
 
     def matrix(down: list, across: list) -> np.ndarray:
-        return np.array([[sums.get((row, column), 0.0) for column in across] for row in down])
+        return np.array([[sums.get(frozenset((row, column)), 0.0) for column in across] for row in down])
 
     sections = round(matrix(one, one).item())
     if sections < min_sections:
@@ -147,7 +146,6 @@ def _fit_municipality(moments: pd.DataFrame, min_sections: int, ridge: float) ->
             "to_option": np.tile(finalists, len(sources)),
             "sections": sections,
             "rate": rates.ravel(),
-            "mean_fraction": np.tile(matrix(one, runoff)[0] / sections, len(sources)),
         }
     )
 

@@ -62,10 +62,10 @@ def fuzzy_matches(
 def _with_suffixes(hits: DataFrame, missed: DataFrame) -> DataFrame:
     """Pair hits with the wanted suffixes they end with, by trying each length that one has."""
     suffixes = missed.select("address_suffix").distinct()
-    lengths = suffixes.agg(F.collect_set(F.length("address_suffix"))).scalar()
+    # There are no more distinct lengths than the longest suffix has characters.
+    lengths = [length for (length,) in missed.select(F.length("address_suffix")).distinct().collect()]
     return (
-        hits.withColumn("lengths", lengths)
-        .select(*hits.columns, F.explode("lengths").alias("length"))
+        hits.withColumn("length", F.explode(F.lit(lengths).cast("array<int>")))
         .where(F.col("length") <= F.length("matched_text"))
         .select(*hits.columns, F.right("matched_text", "length").alias("address_suffix"))
         .transform(join_by_key, suffixes, ["address_suffix"], "semi")

@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from tallymap.analytics import estimates
-from tallymap.models import anomalies, hit_scores, party_mix, projection, runoff
+from tallymap.models import anomalies, hit_scores, party_mix, projection, runoff, section_mix
 from tallymap.models.similar_places import similar_places
 from tallymap.queries import models
 from tallymap.queries.shared_sql import scoring
@@ -188,6 +188,22 @@ def mayoral_fractions(data_dir: str, source: str, condition: str = "true") -> pd
     return fractions(database(data_dir).sql(lines).df(), SECTION, "nr_votavel")
 
 
+def test_only_an_implausibly_absent_option_is_mended(spark):
+    votes = {"sound": (60, 40), "also_sound": (60, 40), "lost_a_line": (60, 0), "tiny": (3, 0)}
+    lines = [line(*vote, nr_secao=section) for section in votes for vote in zip(("10", "22"), votes[section])]
+    sections = section_mix.section_mixes(table(spark, "votes", lines))
+    mended = section_mix.with_mended_mix(sections, section_mix.usual_mixes(sections))
+    assert_rows(
+        rows_of(mended, "nr_secao", "intact", "mended.10", "mended.22"),
+        [
+            ("sound", True, 0.6, 0.4),
+            ("also_sound", True, 0.6, 0.4),
+            ("lost_a_line", False, 0.8, 0.2),
+            ("tiny", True, 1.0, None),
+        ],
+    )
+
+
 def test_transfer_rates_are_provably_near_the_least_squares(spark, data_dir):
     first, later = mayoral_fractions(data_dir, "votes").align(
         mayoral_fractions(data_dir, "runoff_votes"), "inner", axis=0
@@ -248,6 +264,13 @@ def test_runoff_predictions_beat_the_mean_without_seeing_the_held_out_counts(spa
     assert_rows(rows_of(blind.predictions.drop("actual")), rows_of(forecast.predictions.drop("actual")))
 
 
+def test_runoff_predictions_still_beat_the_mean_when_lines_are_lost(spark):
+    tables = read_tables(spark, sample_data("sf0.1"), "votes", "runoff_votes")
+    damaged = (lines.where(F.xxhash64("line_no") % 12 != 0) for lines in tables)
+    errors = runoff.predict_held_out(*damaged, F.expr(HELD_OUT)).errors.first()
+    assert errors.model_error <= 0.9 * errors.baseline_error
+
+
 def test_projections_are_distributions_beside_the_exact_shares(spark, data_dir):
     lines = scoring_lines(data_dir, "Prefeito").dropna(subset=SECTION)
     began = database(data_dir).sql("SELECT min(counted_at) FROM votes").df().iat[0, 0]
@@ -278,13 +301,13 @@ def test_projection_beats_the_early_share_without_seeing_late_lines(spark):
 
 
 def test_projection_weighs_up_the_zone_that_is_slow_to_report(spark):
-    reported = [("001", "fast", str(n), "10", 100) for n in range(4)] + [("001", "slow", "0", "22", 100)]
+    fast = [line("10", 100, nr_zona="fast", nr_secao=str(n)) for n in range(4)]
     rolls = [
         {"cd_municipio": "001", "nr_zona": zone, "nr_secao": str(n), "qt_eleitores": 200}
         for zone, n in product(("fast", "slow"), range(4))
     ]
-    counts = spark.createDataFrame(reported, [*SECTION, "nr_votavel", "votes"])
-    _, (_, _, early, projected) = rows_of(projection.project(counts, table(spark, "section_rolls", rolls)))
+    lines = table(spark, "votes", [*fast, line("22", 100, nr_zona="slow", nr_secao="0")])
+    _, (_, _, early, projected) = rows_of(projection.project(lines, table(spark, "section_rolls", rolls)))
     assert early == 20 and 40 < projected < 50
 
 
