@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.ballots import COUNCIL, is_candidate, percent, vote_sum
+from tallymap.operators.joins import join_by_key
 from tallymap.operators.lines import all_present, at_known_places, scoring_lines
 from tallymap.operators.ranking import top_per_group
 from tallymap.schemas import CANDIDATE
@@ -12,34 +13,28 @@ CONTEST = ["cd_municipio", "ds_cargo"]
 CANDIDACY = [*CONTEST, "sq_candidato"]
 
 
-def _votes_by_id_and_place(lines: DataFrame) -> DataFrame:
-    return (
-        at_known_places(scoring_lines(lines).where(all_present("ds_cargo")))
-        .groupBy(*CANDIDACY, "place_key")
-        .agg(vote_sum().alias("votes"))
-    )
+def _votes_by(lines: DataFrame, *group: str) -> DataFrame:
+    counted = at_known_places(scoring_lines(lines).where(all_present("ds_cargo")))
+    return counted.groupBy(*group).agg(vote_sum().alias("votes"))
 
 
 def place_shares(lines: DataFrame) -> DataFrame:
     """Each candidate's ``votes`` and ``share`` of the office's valid vote, where they have any."""
     place_total = F.sum("votes").over(Window.partitionBy("place_key", *CONTEST))
-    shares = _votes_by_id_and_place(lines).withColumn("share", percent("votes", place_total))
+    shares = _votes_by(lines, *CANDIDACY, "place_key").withColumn("share", percent("votes", place_total))
     return shares.where(is_candidate())
 
 
 def strongholds(lines: DataFrame, places: int = 10) -> DataFrame:
     """Each candidate's best places by share. ``lift`` is that share over their overall share."""
-    contest_total = F.sum("votes").over(Window.partitionBy(*CONTEST))
-    overall = (
-        _votes_by_id_and_place(lines)
-        .groupBy(*CANDIDACY)
-        .agg(F.sum("votes").alias("votes"))
-        .select(*CANDIDACY, percent("votes", contest_total).alias("overall_share"))
+    totals = _votes_by(lines, *CANDIDACY)
+    overall = _with_total(totals, CONTEST, "contest_votes").select(
+        *CANDIDACY, percent("votes", "contest_votes").alias("overall_share")
     )
     best_first = [F.desc("share"), F.desc("votes"), "place_key"]
     return (
         top_per_group(place_shares(lines), CANDIDACY, best_first, places)
-        .join(overall, CANDIDACY)
+        .transform(join_by_key, overall, CANDIDACY)
         .withColumn("lift", F.col("share") / F.col("overall_share"))
         .select(*CANDIDACY, "position", "place_key", "votes", "share", "lift")
     )
@@ -80,11 +75,11 @@ def heavily_voted(lines: DataFrame, min_percent: float = 2.0) -> DataFrame:
     The sums are exact. A frequent-items sketch would save nothing, since each task already folds
     its lines into one counter per name on the ballot before the shuffle.
     """
-    return (
-        scoring_lines(lines, COUNCIL)
-        .where(is_candidate())
-        .groupBy(*CANDIDATE)
-        .agg(vote_sum().alias("votes"))
-        .withColumn("municipality_votes", F.sum("votes").over(Window.partitionBy("cd_municipio")))
-        .where(percent("votes", "municipality_votes") >= min_percent)
+    totals = scoring_lines(lines, COUNCIL).where(is_candidate()).groupBy(*CANDIDATE).agg(vote_sum().alias("votes"))
+    return _with_total(totals, ["cd_municipio"], "municipality_votes").where(
+        percent("votes", "municipality_votes") >= min_percent
     )
+
+
+def _with_total(totals: DataFrame, group: list[str], name: str) -> DataFrame:
+    return join_by_key(totals, totals.groupBy(*group).agg(F.sum("votes").alias(name)), group, "left")

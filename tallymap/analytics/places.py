@@ -25,6 +25,7 @@ from tallymap.operators.lines import (
     scoring_lines,
     valid_lines,
 )
+from tallymap.operators.ranking import top_per_group
 from tallymap.operators.sections import electorates, section_places
 from tallymap.schemas import PLACE, SECTION
 
@@ -37,25 +38,29 @@ def _valid_contest_lines(lines: DataFrame) -> DataFrame:
 
 def winners(lines: DataFrame) -> DataFrame:
     """The leading candidate, the runner-up and the margin in points, per place and office."""
-    contender = F.when(
-        is_candidate() & (F.col("votes") > 0),
-        F.struct((-F.col("votes")).alias("deficit"), "sq_candidato", "votes"),
+    counted = _valid_contest_lines(lines)
+    contenders = (
+        counted.where(is_candidate())
+        .groupBy(*_PLACE_CONTEST, "sq_candidato")
+        .agg(vote_sum().alias("votes"))
+        .where(F.col("votes") > 0)
     )
 
-    def placed(name: str, index: int) -> list[Column]:
-        entry = F.get("ranking", index)
-        return [entry["sq_candidato"].alias(name), F.zeroifnull(entry["votes"]).alias(f"{name}_votes")]
+    def placed(name: str, position: int) -> list[Column]:
+        there = F.col("position") == position
+        candidate = F.max(F.when(there, F.col("sq_candidato")))
+        return [candidate.alias(name), vote_sum(there, "votes").alias(f"{name}_votes")]
 
-    return (
-        _valid_contest_lines(lines)
-        .groupBy(*_PLACE_CONTEST, "sq_candidato")
-        .agg(vote_sum().alias("votes"))
+    podiums = (
+        top_per_group(contenders, _PLACE_CONTEST, [F.desc("votes"), "sq_candidato"], 2)
         .groupBy(*_PLACE_CONTEST)
-        .agg(
-            F.sum("votes").alias("valid_votes"),
-            F.sort_array(F.collect_list(contender)).alias("ranking"),
-        )
-        .select(*_PLACE_CONTEST, "valid_votes", *placed("winner", 0), *placed("runner_up", 1))
+        .agg(*placed("winner", 1), *placed("runner_up", 2))
+    )
+    return (
+        counted.groupBy(*_PLACE_CONTEST)
+        .agg(vote_sum().alias("valid_votes"))
+        .join(podiums, _PLACE_CONTEST, "left")
+        .fillna(0, ["winner_votes", "runner_up_votes"])
         .withColumn("margin", percent(F.col("winner_votes") - F.col("runner_up_votes"), "valid_votes"))
     )
 

@@ -1,6 +1,6 @@
 """Totals and outcomes of whole contests.
 
-Every window here runs over one municipality's ballot options, after the lines have been summed.
+The windows and lists here hold one municipality's parties or seats, after the lines have been summed.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +18,8 @@ from tallymap.functions.ballots import (
     vote_sum,
 )
 from tallymap.operators.lines import scoring_lines
+from tallymap.operators.ranking import top_per_group
+from tallymap.storage.scratch import materialize
 
 _AREAS = ["sg_uf", "cd_municipio", "nr_zona"]
 _LEVELS = ["nation", "state", "municipality", "zone"]
@@ -80,31 +82,32 @@ def mayoral_outcomes(first_lines: DataFrame, runoff_lines: DataFrame) -> DataFra
 
 def council_seats(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Seats per party by highest averages (D'Hondt), and the ``elected`` candidates in order."""
-    standing = F.when(is_candidate(), F.struct((-F.col("votes")).alias("deficit"), "sq_candidato"))
     councils = municipalities.where(F.col("council_seats") > 0).select("cd_municipio", "council_seats")
-    parties = (
+    most_seats = councils.agg(F.max("council_seats")).first()[0] or 0
+    ids = materialize(
         scoring_lines(lines, COUNCIL)
         .groupBy("cd_municipio", party_number(), "sq_candidato")
         .agg(vote_sum().alias("votes"))
+    )
+    slates = (
+        top_per_group(ids.where(is_candidate()), _PARTY, [F.desc("votes"), "sq_candidato"], most_seats)
         .groupBy(*_PARTY)
-        .agg(F.sum("votes").alias("votes"), F.sort_array(F.collect_list(standing)).alias("slate"))
-        .join(councils, "cd_municipio")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "sq_candidato")))["sq_candidato"].alias("slate"))
     )
     turn = F.row_number().over(
         Window.partitionBy("cd_municipio").orderBy(*_highest_average_first(), F.desc("votes"), "party")
     )
-    # A party's n-th average claims a seat for the n-th candidate of its slate.
     return (
-        parties.withColumn("divisor", F.explode(F.sequence(F.lit(1), "council_seats")))
-        .withColumn("claimant", F.try_element_at("slate", "divisor"))
-        .drop("slate")
+        ids.groupBy(*_PARTY)
+        .agg(F.sum("votes").alias("votes"))
+        .join(councils, "cd_municipio")
+        .withColumn("divisor", F.explode(F.sequence(F.lit(1), "council_seats")))
         .withColumn("seated", turn <= F.col("council_seats"))
         .groupBy(*_PARTY, "votes")
-        .agg(
-            F.count_if("seated").cast("int").alias("seats"),
-            F.sort_array(F.collect_list(F.when(F.col("seated"), F.col("claimant")))).alias("elected"),
-        )
-        .withColumn("elected", F.col("elected.sq_candidato"))
+        .agg(F.count_if("seated").cast("int").alias("seats"))
+        .join(slates, _PARTY, "left")
+        .withColumn("elected", F.coalesce(F.slice("slate", 1, "seats"), F.array()))
+        .drop("slate")
     )
 
 

@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymap.functions.geo import hashed_uniform
 from tallymap.models.party_mix import PartyMixes
 from tallymap.operators.ranking import top_per_group
 from tallymap.schemas import PLACE
@@ -56,8 +57,7 @@ def similar_places(
     seekers = places.drop("place_key")
     if count := places.count():
         pivot_count = min(math.isqrt(count), _MAX_PIVOT_VALUES // len(mixes.parties))
-        drawn = places.orderBy(F.xxhash64(F.lit(seed), *PLACE)).limit(pivot_count + _TRIAL_PLACES)
-        drawn = drawn.toArrow().to_pandas()
+        drawn = _draw(places, count, pivot_count + _TRIAL_PLACES, seed)
         members, cells = _file_in_cells(_worth_finding(places, matches), _units(drawn[:pivot_count]))
         probes = _probes_needed(drawn[pivot_count:], members, cells, matches, recall)
         found = _search(seekers, members, cells, probes, matches, shard_places)
@@ -73,6 +73,12 @@ def similar_places(
     )
 
 
+def _draw(places: DataFrame, count: int, size: int, seed: int) -> pd.DataFrame:
+    """Up to ``size`` places in random order. The filter keeps every task from sending that many."""
+    lots = places.withColumn("lot", hashed_uniform(seed, "pivot", *PLACE))
+    return lots.where(F.col("lot") < 2 * size / count).orderBy("lot").limit(size).toArrow().to_pandas()
+
+
 def _worth_finding(places: DataFrame, matches: int) -> DataFrame:
     """Of places with one and the same mix, enough to offer every seeker ``matches`` foreign ones."""
     per_municipality = top_per_group(places, ["mix", "cd_municipio"], ["place_key"], matches)

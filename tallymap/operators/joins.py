@@ -1,10 +1,12 @@
-"""The join for keys that may be null or hot."""
+"""Joins for keys that may be null or hot, and for sides whose size has to be measured."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 128 << 20
+
 
 def join_by_key(
     rows: DataFrame, other: DataFrame, key: Sequence[str], how: str = "inner"
@@ -19,3 +21,13 @@ def join_by_key(
     renamed = {name: f"_other_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items()]
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Measure ``rows``, and mark them for broadcast if they fit; otherwise their join shuffles.
+
+    Adaptive execution reaches the same verdict, but only after it has shuffled the other side. This
+    is for joins where that side is raw file content. ``rows`` should be cheap to read twice.
+    """
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(rows) if (size or 0) <= max_bytes else rows

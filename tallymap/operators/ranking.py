@@ -18,10 +18,13 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1.
 
-    Spark applies a literal limit on a row number before the shuffle too, so each input partition
-    sends at most ``count`` rows of a hot group.
+    Spark applies a small literal limit on a row number before the shuffle too, so each input
+    partition sends at most ``count`` rows of a hot group. Larger limits go through ``with_position``.
     """
-    ranked = rows.withColumn(position, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    if count < int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        ranked = rows.withColumn(position, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    else:
+        ranked = with_position(rows, group, order, position)
     return ranked.where(F.col(position) <= count)
 
 

@@ -79,8 +79,7 @@ def run(spark: SparkSession, settings: ElectionSettings) -> str:
 
 def read_summary(spark: SparkSession, settings: ElectionSettings) -> DataFrame:
     """The summary of the current version."""
-    folder = Versions(spark, settings.output).current()
-    return products.read_summaries(spark, f"{folder}/summary/{settings.summary_name}", scope=())
+    return products.read_summaries(spark, f"{Versions(spark, settings.output).current()}/summary")
 
 
 def _scan(

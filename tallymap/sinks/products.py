@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.operators.ranking import with_position
-from tallymap.schemas import CANDIDATE, ddl
+from tallymap.schemas import CANDIDATE, ddl, text_columns
 from tallymap.sinks.documents import PAGE_ENTRIES, Frame, page_of, read_documents, write_documents
 from tallymap.sources import place_lists
 
@@ -40,6 +40,7 @@ JSON_OBJECT = Frame("{\n", ",\n", "\n}\n")
 JSON_ARRAY = Frame("[\n", ",\n", "\n]\n")
 FEATURE_COLLECTION = Frame('{"type":"FeatureCollection","features":[\n', ",\n", "\n]}\n")
 
+_CSV_LINE = r'((?:[^"\n]++|"[^"]*+")*+)\n'
 _NEVER_A_LABEL = chr(0xFFFF)
 _CSV_DIALECT = {
     "escape": '"',
@@ -151,28 +152,33 @@ def write_summaries(
     folder: str,
     template: str = SUMMARY_TEMPLATE,
     scope: Sequence[str] = BY_MUNICIPALITY,
+    page_entries: int = PAGE_ENTRIES,
 ) -> None:
-    """One CSV per scope, with a line per candidate on its ballot, ordered by id as text."""
+    """One CSV per scope, with a header and a line per candidate, ordered by id as text."""
     write_documents(
-        summary,
+        with_position(summary, scope, ["sq_candidato"]),
         folder,
         template,
         key=scope,
-        order=["sq_candidato"],
-        page=F.lit(0),
+        order=["position"],
+        page=page_of("position", page_entries),
         entry=F.to_csv(F.struct(*scope, *SUMMARY_FIELDS), _CSV_DIALECT),
         frame=Frame(summary_header(scope), "\n", "\n"),
     )
 
 
-def read_summaries(
-    spark: SparkSession, path: str, scope: Sequence[str] = BY_MUNICIPALITY
-) -> DataFrame:
-    """The lines of one summary file, or of a folder of them."""
+def read_summaries(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
+    """One row per line of the summary files."""
+    files = read_documents(spark, folder, where)
+    scope = files.drop("page", "path", "body").columns
     # With any other null token than the default, only an unquoted empty field is read as null.
-    options = {**_CSV_DIALECT, "nullValue": _NEVER_A_LABEL, "header": "true", "multiLine": "true"}
-    schema = ddl({**dict.fromkeys(scope, "string"), **SUMMARY_FIELDS})
-    return spark.read.schema(schema).options(**options).csv(path)
+    options = {**_CSV_DIALECT, "nullValue": _NEVER_A_LABEL}
+    fields = F.from_csv("line", ddl({**text_columns(*scope), **SUMMARY_FIELDS}), options)
+    return (
+        files.select(F.posexplode(F.regexp_extract_all("body", F.lit(_CSV_LINE))).alias("number", "line"))
+        .where(F.col("number") > 0)
+        .select(F.inline(F.array(fields)))
+    )
 
 
 def write_feature_layers(

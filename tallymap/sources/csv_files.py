@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymap import schemas
-from tallymap.operators.joins import join_by_key
+from tallymap.operators.joins import broadcast_if_small, join_by_key
 from tallymap.sources.encodings import decode
 from tallymap.sources.listing import file_name, numbered_files
 from tallymap.sources.tables import spread
@@ -93,13 +93,17 @@ def scan_deliveries(
 
     With ``only``, just the files whose ``file_id`` it lists are parsed.
     """
-    chosen = deliveries if only is None else deliveries.join(only, "file_id", "semi")
+    chosen = deliveries
+    if only is not None:
+        chosen = deliveries.join(broadcast_if_small(only.select("file_id")), "file_id", "semi")
     content = F.col("content")
     text = F.when(F.col("encoding") == "latin1", decode(content, "latin1")).otherwise(
         decode(content, "utf-8")
     )
     files = chosen.select(
-        *FILE_COLUMNS, (F.length(content) == 0).alias("is_empty"), F.split(text, "\r?\n").alias("lines")
+        *FILE_COLUMNS,
+        (F.length(content) == 0).alias("is_empty"),
+        F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"),
     ).withColumns({"header": F.get("lines", 0), "decodes": F.isnotnull("lines")})
     lines = _read_headers(files, layout, separator).select(
         *FILE_COLUMNS,
@@ -128,7 +132,7 @@ def scan_paths(
         file_name(),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        F.regexp_replace(decode(F.col("value").cast("binary"), encoding), r"\r\z", "").alias("text"),
+        F.rtrim(decode(F.col("value").cast("binary"), encoding), F.lit("\r")).alias("text"),
     )
     splits = materialize(_describe_splits(raw, layout))
     contents = splits.groupBy("file_name").agg(
@@ -144,8 +148,9 @@ def scan_paths(
 
     index = F.col("serial") - F.col("first_serial")
     line_no = F.when(index.between(0, F.col("lines") - 1), F.col("lines_before") + index + 1)
+    described = broadcast_if_small(splits.drop("header", "decodes").join(files, "file_name"))
     lines = (
-        join_by_key(raw, splits.join(files, "file_name"), ["file_name", "split"], "left")
+        join_by_key(raw, described, ["file_name", "split"], "left")
         .where(F.isnull("reason"))
         .withColumn("line_no", line_no.otherwise(F.raise_error("the files changed between passes")))
         .select(*files.columns, "line_no", "text")

@@ -51,6 +51,7 @@ def current_edition(spark: SparkSession, root: str) -> Edition:
 def fingerprint(spark: SparkSession, input_paths: Sequence[str], settings: object) -> str:
     """A label that changes with the settings or with any input file. No content is read."""
     listing = spark.read.format("binaryFile").load(list(input_paths), recursiveFileLookup=True)
+    listing = listing.coalesce(spark.sparkContext.defaultParallelism)
     inputs = listing.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
     return hashlib.sha256(f"{inputs} {settings!r}".encode()).hexdigest()[:12]
 

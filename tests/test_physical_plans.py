@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymap.operators import separation
+from tallymap.operators.joins import broadcast_if_small
 from tallymap.operators.ranking import top_per_group, with_position
 from tallymap.queries import audits, geocoding, reports, result_steps, results, spatial
+from tallymap.sources.csv_files import REGISTRY_LAYOUT, scan_paths
 
 
 def plan_of(frame) -> str:
@@ -68,6 +70,18 @@ def test_no_product_forced_broadcast_single_partition_or_python(spark, odd_data,
     assert not re.search("Cartesian|Broadcast|SinglePartition|Python|Pandas|Arrow", plan_of(query(spark, odd_data)))
 
 
+def test_raw_lines_are_parsed_without_a_shuffle(spark, tmp_path):
+    (tmp_path / "registry.csv").write_text(";".join(REGISTRY_LAYOUT.columns).upper())
+    plan = plan_of(scan_paths(spark, str(tmp_path), REGISTRY_LAYOUT).accepted())
+    assert "Exchange" not in plan.split("FileScan text")[0]
+
+
+def test_only_a_side_that_measures_small_is_broadcast(spark):
+    for max_bytes, broadcast in ((10_000, True), (100, False)):
+        joined = spark.range(5000).join(broadcast_if_small(spark.range(100), max_bytes), "id")
+        assert ("Broadcast" in plan_of(joined)) is broadcast
+
+
 def test_a_hot_point_is_split_across_tasks(crowded_places, configure):
     configure(
         {

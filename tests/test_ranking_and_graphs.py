@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallymap.operators.components import with_component
 from tallymap.operators.identities import resolve_sites
-from tallymap.operators.ranking import exact_median, with_position
+from tallymap.operators.ranking import exact_median, top_per_group, with_position
 from tests.support import assert_rows, line, rows_of, table
 
 
@@ -34,6 +34,13 @@ def test_positions_equal_a_window_over_the_whole_group(skewed, group):
     assert rows_of(numbered, "id", "position", "size") == rows_of(expected)
 
 
+def test_a_limit_too_large_for_sparks_own_pushdown_gives_the_same_top_rows(skewed, configure):
+    pushed_down = rows_of(top_per_group(skewed, ["group"], ["value", "id"], 20))
+    configure({"spark.sql.optimizer.windowGroupLimitThreshold": "10"})
+    assert rows_of(top_per_group(skewed, ["group"], ["value", "id"], 20)) == pushed_down
+    assert len(pushed_down) == 4 * 20 + 1
+
+
 def test_exact_median(skewed):
     values = rows_of(skewed.groupBy("group").agg(F.collect_list("id")))
     assert_rows(

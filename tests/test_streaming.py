@@ -1,4 +1,4 @@
-"""Each live table equals its batch statement under a shuffled feed and a crash in mid-batch."""
+"""Each live table equals its batch statement despite a shuffled feed, crashes and a compaction."""
 
 from dataclasses import replace
 
@@ -50,7 +50,9 @@ def test_shuffled_input_and_crashes_change_nothing(spark, odd_data, tmp_path, mo
             rows = pq.read_table(table_path(odd_data, source))
             deliver(tmp_path, source, rows.take(list(range(instalment, len(rows), 3))[::-1]), instalment)
         feeds = [read_feed(spark, str(tmp_path / source), ddl(TABLES[source])) for source in streamed]
-        return make_job(*feeds, *read_tables(spark, odd_data, *standing), str(tmp_path / "out"))
+        job = make_job(*feeds, *read_tables(spark, odd_data, *standing), str(tmp_path / "out"))
+        job.table.max_overlays = 1
+        return job
 
     job = restarted(2)
     after_the_commit = replace(job, apply=lambda *batch: power_cut(job.apply(*batch)))
