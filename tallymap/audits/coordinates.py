@@ -78,7 +78,7 @@ def repairs(places: DataFrame, municipalities: DataFrame) -> DataFrame:
         ("wrong_sign", -lat, lon),
         ("wrong_sign", lat, -lon),
         ("wrong_sign", -lat, -lon),
-        ("decimal_point", rescaled(lat, "south", "north"), rescaled(lon, "west", "east")),
+        ("decimal_point", F.col("scaled_lat"), F.col("scaled_lon")),
     ]
     attempts = (
         F.when(
@@ -90,6 +90,7 @@ def repairs(places: DataFrame, municipalities: DataFrame) -> DataFrame:
     return (
         with_box(places.where(~geo.is_pending()), municipalities)
         .where(~geo.is_in_box(lat, lon))
+        .withColumns({"scaled_lat": rescaled(lat, "south", "north"), "scaled_lon": rescaled(lon, "west", "east")})
         .withColumn("repair", F.coalesce(*attempts))
         .select("location_id", "cd_municipio", "lat", "lon", "repair.*")
     )

@@ -41,6 +41,9 @@ def with_position(
     count of each range is then added up per group. The sorted rows are checkpointed, because the
     range boundaries come from a sample and both steps must see the same ones.
     """
+    if not group:
+        # As one named group. Spark would warn of the window below, though it has one row per range.
+        return with_position(rows.withColumn("_all", F.lit(0)), ["_all"], order, position, group_size).drop("_all")
     ranged = materialize(
         rows.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)

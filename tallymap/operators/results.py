@@ -51,23 +51,20 @@ def tally(lines: DataFrame, carry: Sequence[str], order: Column | str = "line_no
 
     The columns in ``carry`` come from the group's first line in ``order``. That matters because
     blank and spoiled votes share one id, as do all party lists. ``total_votes_location`` is the
-    place's valid vote over all given lines; null without a valid line or without a place. A line
-    that lacks its place's name or address has no place, and carries neither.
+    place's valid vote over all given lines; null without a valid line or without a place. Carrying
+    ``name_length`` lets ``with_place_texts`` recover the first line's name and address.
     """
-    # Without this, the placeless lines of a municipality would reach one task as distinct rows.
-    texts = {name: F.when(all_present(*PLACE_TEXTS), F.col(name)) for name in PLACE_TEXTS}
     # Grouping by the carried values first needs only numeric buffers, so the bulk of the lines
     # is hash-aggregated before the shuffle; picking a first line directly would sort them all.
     variants = (
         lines.where(all_present("cd_municipio"))
-        .withColumns(texts)
-        .groupBy(*dict.fromkeys([*CANDIDATE, *PLACE_TEXTS, "nr_votavel", *carry]))
+        .select("*", place_key(), _name_length())
+        .groupBy(*dict.fromkeys([*PLACE, "sq_candidato", "nr_votavel", *carry]))
         .agg(vote_sum().alias("votes"), F.min(order).alias("first_line"))
     )
     # From here on a place has about one row per ballot option, however many lines it had.
     groups = (
-        variants.select("*", place_key())
-        .repartition(*PLACE)
+        variants.repartition(*PLACE)
         .groupBy(*PLACE, "sq_candidato")
         .agg(
             F.sum("votes").alias("votes"),
@@ -100,27 +97,32 @@ def office_results(
 
 def first_spellings(lines: DataFrame, order: Column | str = "line_no") -> DataFrame:
     """The places that ``tally`` would name, at a fraction of its cost when votes are not needed."""
-    # The length of the name says where the key divides, and unlike the name it is a number.
     return (
         at_known_places(lines)
         .groupBy(*PLACE, "sq_candidato")
-        .agg(F.min_by(F.length("nm_local_votacao"), order).alias("divide"))
-        .select(*PLACE, "divide")
-        .distinct()
-        .select(
-            *PLACE,
-            F.left("place_key", "divide").alias("nm_local_votacao"),
-            F.substr("place_key", F.col("divide") + len(KEY_JOINT) + 1).alias("ds_local_votacao_endereco"),
-        )
+        .agg(F.min_by(_name_length(), order).alias("name_length"))
     )
 
 
+def _name_length() -> Column:
+    """Where the place key divides. Shuffling this saves shuffling both texts beside the key."""
+    return F.when(all_present(*PLACE_TEXTS), F.length("nm_local_votacao")).alias("name_length")
+
+
+def with_place_texts(tallies: DataFrame) -> DataFrame:
+    """Replace ``name_length`` by the place's name and street address, as typed."""
+    name = F.left("place_key", "name_length")
+    address = F.substr("place_key", F.col("name_length") + len(KEY_JOINT) + 1)
+    return tallies.withColumns(dict(zip(PLACE_TEXTS, (name, address)))).drop("name_length")
+
+
 def distinct_places(tallies: DataFrame, municipalities: DataFrame) -> DataFrame:
     """The places that the tallies name, with their published addresses."""
     return (
         tallies.where(all_present("place_key"))
-        .select(*PLACE, *PLACE_TEXTS)
+        .select(*PLACE, "name_length")
         .distinct()
+        .transform(with_place_texts)
         .join(municipalities.select("cd_municipio", "address_suffix"), "cd_municipio", "left")
         .select(
             *PLACE,
@@ -167,7 +169,7 @@ def compute_results(
 
     Shares refer to the pooled valid votes of all selected offices.
     """
-    carry = ["nr_votavel", "nm_votavel", *PLACE_TEXTS]
+    carry = ["nr_votavel", "nm_votavel", "name_length"]
     tallies = materialize(tally(for_offices(lines, offices), carry, order))
     directory = place_directory(tallies, municipalities)
     rows = with_labels(with_location_id(with_proportion(tallies, precision), directory), registry)

@@ -5,7 +5,7 @@ Each run publishes a new version under the output folder::
     places/voting_locations.json     the numbered places, ready for geocoding
     records/votes_<id>.json          each candidate's votes and share at each place
     summary/candidates.csv           one line per candidate
-    quarantine/{votes,registry}/     rejected files and lines, with the reason
+    quarantine/{votes,registry}/     rejected files and the municipality's rejected lines
 """
 
 from collections.abc import Sequence
@@ -85,11 +85,13 @@ def read_summary(spark: SparkSession, settings: ElectionSettings) -> DataFrame:
 def _scan(
     spark: SparkSession, settings: ElectionSettings, path: str, layout: CsvLayout, code_column: str
 ) -> CsvScan:
+    # A line without the code belongs to another municipality. Only a strict run checks those too.
+    wanted = "" if settings.strict else settings.municipality
     if is_table_path(path):
         deliveries = require_columns(spark.read.parquet(path), "vote_files", TABLES["vote_files"])
-        scan = csv_files.scan_deliveries(deliveries, layout, settings.separator)
+        scan = csv_files.scan_deliveries(deliveries, layout, settings.separator, mentioning=wanted)
     else:
-        scan = csv_files.scan_paths(spark, path, layout, settings.separator, settings.encoding)
+        scan = csv_files.scan_paths(spark, path, layout, settings.separator, settings.encoding, wanted)
     return scan.keeping(F.col(code_column) == settings.municipality).materialized()
 
 

@@ -73,9 +73,10 @@ def run(spark: SparkSession, settings: GeocodeSettings) -> str:
     located = locate(place_lists.entries(lists), gazetteer, boxes, settings)
     with Versions(spark, settings.output).new() as folder:
         places = write_table(located, f"{folder}/places")
-        raw_record = F.when(
-            F.col("target"), products.relocated_record("record", "raw_lat", "raw_lon")
-        ).otherwise(F.col("record"))
+        untouched = ~F.col("target") & F.json_object_keys("record").isNotNull()
+        raw_record = F.when(untouched, F.col("record")).otherwise(
+            products.relocated_record("record", "raw_lat", "raw_lon")
+        )
         cleaned_record = products.relocated_record("record", "lat", "lon")
         layout = {"template": LIST_TEMPLATE, "scope": ["file_id"], "position": "position"}
         report = geocoding.coverage(places, ["file_id"])

@@ -10,7 +10,7 @@ from tallymap.functions.addresses import published_address
 from tallymap.operators import labels, lines, results
 from tallymap.operators.ranking import with_position
 from tallymap.queries import results as published
-from tallymap.schemas import CANDIDATE, PLACE, PLACE_TEXTS
+from tallymap.schemas import CANDIDATE, PLACE
 from tallymap.sinks import documents, products
 from tallymap.sources.csv_files import BAD_COUNT, TALLY_LAYOUT, CsvScan, scan_deliveries
 from tallymap.sources.tables import read_table
@@ -85,8 +85,8 @@ def valid_votes_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes per candidate id and place, with the details of the first line."""
-    carry = ["nr_votavel", "nm_votavel", *PLACE_TEXTS, "ds_cargo"]
-    return results.tally(_votes(spark, data_dir), carry).drop("total_votes_location")
+    carry = ["nr_votavel", "nm_votavel", "ds_cargo", "name_length"]
+    return results.with_place_texts(results.tally(_votes(spark, data_dir), carry)).drop("total_votes_location")
 
 
 def tallies_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:

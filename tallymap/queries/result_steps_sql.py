@@ -40,10 +40,9 @@ VALID_VOTES_BY_PLACE = f"{_WITH} SELECT * FROM totals"
 
 TALLIES = f"""
 {_WITH}
-SELECT {_RESULT}, nr_votavel, nm_votavel,
+SELECT {_RESULT}, nr_votavel, nm_votavel, ds_cargo, votes,
        if(place_key IS NULL, NULL, nm_local_votacao) AS nm_local_votacao,
-       if(place_key IS NULL, NULL, ds_local_votacao_endereco) AS ds_local_votacao_endereco,
-       ds_cargo, votes
+       if(place_key IS NULL, NULL, ds_local_votacao_endereco) AS ds_local_votacao_endereco
 FROM tallies
 """
 

@@ -88,10 +88,12 @@ def scan_deliveries(
     layout: CsvLayout,
     separator: str = DEFAULT_SEPARATOR,
     only: DataFrame | None = None,
+    mentioning: str = "",
 ) -> CsvScan:
     """Parse a table that holds one file per row, in Latin-1 if it says so and else in UTF-8.
 
-    With ``only``, just the files whose ``file_id`` it lists are parsed.
+    With ``only``, just the files whose ``file_id`` it lists are parsed. Lines that do not contain
+    ``mentioning`` are passed over unparsed, and so are neither accepted nor rejected.
     """
     chosen = deliveries
     if only is not None:
@@ -112,7 +114,7 @@ def scan_deliveries(
         F.posexplode_outer(F.when(F.isnull("reason"), F.col("lines"))).alias("index", "text"),
     )
     numbered = lines.withColumn("line_no", F.col("index").cast("bigint") + 1)
-    return _parse_lines(spread(numbered, deliveries), layout, separator)
+    return _parse_lines(spread(_worth_parsing(numbered, mentioning), deliveries), layout, separator)
 
 
 def scan_paths(
@@ -121,19 +123,21 @@ def scan_paths(
     layout: CsvLayout,
     separator: str = DEFAULT_SEPARATOR,
     encoding: str | None = None,
+    mentioning: str = "",
 ) -> CsvScan:
     """Parse files of any size from storage; ``file_id`` numbers them in the order of their paths.
 
     A large file is split among many tasks. A first pass counts each split's lines, finds the
-    headers and checks the encoding, and a second pass parses.
+    headers and checks the encoding, and a second pass parses the lines that contain ``mentioning``.
     """
+    _freeze_split_size(spark)
     source = spark.read.text(paths, lineSep="\n")
     raw = source.select(
         file_name(),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
-        F.rtrim(decode(F.col("value").cast("binary"), encoding), F.lit("\r")).alias("text"),
-    )
+        decode(F.col("value").cast("binary"), encoding).alias("text"),
+    ).withColumn("text", F.expr("trim(TRAILING char(13) FROM text)"))
     splits = materialize(_describe_splits(raw, layout))
     contents = splits.groupBy("file_name").agg(
         F.min_by("header", "split").alias("header"), F.bool_and("decodes").alias("decodes")
@@ -156,7 +160,17 @@ def scan_paths(
         .select(*files.columns, "line_no", "text")
         .unionByName(files.where(F.isnotnull("reason")), allowMissingColumns=True)
     )
-    return _parse_lines(lines, layout, separator)
+    return _parse_lines(_worth_parsing(lines, mentioning), layout, separator)
+
+
+def _freeze_split_size(spark: SparkSession) -> None:
+    """Both passes must cut the files alike, even if executors come or go between them.
+
+    By default Spark derives the size of a split from the cores that it has at the moment.
+    """
+    setting = "spark.sql.files.minPartitionNum"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
 
 
 def _describe_splits(raw: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -184,7 +198,7 @@ def _describe_splits(raw: DataFrame, layout: CsvLayout) -> DataFrame:
 
 def _read_headers(files: DataFrame, layout: CsvLayout, separator: str) -> DataFrame:
     """Add each file's ``shape``, its width and column positions, and any ``reason`` to reject it."""
-    names = F.transform(_split_fields(F.col("header"), separator), _unquote)
+    names = _split_fields(F.col("header"), separator)
     positions = (
         F.array_position("names", name.upper()).cast("int").alias(name) for name in layout.columns
     )
@@ -199,9 +213,16 @@ def _read_headers(files: DataFrame, layout: CsvLayout, separator: str) -> DataFr
     )
 
 
-def _parse_lines(lines: DataFrame, layout: CsvLayout, separator: str) -> CsvScan:
+def _worth_parsing(lines: DataFrame, mentioning: str) -> DataFrame:
+    """The wanted data lines, and the rows that stand for rejected files."""
     is_data = (F.col("line_no") > 1) & (F.col("text") != "")
-    fields = {name: _unquote(F.get("fields", F.col(f"shape.{name}") - 1)) for name in layout.columns}
+    return lines.where((is_data & F.col("text").contains(mentioning)) | F.isnotnull("reason"))
+
+
+def _parse_lines(lines: DataFrame, layout: CsvLayout, separator: str) -> CsvScan:
+    fields = {
+        name: F.replace(F.get("fields", F.col(f"shape.{name}") - 1), F.lit('""'), F.lit('"')) for name in layout.columns
+    }
     values = {name: F.when(~F.col(name).isin(*NULL_TOKENS), F.col(name)) for name in layout.columns}
     counts = {name: _parse_count(F.col(name)) for name in layout.counts}
     reason = F.coalesce(
@@ -210,36 +231,37 @@ def _parse_lines(lines: DataFrame, layout: CsvLayout, separator: str) -> CsvScan
         *(F.when(F.isnotnull(name) & count.isNull(), BAD_COUNT) for name, count in counts.items()),
     )
     rows = (
-        lines.where(is_data | F.isnotnull("reason"))
-        .withColumn("fields", _once(_split_fields(F.col("text"), separator)))
+        lines.withColumn("fields", _once(_split_fields(F.col("text"), separator)))
         .withColumns(fields)
         .withColumns(values)
         .withColumns({"reason": reason, **counts})
         .withColumn("text", F.when(F.isnotnull("reason"), F.col("text")))
     )
-    return CsvScan(rows.select(*FILE_COLUMNS, "line_no", *layout.columns, "reason", "text"), layout)
+    parsed = _once(F.struct(*layout.columns, "reason", "text"))
+    return CsvScan(rows.withColumn("parsed", parsed).select(*FILE_COLUMNS, "line_no", "parsed.*"), layout)
 
 
 def _once(value: Column) -> Column:
-    """``value`` behind a generator, so that later filters refer to it and do not recompute it."""
+    """``value`` behind a generator, so that later filters refer to it and do not recompute it.
+
+    Filters are otherwise pushed down with the whole parsing expression copied into them, which also
+    makes the generated method too large for the JVM to compile.
+    """
     return F.explode(F.array(value))
 
 
 def _split_fields(line: Column, separator: str) -> Column:
-    """Split at separators outside double quotes. The fields keep their quotes."""
+    """Split at separators outside double quotes. Enclosing quotes go; doubled ones stay doubled."""
     if len(separator) != 1 or separator in '"\r\n':
         raise ValueError(f"the separator must be one character other than a quote: {separator!r}")
     mark = re.escape(separator)
-    field = rf'\G((?:[^"{mark}]++|"[^"]*+")*+){mark}'
+    enclosed = r'(?<=")[^"]*+(?:""[^"]*+)*+'
+    bare = rf'(?<!")(?:[^"{mark}]++|"[^"]*+")*+'
+    field = rf'\G"?({enclosed}|{bare})"?{mark}'
     quote_aware = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field))
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, mark))
 
 
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
-
-
 def _parse_count(text: Column) -> Column:
     """An optionally signed run of ASCII digits that fits 64 bits; else null."""
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("bigint"))

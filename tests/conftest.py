@@ -8,7 +8,8 @@ from tests.support import sample_data, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = get_session(
-        "local[*]",
+        # A task gets a second attempt, as it would on a cluster.
+        "local[*,2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
@@ -42,9 +43,12 @@ def configure(spark):
 
     def apply(settings: dict[str, str]) -> None:
         for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name))
+            before.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
 
     yield apply
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

@@ -85,6 +85,14 @@ def test_a_large_file_is_split_among_tasks_and_keeps_its_line_numbers(spark, tmp
     assert_rows(rows_of(accepted, "line_no", "count"), [(n, n) for n in range(2, 2001)])
 
 
+def test_the_cluster_may_change_size_between_the_two_passes(spark, tmp_path, configure):
+    configure({"spark.sql.files.openCostInBytes": "100"})
+    (tmp_path / "state.csv").write_text("CODE;COUNT\n" + "".join(f"a;{n}\n" for n in range(2, 2001)))
+    accepted = scan_paths(spark, str(tmp_path), LAYOUT).accepted()
+    configure({"spark.sql.leafNodeDefaultParallelism": str(spark.sparkContext.defaultParallelism + 3)})
+    assert_rows(rows_of(accepted, "line_no", "count"), [(n, n) for n in range(2, 2001)])
+
+
 def test_other_single_byte_encodings_are_decoded_strictly(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("CODE;COUNT\n€ – Ã;1\n".encode("cp1252"))
     (tmp_path / "b.csv").write_bytes(b"CODE;COUNT\n\x81;1\n")

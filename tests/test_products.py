@@ -1,7 +1,9 @@
 import csv
 import json
 
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallymap.schemas import ddl
@@ -64,6 +66,31 @@ def test_a_long_document_is_paged_and_spans_arrow_batches(spark, tmp_path, confi
     assert rows_of(products.join_record_pages(pages), "records.location_id") == [(tuple(range(1, 26)),)]
 
 
+def test_a_task_that_dies_in_mid_file_leaves_whole_documents_after_its_retry(spark, tmp_path, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "100"})
+
+    @F.pandas_udf("string")
+    def dies_once(numbers: pd.Series) -> pd.Series:
+        if TaskContext.get().attemptNumber() == 0 and (numbers == 55_000).any():
+            (tmp_path / "died").touch()
+            raise OSError("lost executor")
+        return numbers.astype(str)
+
+    documents.write_documents(
+        spark.range(60_000).withColumn("part", F.floor(F.col("id") / 20_000)),
+        str(tmp_path / "out"),
+        "{part}.json",
+        key=["part"],
+        order=["id"],
+        page=F.lit(0),
+        entry=dies_once("id"),
+        frame=products.JSON_ARRAY,
+    )
+    assert (tmp_path / "died").exists()
+    bodies = rows_of(documents.read_documents(spark, str(tmp_path / "out")), "part", "body")
+    assert [number for _, body in bodies for number in json.loads(body)] == list(range(60_000))
+
+
 @pytest.mark.parametrize("template", ["same.json", "{id}_{other}.json", "../{id}.json", "/{id}.json"])
 def test_templates_that_collide_or_escape_are_refused(template):
     with pytest.raises(ValueError):

@@ -14,6 +14,7 @@ from tallymap.sources.tables import table_path
 from tallymap.storage.editions import current_edition
 from tests.support import hit, line, municipality, rows_of, write_tables
 
+# Both files, and the damage that some tests do to them, are made up.
 VOTES_CSV = """\
 UF;CD_MUNICIPIO;DS_CARGO;SQ_CANDIDATO;NR_VOTAVEL;NM_VOTAVEL;QT_VOTOS;NM_LOCAL_VOTACAO;DS_LOCAL_VOTACAO_ENDERECO
 QA;001;Vereador;007;10123;ANA SILVA;2;ESCOLA;"RUA  SÃO JOÃO; 1"
@@ -114,6 +115,13 @@ def test_a_bad_count_stops_a_strict_run_and_is_quarantined_by_a_lenient_one(spar
     assert rows_of(quarantine, "line_no", "reason") == [(7, "bad_count")]
 
 
+def test_only_a_strict_run_minds_the_lines_of_other_municipalities(spark, election):
+    Path(election.votes_path).write_text(VOTES_CSV.replace(";50;", ";oops;"), "latin1")
+    with pytest.raises(election_results.RejectedInputError, match="bad_count in line 8"):
+        election_results.run(spark, replace(election, strict=True))
+    assert spark.read.parquet(f"{election_results.run(spark, election)}/quarantine/votes").isEmpty()
+
+
 def test_a_wrong_encoding_stops_a_strict_run(spark, election):
     with pytest.raises(election_results.RejectedInputError, match="undecodable"):
         election_results.run(spark, replace(election, encoding="utf-8", strict=True))
