@@ -5,9 +5,14 @@ pieces, of which ``edits`` edits must leave two whole. A hit is filed under each
 pieces, and a missed text asks for every pair that it could contain, so no match is overlooked.
 This extends the partition filter of Li et al., "Pass-Join" (2011), from one piece to two, because
 one piece is often just "AVENIDA".
+
+The addresses of one very long street share most pieces. Where that happens, texts that are a single
+edit from a hit are settled first by a search that crowds do not slow, and the comparisons left over
+are spread across tasks.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
@@ -15,15 +20,17 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.geo import is_pending
 from tallymap.operators.geocoding import address_book, with_lookup_text
-from tallymap.operators.joins import join_by_key
+from tallymap.operators.joins import join_buckets, join_by_key
 from tallymap.operators.lines import all_present
 from tallymap.operators.ranking import top_per_group
 from tallymap.session import shuffle_partitions
 from tallymap.storage.scratch import materialize
 
 DEFAULT_MAX_EDITS = 3
+DEFAULT_CROWD = 256
 
 _QUESTION = ["address_suffix", "lookup_text"]
+_BUCKET = ["signature", "address_suffix"]
 
 
 def fuzzy_matches(
@@ -31,10 +38,12 @@ def fuzzy_matches(
     gazetteer: DataFrame,
     municipalities: DataFrame,
     max_edits: int = DEFAULT_MAX_EDITS,
+    crowd: int = DEFAULT_CROWD,
 ) -> DataFrame:
     """For each missed place, the closest hit within ``max_edits`` that ends with its suffix.
 
-    Ties go to the lower tier and then to the lower hit id.
+    Ties go to the lower tier and then to the lower hit id. ``crowd`` is how many hits may share a
+    pair of pieces before they are treated as a long street; it does not change the result.
     """
     book = materialize(address_book(gazetteer))
     pending = with_lookup_text(places.where(is_pending() & all_present("address")), municipalities)
@@ -44,18 +53,43 @@ def fuzzy_matches(
         .select("location_id", *_QUESTION)
     )
     questions = missed.select(*_QUESTION).distinct()
-    hits = _with_suffixes(book.withColumnRenamed("lookup_text", "matched_text"), missed)
+    hits = materialize(_with_suffixes(book.withColumnRenamed("lookup_text", "matched_text"), missed))
+    filed = _filed(hits, max_edits)
+    answers = []
+
+    crowded = materialize(crowded_buckets(filed, _BUCKET, crowd))
+    if max_edits > 1 and not crowded.isEmpty():
+        long_streets = crowded.select("address_suffix").distinct()
+        asked, offered = (
+            _with_deletions(join_by_key(rows, long_streets, ["address_suffix"], "semi"), text)
+            for rows, text in ((questions, "lookup_text"), (hits, "matched_text"))
+        )
+        answers.append(materialize(_closest(asked, offered, crowded_buckets(offered, _BUCKET, crowd), 1)))
+        questions = questions.join(answers[0], _QUESTION, "anti")
+
+    answers.append(_closest(_asked(questions, max_edits), filed, crowded, max_edits))
+    best = reduce(DataFrame.unionByName, answers)
+    return join_by_key(missed, best, _QUESTION).select(
+        "location_id", "answer.hit_id", "matched_text", "edits", "answer.lat", "answer.lon"
+    )
+
+
+def _closest(asked: DataFrame, filed: DataFrame, crowded: DataFrame, max_edits: int) -> DataFrame:
     close = (
-        _asked(questions, max_edits)
-        # Spark's size estimates overlook the signatures, and might have it broadcast either side.
-        .hint("merge")
-        .join(_filed(hits, max_edits), ["signature", "address_suffix"])
+        join_buckets(asked, filed, _BUCKET, crowded)
         .withColumn("edits", F.levenshtein("lookup_text", "matched_text", max_edits))
         .where(F.col("edits") >= 0)
     )
-    best = top_per_group(close, _QUESTION, ["edits", "answer.tier", "answer.hit_id"], 1)
-    return join_by_key(missed, best, _QUESTION).select(
-        "location_id", "answer.hit_id", "matched_text", "edits", "answer.lat", "answer.lon"
+    return top_per_group(close, _QUESTION, ["edits", "answer.tier", "answer.hit_id"], 1)
+
+
+def _with_deletions(rows: DataFrame, text: str) -> DataFrame:
+    """Signatures of the text whole and less each one character. Texts one edit apart share one."""
+    gap = F.col("gap")
+    return (
+        rows.repartition(shuffle_partitions(rows.sparkSession), text)
+        .withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select(*rows.columns, F.xxhash64(F.concat(F.left(text, gap), F.substr(text, gap + 2))).alias("signature"))
     )
 
 

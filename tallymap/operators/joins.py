@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallymap.session import shuffle_partitions
+
 MAX_BROADCAST_BYTES = 128 << 20
 
 
@@ -23,6 +25,35 @@ def join_by_key(
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def crowded_buckets(entries: DataFrame, bucket: Sequence[str], shard_rows: int) -> DataFrame:
+    """The buckets with more than ``shard_rows`` entries, and how many shards each needs."""
+    shards = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
+    return shards.where(F.col("_shards") > 1)
+
+
+def join_buckets(probes: DataFrame, entries: DataFrame, bucket: Sequence[str], crowded: DataFrame) -> DataFrame:
+    """Pair the probes of a search with the entries of their bucket, for an exact test to follow.
+
+    A bucket that is full on both sides is costly long before it is large in bytes, which is all that
+    adaptive execution sees. So the entries of the ``crowded_buckets`` are dealt into shards that
+    separate tasks work on, and their probes visit every shard.
+    """
+    count = F.coalesce("_shards", F.lit(1))
+    dealt = join_by_key(entries, crowded, bucket, "left").select(
+        *entries.columns, F.pmod(F.xxhash64(*entries.columns), count).alias("_shard")
+    )
+    visiting = join_by_key(probes, crowded, bucket, "left").select(
+        *probes.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_shard")
+    )
+    return (
+        visiting.repartition(shuffle_partitions(probes.sparkSession), *bucket, "_shard")
+        # A broadcast would leave all pairing to the few tasks that hold the other side.
+        .hint("merge")
+        .join(dealt, [*bucket, "_shard"])
+        .drop("_shard")
+    )
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure ``rows``, and mark them for broadcast if they fit; otherwise their join shuffles.
 

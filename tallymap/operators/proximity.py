@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions import geo
-from tallymap.operators.joins import join_by_key
+from tallymap.operators.joins import crowded_buckets, join_buckets, join_by_key
 from tallymap.session import shuffle_partitions
 
 SPACE = ("x", "y", "z")
@@ -55,13 +55,14 @@ def within_radius(
     shards that separate tasks work on. Both inputs are read more than once.
     """
     reach = F.col(radius) if isinstance(radius, str) else F.lit(radius)
-    probes = probes.withColumn("_side", F.pow(2.0, F.ceil(F.log2(2 * reach))))
+    side = F.pow(2.0, F.ceil(F.log2(2 * reach)))
+    probes = probes.withColumn("_side", side)
     entries = targets.select(*group, F.struct(*targets.drop(*group).columns).alias("other"))
     if isinstance(radius, str):
         grids = probes.select(*group, "_side").distinct()
         entries = join_by_key(entries, grids, group)
     else:
-        entries = entries.withColumn("_side", F.pow(2.0, F.ceil(F.log2(2 * reach))))
+        entries = entries.withColumn("_side", side)
 
     cell = [*group, "_side", *(f"_cell_{axis}" for axis in axes)]
     for axis in axes:
@@ -69,20 +70,10 @@ def within_radius(
         probes = probes.withColumn(f"_cell_{axis}", F.explode(F.sequence(first, last)))
         entries = entries.withColumn(f"_cell_{axis}", F.floor(F.col("other")[axis] / F.col("_side")))
 
-    shards = entries.groupBy(*cell).agg(F.ceil(F.count("*") / shard_points).alias("_shards"))
-    entries = join_by_key(entries, shards, cell).withColumn(
-        "_shard", F.pmod(F.xxhash64(*(f"other.{axis}" for axis in axes)), "_shards")
-    )
-    probes = join_by_key(probes, shards, cell).withColumn(
-        "_shard", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1))
-    )
     return (
-        probes.repartition(shuffle_partitions(probes.sparkSession), *cell, "_shard")
-        # A broadcast of the probes would leave all pairing to the few tasks that hold the targets.
-        .hint("merge")
-        .join(entries.drop("_shards"), [*cell, "_shard"])
+        join_buckets(probes, entries, cell, crowded_buckets(entries, cell, shard_points))
         .where(squared_distance(F.col("other"), axes) <= reach * reach)
-        .drop(*cell[len(group) :], "_shards", "_shard")
+        .drop(*cell[len(group) :])
     )
 
 

@@ -12,6 +12,7 @@ from tallymap.plans import geocode_register
 from tallymap.plans.geocode_lists import GeocodeSettings
 from tallymap.queries import geocoding as queries
 from tallymap.queries import shared_sql
+from tallymap.sources.tables import read_tables
 from tests.support import assert_rows, database, hit, municipality, place, rows_of, table, write_tables
 
 
@@ -115,7 +116,7 @@ def test_repeated_separation_fails_when_there_is_no_room(spark, crowd):
         separation.separate_until_distinct(table(spark, "places", [place(1.0, 1.0)] * crowd), box)
 
 
-def assert_fuzzy_matches_are_exhaustive(spark, data_dir) -> int:
+def assert_fuzzy_matches_are_exhaustive(spark, data_dir) -> list[tuple]:
     pairs = database(data_dir).sql(f"""
         WITH {shared_sql.LOOKED_UP_REGISTER}
         SELECT location_id, p.lookup_text, tier, hit_id, h.lookup_text, h.lat, h.lon
@@ -128,7 +129,7 @@ def assert_fuzzy_matches_are_exhaustive(spark, data_dir) -> int:
             close.setdefault(location, []).append((edits, tier, (location, hit_id, matched, edits, *point)))
     found = rows_of(queries.fuzzy_geocode_matches(spark, data_dir))
     assert_rows(found, [min(options)[2] for options in close.values()])
-    return len(found)
+    return found
 
 
 def test_fuzzy_matches_equal_a_comparison_of_all_pairs(spark, data_dir):
@@ -148,7 +149,10 @@ def test_fuzzy_matching_overlooks_no_mix_of_edits(spark, tmp_path):
         gazetteer.append(hit(street + town["address_suffix"], tier=rng.choice([1, 2])))
         places.append(place(None, None, address=typed, cd_municipio=town["cd_municipio"]))
     data = write_tables(tmp_path, places=places, gazetteer=gazetteer, municipalities=towns)
-    assert assert_fuzzy_matches_are_exhaustive(spark, data) > 250
+    found = assert_fuzzy_matches_are_exhaustive(spark, data)
+    assert len(found) > 250
+    as_if_crowded = fuzzy_matches(*read_tables(spark, data, "places", "gazetteer", "municipalities"), crowd=2)
+    assert rows_of(as_if_crowded) == found
 
 
 def test_the_number_of_edits_is_a_parameter(spark):
