@@ -1,6 +1,6 @@
 """Thematic maps with one or a few rows per polling place.
 
-Lines are first summed per place and ballot option. The windows and lists per place that follow
+Lines are first summed per place and ballot option. The windows and maps per place that follow
 therefore hold one ballot's options at most, however many lines the place had.
 """
 

@@ -46,3 +46,20 @@ GEOCODE_RESUME_JOB = f"""
 WITH {sql.LOOKED_UP_REGISTER}
 SELECT location_id, cd_municipio, name, address, lat, lon, status FROM looked_up
 """
+
+# What ``separate_until_distinct`` starts from.
+STORED_POINTS_IN_BOX = f"""
+SELECT location_id, lat, lon, west, east, south, north,
+       location_id > min(location_id) OVER (PARTITION BY cd_municipio, {sql.point_key()}) AS collides
+FROM places JOIN municipalities USING (cd_municipio)
+WHERE lat BETWEEN south AND north AND lon BETWEEN west AND east
+"""
+
+# All pairs that ``fuzzy_geocode_matches`` chooses from. DuckDB would count their edits in bytes.
+MISSED_PLACES_AND_HITS = f"""
+WITH {sql.LOOKED_UP_REGISTER}
+SELECT location_id, p.lookup_text, tier, hit_id, h.lookup_text AS matched_text, h.lat, h.lon
+FROM looked_up p JOIN municipalities USING (cd_municipio)
+JOIN best_hits h ON ends_with(h.lookup_text, address_suffix)
+WHERE status = 'missed' AND address IS NOT NULL AND tier IN (1, 2) AND h.lat IS NOT NULL
+"""

@@ -193,3 +193,10 @@ FROM (SELECT *, 1 + 5 * (rank() OVER (candidacy ORDER BY share) - 1) // count(*)
       FROM shares WINDOW candidacy AS (PARTITION BY {_CANDIDACY}))
 GROUP BY ALL
 """
+
+# The values that ``natural_breaks_legend`` puts into bands.
+LOST_SHARES = f"""
+SELECT cd_municipio, {sql.PLACE_KEY} AS place_key,
+       100 * sum(if({sql.IS_VALID}, 0, qt_votos)) / sum(qt_votos) AS lost_share
+FROM votes WHERE qt_votos > 0 AND {known("cd_municipio, place_key, nr_votavel")} GROUP BY ALL
+"""

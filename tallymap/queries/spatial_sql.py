@@ -1,6 +1,6 @@
 """DuckDB statements of the queries in ``spatial``. They compare all pairs of places outright."""
 
-from tallymap.queries.shared_sql import IS_CANDIDATE, IS_MAPPABLE, distance, scoring
+from tallymap.queries.shared_sql import IS_CANDIDATE, IS_MAPPABLE, distance, point_key, scoring
 
 _ITS_LINES = """
     p.cd_municipio = l.cd_municipio AND name = nm_local_votacao
@@ -113,3 +113,12 @@ reach(location_id, id) AS (
 SELECT location_id, cd_municipio, leader, min(id) AS region_id, count(*) AS region_places
 FROM led JOIN reach USING (location_id) GROUP BY ALL
 """
+
+# The boxes and points that ``place_catchment_areas`` divides up.
+CATCHMENT_SITES = f"""
+SELECT west, east, south, north, list((location_id, lon, lat)) AS sites
+FROM (SELECT * FROM places JOIN municipalities USING (cd_municipio)
+      WHERE lat BETWEEN south AND north AND lon BETWEEN west AND east
+      QUALIFY location_id = min(location_id) OVER (PARTITION BY cd_municipio, {point_key()}))
+WHERE west < east AND south < north GROUP BY cd_municipio, 1, 2, 3, 4
+"""

@@ -1,5 +1,7 @@
 """Small file operations on whatever file system the Spark session is configured for."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -27,13 +29,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     filesystem, location = _locate(spark, path)
-    stream = filesystem.create(location)
-    try:
+    with closing(filesystem.create(location)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

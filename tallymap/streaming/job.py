@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tallymap.operators.joins import join_by_key
+from tallymap.storage import files
 from tallymap.storage.batch_table import BatchTable
 
 # Used unless the session says otherwise: keep state on disk rather than on the executors' heaps.
@@ -50,10 +51,14 @@ class StreamJob:
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``; without one, work off what has arrived and stop."""
+        checkpoint = f"{self.table.root}/_checkpoint"
+        if self.table.exists() and not files.exists(self.changes.sparkSession, checkpoint):
+            # Batch ids would start again, and new batches would be taken for replays and skipped.
+            raise FileNotFoundError(f"{checkpoint} is gone; rebuild the table under a new folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.changes.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.table.root}/_checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._apply_once)
         )

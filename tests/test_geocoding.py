@@ -11,7 +11,7 @@ from tallymap.operators.fuzzy_addresses import fuzzy_matches
 from tallymap.plans import geocode_register
 from tallymap.plans.geocode_lists import GeocodeSettings
 from tallymap.queries import geocoding as queries
-from tallymap.queries import shared_sql
+from tallymap.queries import geocoding_sql
 from tallymap.sources.tables import read_tables
 from tests.support import assert_rows, database, hit, municipality, place, rows_of, table, write_tables
 
@@ -23,6 +23,8 @@ def metres_between(start: tuple, end: tuple) -> float:
 
 def edit_distance(a: str, b: str, limit: int) -> int:
     """The Levenshtein distance, or ``limit + 1`` if it is greater."""
+    if abs(len(a) - len(b)) > limit:
+        return limit + 1
     common = next((n for n, pair in enumerate(zip(a, b)) if pair[0] != pair[1]), min(len(a), len(b)))
     a, b = a[common:], b[common:]
     if not a or not b or not limit:
@@ -84,11 +86,7 @@ def test_scattering_is_uniform_in_distance_and_direction_and_repeatable(spark):
 
 
 def assert_distinct_and_close(spark, data_dir):
-    stored = database(data_dir).sql(f"""
-        SELECT location_id, lat, lon, west, east, south, north, location_id > min(location_id)
-               OVER (PARTITION BY cd_municipio, {shared_sql.point_key()})
-        FROM places JOIN municipalities USING (cd_municipio)
-        WHERE lat BETWEEN south AND north AND lon BETWEEN west AND east""")
+    stored = database(data_dir).sql(geocoding_sql.STORED_POINTS_IN_BOX)
     stored = {row[0]: row[1:] for row in stored.fetchall()}
     result = rows_of(queries.separate_until_distinct(spark, data_dir))
     assert sorted(row[0] for row in result) == sorted(stored)
@@ -117,12 +115,7 @@ def test_repeated_separation_fails_when_there_is_no_room(spark, crowd):
 
 
 def assert_fuzzy_matches_are_exhaustive(spark, data_dir) -> list[tuple]:
-    pairs = database(data_dir).sql(f"""
-        WITH {shared_sql.LOOKED_UP_REGISTER}
-        SELECT location_id, p.lookup_text, tier, hit_id, h.lookup_text, h.lat, h.lon
-        FROM looked_up p JOIN municipalities USING (cd_municipio)
-        JOIN best_hits h ON ends_with(h.lookup_text, address_suffix)
-        WHERE status = 'missed' AND address IS NOT NULL AND tier IN (1, 2) AND h.lat IS NOT NULL""")
+    pairs = database(data_dir).sql(geocoding_sql.MISSED_PLACES_AND_HITS)
     close = {}
     for location, text, tier, hit_id, matched, *point in pairs.fetchall():
         if (edits := edit_distance(text, matched, 3)) <= 3:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallymap.analytics import estimates
 from tallymap.models import anomalies, hit_scores, party_mix, projection, runoff, section_mix
 from tallymap.models.similar_places import similar_places
-from tallymap.queries import models
+from tallymap.queries import models, models_sql
 from tallymap.queries.shared_sql import scoring
 from tallymap.schemas import PLACE, SECTION
 from tallymap.sources.tables import read_table, read_tables
@@ -313,9 +313,7 @@ def test_projection_weighs_up_the_zone_that_is_slow_to_report(spark):
 
 def test_every_hit_gets_a_score_and_a_role(spark, data_dir):
     found = models.score_geocode_hits(spark, data_dir).toArrow()
-    roles = """SELECT hit_id, CASE WHEN confirmed IS NULL THEN 'unlabelled'
-               WHEN hit_id % 5 = 0 THEN 'test' ELSE 'train' END FROM gazetteer"""
-    assert_rows(rows_of(found.drop_columns("score")), database(data_dir).sql(roles).fetchall())
+    assert_rows(rows_of(found.drop_columns("score")), database(data_dir).sql(models_sql.HIT_ROLES).fetchall())
     assert found.to_pandas()["score"].between(0, 1).all()
 
 

@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from tallymap.analytics import legends, races, rivals
-from tallymap.queries import reports, reports_sql, shared_sql
+from tallymap.queries import reports, reports_sql
 from tallymap.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_rows, database, line, municipality, rows_of, table
 
@@ -77,13 +77,8 @@ def assert_near_optimal_bands(places, value: str) -> None:
 
 def test_natural_breaks_come_within_a_hundredth_of_the_optimum(spark, data_dir):
     bands = reports.natural_breaks_legend(spark, data_dir)
-    shares = f"""
-        SELECT cd_municipio, {shared_sql.PLACE_KEY} AS place_key,
-               100 * sum(if({shared_sql.IS_VALID}, 0, qt_votos)) / sum(qt_votos) AS lost_share
-        FROM votes WHERE qt_votos > 0 AND {shared_sql.known("cd_municipio, place_key, nr_votavel")}
-        GROUP BY ALL"""
     places = bands.toArrow()
-    assert_rows(rows_of(places.drop_columns("band")), database(data_dir).sql(shares).fetchall())
+    assert_rows(rows_of(places.drop_columns("band")), database(data_dir).sql(reports_sql.LOST_SHARES).fetchall())
     assert_near_optimal_bands(places.to_pandas(), "lost_share")
 
 

@@ -8,7 +8,7 @@ import pytest
 
 from tallymap.analytics.catchments import catchment_areas
 from tallymap.operators.proximity import within_radius
-from tallymap.queries import shared_sql, spatial, spatial_sql
+from tallymap.queries import spatial, spatial_sql
 from tallymap.sources.tables import read_tables
 from tallymap.storage.versions import Versions
 from tests.support import (
@@ -65,13 +65,7 @@ def test_sharding_a_crowded_cell_neither_loses_nor_repeats_a_pair(spark):
 
 
 def cells_cut_by_every_other_place(data_dir: str) -> list[tuple]:
-    towns = database(data_dir).sql(f"""
-        SELECT west, east, south, north, list((location_id, lon, lat))
-        FROM (SELECT * FROM places JOIN municipalities USING (cd_municipio)
-              WHERE lat BETWEEN south AND north AND lon BETWEEN west AND east
-              QUALIFY location_id = min(location_id)
-                      OVER (PARTITION BY cd_municipio, {shared_sql.point_key()}))
-        WHERE west < east AND south < north GROUP BY cd_municipio, 1, 2, 3, 4""")
+    towns = database(data_dir).sql(spatial_sql.CATCHMENT_SITES)
     cells = []
     for west, east, south, north, sites in towns.fetchall():
         squeeze = math.cos(math.radians((south + north) / 2))

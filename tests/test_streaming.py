@@ -11,6 +11,7 @@ from tallymap.queries import streams, streams_sql
 from tallymap.schemas import TABLES, ddl
 from tallymap.sources.tables import read_tables, table_path
 from tallymap.storage.batch_table import BatchTable
+from tallymap.streaming import count
 from tallymap.streaming.job import read_feed
 from tests.support import arrow_table, assert_matches_sql, at, line, rows_of
 
@@ -76,13 +77,34 @@ def test_a_late_line_removes_an_overturned_lead_change(spark, tmp_path):
     def timeline_after(label: str, lines: list[dict]) -> list[tuple]:
         deliver(tmp_path, "votes", arrow_table("votes", lines), label)
         cli.main(["stream", "lead-changes", "--inbox", str(tmp_path), "--output", str(tmp_path / "out")])
-        return rows_of(BatchTable(spark, str(tmp_path / "out"), ["cd_municipio"]).read().drop("cd_municipio"))
+        return rows_of(BatchTable.open(spark, str(tmp_path / "out")).read().drop("cd_municipio"))
 
     on_time = [line("10", 5, counted_at=at(20, 0)), line("22", 6, counted_at=at(20, 10))]
     assert timeline_after("on_time", on_time) == [(at(20, 10), "10", None, 5, 5), (at(20, 20), "22", "10", 6, 11)]
     assert timeline_after("late", [line("10", 1, counted_at=at(20, 9))]) == [(at(20, 10), "10", None, 6, 6)]
 
 
+def test_a_running_job_drops_copies_from_batch_to_batch(spark, tmp_path):
+    for label, counts in enumerate([(1, 1, 2), (2, None), (1, None, 3)]):
+        deliver(tmp_path, "votes", arrow_table("votes", [line("10", votes) for votes in counts]), label)
+    feed = read_feed(spark, str(tmp_path / "votes"), ddl(TABLES["votes"]), files_per_batch=1)
+    job = count.distinct_lines(feed, str(tmp_path / "out"))
+    query = job.start("100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert job.table.has_batch(2)
+    assert rows_of(job.table.read(), "qt_votos") == [(1,), (2,), (3,), (None,)]
+
+
+def test_a_table_without_its_checkpoint_is_not_continued(spark, tmp_path):
+    job = count.count_progress(read_feed(spark, str(tmp_path), ddl(TABLES["votes"])), str(tmp_path / "out"))
+    job.table.write(spark.range(1), batch_id=0)
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        job.catch_up()
+
+
 def test_a_replay_refuses_a_table_that_already_has_the_rows(spark, empty_data, tmp_path):
     assert streams.stream_count_progress(spark, empty_data, str(tmp_path)).isEmpty()
     with pytest.raises(FileExistsError):
