@@ -96,7 +96,8 @@ def _stream(spark: SparkSession, options: dict) -> None:
         for name in streamed
     ]
     tables = read_tables(spark, options.get("data", options["inbox"]), *standing)
-    make_job(*feeds, *tables, options["output"]).start(options.get("interval")).awaitTermination()
+    job = make_job(*feeds, *tables, options["output"])
+    job.start(options.get("interval"), options.get("state_partitions")).awaitTermination()
 
 
 def _query(spark: SparkSession, options: dict) -> None:
@@ -166,6 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data", help="folder of the tables that stand still; else the inbox")
     stream.add_argument("--interval", help="such as '30 seconds'; without it, catch up and stop")
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--state-partitions", type=int, help="fixed by the job's first start")
 
     catalogue = available_queries()
     query = command(

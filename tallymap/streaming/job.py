@@ -4,7 +4,8 @@ None of the jobs sets a watermark. Sections can report hours late and correction
 they must still count. State is bounded by the election itself: its sections, places and ballots.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -27,6 +28,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+_STARTING = threading.Lock()
+
 
 def read_feed(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
@@ -49,10 +52,15 @@ class StreamJob:
     apply: Callable[[DataFrame, int], None]
     output_mode: str = "update"
 
-    def start(self, interval: str | None = None) -> StreamingQuery:
-        """Run a batch every ``interval``; without one, work off what has arrived and stop."""
+    def start(self, interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Run a batch every ``interval``; without one, work off what has arrived and stop.
+
+        Every batch opens every state partition, so a number sized for batch jobs can be far too
+        many. ``state_partitions`` replaces it, and is fixed by the job's first start.
+        """
+        spark = self.changes.sparkSession
         checkpoint = f"{self.table.root}/_checkpoint"
-        if self.table.exists() and not files.exists(self.changes.sparkSession, checkpoint):
+        if self.table.exists() and not files.exists(spark, checkpoint):
             # Batch ids would start again, and new batches would be taken for replays and skipped.
             raise FileNotFoundError(f"{checkpoint} is gone; rebuild the table under a new folder")
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -62,11 +70,11 @@ class StreamJob:
             .trigger(**trigger)
             .foreachBatch(self._apply_once)
         )
-        with _defaults(self.changes.sparkSession, STATE_DEFAULTS):
+        with _state_settings(spark, state_partitions):
             return writer.start()
 
-    def catch_up(self) -> None:
-        self.start().awaitTermination()
+    def catch_up(self, state_partitions: int | None = None) -> None:
+        self.start(state_partitions=state_partitions).awaitTermination()
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has_batch(batch_id):
@@ -132,13 +140,20 @@ def _drain(batch: DataFrame) -> None:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings while a query starts, which is when it takes its copy of them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Adjust the session while a query starts, which is when the query takes its copy of it."""
+    with _STARTING:
+        settings = {name: spark.conf.get(name, default) for name, default in STATE_DEFAULTS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        try:
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -89,12 +89,15 @@ def test_a_running_job_drops_copies_from_batch_to_batch(spark, tmp_path):
         deliver(tmp_path, "votes", arrow_table("votes", [line("10", votes) for votes in counts]), label)
     feed = read_feed(spark, str(tmp_path / "votes"), ddl(TABLES["votes"]), files_per_batch=1)
     job = count.distinct_lines(feed, str(tmp_path / "out"))
-    query = job.start("100 milliseconds")
+    settings = spark.conf.getAll
+    query = job.start("100 milliseconds", state_partitions=3)
     try:
         query.processAllAvailable()
     finally:
         query.stop()
     assert job.table.has_batch(2)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+    assert spark.conf.getAll == settings
     assert rows_of(job.table.read(), "qt_votos") == [(1,), (2,), (3,), (None,)]
 
 
