@@ -5,8 +5,12 @@ rows of each document are shuffled together, sorted and streamed into its file.
 outgrows a page continues in ``<name>.2.<extension>`` and so on, which bounds what one task writes
 and what one reader has to parse. A Parquet index beside the files says which file holds what, so
 readers never list the folder.
+
+The executors write through PyArrow. On a file system that only Hadoop can reach, Spark's text
+writer is used instead, and each document is the one file in a folder ``document=<name>``.
 """
 
+import logging
 import posixpath
 import string
 import uuid
@@ -18,7 +22,7 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallymap.session import shuffle_partitions
@@ -30,6 +34,8 @@ _INDEX = "_index/documents"
 _INDEX_BATCH_ROWS = 1024
 _READ_BATCH_BYTES = 16 << 20
 
+_log = logging.getLogger(__name__)
+
 
 class Frame(NamedTuple):
     """The text before, between and after a document's entries."""
@@ -59,16 +65,20 @@ def write_documents(
 
     ``template`` is the document's relative path, with a ``{column}`` slot for each key column.
     """
-    entries = (
-        rows.withColumn("page", page)
-        .repartition(*key, "page")
-        .sortWithinPartitions(*key, "page", *order)
-        .select(
-            *key, "page", _path(template, key).alias("path"), entry.cast("binary").alias("entry")
-        )
-    )
-    write = partial(_write_files, folder=files.qualified(rows.sparkSession, folder), frame=frame)
-    entries.mapInArrow(write, entries.drop("entry").schema).write.parquet(f"{folder}/{_INDEX}")
+    paged = rows.withColumn("page", page).repartition(*key, "page").sortWithinPartitions(*key, "page", *order)
+    index_columns = [*key, "page", _path(template, key).alias("path")]
+    uri = files.qualified(rows.sparkSession, folder)
+    if _arrow_reaches(uri):
+        entries = paged.select(*index_columns, entry.cast("binary").alias("entry"))
+        index = entries.mapInArrow(partial(_write_files, folder=uri, frame=frame), entries.drop("entry").schema)
+    else:
+        _log.warning("PyArrow cannot reach %s, so its documents are written as folders", uri)
+        text = _framed(entry, frame, Window.partitionBy(*key, "page").orderBy("page", *order))
+        lines = paged.withColumns({"document": _path(template, key), "text": text})
+        lines = lines.sortWithinPartitions("document", *order).select("document", "text")
+        lines.write.option("maxRecordsPerFile", 0).partitionBy("document").text(folder)
+        index = paged.select(*key, "page").distinct().select(*index_columns)
+    index.write.parquet(f"{folder}/{_INDEX}")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,10 +90,14 @@ def read_documents(spark: SparkSession, folder: str, where: Column | None = None
     """The index with each file's ``body``. Only files whose key meets ``where`` are opened."""
     index = read_index(spark, folder)
     wanted = index if where is None else index.where(where)
-    return wanted.repartition(shuffle_partitions(spark)).mapInArrow(
-        partial(_read_files, folder=files.qualified(spark, folder)),
-        index.withColumn("body", F.col("path")).schema,
-    )
+    uri = files.qualified(spark, folder)
+    unread = wanted.withColumn("body", F.lit(None).cast("string"))
+    if _arrow_reaches(uri):
+        return wanted.repartition(shuffle_partitions(spark)).mapInArrow(partial(_read_files, folder=uri), unread.schema)
+    if wanted.isEmpty():
+        return unread
+    bodies = spark.read.schema("value string, document string").text(folder, wholetext=True)
+    return wanted.join(bodies.toDF("body", "path"), "path").select(*unread.columns)
 
 
 def check_template(template: str, key: Sequence[str]) -> None:
@@ -120,6 +134,21 @@ def _file_name_part(value: Column) -> Column:
     )
 
 
+def _framed(entry: Column, frame: Frame, document: WindowSpec) -> Column:
+    """The entry with its part of the frame, less the line end that the text writer adds."""
+    opening = F.when(F.lag("page").over(document).isNull(), frame.opening).otherwise("")
+    closing = F.when(F.lead("page").over(document).isNull(), frame.closing.removesuffix("\n"))
+    return F.concat(opening, entry, closing.otherwise(frame.separator.removesuffix("\n")))
+
+
+def _arrow_reaches(uri: str) -> bool:
+    try:
+        _open_folder(uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def _open_folder(uri: str) -> tuple[FileSystem, str]:
     scheme, rest = uri.split(":", 1)
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")

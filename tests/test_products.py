@@ -91,6 +91,21 @@ def test_a_task_that_dies_in_mid_file_leaves_whole_documents_after_its_retry(spa
     assert [number for _, body in bodies for number in json.loads(body)] == list(range(60_000))
 
 
+def test_documents_are_whole_on_a_file_system_that_only_hadoop_reaches(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.maps.link./shared", tmp_path.as_uri())
+    rows = [("001", code, place, 1, 1.0, 1) for code in ("007", None, "a/b") for place in range(1, 26)]
+    folder = "viewfs://maps/shared/records"
+    products.write_candidate_records(spark.createDataFrame(rows[::-1], RESULTS), folder, page_entries=10)
+    assert sorted(len(read_json(path)) for path in tmp_path.glob("records/*/part-*")) == [5] * 3 + [10] * 6
+    arrays = products.join_record_pages(products.read_candidate_records(spark, folder))
+    assert_rows(
+        rows_of(arrays, "sq_candidato", "records.location_id"),
+        [(code, tuple(range(1, 26))) for code in ("007", None, "a/b")],
+    )
+    products.write_candidate_records(spark.createDataFrame([], RESULTS), f"{folder}-none")
+    assert products.read_candidate_records(spark, f"{folder}-none").isEmpty()
+
+
 @pytest.mark.parametrize("template", ["same.json", "{id}_{other}.json", "../{id}.json", "/{id}.json"])
 def test_templates_that_collide_or_escape_are_refused(template):
     with pytest.raises(ValueError):
