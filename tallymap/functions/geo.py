@@ -5,8 +5,10 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The length of a degree of latitude for small offsets, and the sphere for great circles.
 METRES_PER_DEGREE = 111_000.0
 EARTH_RADIUS_M = 6_371_000.0
+# Points that agree to six decimals count as the same point.
 GRID_STEPS_PER_DEGREE = 1e6
 WEB_MAP_MAX_LAT = 85.0
 

@@ -15,6 +15,7 @@ from tallymap.sources.tables import read_table, read_tables, table_path
 from tallymap.storage.scratch import scratch_folder
 from tallymap.storage.versions import Versions, publish
 
+# The code of the municipality that is mapped when none is named.
 DEFAULT_MUNICIPALITY = "60011"
 
 

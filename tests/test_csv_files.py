@@ -1,7 +1,9 @@
 """The damaged files here are made up for the tests."""
 
 import csv
+import io
 import re
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
@@ -69,6 +71,19 @@ def test_bad_files_and_lines_are_quarantined_and_the_rest_is_kept(scan):
     )
 
 
+@pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+def test_every_short_mix_of_quotes_and_separators_survives(scan, quoting):
+    texts = ["".join(characters) for size in range(4) for characters in product('a;" ', repeat=size)]
+    rows = [(code, number, zone) for number, (code, zone) in enumerate(product(texts, repeat=2))]
+    file = io.StringIO()
+    writer = csv.writer(file, delimiter=";", quoting=quoting)
+    writer.writerows([("CODE", "ZONE", "COUNT"), *((code, zone, number) for code, number, zone in rows)])
+    assert_rows(
+        rows_of(scan(file.getvalue().encode()).accepted(), *LAYOUT.columns),
+        [(code or None, number, zone or None) for code, number, zone in rows],
+    )
+
+
 @pytest.mark.parametrize("separator", ["|", "\t"])
 def test_other_separators(scan, separator):
     content = 'CODE;COUNT\n"a;b";1\nc;2\n'.replace(";", separator).encode()

@@ -1,9 +1,13 @@
 import math
+import re
+from itertools import product
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tallymap.functions import addresses, ballots, geo
+from tests.support import assert_rows, rows_of
 
 
 def evaluate(spark, expression, **columns):
@@ -47,6 +51,20 @@ def test_publishing_tidies_the_first_match_and_lookup_every_match(spark, typed,
     assert evaluate(spark, both, text=typed, suffix=None) == [published, looked_up]
 
 
+def test_both_cleaners_agree_with_python_on_every_short_text(spark):
+    def tidied(text: str, matches: int) -> str:
+        for pattern, replacement in addresses.TIDY_RULES:
+            text = re.sub(pattern, replacement, text, count=matches)
+        return text.strip()
+
+    alphabet = "a, \n\N{NO-BREAK SPACE}"
+    texts = ["".join(characters) for size in range(7) for characters in product(alphabet, repeat=size)]
+    cleaned = spark.createDataFrame(pa.table({"text": texts})).select(
+        "text", addresses.published_address("text", F.lit("")), addresses.lookup_text("text")
+    )
+    assert_rows(rows_of(cleaned), [(text, tidied(text, 1), tidied(text, 0).strip(",")) for text in texts])
+
+
 @pytest.mark.parametrize(("text", "folded"), [("É. m-1 ²", "ÉM1"), ("straße", "STRASSE"), ("--", None)])
 def test_folding_keeps_letters_and_digits(spark, text, folded):
     assert evaluate(spark, addresses.folded("text"), text=text) == folded
