@@ -36,21 +36,30 @@ def join_buckets(probes: DataFrame, entries: DataFrame, bucket: Sequence[str], c
 
     A bucket that is full on both sides is costly long before it is large in bytes, which is all that
     adaptive execution sees. So the entries of the ``crowded_buckets`` are dealt into shards that
-    separate tasks work on, and their probes visit every shard.
+    separate tasks work on, and their probes visit every shard. The ``bucket`` columns must have the
+    same types on both sides.
     """
     count = F.coalesce("_shards", F.lit(1))
-    dealt = join_by_key(entries, crowded, bucket, "left").select(
-        *entries.columns, F.pmod(F.xxhash64(*entries.columns), count).alias("_shard")
-    )
-    visiting = join_by_key(probes, crowded, bucket, "left").select(
-        *probes.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_shard")
+    # The join key is one hash. Of several key columns Spark would drop those that are constant, and
+    # then shuffle a second time. ``between`` rules out collisions without becoming a key itself.
+    parts = {name: f"_entry_{name}" for name in (*bucket, "_shard")}
+    slot = F.xxhash64(*parts)
+    same_parts = [F.col(name).between(F.col(alias), F.col(alias)) for name, alias in parts.items()]
+    dealt = (
+        join_by_key(entries, crowded, bucket, "left")
+        .select(*entries.columns, F.pmod(F.xxhash64(*entries.columns), count).alias("_shard"))
+        .withColumn("_entry_slot", slot)
+        .withColumnsRenamed(parts)
     )
     return (
-        visiting.repartition(shuffle_partitions(probes.sparkSession), *bucket, "_shard")
+        join_by_key(probes, crowded, bucket, "left")
+        .select(*probes.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_shard"))
+        .withColumn("_slot", slot)
+        .repartition(shuffle_partitions(probes.sparkSession), "_slot")
         # A broadcast would leave all pairing to the few tasks that hold the other side.
         .hint("merge")
-        .join(dealt, [*bucket, "_shard"])
-        .drop("_shard")
+        .join(dealt, [F.col("_slot") == F.col("_entry_slot"), *same_parts])
+        .select(*probes.columns, *entries.drop(*bucket).columns)
     )
 
 

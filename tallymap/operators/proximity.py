@@ -55,20 +55,20 @@ def within_radius(
     shards that separate tasks work on. Both inputs are read more than once.
     """
     reach = F.col(radius) if isinstance(radius, str) else F.lit(radius)
-    side = F.pow(2.0, F.ceil(F.log2(2 * reach)))
-    probes = probes.withColumn("_side", side)
+    level, side = F.ceil(F.log2(2 * reach)), F.pow(2.0, "_level")
+    probes = probes.withColumn("_level", level)
     entries = targets.select(*group, F.struct(*targets.drop(*group).columns).alias("other"))
     if isinstance(radius, str):
-        grids = probes.select(*group, "_side").distinct()
+        grids = probes.select(*group, "_level").distinct()
         entries = join_by_key(entries, grids, group)
     else:
-        entries = entries.withColumn("_side", side)
+        entries = entries.withColumn("_level", level)
 
-    cell = [*group, "_side", *(f"_cell_{axis}" for axis in axes)]
+    cell = [*group, "_level", *(f"_cell_{axis}" for axis in axes)]
     for axis in axes:
-        first, last = (F.floor((F.col(axis) + way * reach) / F.col("_side")) for way in (-1, 1))
+        first, last = (F.floor((F.col(axis) + way * reach) / side) for way in (-1, 1))
         probes = probes.withColumn(f"_cell_{axis}", F.explode(F.sequence(first, last)))
-        entries = entries.withColumn(f"_cell_{axis}", F.floor(F.col("other")[axis] / F.col("_side")))
+        entries = entries.withColumn(f"_cell_{axis}", F.floor(F.col("other")[axis] / side))
 
     return (
         join_buckets(probes, entries, cell, crowded_buckets(entries, cell, shard_points))

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tallymap.operators import separation
 from tallymap.operators.joins import broadcast_if_small
+from tallymap.operators.proximity import within_radius
 from tallymap.operators.ranking import top_per_group, with_position
 from tallymap.queries import audits, geocoding, reports, result_steps, results, spatial
+from tallymap.session import shuffle_partitions
 from tallymap.sources.csv_files import REGISTRY_LAYOUT, scan_paths
 
 
@@ -82,6 +84,13 @@ def test_only_a_side_that_measures_small_is_broadcast(spark):
         assert ("Broadcast" in plan_of(joined)) is broadcast
 
 
+def test_a_grid_search_pairs_in_as_many_tasks_as_it_asked_for(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    points = spark.range(400).select(F.lit(0).alias("town"), F.col("id").cast("double").alias("x"))
+    pairs = within_radius(points, points, ["town"], 1.5, ["x"])
+    assert pairs.rdd.getNumPartitions() == shuffle_partitions(spark)
+
+
 def test_a_hot_point_is_split_across_tasks(crowded_places, configure):
     configure(
         {
