@@ -32,3 +32,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage and cut their lineage."""
     checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage_table(rows: DataFrame, purpose: str = "table") -> DataFrame:
+    """Like ``materialize``, but as Parquet: compressed, of a known size, and readable by column."""
+    folder = scratch_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
