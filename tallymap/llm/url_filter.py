@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallymap.llm.frames import free_name, look_up_salted, with_fields
 from tallymap.llm.text import ascii_lower, let, text_or_empty
+from tallymap.session import shuffle_partitions
 from tallymap.storage.scratch import stage_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -50,11 +51,11 @@ class UrlModel:
     def score(self, pages: DataFrame) -> DataFrame:
         """Add each ``url``'s log-likelihood ``ratio`` per character, and its ``block_probability``."""
         url, found = text_or_empty("url"), free_name(pages)
-        distinct = pages.groupBy(url.alias("key")).agg(F.count("*").alias("n_rows"))
+        distinct = pages.groupBy(url.alias("url")).agg(F.count("*").alias("n_rows"))
         ratios = stage_table(_ratios(distinct, self.weights, self.order), "url-ratios")
         ratio = F.col(found)["ratio"]
         probability = 1 / (1 + F.exp(-(self.slope * ratio + self.intercept)))
-        joined = look_up_salted(pages, url, ratios, found, F.col("page_id"))
+        joined = look_up_salted(pages, _digest(url), ratios, found, F.col("page_id"))
         return joined.withColumns({"ratio": ratio, "block_probability": probability}).drop(found)
 
 
@@ -106,9 +107,9 @@ def fit_url_model(judged: DataFrame, order: int = 4, min_count: int = 2, max_gra
     """
     examples = stage_table(
         judged.where(F.col("verdict").isNotNull())
-        .groupBy(text_or_empty("url").alias("key"))
+        .groupBy(text_or_empty("url").alias("url"))
         .agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocked"))
-        .withColumn("held_out", F.pmod(F.xxhash64("key"), _CALIBRATION_FOLDS) == 0),
+        .withColumn("held_out", F.pmod(F.xxhash64("url"), _CALIBRATION_FOLDS) == 0),
         "url-examples",
     )
     counts = stage_table(_gram_counts(examples, order), "url-grams")
@@ -133,21 +134,20 @@ def _calibration(trial: DataFrame) -> tuple[float, float]:
 
 def _windows(order: int) -> Column:
     """From each position of the marked URL, the next ``order + 1`` characters or as many as are left."""
-    marked = F.concat(F.lit(_START), F.regexp_replace("key", f"[{_START}{_END}]", "�"), F.lit(_END))
+    marked = F.concat(F.lit(_START), F.regexp_replace("url", f"[{_START}{_END}]", "�"), F.lit(_END))
     return F.explode(F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{1,{order + 1}}})).")))
 
 
-def _prefixes(window: Column) -> Column:
-    """All prefixes. The empty one stands for predicting the window's first character from no context."""
-    lengths = F.sequence(window.startswith(_START).cast("int"), F.length(window))
-    return F.explode(F.transform(lengths, lambda length: F.left(window, length)))
+def _with_grams(windows: DataFrame) -> DataFrame:
+    """Each ``window``'s prefixes. The empty one stands for predicting its first character from no context."""
+    lengths = F.sequence(F.col("window").startswith(_START).cast("int"), F.length("window"))
+    return windows.withColumn("gram", F.explode(lengths)).withColumn("gram", F.left("window", "gram"))
 
 
 def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
     kinds = ["blocked", "held_out"]
     windows = examples.select(*kinds, _windows(order).alias("window")).groupBy(*kinds, "window").count()
-    grams = windows.select(*kinds, "count", _prefixes(F.col("window")).alias("gram"))
-    return grams.groupBy(*kinds, "gram").agg(F.sum("count").alias("count"))
+    return _with_grams(windows).groupBy(*kinds, "gram").agg(F.sum("count").alias("count"))
 
 
 def _weights(counts: DataFrame, min_count: int, max_grams: int) -> DataFrame:
@@ -187,7 +187,7 @@ def _weights(counts: DataFrame, min_count: int, max_grams: int) -> DataFrame:
         .groupBy("blocked", "gram")
         .agg(F.sort_array(F.collect_list("step")).alias("steps"))
     )
-    alphabet = grams.where(F.length(gram) == 1).select("gram").distinct().count() + 1
+    alphabet = events.where(F.length(gram) == 1).select("gram").distinct().count() + 1
     shorter = F.aggregate(
         F.slice("steps", 1, F.size("steps") - 1),
         F.lit(1 / alphabet),
@@ -202,11 +202,21 @@ def _weights(counts: DataFrame, min_count: int, max_grams: int) -> DataFrame:
 
 
 def _ratios(urls: DataFrame, weights: DataFrame, order: int) -> DataFrame:
-    """Add the ``ratio`` to distinct rows whose ``key`` is a URL. Its substrings are summed before any shuffle."""
+    """Replace each distinct ``url`` by its digest ``key`` and its ``ratio``.
+
+    Substrings are summed before any shuffle, and their rows stay short however long the URL is.
+    """
+    kept = [*urls.drop("url").columns, "key"]
     return (
-        urls.withColumn("window", _windows(order))
-        .withColumn("gram", _prefixes(F.col("window")))
+        urls.repartition(shuffle_partitions(urls.sparkSession), "url")
+        .withColumns({"key": _digest(F.col("url")), "events": F.length("url") + 1})
+        .select(*kept, "events", _windows(order).alias("window"))
+        .transform(_with_grams)
         .join(F.broadcast(weights), "gram", "left")
-        .groupBy(*urls.columns)
-        .agg((F.coalesce(F.sum("weight"), F.lit(0.0)) / (F.length("key") + 1)).alias("ratio"))
+        .groupBy(*kept)
+        .agg((F.coalesce(F.sum("weight"), F.lit(0.0)) / F.max("events")).alias("ratio"))
     )
+
+
+def _digest(url: Column) -> Column:
+    return F.unhex(F.sha2(url, 256))
