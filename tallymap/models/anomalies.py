@@ -6,44 +6,43 @@ or none. It never takes part in its own expectation. A high rank is a reason to
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallymap.functions.ballots import MAYOR
 from tallymap.operators.joins import join_by_key
-from tallymap.operators.lines import all_present, for_offices
+from tallymap.operators.lines import all_present
 from tallymap.operators.ranking import with_position
 from tallymap.operators.sections import electorates, section_places
-from tallymap.schemas import PLACE, SECTION, ZONE
+from tallymap.schemas import PLACE, SECTION, TALLY_KEY, ZONE
 from tallymap.storage.scratch import materialize
 
 # In an expectation, the rest of the zone counts as much as this many sections of the place.
 ZONE_WEIGHT = 0.25
 
 _TURNOUT, _SHARE = "turnout", "share"
-_MEASURE = ["measure", "nr_votavel"]
+_MEASURE = ["measure", "ds_cargo", "nr_votavel"]
 _MEDIAN_TO_DEVIATION = 1.4826
 
 
 def rank_sections(lines: DataFrame, rolls: DataFrame) -> DataFrame:
-    """One row per section with mayoral ballots; ``position`` 1 is the most unusual.
+    """One row per section with ballots for any office; ``position`` 1 is the most unusual.
 
-    ``turnout_z`` and ``pattern_z`` say by how many usual deviations the turnout, and the share of
-    the most over-represented ``suspect_option``, differ from what the peers suggest. They are null
-    without an electorate or without peers. ``score`` combines the two.
+    A section's ``ballots`` are those of the office with the most. ``turnout_z`` and ``pattern_z`` say by
+    how many usual deviations the turnout, and the share of the most over-represented ``suspect_option``
+    of any office, differ from what the peers suggest. They are null without an electorate or without
+    peers. ``score`` combines the two.
     """
     measures = materialize(_measures(lines, rolls))
     compared = materialize(_with_expectation(measures))
     # Residuals are wider than sampling noise alone, and wider still without peers at the place.
-    alike = ["measure", "has_place_peers"]
+    alike = ["measure", "ds_cargo", "has_place_peers"]
     usual = F.percentile_approx(F.abs("residual"), 0.5) * _MEDIAN_TO_DEVIATION
     deviations = compared.groupBy(*alike).agg(F.greatest(usual, F.lit(1.0)).alias("deviation"))
     finding = F.struct(
-        (F.col("residual") / F.col("deviation")).alias("z"), "nr_votavel", "observed", "expected"
+        (F.col("residual") / F.col("deviation")).alias("z"), "ds_cargo", "nr_votavel", "observed", "expected"
     )
     sections = (
-        # The broadcast side has four rows at most.
-        compared.join(F.broadcast(deviations), alike)
+        join_by_key(compared, deviations, alike)
         .groupBy(*SECTION, "place_key", "ballots")
         .agg(*(F.max(F.when(F.col("measure") == it, finding)).alias(it) for it in (_TURNOUT, _SHARE)))
         .select(
@@ -53,6 +52,7 @@ def rank_sections(lines: DataFrame, rolls: DataFrame) -> DataFrame:
             (100 * F.col("turnout.observed")).alias("turnout"),
             (100 * F.col("turnout.expected")).alias("expected_turnout"),
             F.col("turnout.z").alias("turnout_z"),
+            F.when(all_present("share.z"), F.col("share.ds_cargo")).alias("suspect_office"),
             F.when(all_present("share.z"), F.col("share.nr_votavel")).alias("suspect_option"),
             F.when(all_present("share.z"), 100 * F.col("share.observed")).alias("suspect_share"),
             (100 * F.col("share.expected")).alias("expected_share"),
@@ -65,26 +65,27 @@ def rank_sections(lines: DataFrame, rolls: DataFrame) -> DataFrame:
 
 def _measures(lines: DataFrame, rolls: DataFrame) -> DataFrame:
     """Each section's turnout and option shares, as an ``observed`` fraction of some ``base``."""
-    mayoral = for_offices(lines, [MAYOR]).where(all_present(*SECTION))
+    office_ballots = F.sum("part").over(Window.partitionBy(*SECTION, "ds_cargo"))
     counts = (
         # A line that was sent again is a delivery problem, so only its last copy counts.
-        mayoral.where((F.col("qt_votos") > 0) & all_present("nr_votavel"))
-        .groupBy(*SECTION, "nr_votavel")
+        lines.where((F.col("qt_votos") > 0) & all_present(*TALLY_KEY))
+        .groupBy(*TALLY_KEY)
         .agg(F.max_by("qt_votos", "line_no").alias("part"))
+        .repartition(*SECTION)
+        .withColumns({"measure": F.lit(_SHARE), "base": office_ballots})
         .groupBy(*SECTION)
-        .agg(F.sum("part").alias("ballots"), F.collect_list(F.struct("nr_votavel", "part")).alias("parts"))
+        .agg(F.max("base").alias("ballots"), F.collect_list(F.struct(*_MEASURE, "part", "base")).alias("shares"))
+    )
+    turnout = F.struct(
+        F.lit(_TURNOUT).alias("measure"),
+        *(F.lit(None).cast("string").alias(name) for name in _MEASURE[1:]),
+        F.col("ballots").alias("part"),
+        F.col("electorate").alias("base"),
     )
-
-    def measure(name: str, option: Column, part: Column, base: str) -> Column:
-        fields = {"measure": F.lit(name), "nr_votavel": option, "part": part, "base": F.col(base)}
-        return F.struct(*(value.alias(field) for field, value in fields.items()))
-
-    shares = F.transform("parts", lambda it: measure(_SHARE, it["nr_votavel"], it["part"], "ballots"))
-    turnout = measure(_TURNOUT, F.lit(None).cast("string"), F.col("ballots"), "electorate")
     return (
-        counts.join(section_places(mayoral).drop("ballots"), SECTION, "left")
+        counts.join(section_places(lines).drop("ballots"), SECTION, "left")
         .join(electorates(rolls), SECTION, "left")
-        .select(*SECTION, "place_key", "ballots", F.inline(F.concat(shares, F.array(turnout))))
+        .select(*SECTION, "place_key", "ballots", F.inline(F.concat("shares", F.array(turnout))))
         .where(F.col("base") > 0)
         .withColumn("observed", F.col("part") / F.col("base"))
     )
@@ -114,10 +115,10 @@ def _with_expectation(measures: DataFrame) -> DataFrame:
 def _peer_sums(measures: DataFrame, area: Sequence[str], name: str) -> DataFrame:
     """Per area and measure, the sum of the fractions and the number of sections it is over.
 
-    A section without votes for an option still counts: its shares add up to 1, so the shares of
-    all options add up to the number of sections.
+    A section without votes for an option still counts: its shares of an office add up to 1, so
+    the shares of all that office's options add up to the number of sections.
     """
-    all_options = F.round(F.sum("sum").over(Window.partitionBy(*area, "measure")))
+    all_options = F.round(F.sum("sum").over(Window.partitionBy(*area, "measure", "ds_cargo")))
     sections = F.when(F.col("measure") == _SHARE, all_options).otherwise(F.col("rows"))
     return (
         measures.groupBy(*area, *_MEASURE)

@@ -165,11 +165,11 @@ def _least_squares_on_simplices(
         loss = (rates * (slope - xy)).sum() + yy
         gap = 2 * ((rates * slope).sum() - slope.min(axis=1).sum())
         if gap <= 1e-4 * loss + 1e-8:
-            break
+            return rates
         moved = _project_rows(ahead - step_size * (xx @ ahead - xy))
         run = 0 if ((ahead - moved) * (moved - rates) / step_size).sum() > 0 else run + 1
         ahead, rates = moved + run / (run + 3) * (moved - rates), moved
-    return rates
+    raise ArithmeticError(f"the transfer rates did not converge in {_MAX_SOLVER_STEPS} steps; the gap is {gap:.3g}")
 
 
 def _project_rows(values: np.ndarray) -> np.ndarray:
