@@ -1,8 +1,10 @@
 """For each polling place, the places of other municipalities with the most similar party mix.
 
-This is an inverted-file search. Randomly drawn places act as pivots, every place is filed in the
-cell of its nearest pivot, and a place is compared only with the cells nearest to it. How many
-cells that takes is measured on each run, from the true neighbours of a small trial sample.
+This is an inverted-file search in two levels. Randomly drawn places act as pivots, enough of them
+to keep the mean cell at a few hundred places, and some pivots also act as hubs for the others. A place
+asks its nearest hubs for their nearest cells, is filed in one of those, and is compared only with
+the members of a few. How many that takes is measured on each run, from the true neighbours of a
+small trial sample.
 """
 
 import math
@@ -11,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,27 +25,65 @@ from tallymap.session import shuffle_partitions
 from tallymap.sources.tables import empty_table
 from tallymap.storage.scratch import materialize
 
+CELL_PLACES = 256
 SHARD_PLACES = 20_000
 
 # The pivots are broadcast, so their number times the number of parties is capped.
-_MAX_PIVOT_VALUES = 2_000_000
+_MAX_PIVOT_VALUES = 16_000_000
+_MIN_HUBS_ASKED = 3
 _TRIAL_PLACES = 400
 _PRODUCT_CELLS = 2_000_000
 _MATCHES = "id bigint, other_id bigint, cell int, similarity double"
 
 
-class _Cells(NamedTuple):
-    """The occupied cells: their numbers, pivots and, if they hold just one, their municipality."""
+class _Level(NamedTuple):
+    """Unit vectors, each with the municipality of all places under it if there is just one."""
 
-    numbers: np.ndarray
     pivots: np.ndarray
     owners: np.ndarray
 
-    def closeness(self, places: pd.DataFrame) -> np.ndarray:
-        """Of each place to each cell. Cells that hold only its own municipality come last."""
-        codes, _ = pd.factorize(np.concatenate([self.owners, places["cd_municipio"].to_numpy()]))
+    def nearest(self, units: np.ndarray, towns: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The indices and cosines of up to ``count`` pivots. Those of a place's own municipality come last."""
+        codes, _ = pd.factorize(np.concatenate([self.owners, towns]))
         useless = codes[len(self.owners) :, None] == codes[: len(self.owners)]
-        return np.where(useless, -1.0, _units(places) @ self.pivots.T)
+        closeness = np.where(useless, -1.0, units @ self.pivots.T)
+        best = np.argpartition(-closeness, min(count, len(self.pivots)) - 1)[:, :count]
+        return best, np.take_along_axis(closeness, best, axis=1)
+
+
+class _Cells(NamedTuple):
+    """The hubs, and under each the numbers of its cells and their level."""
+
+    hubs: _Level
+    branches: list[tuple[np.ndarray, _Level]]
+
+    @classmethod
+    def of(cls, numbers: np.ndarray, pivots: np.ndarray, owners: np.ndarray) -> "_Cells":
+        hubs = pivots[: math.isqrt(len(pivots))]
+        parts = np.array_split(pivots, math.ceil(len(pivots) * len(hubs) / _PRODUCT_CELLS))
+        under = pd.Series(numbers).groupby(np.concatenate([(it @ hubs.T).argmax(axis=1) for it in parts])).indices
+        sole_owners = [owners[cells[0]] if len(set(owners[cells])) == 1 else None for cells in under.values()]
+        branches = [(numbers[cells], _Level(pivots[cells], owners[cells])) for cells in under.values()]
+        return cls(_Level(hubs[list(under)], np.array(sole_owners, object)), branches)
+
+    @property
+    def size(self) -> int:
+        return sum(len(numbers) for numbers, _ in self.branches)
+
+    def nearest(self, places: pd.DataFrame, count: int) -> np.ndarray:
+        """The numbers of ``count`` close cells for each place, from at least as many hubs."""
+        found = []
+        for part in _parts(places, max(len(self.branches), count * max(count, _MIN_HUBS_ASKED))):
+            units, towns = _units(part), part["cd_municipio"].to_numpy()
+            hubs, _ = self.hubs.nearest(units, towns, max(count, _MIN_HUBS_ASKED))
+            offers, closeness = np.zeros((*hubs.shape, count), np.int32), np.full((*hubs.shape, count), -np.inf)
+            for hub in np.unique(hubs):
+                (rows, slots), (numbers, cells) = np.nonzero(hubs == hub), self.branches[hub]
+                best, cosines = cells.nearest(units[rows], towns[rows], count)
+                offers[rows, slots, : best.shape[1]], closeness[rows, slots, : best.shape[1]] = numbers[best], cosines
+            chosen = np.argpartition(-closeness.reshape(len(part), -1), count - 1)[:, :count]
+            found.append(np.take_along_axis(offers.reshape(len(part), -1), chosen, axis=1))
+        return np.concatenate(found)
 
 
 def similar_places(
@@ -56,7 +97,7 @@ def similar_places(
     places = materialize(mixes.places.select(F.monotonically_increasing_id().alias("id"), *PLACE, "mix"))
     seekers = places.drop("place_key")
     if count := places.count():
-        pivot_count = min(math.isqrt(count), _MAX_PIVOT_VALUES // len(mixes.parties))
+        pivot_count = min(max(math.isqrt(count), count // CELL_PLACES), _MAX_PIVOT_VALUES // len(mixes.parties))
         drawn = _draw(places, count, pivot_count + _TRIAL_PLACES, seed)
         members, cells = _file_in_cells(_worth_finding(places, matches), _units(drawn[:pivot_count]))
         probes = _probes_needed(drawn[pivot_count:], members, cells, matches, recall)
@@ -86,29 +127,26 @@ def _worth_finding(places: DataFrame, matches: int) -> DataFrame:
 
 
 def _file_in_cells(places: DataFrame, pivots: np.ndarray) -> tuple[DataFrame, _Cells]:
-    unowned = _Cells(np.arange(len(pivots)), pivots, np.full(len(pivots), None))
-    members = materialize(_route(places, unowned, 1))
+    unowned = _Cells.of(np.arange(len(pivots)), pivots, np.full(len(pivots), None))
+    members = _route(places, unowned, 1)
     first, last = F.min("cd_municipio"), F.max("cd_municipio")
     occupied = members.groupBy("cell").agg(F.when(first == last, first).alias("owner"))
     occupied = occupied.toArrow().sort_by("cell")
     numbers = occupied["cell"].to_numpy()
-    return members, _Cells(numbers, pivots[numbers], occupied["owner"].to_numpy())
+    return members, _Cells.of(numbers, pivots[numbers], occupied["owner"].to_numpy())
 
 
 def _route(places: DataFrame, cells: _Cells, probes: int) -> DataFrame:
-    """One row per place and each of the ``probes`` cells closest to it."""
-    shared = places.sparkSession.sparkContext.broadcast(tuple(cells))
+    """One row per place and each of its ``probes`` cells. A place is stored once, with the list of them."""
+    shared = places.sparkSession.sparkContext.broadcast(cloudpickle.dumps(cells))
 
     @F.pandas_udf("array<int>")
-    def closest_cells(batch: pd.DataFrame) -> pd.Series:
-        cells = _Cells(*shared.value)
-        chosen = [
-            cells.numbers[np.argpartition(-cells.closeness(part), probes - 1)[:, :probes]]
-            for part in _parts(batch, len(cells.numbers))
-        ]
-        return pd.Series(list(np.concatenate(chosen)))
+    def closest_cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        cells = cloudpickle.loads(shared.value)
+        return (pd.Series(list(cells.nearest(batch, probes))) for batch in batches)
 
-    return places.withColumn("cell", F.explode(closest_cells(F.struct("cd_municipio", "mix"))))
+    routed = materialize(places.withColumn("cell", closest_cells(F.struct("cd_municipio", "mix"))))
+    return routed.withColumn("cell", F.explode("cell"))
 
 
 def _probes_needed(
@@ -124,13 +162,10 @@ def _probes_needed(
             lambda batches: (_best_matches(trial, batch, matches) for batch in batches), _MATCHES
         )
         truth = top_per_group(truth, ["id"], [F.desc("similarity")], matches).toArrow().to_pandas()
-        if len(truth):
-            closeness = cells.closeness(trial)
-            rows = pd.Index(trial["id"]).get_indexer(truth["id"])
-            columns = np.searchsorted(cells.numbers, truth["cell"])
-            ranks = [(closeness[row] >= closeness[row, at]).sum() for row, at in zip(rows, columns)]
-            needed = max(needed, math.ceil(np.quantile(ranks, recall)))
-    return min(needed, len(cells.numbers))
+        rows, wanted = pd.Index(trial["id"]).get_indexer(truth["id"]), truth[["cell"]].to_numpy()
+        while needed < cells.size and (cells.nearest(trial, needed)[rows] == wanted).sum() < recall * len(truth):
+            needed += math.ceil(needed / 5)
+    return min(needed, cells.size)
 
 
 def _search(

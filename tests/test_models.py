@@ -14,7 +14,7 @@ from tallymap.models import anomalies, hit_scores, party_mix, projection, runoff
 from tallymap.models.similar_places import similar_places
 from tallymap.queries import models, models_sql
 from tallymap.queries.shared_sql import scoring
-from tallymap.schemas import PLACE, SECTION
+from tallymap.schemas import PLACE, SECTION, TALLY_KEY
 from tallymap.sources.tables import read_table, read_tables
 from tallymap.storage.versions import Versions, read_published
 from tests.support import assert_rows, at, database, line, rows_of, sample_data, table
@@ -356,7 +356,29 @@ def test_planted_anomalies_rank_first_but_a_distinctive_place_does_not(spark):
     assert found.iloc[-1][["nr_zona", "score"]].tolist() == ["9", 0]
 
 
-def test_every_section_with_mayoral_ballots_is_ranked_once(spark, data_dir):
+def test_a_council_spike_ranks_first_and_council_only_sections_are_ranked(spark):
+    rng, lines = np.random.default_rng(9), []
+    for section in range(60):
+        votes = dict(zip((f"100{n:02d}" for n in range(20)), rng.multinomial(280, [0.05] * 20).tolist()))
+        if section == 31:
+            votes = {number: 6 for number in votes} | {"10007": 166}
+        if section != 59:
+            votes |= dict(zip(("10", "22"), rng.multinomial(280, [0.5, 0.5]).tolist()))
+        lines += [line(number, count, f"P{section // 4}", nr_secao=str(section)) for number, count in votes.items()]
+    ranked = anomalies.rank_sections(table(spark, "votes", lines), table(spark, "section_rolls"))
+    found = frame(ranked).sort_values("position")
+    assert found.iloc[0][["nr_secao", "suspect_office", "suspect_option"]].tolist() == ["31", "Vereador", "10007"]
+    assert sorted(found["nr_secao"].map(int)) == list(range(60))
+
+
+def test_the_transfer_solver_raises_rather_than_stop_short(monkeypatch):
+    monkeypatch.setattr(runoff, "_MAX_SOLVER_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        runoff._least_squares_on_simplices(np.eye(2), np.eye(2), 2.0, np.full((2, 2), 0.5))
+
+
+def test_every_section_with_ballots_is_ranked_once(spark, data_dir):
     found = frame(models.flag_anomalous_sections(spark, data_dir)).sort_values("position")
-    assert sorted(found.set_index(SECTION).index) == list(mayoral_fractions(data_dir, "votes").index)
+    lines = frame(read_table(spark, data_dir, "votes")).dropna(subset=TALLY_KEY).query("qt_votos > 0")
+    assert sorted(found.set_index(SECTION).index) == sorted(set(lines.set_index(SECTION).index))
     assert found["score"].is_monotonic_decreasing and np.isfinite(found["score"]).all()
