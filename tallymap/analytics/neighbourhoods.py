@@ -14,6 +14,7 @@ from tallymap.operators.components import with_component
 from tallymap.operators.joins import join_by_key
 from tallymap.operators.lines import all_present, scoring_lines
 from tallymap.operators.located import inside_box, listed_once, votes_by_spelling
+from tallymap.operators.near_blocks import neighbourhood_sums, spanning_links
 from tallymap.operators.ranking import top_per_group
 from tallymap.schemas import SPELLING
 from tallymap.storage.scratch import materialize
@@ -68,26 +69,22 @@ def smoothed_shares(
 ) -> DataFrame:
     """Mayoral shares around each place, with weights that fall linearly to 0 at ``radius_m``."""
     kept = materialize(_kept_places(places, municipalities))
-    counted = F.when(all_present("nr_votavel"), F.struct("nr_votavel", "votes"))
+    counted = F.when(all_present("nr_votavel"), _value(F.col("nr_votavel"), F.col("votes")))
     sites = materialize(
         kept.join(_mayoral_votes(lines), SPELLING, "left")
         .groupBy(*_SITE, "nr_votavel")
         .agg(F.sum("votes").alias("votes"))
         .groupBy(*_SITE)
-        .agg(F.collect_list(counted).alias("counts"))
+        .agg(F.collect_list(counted).alias("values"))
+        .withColumn("site", F.monotonically_increasing_id())
     )
-    weighted = (1 - F.col("distance_m") / radius_m) * F.col("votes")
-    site_total = F.sum("weighted_votes").over(Window.partitionBy(*_SITE))
     blended = (
-        proximity.closer_than(sites.select(*_SITE), sites, _TOWN, radius_m)
-        .select(*_SITE, "distance_m", F.inline("other.counts"))
-        .groupBy(*_SITE, "nr_votavel")
-        .agg(F.sum(weighted).alias("weighted_votes"))
-        .withColumn("share", percent("weighted_votes", site_total))
-    )
-    return join_by_key(kept, blended, _SITE).select(
-        "location_id", "nr_votavel", "weighted_votes", "share"
+        neighbourhood_sums(sites, _TOWN, radius_m, tapered=True)
+        .toDF("site", "nr_votavel", "weighted_votes")
+        .withColumn("share", percent("weighted_votes", F.sum("weighted_votes").over(Window.partitionBy("site"))))
+        .join(sites.drop("values"), "site")
     )
+    return join_by_key(kept, blended, _SITE).select("location_id", "nr_votavel", "weighted_votes", "share")
 
 
 def share_autocorrelation(
@@ -108,26 +105,22 @@ def share_autocorrelation(
     )
     numbers = materialize(_fraction_statistics(fractions))
     sites = materialize(_site_deviations(fractions, numbers))
-    # Pairs of sites include each site with itself, and so each place with itself, which is
-    # taken out again below.
-    products = F.zip_with(
-        "deviations",
-        "other.deviations",
-        lambda own, other: F.struct(
-            own["nr_votavel"].alias("nr_votavel"), (own["z"] * other["z"]).alias("product")
-        ),
-    )
-    paired = (
-        proximity.closer_than(sites, sites, _TOWN, radius_m)
-        .select(*_TOWN, (F.col("size") * F.col("other.size")).alias("pairs"), F.inline(products))
-        .groupBy(*race)
-        .agg(F.sum("pairs").alias("pairs"), F.sum("product").alias("products"))
+    # Each site is its own neighbour, and so each place is paired with itself, which is taken out again below.
+    sums = materialize(
+        neighbourhood_sums(sites, _TOWN, radius_m, tapered=False)
+        .transform(join_by_key, sites.select(*_TOWN, "site", F.inline("values")), ["site", "option"])
+        .groupBy(*_TOWN, F.col("option").alias("nr_votavel"))
+        .agg(
+            F.sum(F.col("value") * F.col("total")).alias("products"),
+            F.sum(F.col("value").cast("bigint") * F.col("total").cast("bigint")).alias("pairs"),
+        )
     )
     morans_i = F.try_divide(
-        F.col("places") * (F.col("products") - F.col("squares")), F.col("pairs") * F.col("squares")
+        F.col("places") * (F.zeroifnull("products") - F.col("squares")), F.col("pairs") * F.col("squares")
     )
     return (
-        numbers.join(paired, race)
+        numbers.join(sums.where(F.isnull("nr_votavel")).select(*_TOWN, "pairs"), _TOWN)
+        .join(sums.select(*race, "products"), race, "left")
         .withColumn("pairs", F.col("pairs") - F.col("places"))
         .select(*race, "places", "pairs", F.when(F.col("varies"), morans_i).alias("morans_i"))
     )
@@ -151,12 +144,7 @@ def stronghold_regions(
     cubes = led.groupBy(*camp, "cube").agg(F.min("location_id").alias("node"))
     members = join_by_key(led, cubes, [*camp, "cube"])
     sites = materialize(members.select(*camp, "lat", "lon", "node").distinct())
-    edges = (
-        proximity.closer_than(sites, sites, camp, link_m)
-        .where(F.col("node") > F.col("other.node"))
-        .select(*camp, "node", F.col("other.node").alias("parent"))
-        .distinct()
-    )
+    edges = materialize(spanning_links(sites, camp, link_m).join(cubes, "node").select(*camp, "node", "parent"))
     regions = with_component(members, "node", edges, camp).select(
         "location_id", *camp, F.col("component").alias("region_id")
     )
@@ -164,6 +152,10 @@ def stronghold_regions(
     return join_by_key(regions, sizes, ["region_id"])
 
 
+def _value(option: Column, value: Column) -> Column:
+    return F.struct(option.cast("string").alias("option"), value.cast("double").alias("value"))
+
+
 def _kept_places(places: DataFrame, municipalities: DataFrame) -> DataFrame:
     return listed_once(inside_box(places, municipalities)).select(*places.columns)
 
@@ -199,7 +191,7 @@ def _fraction_statistics(fractions: DataFrame) -> DataFrame:
 
 
 def _site_deviations(fractions: DataFrame, numbers: DataFrame) -> DataFrame:
-    """Each site's ``size`` and, for every number of the race in order, its summed deviations."""
+    """As each site's ``values``, its summed deviations for every number, and under no number its places."""
     ballots = numbers.groupBy(*_TOWN).agg(
         F.sort_array(F.collect_list(F.struct("nr_votavel", "mean"))).alias("ballot")
     )
@@ -215,8 +207,9 @@ def _site_deviations(fractions: DataFrame, numbers: DataFrame) -> DataFrame:
 
     def deviation(option: Column) -> Column:
         observed = F.coalesce(F.try_element_at("sums", option["nr_votavel"]), F.lit(0.0))
-        z = observed - F.col("size") * option["mean"]
-        return F.struct(option["nr_votavel"].alias("nr_votavel"), z.alias("z"))
+        return _value(option["nr_votavel"], observed - F.col("size") * option["mean"])
 
-    deviations = F.transform("ballot", deviation).alias("deviations")
-    return join_by_key(sites, ballots, _TOWN).select(*_SITE, "size", deviations)
+    values = F.array_append(F.transform("ballot", deviation), _value(F.lit(None), F.col("size")))
+    return join_by_key(sites, ballots, _TOWN).select(
+        *_SITE, values.alias("values"), F.monotonically_increasing_id().alias("site")
+    )

@@ -77,21 +77,5 @@ def within_radius(
     )
 
 
-def closer_than(
-    probes: DataFrame, targets: DataFrame, group: Sequence[str], metres: float
-) -> DataFrame:
-    """``within_radius`` on the globe: the pairs whose great-circle ``distance_m`` is below a bound.
-
-    Callers first merge the places at one point into one row, since that is where crowds are.
-    """
-    probes, targets = (rows.withColumns(geo.cartesian()) for rows in (probes, targets))
-    return (
-        within_radius(probes, targets, group, metres)
-        .withColumn("distance_m", distance_to_other())
-        .where(F.col("distance_m") < metres)
-        .drop(*SPACE)
-    )
-
-
 def distance_to_other() -> Column:
     return geo.great_circle_m(*map(F.col, ("lat", "lon", "other.lat", "other.lon")))

@@ -1,12 +1,15 @@
 import json
 import math
 import random
-from itertools import pairwise
+from collections import defaultdict
+from itertools import pairwise, product
 from pathlib import Path
 
 import pytest
 
 from tallymap.analytics.catchments import catchment_areas
+from tallymap.operators.components import with_component
+from tallymap.operators.near_blocks import neighbourhood_sums, spanning_links
 from tallymap.operators.proximity import within_radius
 from tallymap.queries import spatial, spatial_sql
 from tallymap.sources.tables import read_tables
@@ -64,6 +67,41 @@ def test_sharding_a_crowded_cell_neither_loses_nor_repeats_a_pair(spark):
     )
 
 
+def scattered_sites(spark, count: int, degrees: float) -> tuple:
+    rng = random.Random(count)
+    points = [(-22.5 + rng.random() * degrees, -43.5 + rng.random() * degrees) for _ in range(count)]
+    rows = [("001", n, n, *point, [(str(n % 2), n + 1.0)]) for n, point in enumerate(points)]
+    columns = "town string, site bigint, node bigint, lat double, lon double"
+    return points, spark.createDataFrame(rows, f"{columns}, values array<struct<option string, value double>>")
+
+
+def haversine_m(a: tuple, b: tuple) -> float:
+    lat_a, lon_a, lat_b, lon_b = map(math.radians, (*a, *b))
+    across = math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    return 2 * 6_371_000 * math.asin(math.sqrt(math.sin((lat_b - lat_a) / 2) ** 2 + across))
+
+
+def test_blocks_of_crowded_cells_give_the_sums_and_links_of_all_pairs(spark):
+    points, sites = scattered_sites(spark, 400, 0.04)
+    totals, lowest = defaultdict(float), list(range(len(points)))
+    for a, b in product(range(len(points)), repeat=2):
+        if (distance := haversine_m(points[a], points[b])) < 220:
+            totals[a, str(b % 2)] += (1 - distance / 220) * (b + 1)
+            low, high = sorted((lowest[a], lowest[b]))
+            lowest = [low if root == high else root for root in lowest]
+    sums = neighbourhood_sums(sites, ["town"], 220, tapered=True, block_sites=8)
+    assert_rows(rows_of(sums), [(*key, total) for key, total in totals.items()], 1e-7)
+    regions = with_component(sites, "node", spanning_links(sites, ["town"], 220, block_sites=8))
+    assert_rows(rows_of(regions, "node", "component"), enumerate(lowest))
+
+
+def test_the_rows_of_a_dense_area_grow_with_its_sites_and_not_with_its_pairs(spark):
+    for count in (2000, 4000):
+        _, sites = scattered_sites(spark, count, 0.018)
+        assert neighbourhood_sums(sites, ["town"], 1000, tapered=False).count() == 2 * count
+        assert spanning_links(sites.withColumn("node", sites.node % 20), ["town"], 1000).count() < 400
+
+
 def cells_cut_by_every_other_place(data_dir: str) -> list[tuple]:
     towns = database(data_dir).sql(spatial_sql.CATCHMENT_SITES)
     cells = []
