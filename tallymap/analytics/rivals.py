@@ -1,80 +1,117 @@
 """Council candidates who draw their votes from the same polling places.
 
-A self-join on the place would emit every pair of candidates at every place. The cosines are a
-matrix product instead: a municipality's places are dealt into tiles of bounded size, a task
-multiplies one tile by itself, and Spark adds up the tiles.
+A self-join on the place would emit every pair of candidates at every place. The cosines are a matrix
+product instead: a task takes a block of candidates, streams the places where they have votes, and
+emits only each one's closest rivals.
+
+A municipality with far more rows than pairs of candidates also deals its places into tiles, whose
+partial sums Spark adds up. A tile reads several rows for every pair that it could emit, so the rows
+between operators never grow faster than the input.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.ballots import COUNCIL, is_candidate, round_half_even, vote_sum
 from tallymap.operators.joins import join_by_key
 from tallymap.operators.lines import at_known_places, scoring_lines
 from tallymap.operators.ranking import top_per_group
-from tallymap.schemas import CANDIDATE
+from tallymap.schemas import CANDIDATE, PLACE
 from tallymap.session import shuffle_partitions
+from tallymap.storage.scratch import stage_table
 
 TILE_CELLS = 4_000_000
 
+_ROWS_PER_PAIR = 4
 _TIE_DECIMALS = 9
-_CANDIDATES_PER_PRODUCT = 256
-_PAIRS = (
-    "cd_municipio string, sq_candidato string, rival string, shared_places bigint, similarity double"
-)
+_PAIRS = "cd_municipio string, index bigint, rival_index bigint, shared_places bigint, similarity double"
 
 
 def closest_rivals(lines: DataFrame, rivals: int = 5, tile_cells: int = TILE_CELLS) -> DataFrame:
     """Each candidate's nearest others by the cosine of their votes per place.
 
-    Only candidates who share a place are rivals. ``tile_cells`` bounds a tile's candidates times
-    its places.
+    Only candidates who share a place are rivals. ``tile_cells`` bounds the matrices of a task.
     """
     counted = at_known_places(scoring_lines(lines, COUNCIL).where(is_candidate()))
-    votes = counted.groupBy(*CANDIDATE, "place_key").agg(vote_sum().alias("votes"))
-    norms = votes.groupBy(*CANDIDATE).agg(F.sqrt(F.sum(F.pow("votes", 2))).alias("norm"))
-    cells = F.approx_count_distinct("sq_candidato") * F.approx_count_distinct("place_key")
-    sizes = counted.groupBy("cd_municipio").agg(F.ceil(cells / tile_cells).alias("tiles"))
-    tile = ["cd_municipio", "tile"]
+    votes = stage_table(counted.groupBy(*CANDIDATE, "place_key").agg(vote_sum().alias("votes")), "council-votes")
+    candidates = stage_table(_numbered_candidates(votes, tile_cells), "council-candidates")
     pairs = (
-        join_by_key(join_by_key(votes, norms, CANDIDATE), sizes, ["cd_municipio"])
-        .withColumn("tile", F.pmod(F.xxhash64("place_key"), "tiles"))
-        .repartition(shuffle_partitions(lines.sparkSession), *tile)
-        .groupBy(*tile)
-        .applyInPandas(lambda entries: _multiply_tile(entries, rivals), _PAIRS)
-        .groupBy(*CANDIDATE, "rival")
+        _partial_cosines(votes, candidates, rivals, tile_cells)
+        .groupBy("cd_municipio", "index", "rival_index")
         .agg(F.sum("shared_places").alias("shared_places"), F.sum("similarity").alias("similarity"))
     )
-    closest_first = [round_half_even(F.col("similarity"), _TIE_DECIMALS).desc(), "rival"]
-    return top_per_group(pairs, CANDIDATE, closest_first, rivals).select(
-        *CANDIDATE, "position", "rival", "shared_places", "similarity"
+    closest_first = [round_half_even(F.col("similarity"), _TIE_DECIMALS).desc(), "rival_index"]
+    ids = candidates.select(*CANDIDATE, "index")
+    return (
+        top_per_group(pairs, ["cd_municipio", "index"], closest_first, rivals)
+        .join(ids, ["cd_municipio", "index"])
+        .join(ids.toDF("cd_municipio", "rival", "rival_index"), ["cd_municipio", "rival_index"])
+        .select(*CANDIDATE, "position", "rival", "shared_places", "similarity")
+    )
+
+
+def _numbered_candidates(votes: DataFrame, tile_cells: int) -> DataFrame:
+    """Each candidate's ``norm`` and ``index`` in id order, with the municipality's ``ballot`` size and ``tiles``."""
+    ballot = Window.partitionBy("cd_municipio")
+    size = F.count("*").over(ballot)
+    rows_per_tile = F.greatest(F.lit(tile_cells), _ROWS_PER_PAIR * size * size)
+    return (
+        votes.groupBy(*CANDIDATE)
+        .agg(F.sqrt(F.sum(F.pow("votes", 2))).alias("norm"), F.count("*").alias("places"))
+        .select(
+            *CANDIDATE,
+            "norm",
+            (F.row_number().over(ballot.orderBy("sq_candidato")) - 1).cast("bigint").alias("index"),
+            size.alias("ballot"),
+            F.greatest(F.floor(F.sum("places").over(ballot) / rows_per_tile), F.lit(1)).alias("tiles"),
+        )
     )
 
 
-def _multiply_tile(entries: pd.DataFrame, rivals: int) -> pd.DataFrame:
-    """This tile's part of each cosine. A municipality's only tile gives just the closest pairs."""
-    row, ids = pd.factorize(entries["sq_candidato"].to_numpy(), sort=True)
-    column, places = pd.factorize(entries["place_key"].to_numpy())
-    votes, norm = np.zeros((len(ids), len(places))), np.zeros(len(ids))
-    votes[row, column], norm[row] = entries["votes"], entries["norm"]
-
-    found = []
-    for start in range(0, len(ids), _CANDIDATES_PER_PRODUCT):
-        own = np.arange(start, min(start + _CANDIDATES_PER_PRODUCT, len(ids)))
-        at_their_places = votes[:, votes[own].any(axis=0)]
-        others = np.flatnonzero(at_their_places.any(axis=1))
-        left, right = at_their_places[own], at_their_places[others].T
-        cosine = left @ right / np.outer(norm[own], norm[others])
-        shared = (np.sign(left) @ np.sign(right)) * (own[:, None] != others)
-        if entries["tiles"].iat[0] == 1:
+def _partial_cosines(votes: DataFrame, candidates: DataFrame, rivals: int, tile_cells: int) -> DataFrame:
+    block_size = F.greatest(F.floor(tile_cells / F.col("ballot")), F.lit(1))
+    blocks = F.array_distinct(F.transform("entries", lambda entry: F.floor(entry["index"] / block_size)))
+    entry = F.struct("index", (F.col("votes") / F.col("norm")).alias("weight"))
+    task = ["cd_municipio", "ballot", "tiles", "block", "tile"]
+
+    def multiply(key: tuple[pa.Scalar, ...], places: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ballot, tiles, block = (part.as_py() for part in key[1:4])
+        step = max(tile_cells // ballot, 1)
+        own = np.arange(block * step, min((block + 1) * step, ballot))
+        cosine, shared = _products(places, own, ballot, step)
+        if tiles == 1:
             closeness = np.where(shared > 0, cosine.round(_TIE_DECIMALS), -1)
-            beaten = np.argsort(-closeness, axis=1, kind="stable")[:, rivals:]
-            np.put_along_axis(shared, beaten, 0, axis=1)
-        i, j = shared.nonzero()
-        found.append((ids[own[i]], ids[others[j]], shared[i, j].astype("int64"), cosine[i, j]))
-
-    names = ("sq_candidato", "rival", "shared_places", "similarity")
-    columns = dict(zip(names, map(np.concatenate, zip(*found))))
-    return pd.DataFrame({"cd_municipio": entries["cd_municipio"].iat[0], **columns})
+            np.put_along_axis(shared, np.argsort(-closeness, axis=1, kind="stable")[:, rivals:], 0, axis=1)
+        row, rival = shared.nonzero()
+        pairs = {"index": own[row], "rival_index": rival, "shared_places": shared[row, rival].astype("int64")}
+        yield pa.record_batch({"cd_municipio": pa.repeat(key[0], len(row)), **pairs, "similarity": cosine[row, rival]})
+
+    return (
+        join_by_key(votes, candidates, CANDIDATE)
+        .groupBy(*PLACE, "ballot", "tiles")
+        .agg(F.collect_list(entry).alias("entries"))
+        .withColumns({"block": F.explode(blocks), "tile": F.pmod(F.xxhash64("place_key"), "tiles")})
+        .select(*task, "entries")
+        .repartition(shuffle_partitions(votes.sparkSession), *task)
+        .groupBy(*task)
+        .applyInArrow(multiply, _PAIRS)
+    )
+
+
+def _products(places: Iterator[pa.RecordBatch], own: np.ndarray, ballot: int, step: int) -> np.ndarray:
+    """The cosines and the shared places of the candidates ``own`` with all others, ``step`` places at a time."""
+    cosine, shared = sums = np.zeros((2, len(own), ballot))
+    for lists in (batch["entries"][start : start + step] for batch in places for start in range(0, len(batch), step)):
+        present, column = np.unique(lists.flatten().field("index").to_numpy(), return_inverse=True)
+        weights = np.zeros((len(lists), len(present)))
+        weights[lists.value_parent_indices(), column] = lists.flatten().field("weight")
+        is_own = (present >= own[0]) & (present <= own[-1])
+        cells = np.ix_(present[is_own] - own[0], present)
+        cosine[cells] += weights[:, is_own].T @ weights
+        shared[cells] += np.sign(weights[:, is_own].T) @ np.sign(weights)
+    shared[own - own[0], own] = 0
+    return sums

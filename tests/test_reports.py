@@ -4,7 +4,7 @@ import pytest
 from tallymap.analytics import legends, races, rivals
 from tallymap.queries import reports, reports_sql
 from tallymap.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_rows, database, line, municipality, rows_of, table
+from tests.support import assert_matches_sql, assert_rows, database, line, municipality, rows_of, table, write_tables
 
 
 def test_rivals_are_the_same_when_a_municipality_is_cut_into_many_tiles(spark, data_dir):
@@ -12,6 +12,21 @@ def test_rivals_are_the_same_when_a_municipality_is_cut_into_many_tiles(spark, d
     assert_matches_sql(tiled, reports_sql.CANDIDATE_RIVALS, data_dir)
 
 
+def test_many_tiles_of_candidates_emit_only_the_closest_pairs(spark, monkeypatch):
+    emitted, cosines = [], rivals._partial_cosines
+    monkeypatch.setattr(rivals, "_partial_cosines", lambda *given: emitted.append(cosines(*given)) or emitted[0])
+    lines = [line(f"{n:05d}", 1 + n * place % 7, f"P{place}") for n in range(200) for place in range(20)]
+    assert rivals.closest_rivals(table(spark, "votes", lines), tile_cells=1000).count() == 5 * 200
+    assert emitted[0].count() == 5 * 200
+
+
+def test_tiles_of_places_add_up_to_the_same_rivals(spark, tmp_path):
+    lines = [line(f"{n:05d}", n * place % 11, f"P{place}") for n in range(1, 8) for place in range(300)]
+    data = write_tables(tmp_path, votes=lines)
+    tiled = rivals.closest_rivals(read_table(spark, data, "votes"), tile_cells=20)
+    assert_matches_sql(tiled, reports_sql.CANDIDATE_RIVALS, data)
+
+
 def test_rivals_on_a_long_ballot(spark, tmp_path):
     lines = [line(f"{n:05d}", 1 + n % 3, f"P{(n + step) // 2}") for n in range(600) for step in (0, 2)]
     found = rivals.closest_rivals(table(spark, "votes", lines), rivals=1)
