@@ -8,32 +8,37 @@ from tallymap.operators.joins import join_by_key
 from tallymap.operators.lines import all_present, at_known_places, scoring_lines
 from tallymap.operators.ranking import top_per_group
 from tallymap.schemas import CANDIDATE
+from tallymap.storage.scratch import stage_table
 
 CONTEST = ["cd_municipio", "ds_cargo"]
 CANDIDACY = [*CONTEST, "sq_candidato"]
 
 
-def _votes_by(lines: DataFrame, *group: str) -> DataFrame:
+def _place_votes(lines: DataFrame) -> DataFrame:
     counted = at_known_places(scoring_lines(lines).where(all_present("ds_cargo")))
-    return counted.groupBy(*group).agg(vote_sum().alias("votes"))
+    return counted.groupBy(*CANDIDACY, "place_key").agg(vote_sum().alias("votes"))
+
+
+def _with_share(place_votes: DataFrame) -> DataFrame:
+    place_total = F.sum("votes").over(Window.partitionBy("place_key", *CONTEST))
+    return place_votes.withColumn("share", percent("votes", place_total)).where(is_candidate())
 
 
 def place_shares(lines: DataFrame) -> DataFrame:
     """Each candidate's ``votes`` and ``share`` of the office's valid vote, where they have any."""
-    place_total = F.sum("votes").over(Window.partitionBy("place_key", *CONTEST))
-    shares = _votes_by(lines, *CANDIDACY, "place_key").withColumn("share", percent("votes", place_total))
-    return shares.where(is_candidate())
+    return _with_share(_place_votes(lines))
 
 
 def strongholds(lines: DataFrame, places: int = 10) -> DataFrame:
     """Each candidate's best places by share. ``lift`` is that share over their overall share."""
-    totals = _votes_by(lines, *CANDIDACY)
+    place_votes = stage_table(_place_votes(lines), "place-votes")
+    totals = place_votes.groupBy(*CANDIDACY).agg(F.sum("votes").alias("votes"))
     overall = _with_total(totals, CONTEST, "contest_votes").select(
         *CANDIDACY, percent("votes", "contest_votes").alias("overall_share")
     )
     best_first = [F.desc("share"), F.desc("votes"), "place_key"]
     return (
-        top_per_group(place_shares(lines), CANDIDACY, best_first, places)
+        top_per_group(_with_share(place_votes), CANDIDACY, best_first, places)
         .transform(join_by_key, overall, CANDIDACY)
         .withColumn("lift", F.col("share") / F.col("overall_share"))
         .select(*CANDIDACY, "position", "place_key", "votes", "share", "lift")

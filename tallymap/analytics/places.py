@@ -25,7 +25,6 @@ from tallymap.operators.lines import (
     scoring_lines,
     valid_lines,
 )
-from tallymap.operators.ranking import top_per_group
 from tallymap.operators.sections import electorates, section_places
 from tallymap.schemas import PLACE, SECTION
 
@@ -38,29 +37,20 @@ def _valid_contest_lines(lines: DataFrame) -> DataFrame:
 
 def winners(lines: DataFrame) -> DataFrame:
     """The leading candidate, the runner-up and the margin in points, per place and office."""
-    counted = _valid_contest_lines(lines)
-    contenders = (
-        counted.where(is_candidate())
-        .groupBy(*_PLACE_CONTEST, "sq_candidato")
-        .agg(vote_sum().alias("votes"))
-        .where(F.col("votes") > 0)
-    )
+    contender = F.when(is_candidate() & (F.col("votes") > 0), F.col("sq_candidato"))
+    best_first = Window.partitionBy(*_PLACE_CONTEST).orderBy(contender.isNull(), F.desc("votes"), "sq_candidato")
 
     def placed(name: str, position: int) -> list[Column]:
-        there = F.col("position") == position
-        candidate = F.max(F.when(there, F.col("sq_candidato")))
-        return [candidate.alias(name), vote_sum(there, "votes").alias(f"{name}_votes")]
+        there = (F.col("position") == position) & contender.isNotNull()
+        return [F.max(F.when(there, contender)).alias(name), vote_sum(there, "votes").alias(f"{name}_votes")]
 
-    podiums = (
-        top_per_group(contenders, _PLACE_CONTEST, [F.desc("votes"), "sq_candidato"], 2)
-        .groupBy(*_PLACE_CONTEST)
-        .agg(*placed("winner", 1), *placed("runner_up", 2))
-    )
     return (
-        counted.groupBy(*_PLACE_CONTEST)
-        .agg(vote_sum().alias("valid_votes"))
-        .join(podiums, _PLACE_CONTEST, "left")
-        .fillna(0, ["winner_votes", "runner_up_votes"])
+        _valid_contest_lines(lines)
+        .groupBy(*_PLACE_CONTEST, "sq_candidato")
+        .agg(vote_sum().alias("votes"))
+        .withColumn("position", F.row_number().over(best_first))
+        .groupBy(*_PLACE_CONTEST)
+        .agg(F.sum("votes").alias("valid_votes"), *placed("winner", 1), *placed("runner_up", 2))
         .withColumn("margin", percent(F.col("winner_votes") - F.col("runner_up_votes"), "valid_votes"))
     )
 

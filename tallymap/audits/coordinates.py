@@ -18,14 +18,17 @@ def collisions(places: DataFrame) -> DataFrame:
     collision; ``separation.with_moved`` gives the same facts with one row per place.
     """
     keys = {name: key.cast("bigint") for name, key in geo.point_keys().items()}
-    return (
-        places.where(geo.is_within(90.0))
-        .withColumns(keys)
-        .groupBy("cd_municipio", *keys)
-        .agg(F.count("*").alias("places"), F.sort_array(F.collect_list("location_id")).alias("ids"))
+    points, point = places.where(geo.is_within(90.0)).withColumns(keys), ["cd_municipio", *keys]
+    shared = (
+        points.groupBy(*point)
+        .agg(F.count("*").alias("places"), F.min("location_id").alias("kept_id"))
         .where(F.col("places") > 1)
-        .withColumns({"kept_id": F.get("ids", 0), "other_ids": F.slice("ids", 2, F.size("ids"))})
-        .drop("ids")
+    )
+    return (
+        join_by_key(points, shared, point)
+        .where(F.col("location_id") != F.col("kept_id"))
+        .groupBy(*shared.columns)
+        .agg(F.sort_array(F.collect_list("location_id")).alias("other_ids"))
     )
 
 
