@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymap.session import shuffle_partitions
 
 MAX_BROADCAST_BYTES = 128 << 20
+HOT_KEY_ROWS = 100_000
 
 
 def join_by_key(
@@ -25,6 +26,25 @@ def join_by_key(
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def hot_keys(counts: DataFrame, key: Sequence[str], rows: str, min_rows: int = HOT_KEY_ROWS) -> list[int]:
+    """Hashes of the keys with the most ``rows``, two per shuffle partition at most.
+
+    So any other key has fewer than ``min_rows``, or no more than half a partition's share.
+    """
+    heavy = counts.where(F.col(rows) >= min_rows).select(F.xxhash64(*key).alias("hash"), rows).distinct()
+    return [row.hash for row in heavy.orderBy(F.desc(rows)).take(2 * shuffle_partitions(counts.sparkSession))]
+
+
+def join_salted(rows: DataFrame, other: DataFrame, key: Sequence[str], hot: list[int], spread_by: str) -> DataFrame:
+    """``join_by_key``, with the rows of the ``hot_keys`` dealt over all partitions by ``spread_by``."""
+    if not hot:
+        return join_by_key(rows, other, key)
+    salts = F.when(F.xxhash64(*key).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_by_key(dealt, copies, [*key, "_salt"]).drop("_salt")
+
+
 def crowded_buckets(entries: DataFrame, bucket: Sequence[str], shard_rows: int) -> DataFrame:
     """The buckets with more than ``shard_rows`` entries, and how many shards each needs."""
     shards = entries.groupBy(*bucket).agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallymap.functions import ballots
 from tallymap.schemas import CANDIDATE
 
+OPTION = [*CANDIDATE, "nr_votavel", "nm_votavel"]
 PERSON_FIELDS = ["nm_urna_candidato", "nr_candidato", "sg_partido", "nm_partido"]
 
 
@@ -56,4 +57,4 @@ def with_labels(rows: DataFrame, registry: DataFrame) -> DataFrame:
 def ballot_options(lines: DataFrame) -> DataFrame:
     """Each municipality's distinct ballot options."""
     known = lines.where(F.isnotnull("cd_municipio"))
-    return known.select(*CANDIDATE, "nr_votavel", "nm_votavel").distinct()
+    return known.select(*OPTION).distinct()

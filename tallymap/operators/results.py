@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.addresses import published_address
 from tallymap.functions.ballots import KEY_JOINT, is_valid, place_key, published_share, vote_sum
-from tallymap.operators.labels import with_labels
+from tallymap.operators.joins import HOT_KEY_ROWS, hot_keys, join_salted
+from tallymap.operators.labels import OPTION, with_labels
 from tallymap.operators.lines import all_present, at_known_places, for_offices, valid_lines
 from tallymap.operators.ranking import with_position
 from tallymap.schemas import CANDIDATE, PLACE, PLACE_TEXTS
-from tallymap.storage.scratch import materialize
+from tallymap.session import run_together
+from tallymap.storage.scratch import stage_table
 
 DEFAULT_PRECISION = 2
 
@@ -164,16 +166,27 @@ def compute_results(
     offices: Sequence[str] | None = None,
     precision: int = DEFAULT_PRECISION,
     order: Column | str = "line_no",
+    hot_option_rows: int = HOT_KEY_ROWS,
 ) -> Results:
     """The labelled results of every municipality in ``lines``, which are read once.
 
-    Shares refer to the pooled valid votes of all selected offices.
+    Shares refer to the pooled valid votes of all selected offices. Places are numbered and ballot
+    options labelled in small tables of their own. Spark broadcasts those if their stored size allows;
+    otherwise the tallies are shuffled once for each, hot options being salted by place.
     """
     carry = ["nr_votavel", "nm_votavel", "name_length"]
-    tallies = materialize(tally(for_offices(lines, offices), carry, order))
-    directory = place_directory(tallies, municipalities)
-    rows = with_labels(with_location_id(with_proportion(tallies, precision), directory), registry)
-    return Results(directory, rows.select(*RESULT_COLUMNS))
+    tallies = stage_table(tally(for_offices(lines, offices), carry, order), "tallies")
+
+    def number_places() -> DataFrame:
+        return stage_table(place_directory(tallies, municipalities), "directory")
+
+    def label_options() -> tuple[DataFrame, list[int]]:
+        labelled = stage_table(with_labels(tallies.groupBy(*OPTION).count(), registry), "options")
+        return labelled, hot_keys(labelled, OPTION, "count", hot_option_rows)
+
+    directory, (options, hot) = run_together(lines.sparkSession, [number_places, label_options])
+    located = with_location_id(with_proportion(tallies, precision), directory)
+    return Results(directory, join_salted(located, options, OPTION, hot, "location_id").select(*RESULT_COLUMNS))
 
 
 def summarize_candidates(results: DataFrame) -> DataFrame:
