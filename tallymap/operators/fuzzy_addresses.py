@@ -6,9 +6,9 @@ pieces, and a missed text asks for every pair that it could contain, so no match
 This extends the partition filter of Li et al., "Pass-Join" (2011), from one piece to two, because
 one piece is often just "AVENIDA".
 
-The addresses of one very long street share most pieces. Where that happens, texts that are a single
-edit from a hit are settled first by a search that crowds do not slow, and the comparisons left over
-are spread across tasks.
+The addresses of one very long street would share most pieces, so such a street is filed once and
+searched by its digits (``house_numbers``). In any other crowd, texts that are a single edit from a hit
+are settled first by a search that crowds do not slow, and the comparisons left over are spread across tasks.
 """
 
 from collections.abc import Iterator
@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.geo import is_pending
+from tallymap.operators import house_numbers
 from tallymap.operators.geocoding import address_book, with_lookup_text
 from tallymap.operators.joins import crowded_buckets, join_buckets, join_by_key
 from tallymap.operators.lines import all_present
@@ -30,6 +31,7 @@ DEFAULT_MAX_EDITS = 3
 DEFAULT_CROWD = 256
 
 _QUESTION = ["address_suffix", "lookup_text"]
+_STREET = ["address_suffix", "template"]
 _BUCKET = ["signature", "address_suffix"]
 
 
@@ -43,7 +45,7 @@ def fuzzy_matches(
     """For each missed place, the closest hit within ``max_edits`` that ends with its suffix.
 
     Ties go to the lower tier and then to the lower hit id. ``crowd`` is how many hits may share a
-    pair of pieces before they are treated as a long street; it does not change the result.
+    street or a pair of pieces before they are treated as a crowd; it does not change the result.
     """
     book = materialize(address_book(gazetteer))
     pending = with_lookup_text(places.where(is_pending() & all_present("address")), municipalities)
@@ -54,33 +56,69 @@ def fuzzy_matches(
     )
     questions = missed.select(*_QUESTION).distinct()
     hits = materialize(_with_suffixes(book.withColumnRenamed("lookup_text", "matched_text"), missed))
-    filed = _filed(hits, max_edits)
-    answers = []
+    templated = hits.withColumn("template", house_numbers.template("matched_text"))
+    long_streets = materialize(crowded_buckets(templated, _STREET, crowd).select(*_STREET))
+    if long_streets.isEmpty():
+        best = _search_pieces(questions, hits, max_edits, crowd)
+    else:
+        on_long_streets, others = (join_by_key(templated, long_streets, _STREET, how) for how in ("semi", "anti"))
+        by_number = _best(_numbered_candidates(questions, on_long_streets, long_streets, max_edits, crowd), max_edits)
+        by_pieces = _search_pieces(questions, others.drop("template"), max_edits, crowd)
+        best = _best(by_number.unionByName(by_pieces), max_edits)
+    return join_by_key(missed, best, _QUESTION).select(
+        "location_id", "answer.hit_id", "matched_text", "edits", "answer.lat", "answer.lon"
+    )
 
+
+def _search_pieces(questions: DataFrame, hits: DataFrame, max_edits: int, crowd: int) -> DataFrame:
+    filed, answers = _filed(hits, max_edits), []
     crowded = materialize(crowded_buckets(filed, _BUCKET, crowd))
     if max_edits > 1 and not crowded.isEmpty():
-        long_streets = crowded.select("address_suffix").distinct()
+        crowded_towns = crowded.select("address_suffix").distinct()
         asked, offered = (
-            _with_deletions(join_by_key(rows, long_streets, ["address_suffix"], "semi"), text)
+            _with_deletions(join_by_key(rows, crowded_towns, ["address_suffix"], "semi"), text)
             for rows, text in ((questions, "lookup_text"), (hits, "matched_text"))
         )
-        answers.append(materialize(_closest(asked, offered, crowded_buckets(offered, _BUCKET, crowd), 1)))
+        answers.append(materialize(_best(_meeting(asked, offered, crowd), 1)))
         questions = questions.join(answers[0], _QUESTION, "anti")
+    answers.append(_best(join_buckets(_asked(questions, max_edits), filed, _BUCKET, crowded), max_edits))
+    return reduce(DataFrame.unionByName, answers)
 
-    answers.append(_closest(_asked(questions, max_edits), filed, crowded, max_edits))
-    best = reduce(DataFrame.unionByName, answers)
-    return join_by_key(missed, best, _QUESTION).select(
-        "location_id", "answer.hit_id", "matched_text", "edits", "answer.lat", "answer.lon"
+
+def _numbered_candidates(
+    questions: DataFrame, hits: DataFrame, streets: DataFrame, max_edits: int, crowd: int
+) -> DataFrame:
+    """Pair each question with one hit per pattern of digits that it could keep, on each street that is close."""
+    shaped = questions.withColumn("shape", house_numbers.template("lookup_text"))
+    shapes = shaped.select("address_suffix", F.col("shape").alias("lookup_text")).distinct()
+    filed = _filed(streets.withColumnRenamed("template", "matched_text"), max_edits)
+    sources = house_numbers.digit_sources(F.col("shape"), F.col("template"), max_edits)
+    alignments = materialize(
+        _meeting(_asked(shapes, max_edits), filed, crowd)
+        .where(F.levenshtein("lookup_text", "matched_text", max_edits) >= 0)
+        .select("address_suffix", F.col("lookup_text").alias("shape"), F.col("matched_text").alias("template"))
+        .distinct()
+        .withColumn("sources", sources)
+        .withColumn("sources", F.explode("sources"))
+        .withColumn("kept", house_numbers.kept_slots(F.col("sources")))
     )
+    pattern = [*_STREET, "kept", "digits"]
+    asked = join_by_key(shaped, alignments, ["address_suffix", "shape"])
+    asked = asked.withColumn("digits", house_numbers.asked_digits("lookup_text", F.col("sources")))
+    offered = join_by_key(hits, alignments.select(*_STREET, "kept").distinct(), _STREET)
+    offered = offered.withColumn("digits", house_numbers.offered_digits("matched_text", F.col("kept")))
+    firsts = top_per_group(offered, pattern, ["answer.tier", "answer.hit_id"], 1)
+    return join_by_key(asked.select("lookup_text", *pattern).distinct(), firsts, pattern)
 
 
-def _closest(asked: DataFrame, filed: DataFrame, crowded: DataFrame, max_edits: int) -> DataFrame:
-    close = (
-        join_buckets(asked, filed, _BUCKET, crowded)
-        .withColumn("edits", F.levenshtein("lookup_text", "matched_text", max_edits))
-        .where(F.col("edits") >= 0)
-    )
-    return top_per_group(close, _QUESTION, ["edits", "answer.tier", "answer.hit_id"], 1)
+def _meeting(asked: DataFrame, filed: DataFrame, crowd: int) -> DataFrame:
+    return join_buckets(asked, filed, _BUCKET, crowded_buckets(filed, _BUCKET, crowd))
+
+
+def _best(pairs: DataFrame, max_edits: int) -> DataFrame:
+    measured = pairs.withColumn("edits", F.levenshtein("lookup_text", "matched_text", max_edits))
+    close = measured.where(F.col("edits") >= 0).select(*_QUESTION, "matched_text", "answer", "edits")
+    return top_per_group(close, _QUESTION, ["edits", "answer.tier", "answer.hit_id"], 1).drop("position")
 
 
 def _with_deletions(rows: DataFrame, text: str) -> DataFrame:
