@@ -12,10 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallymap import queries
 from tallymap.operators.geocoding import Box, coverage
-from tallymap.plans import election_results, geocode_lists, national_results, results_map
+from tallymap.plans import (
+    election_results,
+    final_count,
+    geocode_lists,
+    import_files,
+    map_site,
+    national_results,
+    results_map,
+)
 from tallymap.plans.deliveries import TallyStore
 from tallymap.schemas import TABLES, ddl
 from tallymap.session import get_session
+from tallymap.sinks.site import Site
 from tallymap.sources.tables import empty_table, read_tables
 from tallymap.streaming import corrections, count, deliveries
 from tallymap.streaming.job import read_feed
@@ -45,6 +54,7 @@ def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return {
         name: function
         for module in modules
+        if not module.name.endswith("_sql")
         for name, function in vars(importlib.import_module(module.name)).items()
         if inspect.isfunction(function)
         and function.__module__ == module.name
@@ -82,6 +92,24 @@ def _map(spark: SparkSession, options: dict) -> None:
     print(results_map.run(spark, settings, options.get("stop_after")).folder)
 
 
+def _site(spark: SparkSession, options: dict) -> None:
+    site, layout = Site(spark, options["output"]), _settings(map_site.SiteLayout, options)
+    others = [spark.read.parquet(options[f"{name}_path"]) for name in ("registry", "municipalities", "gazetteer")]
+    for path in options["editions"]:
+        map_site.publish(site, spark.read.parquet(path), *others, layout)
+    for row in site.manifest().where("stale").toLocalIterator():
+        print(f"stale: {row.path}")
+
+
+def _import(spark: SparkSession, options: dict) -> None:
+    print(f"imported {import_files.run(spark, _settings(import_files.ImportSettings, options)).count()} records")
+
+
+def _final(spark: SparkSession, options: dict) -> None:
+    inputs = (spark.read.parquet(options[name]) for name in ("votes", "deliveries", "corrections"))
+    final_count.run(*inputs, options["output"]).groupBy().sum().show()
+
+
 def _load(spark: SparkSession, options: dict) -> None:
     store = TallyStore(spark, options["output"])
     start = options.get("votes_path")
@@ -145,7 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     results.add_argument("--address-suffix", help="appended to every street address")
     results.add_argument("--separator", help="';' by default")
     results.add_argument("--encoding", help="UTF-8 by default")
-    results.add_argument("--strict", action="store_true", help="stop at a bad count or encoding")
+    results.add_argument("--strict", action="store_true", help="stop at any rejected line")
     for name in ("--places-name", "--records-template", "--summary-name"):
         results.add_argument(name)
 
@@ -156,6 +184,27 @@ def _parser() -> argparse.ArgumentParser:
     box = geocode.add_mutually_exclusive_group()
     box.add_argument("--box", dest="edges", nargs=4, type=float, metavar=("W", "E", "S", "N"))
     box.add_argument("--boxes", dest="box", help="a municipalities table with a box for each")
+    for name in ("--raw-template", "--cleaned-template"):
+        geocode.add_argument(name, help="an output's name; {list_name} is that of its input")
+    for sub in (results, geocode):
+        sub.add_argument("--site", help="a folder in which the products are also kept at fixed paths")
+
+    site = command("site", _site, "the geocoded map files at fixed paths, replaced by municipality")
+    site.add_argument("--votes", dest="editions", nargs="+", required=True, help="tally tables, published in turn")
+    for name in ("registry", "municipalities", "gazetteer"):
+        site.add_argument(f"--{name}", dest=f"{name}_path", required=True)
+    for product in dataclasses.fields(map_site.SiteLayout):
+        site.add_argument(f"--{product.name.replace('_', '-')}", metavar="TEMPLATE", help=product.default)
+
+    loose = command("import", _import, "loose tally CSV files as a typed table")
+    loose.add_argument("paths", nargs="+")
+    loose.add_argument("--separator", help="';' by default")
+    loose.add_argument("--encoding", help="UTF-8 by default")
+    loose.add_argument("--strict", action="store_true", help="stop at any rejected record")
+
+    final = command("final", _final, "the complete count, from stored lines, deliveries and corrections")
+    for name in ("--votes", "--deliveries", "--corrections"):
+        final.add_argument(name, required=True)
 
     load = command("load", _load, "load delivered tally files into a stored tally table")
     load.add_argument("--deliveries", required=True)

@@ -100,15 +100,18 @@ def with_target(places: DataFrame, scope: Sequence[str], order: str, limit: int
     )
 
 
-def look_up(targets: DataFrame, book: DataFrame) -> DataFrame:
-    """Set ``status``, ``lat`` and ``lon`` from the ``address_book``. A miss gives two nulls."""
+def look_up(places: DataFrame, book: DataFrame, target: Column | None = None) -> DataFrame:
+    """Set ``status``, ``lat`` and ``lon`` from the ``address_book``. A miss gives two nulls.
+
+    With ``target``, places that do not meet it keep their point. Unlike ``geocode``, this reads ``places`` once.
+    """
     tier = F.col("answer.tier")
     status = F.when(tier == FIRST_TIER, FIRST).when(tier == RETRY_TIER, RETRY).otherwise(MISSED)
-    return (
-        join_by_key(targets, book, ["lookup_text"], "left")
-        .withColumns({"status": status, "lat": F.col("answer.lat"), "lon": F.col("answer.lon")})
-        .drop("answer")
-    )
+    found = {"status": status, "lat": F.col("answer.lat"), "lon": F.col("answer.lon")}
+    if target is not None:
+        kept = {"status": F.lit(KEPT), "lat": F.col("lat"), "lon": F.col("lon")}
+        found = {name: F.when(target, value).otherwise(kept[name]) for name, value in found.items()}
+    return join_by_key(places, book, ["lookup_text"], "left").withColumns(found).drop("answer")
 
 
 def geocode(places: DataFrame, book: DataFrame, target: Column) -> DataFrame:

@@ -35,7 +35,7 @@ class TallyStore:
         """Start from ``lines``, which may be empty. Does nothing if the store already exists."""
         if not self._table.exists():
             ledger, quarantine = (empty_table(lines.sparkSession, it) for it in (_LEDGER, _QUARANTINE))
-            self._table.write(_as_stored(lines), ledger=ledger, quarantine=quarantine)
+            self._table.write(as_stored(lines), ledger=ledger, quarantine=quarantine)
 
     def lines(self) -> DataFrame:
         """The merged table. A delivered line's ``line_no`` is its number within its file."""
@@ -56,28 +56,31 @@ class TallyStore:
 
         # Ids grow with receipt, so this range keeps the scan away from the history already loaded.
         recent = deliveries.where(F.col("file_id").between(first, last))
-        scan = scan_deliveries(recent, TALLY_LAYOUT, only=ledger).materialized()
-        offered = _as_stored(
-            scan.accepted("sent_at")
-            .where(all_present(*SECTION))
-            .withColumnsRenamed({"file_id": "source_file_id", "sent_at": "source_sent_at"})
-        )
-        claims = (
-            offered.unionByName(self.lines().where(all_present("source_file_id")))
-            .select(*SECTION, *_SOURCE)
-            .distinct()
-        )
-        newest_first = [F.desc("source_sent_at"), F.desc("source_file_id")]
-        winners = top_per_group(claims, SECTION, newest_first, 1)
-        self._table.write(
-            join_by_key(offered, winners, [*SECTION, "source_file_id"], "semi"),
-            ledger=ledger,
-            quarantine=scan.rejected().unionByName(_without_section(scan)),
-        )
+        scan = scan_deliveries(recent, TALLY_LAYOUT, only=ledger).stored()
+        winning = newest_sections(offered_lines(scan), self.lines().where(all_present("source_file_id")))
+        self._table.write(winning, ledger=ledger, quarantine=set_aside(scan))
         return loaded
 
 
-def _as_stored(lines: DataFrame) -> DataFrame:
+def offered_lines(scan: CsvScan) -> DataFrame:
+    """The accepted lines that name their section, with their source."""
+    lines = scan.accepted("sent_at").where(all_present(*SECTION))
+    return as_stored(lines.withColumnsRenamed({"file_id": "source_file_id", "sent_at": "source_sent_at"}))
+
+
+def newest_sections(offered: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """The ``offered`` lines whose section is in no file that was sent later, here or among those ``loaded``."""
+    claims = (offered if loaded is None else offered.unionByName(loaded)).select(*SECTION, *_SOURCE).distinct()
+    winners = top_per_group(claims, SECTION, [F.desc("source_sent_at"), F.desc("source_file_id")], 1)
+    return join_by_key(offered, winners, [*SECTION, "source_file_id"], "semi")
+
+
+def set_aside(scan: CsvScan) -> DataFrame:
+    """The rejected files and lines, and the lines without a whole section."""
+    return scan.rejected().unionByName(_without_section(scan))
+
+
+def as_stored(lines: DataFrame) -> DataFrame:
     return lines.select(
         *(
             name if name in lines.columns else F.lit(None).cast(kind).alias(name)

@@ -5,7 +5,9 @@ Each run publishes a new version under the output folder::
     places/voting_locations.json     the numbered places, ready for geocoding
     records/votes_<id>.json          each candidate's votes and share at each place
     summary/candidates.csv           one line per candidate
-    quarantine/{votes,registry}/     rejected files and the municipality's rejected lines
+    quarantine/{votes,registry}/     every rejected file and line
+
+With ``site``, the three products are also kept at fixed paths directly under that folder.
 """
 
 from collections.abc import Sequence
@@ -20,19 +22,12 @@ from tallymap.schemas import TABLES, require_columns
 from tallymap.session import run_together
 from tallymap.sinks import products
 from tallymap.sinks.documents import check_template
+from tallymap.sinks.site import Site
 from tallymap.sources import csv_files
 from tallymap.sources.csv_files import CsvLayout, CsvScan
 from tallymap.sources.tables import is_table_path
-from tallymap.storage import files
-from tallymap.storage.scratch import materialize
 from tallymap.storage.versions import Versions
 
-FATAL_WHEN_STRICT = (csv_files.BAD_COUNT, csv_files.UNDECODABLE, csv_files.MISSING_COLUMNS)
-
-
-class RejectedInputError(ValueError):
-    """A strict run met input that it may not set aside."""
-
 
 @dataclass(frozen=True)
 class ElectionSettings:
@@ -51,6 +46,7 @@ class ElectionSettings:
     places_name: str = "voting_locations.json"
     records_template: str = "votes_{sq_candidato}.json"
     summary_name: str = "candidates.csv"
+    site: str | None = None
 
     def __post_init__(self):
         check_template(self.places_name, [])
@@ -60,46 +56,35 @@ class ElectionSettings:
 
 def run(spark: SparkSession, settings: ElectionSettings) -> str:
     """Publish the three products and return the new version's folder."""
-    inputs = (
-        (settings.votes_path, csv_files.TALLY_LAYOUT, "cd_municipio"),
-        (settings.registry_path, csv_files.REGISTRY_LAYOUT, "sg_ue"),
-    )
-    votes, registry = run_together(spark, (partial(_scan, spark, settings, *it) for it in inputs))
     with Versions(spark, settings.output).new() as folder:
-        run_together(
-            spark,
-            (
-                partial(_quarantine, scan, f"{folder}/quarantine/{name}", settings.strict)
-                for name, scan in (("votes", votes), ("registry", registry))
-            ),
-        )
-        _write_products(votes.accepted(), registry.accepted(), folder, settings)
+
+        def read(name: str, path: str, layout: CsvLayout, code_column: str) -> DataFrame:
+            scan = _scan(spark, settings, path, layout).keeping(F.col(code_column) == settings.municipality).stored()
+            scan.quarantine(f"{folder}/quarantine/{name}", settings.strict)
+            return scan.accepted()
+
+        inputs = [
+            partial(read, "votes", settings.votes_path, csv_files.TALLY_LAYOUT, "cd_municipio"),
+            partial(read, "registry", settings.registry_path, csv_files.REGISTRY_LAYOUT, "sg_ue"),
+        ]
+        _write_products(*run_together(spark, inputs), folder, settings)
+    if settings.site:
+        published = {product: f"{folder}/{product}" for product in ("places", "records", "summary")}
+        Site(spark, settings.site).update(published, F.lit(settings.municipality))
     return folder
 
 
 def read_summary(spark: SparkSession, settings: ElectionSettings) -> DataFrame:
     """The summary of the current version."""
-    return products.read_summaries(spark, f"{Versions(spark, settings.output).current()}/summary")
-
-
-def _scan(
-    spark: SparkSession, settings: ElectionSettings, path: str, layout: CsvLayout, code_column: str
-) -> CsvScan:
-    # A line without the code belongs to another municipality. Only a strict run checks those too.
-    wanted = "" if settings.strict else settings.municipality
-    if is_table_path(path):
-        deliveries = require_columns(spark.read.parquet(path), "vote_files", TABLES["vote_files"])
-        scan = csv_files.scan_deliveries(deliveries, layout, settings.separator, mentioning=wanted)
-    else:
-        scan = csv_files.scan_paths(spark, path, layout, settings.separator, settings.encoding, wanted)
-    return scan.keeping(F.col(code_column) == settings.municipality).materialized()
+    folder = f"{Versions(spark, settings.output).current()}/summary"
+    return products.read_summaries(spark, folder, scope=()).drop("path")
 
 
-def _quarantine(scan: CsvScan, path: str, strict: bool) -> None:
-    scan.rejected().write.parquet(path)
-    if strict and (fatal := scan.rejected().where(F.col("reason").isin(*FATAL_WHEN_STRICT)).first()):
-        where = f"line {fatal.line_no} of " if fatal.line_no else ""
-        raise RejectedInputError(f"{fatal.reason} in {where}{fatal.file_name}; see {path}")
+def _scan(spark: SparkSession, settings: ElectionSettings, path: str, layout: CsvLayout) -> CsvScan:
+    if not is_table_path(path):
+        return csv_files.scan_paths(spark, path, layout, settings.separator, settings.encoding)
+    deliveries = require_columns(spark.read.parquet(path), "vote_files", TABLES["vote_files"])
+    return csv_files.scan_deliveries(deliveries, layout, settings.separator)
 
 
 def _write_products(
@@ -115,7 +100,6 @@ def _write_products(
     directory, rows = compute_results(
         lines, registry, municipality, settings.offices, settings.precision, file_order
     )
-    rows = materialize(rows)
     run_together(
         spark,
         [
@@ -130,10 +114,3 @@ def _write_products(
             ),
         ],
     )
-    # The map asks for these two by name, even when nothing has been counted yet.
-    for path, empty in (
-        (f"{folder}/places/{settings.places_name}", "{}\n"),
-        (f"{folder}/summary/{settings.summary_name}", products.summary_header(())),
-    ):
-        if not files.exists(spark, path):
-            files.write_text(spark, path, empty)

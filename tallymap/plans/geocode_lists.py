@@ -2,16 +2,18 @@
 
 Each run publishes a new version under the output folder::
 
-    raw/places_<file_id>.json        every place, with the points as found
-    cleaned/places_<file_id>.json    the same, clamped to the box and moved apart
-    places/                          both points of every place, as a table
-    report/                          places, targets, retries and successes per list
-    unreadable/                      lists that could not be read
+    raw/<list>_geocoded.json                every place, with the points as found
+    cleaned/<list>_geocoded_cleaned.json    the same, clamped to the box and moved apart
+    places/                                 both points of every place, as a table
+    report/                                 places, targets, retries and successes per list
+    unreadable/                             lists that could not be read
 
+With ``site``, the raw and cleaned lists are also kept at fixed paths directly under that folder.
 By default only a few places per list are looked up, to be inspected before a full run.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,13 +25,14 @@ from tallymap.operators.separation import DEFAULT_OFFSET_M, DEFAULT_SEED, separa
 from tallymap.schemas import BOX, TABLES, require_columns
 from tallymap.session import run_together
 from tallymap.sinks import products
+from tallymap.sinks.documents import NAME_CHARACTERS, check_template
+from tallymap.sinks.site import PathClashError, Site
 from tallymap.sources import place_lists
 from tallymap.sources.tables import is_table_path
 from tallymap.storage.scratch import materialize
 from tallymap.storage.versions import Versions, write_table, write_tables
 
 DEFAULT_SAMPLE_SIZE = 5
-LIST_TEMPLATE = "places_{file_id}.json"
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,9 @@ class GeocodeSettings:
 
     ``box`` is one box for all lists, the path of a municipalities table with a box for each, or
     None to clamp nothing. ``municipality`` says whose the lists are when they are plain files.
+
+    In the two templates, ``{list_name}`` is a file's name without its extension, or ``places_<file_id>``
+    for a table's row. A template needs no slot if there is only one list.
     """
 
     lists_path: str
@@ -50,6 +56,18 @@ class GeocodeSettings:
     sample_size: int = DEFAULT_SAMPLE_SIZE
     offset_m: float = DEFAULT_OFFSET_M
     seed: int = DEFAULT_SEED
+    raw_template: str = "{list_name}_geocoded.json"
+    cleaned_template: str = "{list_name}_geocoded_cleaned.json"
+    site: str | None = None
+
+    def __post_init__(self):
+        for template in (self.raw_template, self.cleaned_template):
+            check_template(template, self.naming)
+
+    @property
+    def naming(self) -> list[str]:
+        """The columns that the templates are filled from."""
+        return ["list_name"] if "{list_name}" in self.raw_template else []
 
     @property
     def targets_per_list(self) -> int | None:
@@ -63,6 +81,7 @@ def run(spark: SparkSession, settings: GeocodeSettings) -> str:
     read = spark.read.parquet
     if is_table_path(settings.lists_path):
         lists = require_columns(read(settings.lists_path), "place_files", TABLES["place_files"])
+        lists = lists.withColumn("list_name", F.concat(F.lit("places_"), "file_id"))
     else:
         lists = place_lists.read_list_files(spark, settings.lists_path, settings.municipality)
     gazetteer = require_columns(read(settings.gazetteer_path), "gazetteer", geocoding.HIT_COLUMNS)
@@ -70,38 +89,40 @@ def run(spark: SparkSession, settings: GeocodeSettings) -> str:
     if isinstance(boxes, str):
         boxes = require_columns(read(boxes), "municipalities", ["cd_municipio", *BOX])
 
-    located = locate(place_lists.entries(lists), gazetteer, boxes, settings)
+    if clash := lists.groupBy(*settings.naming).count().where(F.col("count") > 1).first():
+        raise PathClashError(f"several lists would be written to {settings.raw_template.format(**clash.asDict())}")
+
+    clamped = _looked_up(place_lists.parse(lists), gazetteer, boxes, settings.targets_per_list)
+    is_place = F.isnotnull("position")
+    empty_lists = clamped.where(~is_place & F.isnull("reason"))
+    located = separate(clamped.where(is_place), ["file_id"], "position", settings.offset_m, settings.seed)
     with Versions(spark, settings.output).new() as folder:
-        places = write_table(located, f"{folder}/places")
-        untouched = ~F.col("target") & F.json_object_keys("record").isNotNull()
-        raw_record = F.when(untouched, F.col("record")).otherwise(
-            products.relocated_record("record", "raw_lat", "raw_lon")
-        )
-        cleaned_record = products.relocated_record("record", "lat", "lon")
-        layout = {"template": LIST_TEMPLATE, "scope": ["file_id"], "position": "position"}
+        places = write_table(located.drop("reason", *BOX), f"{folder}/places")
+        untouched = ~F.col("target") & F.col("record").startswith("{")
+        raw = F.when(untouched, F.col("record")).otherwise(products.relocated_record("record", "raw_lat", "raw_lon"))
+        cleaned = products.relocated_record("record", "lat", "lon")
+        layout = {"scope": settings.naming, "position": "position", "expected": empty_lists, "plain": NAME_CHARACTERS}
+        write_lists = partial(products.write_place_lists, places, **layout)
         report = geocoding.coverage(places, ["file_id"])
+        report = report.unionByName(empty_lists.select("file_id"), allowMissingColumns=True).fillna(0)
         run_together(
             spark,
             [
-                lambda: products.write_place_lists(places, f"{folder}/raw", raw_record, **layout),
-                lambda: products.write_place_lists(
-                    places, f"{folder}/cleaned", cleaned_record, **layout
-                ),
-                lambda: write_tables(folder, report=report, unreadable=place_lists.unreadable(lists)),
+                partial(write_lists, f"{folder}/raw", raw, settings.raw_template),
+                partial(write_lists, f"{folder}/cleaned", cleaned, settings.cleaned_template),
+                partial(write_tables, folder, report=report, unreadable=place_lists.unreadable(clamped)),
             ],
         )
+    if settings.site:
+        published = {f"{kind}_places": f"{folder}/{kind}" for kind in ("raw", "cleaned")}
+        Site(spark, settings.site).update(published, F.col("path"))
     return folder
 
 
-def locate(
-    entries: DataFrame,
-    gazetteer: DataFrame,
-    boxes: DataFrame | Box | None,
-    settings: GeocodeSettings,
-) -> DataFrame:
-    """Look up each list's targets; then clamp all its places and move coincident ones apart."""
-    parsed = materialize(entries.select("*", lookup_text("address")))
-    flagged = geocoding.with_target(parsed, ["file_id"], "position", settings.targets_per_list)
-    found = geocoding.geocode(flagged, geocoding.address_book(gazetteer), F.col("target"))
-    clamped = materialize(geocoding.clamp(geocoding.with_raw_point(found), boxes))
-    return separate(clamped, ["file_id"], "position", settings.offset_m, settings.seed).drop(*BOX)
+def _looked_up(parsed: DataFrame, gazetteer: DataFrame, boxes: DataFrame | Box | None, limit: int | None) -> DataFrame:
+    """Look up each list's targets and clamp all its places. Rows that stand for no place pass through."""
+    entries = parsed.select("*", lookup_text("address"))
+    # Choosing the first few reads the entries twice.
+    flagged = geocoding.with_target(materialize(entries) if limit else entries, ["file_id"], "position", limit)
+    found = geocoding.look_up(flagged, geocoding.address_book(gazetteer), F.col("target"))
+    return materialize(geocoding.clamp(geocoding.with_raw_point(found), boxes))

@@ -89,10 +89,8 @@ def published_counts(edition: Edition) -> DataFrame:
     candidates = products.read_summaries(spark, edition.stage_folder("summaries")).select(
         "cd_municipio", F.lit(1).alias("candidates")
     )
-    records = (
-        products.read_candidate_records(spark, edition.stage_folder("records"))
-        .select("cd_municipio", F.explode("records.votes").alias("total_votes"))
-        .withColumn("records", F.lit(1))
+    records = products.read_candidate_records(spark, edition.stage_folder("records")).select(
+        "cd_municipio", F.col("votes").alias("total_votes"), F.lit(1).alias("records")
     )
     counts = ["places", "candidates", "records", "total_votes"]
     return (
@@ -103,9 +101,14 @@ def published_counts(edition: Edition) -> DataFrame:
     )
 
 
+def write_place_lists(edition: Edition, folder: str, places: DataFrame, *point: str) -> None:
+    """A list for every municipality of the results, with the columns ``point`` as coordinates."""
+    expected = products.municipalities_of(edition.table("results", "rows"))
+    products.write_place_lists(places, folder, products.place_record(*point), expected=expected)
+
+
 def _write_place_lists(edition: Edition, folder: str) -> None:
-    directory = edition.table("results", "directory")
-    products.write_place_lists(directory, folder, products.place_record())
+    write_place_lists(edition, folder, edition.table("results", "directory"))
 
 
 def _write_records(edition: Edition, folder: str) -> None:

@@ -16,7 +16,7 @@ def publish_registry(stored: DataFrame, deliveries: DataFrame, root: str) -> Dat
     Beside it go the ``quarantine`` of unreadable files and lines, and the ``keyless`` rows of both
     sides; those from ``stored`` have no ``file_id``.
     """
-    scan = scan_deliveries(deliveries, REGISTRY_LAYOUT).materialized()
+    scan = scan_deliveries(deliveries, REGISTRY_LAYOUT).stored()
     keyless = (
         scan.accepted()
         .unionByName(stored.select(*REGISTRY_KEY, *REGISTRY_FIELDS), allowMissingColumns=True)

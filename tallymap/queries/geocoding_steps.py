@@ -102,7 +102,9 @@ def written_geocoded_lists(spark: SparkSession, data_dir: str) -> DataFrame:
         products.read_place_lists(spark, f"{folder}/{edition}").withColumn("list", F.lit(edition))
         for edition in ("raw", "cleaned")
     )
-    return raw.unionByName(cleaned).drop("page", "position", "record")
+    entries = raw.unionByName(cleaned).drop("path", "position", "record")
+    file_id = F.substring_index("list_name", "_", -1).cast("bigint")
+    return entries.select(file_id.alias("file_id"), *entries.drop("list_name").columns)
 
 
 def _clamped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tallymap.audits.deliveries import file_report
 from tallymap.functions.ballots import vote_sum
-from tallymap.plans import corrections, registers
+from tallymap.plans import corrections, final_count, registers
 from tallymap.plans.deliveries import TallyStore
 from tallymap.schemas import PLACE_TEXTS, SECTION, TALLY_KEY
 from tallymap.sources import place_lists
 from tallymap.sources.csv_files import REGISTRY_LAYOUT, TALLY_LAYOUT, CsvLayout, scan_deliveries
 from tallymap.sources.tables import read_table, read_tables
-from tallymap.storage.scratch import scratch_folder
-from tallymap.storage.versions import publish
+from tallymap.storage.scratch import scratch_folder, stage_table
+from tallymap.storage.versions import Versions, publish
 
 
 def scan_vote_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,15 +27,15 @@ def scan_registry_files(spark: SparkSession, data_dir: str, output: str | None =
 
 def scan_place_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One row per place of the JSON place lists. The unreadable lists are published as a report."""
-    lists = read_table(spark, data_dir, "place_files")
-    publish(output or scratch_folder(spark, "place-files"), unreadable=place_lists.unreadable(lists))
-    return place_lists.entries(lists).select(*place_lists.PLACE_LIST_COLUMNS)
+    parsed = stage_table(place_lists.parse(read_table(spark, data_dir, "place_files")).drop("record"))
+    publish(output or scratch_folder(spark, "place-files"), unreadable=place_lists.unreadable(parsed))
+    return parsed.where(F.isnotnull("position")).select(*place_lists.PLACE_LIST_COLUMNS)
 
 
 def validate_vote_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish what is wrong with each tally file, and the rejected lines themselves."""
     deliveries = read_table(spark, data_dir, "vote_files")
-    scan = scan_deliveries(deliveries, TALLY_LAYOUT).materialized()
+    scan = scan_deliveries(deliveries, TALLY_LAYOUT).stored()
     output = output or scratch_folder(spark, "validation")
     return publish(output, report=file_report(deliveries, scan), quarantine=scan.rejected())["report"]
 
@@ -64,6 +64,12 @@ def apply_vote_corrections(spark: SparkSession, data_dir: str, output: str | Non
     )
 
 
+def final_count_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the complete count, and account for the votes that deliveries, repeats and recounts changed."""
+    inputs = read_tables(spark, data_dir, "votes", "vote_files", "vote_corrections")
+    return final_count.run(*inputs, output or scratch_folder(spark, "final-count"))
+
+
 def refresh_corrected_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge the corrections into stored results, and list the records to publish again."""
     stored = corrections.StoredResults(spark, output or scratch_folder(spark, "refreshed"))
@@ -83,6 +89,7 @@ def upsert_place_register(spark: SparkSession, data_dir: str, output: str | None
 
 
 def _publish_scan(deliveries: DataFrame, layout: CsvLayout, output: str | None) -> DataFrame:
-    scan = scan_deliveries(deliveries, layout).materialized()
-    output = output or scratch_folder(deliveries.sparkSession, "scan")
-    return publish(output, lines=scan.accepted(), quarantine=scan.rejected())["lines"]
+    """The table is the folder ``lines/verdict=accepted``; the other verdicts beside it are the quarantine."""
+    spark = deliveries.sparkSession
+    with Versions(spark, output or scratch_folder(spark, "scan")).new() as folder:
+        return scan_deliveries(deliveries, layout).stored(f"{folder}/lines").accepted()

@@ -46,6 +46,33 @@ SELECT line_no, NULL::BIGINT AS change_id, {_LINE} FROM votes ANTI JOIN latest U
 UNION ALL SELECT NULL, change_id, {_LINE} FROM latest WHERE op <> 'delete'
 """
 
+FINAL_COUNT_JOB = f"""
+WITH {sql.DELIVERED_VOTES},
+delivered AS (
+    SELECT {TALLY_KEY}, qt_votos, line_no FROM delivered_votes WHERE {known(SECTION)}
+    QUALIFY rank() OVER (PARTITION BY {SECTION} ORDER BY sent_at DESC, file_id DESC) = 1),
+merged AS (
+    FROM delivered UNION ALL SELECT {TALLY_KEY}, qt_votos, line_no FROM votes ANTI JOIN delivered USING ({SECTION})),
+firsts AS (
+    FROM merged QUALIFY NOT ({known(TALLY_KEY)}) OR row_number() OVER (PARTITION BY {TALLY_KEY} ORDER BY line_no) = 1),
+latest AS (
+    FROM vote_corrections WHERE {known(TALLY_KEY)}
+    QUALIFY row_number() OVER (PARTITION BY {TALLY_KEY} ORDER BY issued_at DESC, change_id DESC) = 1),
+stages AS (
+    SELECT 0 AS stage, {TALLY_KEY}, qt_votos FROM votes
+    UNION ALL SELECT 1, {TALLY_KEY}, qt_votos FROM merged
+    UNION ALL SELECT 2, {TALLY_KEY}, qt_votos FROM firsts
+    UNION ALL SELECT 3, {TALLY_KEY}, qt_votos FROM firsts ANTI JOIN latest USING ({TALLY_KEY})
+    UNION ALL SELECT 3, {TALLY_KEY}, qt_votos FROM latest WHERE op <> 'delete'),
+sums AS (
+    SELECT cd_municipio, ds_cargo, nr_votavel, count(*) FILTER (stage = 3) AS final_lines,
+           {", ".join(f"coalesce(sum(qt_votos) FILTER (stage = {n}), 0)::BIGINT AS s{n}" for n in range(4))}
+    FROM stages GROUP BY ALL)
+SELECT cd_municipio, ds_cargo, nr_votavel, s0 AS stored_votes, s1 - s0 AS delivery_delta, s2 - s1 AS repeat_delta,
+       s3 - s2 AS correction_delta, final_lines, s3 AS final_votes
+FROM sums
+"""
+
 
 def _place_results(lines: str, side: str) -> str:
     return f"""

@@ -195,13 +195,13 @@ def sorted_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def written_place_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the place lists and return every entry as a reader finds it."""
     folder = _published_by(published.place_directory, spark, data_dir)
-    return products.read_place_lists(spark, folder).drop("page", "position", "record")
+    return products.read_place_lists(spark, folder).drop("path", "position", "record")
 
 
 def written_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the per-candidate arrays and return every record as a reader finds it."""
     folder = _published_by(published.export_candidate_records, spark, data_dir)
-    return products.read_candidate_records(spark, folder).select(*CANDIDATE, F.inline("records"))
+    return products.read_candidate_records(spark, folder).drop("path")
 
 
 def written_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

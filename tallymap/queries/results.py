@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallymap.functions.ballots import COUNCIL
 from tallymap.operators import labels, results
 from tallymap.operators.lines import in_municipality
-from tallymap.plans import election_results, national_results, results_map
+from tallymap.plans import election_results, map_site, national_results, results_map
 from tallymap.schemas import CANDIDATE
 from tallymap.sinks import products
+from tallymap.sinks.site import Site
 from tallymap.sources.tables import read_table, read_tables, table_path
 from tallymap.storage.scratch import scratch_folder
 from tallymap.storage.versions import Versions, publish
@@ -62,7 +63,7 @@ def export_candidate_records(spark: SparkSession, data_dir: str, output: str | N
     """Publish one JSON array of votes and shares per candidate, and read the arrays back."""
     with Versions(spark, output or scratch_folder(spark, "records")).new() as folder:
         products.write_candidate_records(compute_all(spark, data_dir).rows, folder)
-    arrays = products.join_record_pages(products.read_candidate_records(spark, folder))
+    arrays = products.read_candidate_arrays(spark, folder)
     return arrays.select(*CANDIDATE, F.size("records").cast("bigint").alias("record_count"), "records")
 
 
@@ -71,7 +72,7 @@ def candidate_summary(spark: SparkSession, data_dir: str, output: str | None = N
     summary = results.summarize_candidates(compute_all(spark, data_dir).rows)
     with Versions(spark, output or scratch_folder(spark, "summaries")).new() as folder:
         products.write_summaries(summary, folder)
-    return products.read_summaries(spark, folder)
+    return products.read_summaries(spark, folder).drop("path")
 
 
 def election_results_job(
@@ -81,13 +82,12 @@ def election_results_job(
     municipality: str = DEFAULT_MUNICIPALITY,
 ) -> DataFrame:
     """Publish one municipality's map files from the raw deliveries, and read its summary back."""
-    listed = in_municipality(read_table(spark, data_dir, "municipalities"), municipality).first()
     settings = election_results.ElectionSettings(
         votes_path=table_path(data_dir, "vote_files"),
         registry_path=table_path(data_dir, "registry_files"),
         output=output or scratch_folder(spark, "election"),
         municipality=municipality,
-        address_suffix=listed.address_suffix if listed else "",
+        address_suffix=address_suffix(spark, data_dir, municipality),
     )
     election_results.run(spark, settings)
     return election_results.read_summary(spark, settings)
@@ -119,6 +119,22 @@ def results_map_job(spark: SparkSession, data_dir: str, output: str | None = Non
     )
 
 
+def republish_site_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the first vote and then the runoffs at fixed paths, and list the site's files after each."""
+    site, editions = Site(spark, output or scratch_folder(spark, "site")), []
+    others = read_tables(spark, data_dir, "candidates", "municipalities", "gazetteer")
+    for number, lines in enumerate(read_tables(spark, data_dir, "votes", "runoff_votes"), start=1):
+        map_site.publish(site, lines, *others)
+        editions.append(map_site.inventory(site).select(F.lit(number).alias("edition"), "*"))
+    return editions[0].union(editions[1])
+
+
+def address_suffix(spark: SparkSession, data_dir: str, municipality: str) -> str:
+    """What follows a street address in the municipality; nothing if it is not listed."""
+    listed = in_municipality(read_table(spark, data_dir, "municipalities"), municipality).first()
+    return listed.address_suffix if listed else ""
+
+
 def _national_settings(data_dir: str, output: str) -> national_results.NationalSettings:
     inputs = (table_path(data_dir, name) for name in ("votes", "candidates", "municipalities"))
     return national_results.NationalSettings(*inputs, output)

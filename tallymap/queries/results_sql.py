@@ -62,3 +62,38 @@ SELECT cd_municipio, location_id, name, total_votes_location AS valid_votes,
        base_lat AS found_lat, base_lon AS found_lon, moved, lat, lon
 FROM separated
 """
+
+
+def _in_path(code: str) -> str:
+    return rf"""if({code} IS NULL, 'None', coalesce(array_to_string(list_transform(
+        regexp_extract_all(hex({code}), '..'),
+        lambda byte: if(regexp_full_match(byte, '3\d|2D'), chr(('0x' || byte)::INT), '%' || byte)), ''), ''))"""
+
+
+def _site_files(lines: str) -> str:
+    return f"""
+    WITH {sql.results(lines, "candidates", "line_no")}, {sql.BEST_HITS},
+    addressed AS (
+        SELECT *, {sql.lookup_text("address")} AS lookup_text, NULL::DOUBLE AS lat, NULL::DOUBLE AS lon FROM directory),
+    {sql.looked_up("addressed")},
+    lists AS (
+        SELECT cd_municipio, count(location_id) AS entries, count(lat) AS located
+        FROM (SELECT DISTINCT cd_municipio FROM results) LEFT JOIN looked_up USING (cd_municipio) GROUP BY ALL)
+    SELECT cd_municipio, 'candidates.csv' AS name, count(*) AS entries, sum(total_votes)::BIGINT AS votes,
+           NULL::BIGINT AS located
+    FROM summary GROUP BY cd_municipio
+    UNION ALL
+    SELECT cd_municipio, 'processed/votes_' || {_in_path("sq_candidato")} || '.json', count(*), sum(votes)::BIGINT, NULL
+    FROM results GROUP BY cd_municipio, sq_candidato
+    UNION ALL
+    SELECT cd_municipio, 'processed/voting_locations' || unnest(['', '_geocoded', '_geocoded_cleaned']) || '.json',
+           entries, NULL, unnest([0, located, located])
+    FROM lists"""
+
+
+REPUBLISH_SITE_JOB = f"""
+WITH first_vote AS ({_site_files("votes")}), runoff AS ({_site_files("runoff_votes")})
+SELECT edition, 'data_' || {_in_path("cd_municipio")} || '/' || name AS path, entries, votes, located
+FROM (SELECT 1 AS edition, * FROM first_vote UNION ALL SELECT 2, * FROM runoff
+      UNION ALL SELECT 2, * FROM first_vote ANTI JOIN runoff USING (cd_municipio))
+"""

@@ -110,7 +110,7 @@ def parsed(table: str, required: Sequence[str], optional: Sequence[str] = ()) ->
     FROM (SELECT *, string_split_regex(CASE WHEN encoding = 'latin1'
               THEN array_to_string(list_transform(regexp_extract_all(hex(content), '..'),
                                                   lambda byte: chr(('0x' || byte)::INT)), '')
-              ELSE try(decode(content)) END, '\r?\n') AS lines
+              ELSE regexp_replace(try(decode(content)), '^' || chr(65279), '') END, '\r?\n') AS lines
           FROM {table})),
 {table}_lines AS MATERIALIZED (
     SELECT file_id, sent_at, line_no, len(fields) = len(header) AS well_shaped, {values}

@@ -1,40 +1,38 @@
-"""Many small files with exact names, written and read by the executors.
+"""Many files with exact names, written and read by the executors.
 
 Spark's own writers choose their file names and cannot put rows inside one JSON value. Here the
-rows of each document are shuffled together, sorted and streamed into its file. A document that
-outgrows a page continues in ``<name>.2.<extension>`` and so on, which bounds what one task writes
-and what one reader has to parse. A Parquet index beside the files says which file holds what, so
-readers never list the folder.
+rows of each document are shuffled together, sorted and streamed into its one file, so a task's
+memory does not depend on the document's size. A Parquet index beside the files says which file
+holds what, so readers never list the folder.
 
-The executors write through PyArrow. On a file system that only Hadoop can reach, Spark's text
-writer is used instead, and each document is the one file in a folder ``document=<name>``.
+On a file system that only Hadoop can reach, Spark's text writer makes the files and they are then
+renamed to the same paths. There, each file is read back in one piece.
 """
 
-import logging
-import posixpath
+import re
 import string
-import uuid
 from collections.abc import Iterator, Sequence
-from functools import cache, partial
+from functools import partial
 from itertools import batched, groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallymap.session import shuffle_partitions
 from tallymap.storage import files
+from tallymap.storage.task_files import TaskFolder, tasks_reach
 
-PAGE_ENTRIES = 250_000
+# The characters of a key that stand in a path as they are. Every other byte is written as %XX.
+NUMBER_CHARACTERS = string.digits + "-"
+CODE_CHARACTERS = NUMBER_CHARACTERS + string.ascii_letters
+NAME_CHARACTERS = CODE_CHARACTERS + "_. "
+PART_BYTES = 4 << 20
 
 _INDEX = "_index/documents"
 _INDEX_BATCH_ROWS = 1024
-_READ_BATCH_BYTES = 16 << 20
-
-_log = logging.getLogger(__name__)
 
 
 class Frame(NamedTuple):
@@ -44,10 +42,9 @@ class Frame(NamedTuple):
     separator: str
     closing: str
 
-
-def page_of(position: str, page_entries: int = PAGE_ENTRIES) -> Column:
-    """The page, from 0, of an entry whose ``position`` counts from 1. Null goes on the first."""
-    return F.coalesce(F.floor((F.col(position) - 1) / page_entries), F.lit(0))
+    @property
+    def empty(self) -> str:
+        return self.opening.rstrip("\n") + (self.closing.lstrip("\n") or self.closing)
 
 
 def write_documents(
@@ -57,123 +54,141 @@ def write_documents(
     *,
     key: Sequence[str],
     order: Sequence[str],
-    page: Column,
     entry: Column,
     frame: Frame,
+    expected: DataFrame | None = None,
+    plain: str = CODE_CHARACTERS,
 ) -> None:
     """Write one document per ``key`` under ``folder``, holding ``entry`` for each of its rows.
 
-    ``template`` is the document's relative path, with a ``{column}`` slot for each key column.
+    ``template`` is the document's relative path, with a ``{column}`` slot for each key column; a null
+    fills it with ``None``. The keys in ``expected`` get a document even without rows, as does the only
+    document of an empty ``key``.
     """
-    paged = rows.withColumn("page", page).repartition(*key, "page").sortWithinPartitions(*key, "page", *order)
-    index_columns = [*key, "page", _path(template, key).alias("path")]
-    uri = files.qualified(rows.sparkSession, folder)
-    if _arrow_reaches(uri):
-        entries = paged.select(*index_columns, entry.cast("binary").alias("entry"))
-        index = entries.mapInArrow(partial(_write_files, folder=uri, frame=frame), entries.drop("entry").schema)
+    spark = rows.sparkSession
+    check_template(template, key, plain)
+    filled = rows.withColumn("_filled", F.lit(True))
+    if not key or expected is not None:
+        blanks = expected.select(*key) if key else spark.range(1).select()
+        filled = filled.unionByName(blanks.withColumn("_filled", F.lit(False)), allowMissingColumns=True)
+    gathered = filled.repartition(*key or [1]).sortWithinPartitions(*key, "_filled", *order)
+    named = gathered.withColumns({"path": _path(template, plain), "_entry": F.when(F.col("_filled"), entry)})
+
+    uri = files.qualified(spark, folder)
+    if tasks_reach(uri):
+        entries = named.select(*key, "path", F.col("_entry").cast("binary").alias("entry"))
+        index = entries.mapInArrow(partial(_write_files, uri=uri, frame=frame), entries.drop("entry").schema)
     else:
-        _log.warning("PyArrow cannot reach %s, so its documents are written as folders", uri)
-        text = _framed(entry, frame, Window.partitionBy(*key, "page").orderBy("page", *order))
-        lines = paged.withColumns({"document": _path(template, key), "text": text})
-        lines = lines.sortWithinPartitions("document", *order).select("document", "text")
-        lines.write.option("maxRecordsPerFile", 0).partitionBy("document").text(folder)
-        index = paged.select(*key, "page").distinct().select(*index_columns)
+        index = named.select(*key, "path").distinct()
+        _write_through_hadoop(named, index, folder, order, frame)
     index.write.parquet(f"{folder}/{_INDEX}")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The key columns, ``page`` and relative ``path`` of every file under ``folder``."""
+    """The key columns and the relative ``path`` of every document under ``folder``."""
     return spark.read.parquet(f"{folder}/{_INDEX}")
 
 
-def read_documents(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
-    """The index with each file's ``body``. Only files whose key meets ``where`` are opened."""
-    index = read_index(spark, folder)
-    wanted = index if where is None else index.where(where)
+def read_documents(
+    spark: SparkSession,
+    folder: str,
+    only: DataFrame | None = None,
+    frame: Frame | None = None,
+    part_bytes: int = PART_BYTES,
+) -> DataFrame:
+    """The rows of the index, or ``only`` those given, with each file's ``body``.
+
+    With the ``frame`` that it was written in, a long file comes as several rows. Each is a valid
+    document of its own, and follows ``entries_before`` entries of the file.
+    """
+    index = read_index(spark, folder) if only is None else only
     uri = files.qualified(spark, folder)
-    unread = wanted.withColumn("body", F.lit(None).cast("string"))
-    if _arrow_reaches(uri):
-        return wanted.repartition(shuffle_partitions(spark)).mapInArrow(partial(_read_files, folder=uri), unread.schema)
-    if wanted.isEmpty():
-        return unread
-    bodies = spark.read.schema("value string, document string").text(folder, wholetext=True)
-    return wanted.join(bodies.toDF("body", "path"), "path").select(*unread.columns)
+    unread = index.withColumns({"entries_before": F.lit(0).cast("bigint"), "body": F.lit(None).cast("string")})
+    if tasks_reach(uri):
+        read = partial(_read_files, uri=uri, frame=frame, part_bytes=part_bytes)
+        return index.repartition(shuffle_partitions(spark)).mapInArrow(read, unread.schema)
+    bodies = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
+    full_path, root = (_decoded_path(it) for it in (F.col("_metadata.file_path"), F.lit(uri)))
+    bodies = bodies.select(F.substr(full_path, F.length(root) + 2).alias("path"), F.col("value").alias("body"))
+    return unread.drop("body").join(bodies, "path").select(*unread.columns)
 
 
-def check_template(template: str, key: Sequence[str]) -> None:
+def check_template(template: str, key: Sequence[str], plain: str = CODE_CHARACTERS) -> None:
     """Raise unless ``template`` gives each key a file of its own inside the output folder."""
-    slots = {slot for _, slot, _, _ in string.Formatter().parse(template) if slot is not None}
-    if slots != set(key):
+    slots = [(before, slot) for before, slot, _, _ in string.Formatter().parse(template) if slot is not None]
+    if {slot for _, slot in slots} != set(key):
         raise ValueError(f"{template!r} must have a slot for each of {list(key)} and no other")
-    if not template or template.startswith("/") or ".." in template.split("/"):
+    if any(set(before) <= set(f"{plain}%ABCDEFNone") for before, _ in slots[1:]):
+        raise ValueError(f"{template!r} could give two documents one path; part its slots with '/'")
+    if {"", ".", ".."} & set(template.split("/")):
         raise ValueError(f"{template!r} must be a path inside the output folder")
 
 
-def _path(template: str, key: Sequence[str]) -> Column:
-    check_template(template, key)
-
-    def filled(text: str) -> Iterator[Column]:
-        for literal, slot, _, _ in string.Formatter().parse(text):
-            yield F.lit(literal)
-            if slot:
-                yield _file_name_part(F.col(slot).cast("string"))
+def _path(template: str, plain: str) -> Column:
+    parts = []
+    for literal, slot, _, _ in string.Formatter().parse(template):
+        parts.append(F.lit(literal))
+        if slot:
+            value = F.col(slot).cast("string")
+            text = _escaped(value, plain)
+            if f"{{{slot}}}" in template.split("/"):
+                text = F.when(value.isin("", ".", ".."), F.concat(F.lit("%"), value)).otherwise(text)
+            parts.append(text)
+    return F.concat(*parts)
 
-    stem, extension = posixpath.splitext(template)
-    page = F.when(F.col("page") > 0, F.concat(F.lit("."), F.col("page") + 1)).otherwise("")
-    return F.concat(*filled(stem), page, *filled(extension))
 
-
-def _file_name_part(value: Column) -> Column:
-    """Ordinary ids stay as they are; no other value can leave the folder or take their name."""
-    escaped = F.replace(F.url_encode(value), F.lit("."), F.lit("%2E"))
+def _escaped(value: Column, plain: str) -> Column:
+    # Every byte is escaped twice and the plain ones once; then one level is undone.
+    twice = F.regexp_replace(F.hex(value), "..", "%25$0")
+    escaped = F.url_decode(F.regexp_replace(twice, f"%25({plain.encode().hex('|').upper()})", "%$1"))
     return (
-        F.when(value.isNull(), "~null")
-        .when(value == "", "~empty")
-        .when(F.octet_length(value) > 32, F.concat(F.lit("~"), F.sha1(value)))
-        .otherwise(F.replace(escaped, F.lit("*"), F.lit("%2A")))
+        F.when(value.isNull(), "None")
+        .when(value == "None", "%4E%6F%6E%65")
+        .when(value.rlike(rf"\A[{re.escape(plain)}]*\z"), value)
+        .otherwise(escaped)
     )
 
 
-def _framed(entry: Column, frame: Frame, document: WindowSpec) -> Column:
-    """The entry with its part of the frame, less the line end that the text writer adds."""
-    opening = F.when(F.lag("page").over(document).isNull(), frame.opening).otherwise("")
-    closing = F.when(F.lead("page").over(document).isNull(), frame.closing.removesuffix("\n"))
-    return F.concat(opening, entry, closing.otherwise(frame.separator.removesuffix("\n")))
-
-
-def _arrow_reaches(uri: str) -> bool:
-    try:
-        _open_folder(uri)
-    except (pa.ArrowException, OSError):
-        return False
-    return True
-
-
-def _open_folder(uri: str) -> tuple[FileSystem, str]:
-    scheme, rest = uri.split(":", 1)
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
-
-
-def _write_files(
-    batches: Iterator[pa.RecordBatch], folder: str, frame: Frame
-) -> Iterator[pa.RecordBatch]:
+def _decoded_path(uri: Column) -> Column:
+    return F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+
+
+def _write_through_hadoop(named: DataFrame, index: DataFrame, folder: str, order: Sequence[str], frame: Frame) -> None:
+    """Like Spark's own committer, this renames the finished files one by one from the submitting process."""
+    spark, entry = named.sparkSession, F.col("_entry")
+    document = Window.partitionBy("path").orderBy("_filled", *order)
+    is_last = F.lead("_filled").over(document).isNull()
+    # The text writer ends every row with a line feed of its own.
+    separator, closing, empty = (text.removesuffix("\n") for text in (*frame[1:], frame.empty))
+    opening = F.when(F.lag(entry).over(document).isNull(), frame.opening).otherwise("")
+    text = F.coalesce(F.concat(opening, entry, F.when(is_last, closing).otherwise(separator)), F.when(is_last, empty))
+    digest = F.sha2("path", 256).alias("digest")
+    lines = named.select(digest, F.row_number().over(document).alias("line"), text.alias("text"))
+    lines = lines.where(F.isnotnull("text")).sortWithinPartitions("digest", "line").drop("line")
+    with files.temporary_folder(spark, folder) as drafts:
+        lines.write.option("maxRecordsPerFile", 0).partitionBy("digest").text(f"{drafts}/files", compression="none")
+        for path, name in index.select("path", digest).toLocalIterator():
+            draft = f"{drafts}/files/digest={name}"
+            (part,) = (name for name in files.list_names(spark, draft) if name.startswith("part-"))
+            files.make_folder(spark, f"{folder}/{path}".rpartition("/")[0])
+            files.move(spark, f"{draft}/{part}", f"{folder}/{path}")
+
+
+def _write_files(batches: Iterator[pa.RecordBatch], uri: str, frame: Frame) -> Iterator[pa.RecordBatch]:
     """Stream entries that are sorted by path into their files, and yield the index rows."""
-    filesystem, root = _open_folder(folder)
-    make_folder = cache(filesystem.create_dir)
+    folder = TaskFolder(uri)
     opening, separator, closing = (text.encode() for text in frame)
-    # Files are moved into place when complete, so a lost or duplicate task leaves no half file.
-    draft_name = f".draft-{uuid.uuid4().hex}"
 
     def write(path: str, pieces: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
-        target = f"{root}/{path}"
-        parent = posixpath.dirname(target)
-        make_folder(parent)
-        with filesystem.open_output_stream(f"{parent}/{draft_name}", buffer_size=1 << 16) as out:
-            for number, piece in enumerate(pieces):
-                out.write(separator if number else opening)
-                out.write(separator.join(piece["entry"].to_numpy(zero_copy_only=False)))
-            out.write(closing)
-        filesystem.move(f"{parent}/{draft_name}", target)
+        with folder.create(path) as out:
+            begun = False
+            for piece in pieces:
+                entries = piece["entry"][piece["entry"].null_count :]
+                if len(entries):
+                    out.write(separator if begun else opening)
+                    out.write(separator.join(entries.to_numpy(zero_copy_only=False)))
+                    begun = True
+            out.write(closing if begun else frame.empty.encode())
         return piece.drop_columns("entry").take([0])
 
     documents = groupby(_runs_of_one_path(batches), lambda piece: piece["path"][0].as_py())
@@ -188,15 +203,38 @@ def _runs_of_one_path(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield batch.slice(start, end - start)
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    filesystem, root = _open_folder(folder)
+def _read_files(
+    batches: Iterator[pa.RecordBatch], uri: str, frame: Frame | None, part_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    folder = TaskFolder(uri)
     for batch in batches:
-        bodies, size = [], 0
-        for done, path in enumerate(batch["path"].to_pylist(), start=1):
-            with filesystem.open_input_file(f"{root}/{path}") as document:
-                bodies.append(document.read())
-            size += len(bodies[-1])
-            if size >= _READ_BATCH_BYTES or done == len(batch):
-                index_rows = batch.slice(done - len(bodies), len(bodies))
-                yield index_rows.append_column("body", pa.array(bodies, batch["path"].type))
-                bodies, size = [], 0
+        found, size = [], 0
+        for row, path in enumerate(batch["path"].to_pylist()):
+            with folder.open(path) as file:
+                for before, body in _parts(file, frame, part_bytes) if frame else [(0, file.read())]:
+                    if size >= part_bytes:
+                        yield _with_bodies(batch, found)
+                        found, size = [], 0
+                    found.append((row, before, body))
+                    size += len(body)
+        if found:
+            yield _with_bodies(batch, found)
+
+
+def _with_bodies(index: pa.RecordBatch, found: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    rows, before, bodies = zip(*found)
+    counted = index.take(list(rows)).append_column("entries_before", pa.array(before, pa.int64()))
+    return counted.append_column("body", pa.array(bodies, index["path"].type))
+
+
+def _parts(file: pa.NativeFile, frame: Frame, part_bytes: int) -> Iterator[tuple[int, bytes]]:
+    """Cut a document between entries, and frame each run of them again."""
+    opening, separator, closing = (text.encode() for text in frame)
+    before, pending = 0, b""
+    for start in range(0, file.size(), part_bytes):
+        head, found, rest = pending.rpartition(separator)
+        if found:
+            yield before, head + closing
+            before, pending = before + head.count(separator) + 1, opening + rest
+        pending += file.read(min(part_bytes, file.size() - start))
+    yield before, pending

@@ -1,13 +1,16 @@
-"""The files that the map fetches, and readers that turn them back into tables."""
+"""The files that the map fetches, and readers that turn them back into tables.
+
+The writers pass any further ``options`` on to ``write_documents``.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymap.operators.ranking import with_position
-from tallymap.schemas import CANDIDATE, ddl, text_columns
-from tallymap.sinks.documents import PAGE_ENTRIES, Frame, page_of, read_documents, write_documents
+from tallymap.functions.json_text import member_texts
+from tallymap.schemas import ddl, text_columns
+from tallymap.sinks.documents import Frame, read_documents, write_documents
 from tallymap.sources import place_lists
 
 BY_MUNICIPALITY = ("cd_municipio",)
@@ -69,16 +72,24 @@ def place_record(lat: str | None = None, lon: str | None = None) -> Column:
 
 
 def relocated_record(record: str, lat: str, lon: str) -> Column:
-    """A JSON ``record`` with another point. Its other fields keep their values and their order."""
-    fields = F.coalesce(
-        F.from_json(record, "map<string,variant>"), F.from_json(F.lit("{}"), "map<string,variant>")
-    )
-    point = F.create_map(F.lit("lat"), lat, F.lit("lon"), lon).cast("map<string,variant>")
-    return json_text(
-        F.map_zip_with(
-            fields, point, lambda name, old, new: F.when(name.isin("lat", "lon"), new).otherwise(old)
-        )
+    """A JSON ``record`` with another point. Its other members stay in their order, character for character."""
+    point = {
+        axis: F.concat(F.lit(f'"{axis}":'), F.coalesce(json_text(F.col(source).cast("variant")), F.lit("null")))
+        for axis, source in (("lat", lat), ("lon", lon))
+    }
+    names = F.coalesce(F.json_object_keys(record), F.array())
+    members = F.zip_with(
+        names,
+        member_texts(F.col(record)),
+        lambda name, text: F.when(name == "lat", point["lat"]).when(name == "lon", point["lon"]).otherwise(text),
     )
+    lacking = (F.when(~F.array_contains(names, axis), member) for axis, member in point.items())
+    return F.concat(F.lit("{"), F.concat_ws(",", members, *lacking), F.lit("}"))
+
+
+def municipalities_of(results: DataFrame) -> DataFrame:
+    """The municipalities that need a place list, even if none of their lines names a place."""
+    return results.select(*BY_MUNICIPALITY).distinct()
 
 
 def write_place_lists(
@@ -88,96 +99,64 @@ def write_place_lists(
     template: str = PLACE_LIST_TEMPLATE,
     scope: Sequence[str] = BY_MUNICIPALITY,
     position: str = "location_id",
-    page_entries: int = PAGE_ENTRIES,
+    **options,
 ) -> None:
     """One JSON object per scope, from ``location_id`` to ``record`` in the order of ``position``."""
-    quoted_id = json_text(F.col("location_id").cast("string").cast("variant"))
-    write_documents(
-        places,
-        folder,
-        template,
-        key=scope,
-        order=[position],
-        page=page_of(position, page_entries),
-        entry=F.concat(quoted_id, F.lit(":"), F.coalesce(record, F.lit("null"))),
-        frame=JSON_OBJECT,
-    )
+    entry = F.concat(json_text(F.col("location_id").cast("string").cast("variant")), F.lit(":"), record)
+    write_documents(places, folder, template, key=scope, order=[position], entry=entry, frame=JSON_OBJECT, **options)
 
 
-def read_place_lists(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
-    """One row per listed place. ``position`` starts again on each ``page``."""
-    return place_lists.entries(read_documents(spark, folder, where).drop("path"))
+def read_place_lists(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """One row per listed place, with its file's ``path``. Files are read in parts of bounded size."""
+    entries = place_lists.entries(read_documents(spark, folder, only, JSON_OBJECT))
+    return entries.withColumn("position", F.col("position") + F.col("entries_before")).drop("entries_before")
 
 
 def write_candidate_records(
-    results: DataFrame,
-    folder: str,
-    template: str = RECORDS_TEMPLATE,
-    scope: Sequence[str] = BY_MUNICIPALITY,
-    page_entries: int = PAGE_ENTRIES,
+    results: DataFrame, folder: str, template: str = RECORDS_TEMPLATE, scope: Sequence[str] = BY_MUNICIPALITY, **options
 ) -> None:
     """One JSON array per scope and candidate id, with a record for each result row."""
-    write_documents(
-        results,
-        folder,
-        template,
-        key=[*scope, "sq_candidato"],
-        order=["location_id"],
-        page=page_of("location_id", page_entries),
-        entry=result_record(),
-        frame=JSON_ARRAY,
-    )
+    key, order = [*scope, "sq_candidato"], ["location_id"]
+    write_documents(results, folder, template, key=key, order=order, entry=result_record(), frame=JSON_ARRAY, **options)
 
 
-def read_candidate_records(
-    spark: SparkSession, folder: str, where: Column | None = None
-) -> DataFrame:
-    """One row per file, with its array as ``records``."""
-    records = F.from_json("body", f"array<struct<{ddl(RECORD_FIELDS)}>>")
-    return read_documents(spark, folder, where).withColumn("records", records).drop("path", "body")
+def read_candidate_records(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """One row per record, with its file's ``path``. Files are read in parts of bounded size."""
+    parts = _with_records(read_documents(spark, folder, only, JSON_ARRAY))
+    return parts.select("*", F.inline("records")).drop("records")
 
 
-def join_record_pages(pages: DataFrame) -> DataFrame:
-    """One array per candidate from the rows of ``read_candidate_records``."""
-    in_order = F.array_sort(F.collect_list(F.struct("page", "records")))
-    return pages.groupBy(*CANDIDATE).agg(F.flatten(in_order["records"]).alias("records"))
+def read_candidate_arrays(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """One row per file, with its whole array as ``records``."""
+    return _with_records(read_documents(spark, folder, only))
 
 
-def summary_header(scope: Sequence[str] = BY_MUNICIPALITY) -> str:
-    return ",".join([*scope, *SUMMARY_FIELDS]) + "\n"
+def _with_records(documents: DataFrame) -> DataFrame:
+    records = F.from_json("body", f"array<struct<{ddl(RECORD_FIELDS)}>>")
+    return documents.withColumn("records", records).drop("entries_before", "body")
 
 
 def write_summaries(
-    summary: DataFrame,
-    folder: str,
-    template: str = SUMMARY_TEMPLATE,
-    scope: Sequence[str] = BY_MUNICIPALITY,
-    page_entries: int = PAGE_ENTRIES,
+    summary: DataFrame, folder: str, template: str = SUMMARY_TEMPLATE, scope: Sequence[str] = BY_MUNICIPALITY, **options
 ) -> None:
     """One CSV per scope, with a header and a line per candidate, ordered by id as text."""
-    write_documents(
-        with_position(summary, scope, ["sq_candidato"]),
-        folder,
-        template,
-        key=scope,
-        order=["position"],
-        page=page_of("position", page_entries),
-        entry=F.to_csv(F.struct(*scope, *SUMMARY_FIELDS), _CSV_DIALECT),
-        frame=Frame(summary_header(scope), "\n", "\n"),
-    )
+    line = F.to_csv(F.struct(*scope, *SUMMARY_FIELDS), _CSV_DIALECT)
+    frame = Frame(",".join([*scope, *SUMMARY_FIELDS]) + "\n", "\n", "\n")
+    write_documents(summary, folder, template, key=scope, order=["sq_candidato"], entry=line, frame=frame, **options)
 
 
-def read_summaries(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
-    """One row per line of the summary files."""
-    files = read_documents(spark, folder, where)
-    scope = files.drop("page", "path", "body").columns
+def read_summaries(
+    spark: SparkSession, folder: str, only: DataFrame | None = None, scope: Sequence[str] = BY_MUNICIPALITY
+) -> DataFrame:
+    """One row per line of the summary files, with its file's ``path``."""
     # With any other null token than the default, only an unquoted empty field is read as null.
     options = {**_CSV_DIALECT, "nullValue": _NEVER_A_LABEL}
     fields = F.from_csv("line", ddl({**text_columns(*scope), **SUMMARY_FIELDS}), options)
     return (
-        files.select(F.posexplode(F.regexp_extract_all("body", F.lit(_CSV_LINE))).alias("number", "line"))
+        read_documents(spark, folder, only)
+        .select("path", F.posexplode(F.regexp_extract_all("body", F.lit(_CSV_LINE))).alias("number", "line"))
         .where(F.col("number") > 0)
-        .select(F.inline(F.array(fields)))
+        .select("path", F.inline(F.array(fields)))
     )
 
 
@@ -187,7 +166,6 @@ def write_feature_layers(
     geometry: str,
     properties: Sequence[str],
     template: str = GEOJSON_TEMPLATE,
-    page_entries: int = PAGE_ENTRIES,
 ) -> None:
     """One GeoJSON feature collection per municipality, from ``coordinates`` and ``properties``."""
     feature = F.struct(
@@ -196,12 +174,11 @@ def write_feature_layers(
         F.struct(*properties).alias("properties"),
     )
     write_documents(
-        with_position(features, BY_MUNICIPALITY, ["location_id"]),
+        features,
         folder,
         template,
         key=BY_MUNICIPALITY,
-        order=["position"],
-        page=page_of("position", page_entries),
+        order=["location_id"],
         entry=json_text(feature),
         frame=FEATURE_COLLECTION,
     )
@@ -212,7 +189,7 @@ def read_point_layers(spark: SparkSession, folder: str, properties: str) -> Data
     feature = f"geometry struct<coordinates array<double>>, properties struct<{properties}>"
     layer = F.from_json("body", f"features array<struct<{feature}>>")
     return (
-        read_documents(spark, folder)
+        read_documents(spark, folder, frame=FEATURE_COLLECTION)
         .select("cd_municipio", F.inline(layer["features"]))
         .select("cd_municipio", "geometry.coordinates", "properties.*")
     )

@@ -2,7 +2,8 @@
 
 Spark's CSV reader takes one layout and one encoding for all files, replaces undecodable bytes in
 silence and knows no line numbers. Deliveries differ file by file and every rejected line has to
-be traceable, so lines are split here, with built-in expressions only. One record is one line.
+be traceable, so lines are split here, with built-in expressions only. In a delivery, one record is
+one line; in a loose file, a quoted field may hold line breaks.
 """
 
 import re
@@ -13,10 +14,12 @@ from pyspark.sql import functions as F
 
 from tallymap import schemas
 from tallymap.operators.joins import broadcast_if_small, join_by_key
+from tallymap.sources.csv_records import ends_inside_quotes, join_records
 from tallymap.sources.encodings import decode
 from tallymap.sources.listing import file_name, numbered_files
 from tallymap.sources.tables import spread
-from tallymap.storage.scratch import materialize
+from tallymap.storage.scratch import materialize, scratch_folder, stage_table
+from tallymap.storage.versions import write_table
 
 DEFAULT_SEPARATOR = ";"
 
@@ -29,6 +32,13 @@ BAD_SHAPE, BAD_COUNT = "bad_shape", "bad_count"
 
 FILE_COLUMNS = ["file_id", "file_name", "sent_at"]
 
+_ACCEPTED = "accepted"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+
+class RejectedInputError(ValueError):
+    """A strict run met input that it may not set aside."""
+
 
 @dataclass(frozen=True)
 class CsvLayout:
@@ -78,22 +88,27 @@ class CsvScan:
         """Only the accepted lines that meet ``wanted``, with the whole quarantine."""
         return CsvScan(self.rows.where(wanted | F.isnotnull("reason")), self.layout)
 
-    def materialized(self) -> "CsvScan":
-        """The same scan, parsed once for any number of uses."""
-        return CsvScan(materialize(self.rows), self.layout)
+    def stored(self, path: str | None = None) -> "CsvScan":
+        """The same scan, written once with a folder per ``verdict``: ``accepted``, or a reason to reject."""
+        verdicts = self.rows.withColumn("verdict", F.coalesce("reason", F.lit(_ACCEPTED))).drop("reason")
+        written = write_table(verdicts, path or scratch_folder(self.rows.sparkSession, "scan"), "verdict")
+        reason = F.when(F.col("verdict") != _ACCEPTED, F.col("verdict"))
+        return CsvScan(written.withColumn("reason", reason).select(*self.rows.columns), self.layout)
+
+    def quarantine(self, path: str, strict: bool = False) -> None:
+        """Write the ``rejected`` rows. If ``strict``, then raise for any but an empty file."""
+        rejected = write_table(self.rejected(), path)
+        if strict and (fatal := rejected.where(F.col("reason") != EMPTY).orderBy("file_id", "line_no").first()):
+            where = f"line {fatal.line_no} of " if fatal.line_no else ""
+            raise RejectedInputError(f"{fatal.reason} in {where}{fatal.file_name}; see {path}")
 
 
 def scan_deliveries(
-    deliveries: DataFrame,
-    layout: CsvLayout,
-    separator: str = DEFAULT_SEPARATOR,
-    only: DataFrame | None = None,
-    mentioning: str = "",
+    deliveries: DataFrame, layout: CsvLayout, separator: str = DEFAULT_SEPARATOR, only: DataFrame | None = None
 ) -> CsvScan:
     """Parse a table that holds one file per row, in Latin-1 if it says so and else in UTF-8.
 
-    With ``only``, just the files whose ``file_id`` it lists are parsed. Lines that do not contain
-    ``mentioning`` are passed over unparsed, and so are neither accepted nor rejected.
+    UTF-8 may start with a byte-order mark. With ``only``, just the files whose ``file_id`` it lists are parsed.
     """
     chosen = deliveries
     if only is not None:
@@ -106,15 +121,18 @@ def scan_deliveries(
         *FILE_COLUMNS,
         (F.length(content) == 0).alias("is_empty"),
         F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"),
-    ).withColumns({"header": F.get("lines", 0), "decodes": F.isnotnull("lines")})
+    )
+    header = F.regexp_replace(F.get("lines", 0), rf"\A{_BYTE_ORDER_MARK}", "")
+    files = files.withColumns({"header": header, "decodes": F.isnotnull("lines")})
     lines = _read_headers(files, layout, separator).select(
         *FILE_COLUMNS,
         "reason",
         "shape",
         F.posexplode_outer(F.when(F.isnull("reason"), F.col("lines"))).alias("index", "text"),
     )
-    numbered = lines.withColumn("line_no", F.col("index").cast("bigint") + 1)
-    return _parse_lines(spread(_worth_parsing(numbered, mentioning), deliveries), layout, separator)
+    record_no = F.col("index").cast("bigint")
+    numbered = lines.withColumns({"line_no": record_no + 1, "record_no": record_no})
+    return _parse_lines(spread(_worth_parsing(numbered), deliveries), layout, separator)
 
 
 def scan_paths(
@@ -123,24 +141,25 @@ def scan_paths(
     layout: CsvLayout,
     separator: str = DEFAULT_SEPARATOR,
     encoding: str | None = None,
-    mentioning: str = "",
 ) -> CsvScan:
     """Parse files of any size from storage; ``file_id`` numbers them in the order of their paths.
 
-    A large file is split among many tasks. A first pass counts each split's lines, finds the
-    headers and checks the encoding, and a second pass parses the lines that contain ``mentioning``.
+    A large file is split among many tasks, and read once into a compressed table of lines. That table
+    gives each split's number of lines, the headers and the verdict on the encoding, and is then parsed.
     """
-    _freeze_split_size(spark)
     source = spark.read.text(paths, lineSep="\n")
     raw = source.select(
         file_name(),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         decode(F.col("value").cast("binary"), encoding).alias("text"),
-    ).withColumn("text", F.expr("trim(TRAILING char(13) FROM text)"))
+    )
+    raw = stage_table(raw.withColumn("is_open", ends_inside_quotes(F.col("text"), separator)), "raw-lines")
     splits = materialize(_describe_splits(raw, layout))
     contents = splits.groupBy("file_name").agg(
-        F.min_by("header", "split").alias("header"), F.bool_and("decodes").alias("decodes")
+        _without_return(F.min_by("header", "split")).alias("header"),
+        F.bool_and("decodes").alias("decodes"),
+        F.bool_or("is_open").alias("has_line_breaks"),
     )
     files = (
         numbered_files(source)
@@ -148,29 +167,27 @@ def scan_paths(
         .withColumns({"is_empty": F.isnull("decodes"), "sent_at": F.lit(None).cast("timestamp")})
         .transform(_read_headers, layout, separator)
     )
-    files = materialize(files.select(*FILE_COLUMNS, "reason", "shape"))
+    files = materialize(files.select(*FILE_COLUMNS, "reason", "shape", "has_line_breaks"))
 
-    index = F.col("serial") - F.col("first_serial")
-    line_no = F.when(index.between(0, F.col("lines") - 1), F.col("lines_before") + index + 1)
-    described = broadcast_if_small(splits.drop("header", "decodes").join(files, "file_name"))
+    record_no = F.col("lines_before") + F.col("serial") - F.col("first_serial")
+    described = broadcast_if_small(splits.drop("header", "decodes", "is_open").join(files, "file_name"))
     lines = (
-        join_by_key(raw, described, ["file_name", "split"], "left")
+        join_by_key(raw, described, ["file_name", "split"])
         .where(F.isnull("reason"))
-        .withColumn("line_no", line_no.otherwise(F.raise_error("the files changed between passes")))
-        .select(*files.columns, "line_no", "text")
-        .unionByName(files.where(F.isnotnull("reason")), allowMissingColumns=True)
+        .withColumns({"line_no": record_no + 1, "record_no": record_no})
     )
-    return _parse_lines(_worth_parsing(lines, mentioning), layout, separator)
+    records = lines.where(~F.col("has_line_breaks")).select(*files.columns, "line_no", "record_no", "text")
+    if not files.where(F.col("has_line_breaks") & F.isnull("reason")).isEmpty():
+        joined = join_records(lines.where("has_line_breaks").select("file_id", "split", "line_no", "text"), separator)
+        joined = join_by_key(joined, broadcast_if_small(files), ["file_id"])
+        records = records.union(joined.withColumn("reason", F.when(F.col("broken"), BAD_SHAPE)).select(records.columns))
+    records = records.withColumn("text", _without_return(F.col("text")))
+    rows = records.unionByName(files.where(F.isnotnull("reason")), allowMissingColumns=True)
+    return _parse_lines(_worth_parsing(rows), layout, separator)
 
 
-def _freeze_split_size(spark: SparkSession) -> None:
-    """Both passes must cut the files alike, even if executors come or go between them.
-
-    By default Spark derives the size of a split from the cores that it has at the moment.
-    """
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+def _without_return(text: Column) -> Column:
+    return F.rtrim(text, F.lit("\r"))
 
 
 def _describe_splits(raw: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -184,6 +201,7 @@ def _describe_splits(raw: DataFrame, layout: CsvLayout) -> DataFrame:
             F.min("serial").alias("serial"),
             F.count("*").alias("lines"),
             F.count("text").alias("decoded"),
+            F.bool_or("is_open").alias("is_open"),
         )
         .groupBy("file_name", "split")
         .agg(
@@ -191,6 +209,7 @@ def _describe_splits(raw: DataFrame, layout: CsvLayout) -> DataFrame:
             F.min("serial").alias("first_serial"),
             F.sum("lines").alias("lines"),
             (F.sum("decoded") == F.sum("lines")).alias("decodes"),
+            F.bool_or("is_open").alias("is_open"),
         )
         .withColumn("lines_before", F.sum("lines").over(earlier_splits) - F.col("lines"))
     )
@@ -213,10 +232,9 @@ def _read_headers(files: DataFrame, layout: CsvLayout, separator: str) -> DataFr
     )
 
 
-def _worth_parsing(lines: DataFrame, mentioning: str) -> DataFrame:
-    """The wanted data lines, and the rows that stand for rejected files."""
-    is_data = (F.col("line_no") > 1) & (F.col("text") != "")
-    return lines.where((is_data & F.col("text").contains(mentioning)) | F.isnotnull("reason"))
+def _worth_parsing(lines: DataFrame) -> DataFrame:
+    """The data lines, and the rows that stand for rejected files."""
+    return lines.where(((F.col("line_no") > 1) & (F.col("text") != "")) | F.isnotnull("reason"))
 
 
 def _parse_lines(lines: DataFrame, layout: CsvLayout, separator: str) -> CsvScan:
@@ -238,7 +256,7 @@ def _parse_lines(lines: DataFrame, layout: CsvLayout, separator: str) -> CsvScan
         .withColumn("text", F.when(F.isnotnull("reason"), F.col("text")))
     )
     parsed = _once(F.struct(*layout.columns, "reason", "text"))
-    return CsvScan(rows.withColumn("parsed", parsed).select(*FILE_COLUMNS, "line_no", "parsed.*"), layout)
+    return CsvScan(rows.withColumn("parsed", parsed).select(*FILE_COLUMNS, "line_no", "record_no", "parsed.*"), layout)
 
 
 def _once(value: Column) -> Column:

@@ -73,7 +73,7 @@ def _soil(rng: random.Random, rows: list[dict], rate: float = 0.01) -> list[dict
 
 def _ballot(town: dict) -> list[tuple[str, str, str]]:
     """Office, ballot number and candidate id of each option."""
-    awkward_ids = ["007", "", "a/b", "..", "~null", "x" * 300, "É 1", "*"]
+    awkward_ids = ["007", "", "a/b", "..", "~null", "x" * 70, "É 1", "*"]
     numbers = [f"{party}00{n}" for party in PARTIES for n in range(2)]
     return [
         *(("Prefeito", number, "-1") for number in ("95", "96")),

@@ -2,14 +2,18 @@
 
 import csv
 import io
+import random
 import re
 from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
-from tallymap.sources.csv_files import TALLY_LAYOUT, CsvLayout, scan_deliveries, scan_paths
+from tallymap import cli
+from tallymap.sources.csv_files import TALLY_LAYOUT, CsvLayout, RejectedInputError, scan_deliveries, scan_paths
+from tallymap.sources.csv_records import join_records
 from tallymap.sources.tables import read_table, table_path
+from tallymap.storage.versions import read_published
 from tests.support import assert_rows, rows_of, table
 
 LAYOUT = CsvLayout({"code": "string", "count": "bigint", "zone": "string"}, optional=("zone",))
@@ -100,14 +104,66 @@ def test_a_large_file_is_split_among_tasks_and_keeps_its_line_numbers(spark, tmp
     assert_rows(rows_of(accepted, "line_no", "count"), [(n, n) for n in range(2, 2001)])
 
 
-def test_the_cluster_may_change_size_between_the_two_passes(spark, tmp_path, configure):
+def test_the_cluster_may_change_size_and_the_session_is_left_alone(spark, tmp_path, configure):
     configure({"spark.sql.files.openCostInBytes": "100"})
     (tmp_path / "state.csv").write_text("CODE;COUNT\n" + "".join(f"a;{n}\n" for n in range(2, 2001)))
+    settings = spark.conf.getAll
     accepted = scan_paths(spark, str(tmp_path), LAYOUT).accepted()
+    assert spark.conf.getAll == settings
     configure({"spark.sql.leafNodeDefaultParallelism": str(spark.sparkContext.defaultParallelism + 3)})
     assert_rows(rows_of(accepted, "line_no", "count"), [(n, n) for n in range(2, 2001)])
 
 
+def test_one_byte_order_mark_is_dropped(scan):
+    parsed = scan("\ufeffCODE;COUNT\na;1".encode(), "\ufeff\ufeffCODE;COUNT\na;1".encode())
+    assert rows_of(parsed.rows, "file_id", "code", "reason") == [(1, "a", None), (2, None, "missing_columns")]
+
+
+def test_quoted_line_breaks_survive_wherever_the_file_is_split(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(["a", ";", '"', "\n", "\r\n"], k=rng.randrange(1, 7))) for _ in range(1000)]
+    texts[500] = "a field that spans several splits\n" * 80
+    records = [(code, zone, number) for number, (code, zone) in enumerate(zip(texts[::2], texts[1::2]), start=1)]
+    for name, rows in (("broken.csv", records), ("plain.csv", [("a", "b", 1)])):
+        with open(tmp_path / name, "w", newline="") as file:
+            csv.writer(file, delimiter=";").writerows([("CODE", "ZONE", "COUNT"), *rows])
+    found = scan_paths(spark, str(tmp_path), LAYOUT).rows
+    expected = [(1, *record, record[2], None) for record in records] + [(2, "a", "b", 1, 1, None)]
+    assert_rows(rows_of(found, "file_id", "code", "zone", "count", "record_no", "reason"), expected)
+
+
+def test_an_unclosed_quote_is_quarantined_whole_and_the_file_goes_on(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('CODE;COUNT\na;1;"cut\nb;2\n"c";3\n"d\nd";x\n5" pipe;5\ne;6\n"end\n')
+    parsed = scan_paths(spark, str(tmp_path), LAYOUT).stored()
+    assert rows_of(parsed.accepted(), "line_no", "code") == [(4, "c"), (8, "e")]
+    assert rows_of(parsed.rejected(), "line_no", "reason", "text") == [
+        (2, "bad_shape", 'a;1;"cut\nb;2'),
+        (5, "bad_count", '"d\nd";x'),
+        (7, "bad_shape", '5" pipe;5'),
+        (9, "bad_shape", '"end'),
+    ]
+
+
+def test_a_runaway_record_is_not_gathered_in_one_row(spark):
+    rows = [(1, number // 3, number, text) for number, text in enumerate(["H", '"a', *"bcde"], start=1)]
+    lines = spark.createDataFrame(rows, "file_id bigint, split bigint, line_no bigint, text string")
+    found = join_records(lines, ";", max_lines=4)
+    assert rows_of(found, "line_no", "text", "broken") == [(number, text, number > 1) for _, _, number, text in rows]
+
+
+def test_an_import_numbers_records_and_stops_at_a_fault_only_if_strict(spark, tmp_path, capsys):
+    header = ";".join(TALLY_LAYOUT.columns).upper()
+    (tmp_path / "a.csv").write_text(f'{header}\n002;;;;;;;5;É;"R,\n1"\ncut\n001;;;;;;;6;;\n', "latin1")
+    arguments = ["import", str(tmp_path / "a.csv"), "--encoding", "latin1", "--output", str(tmp_path / "out")]
+    with pytest.raises(RejectedInputError, match="bad_shape in line 4"):
+        cli.main([*arguments, "--strict"])
+    cli.main(arguments)
+    assert capsys.readouterr().out == "imported 2 records\n"
+    lines = read_published(spark, str(tmp_path / "out"), "lines")
+    assert rows_of(lines, "record_no", "qt_votos", "ds_local_votacao_endereco") == [(1, 5, "R,\n1"), (3, 6, None)]
+
+
 def test_other_single_byte_encodings_are_decoded_strictly(spark, tmp_path):
     (tmp_path / "a.csv").write_bytes("CODE;COUNT\n€ – Ã;1\n".encode("cp1252"))
     (tmp_path / "b.csv").write_bytes(b"CODE;COUNT\n\x81;1\n")
@@ -126,7 +182,7 @@ def test_deliveries_agree_with_pythons_csv_module(spark, data_dir):
     expected = []
     for file in pq.read_table(table_path(data_dir, "vote_files")).to_pylist():
         try:
-            text = file["content"].decode("latin1" if file["encoding"] == "latin1" else "utf-8")
+            text = file["content"].decode("latin1" if file["encoding"] == "latin1" else "utf-8-sig")
         except UnicodeDecodeError:
             continue
         header, *lines = csv.reader(re.split("\r?\n", text), delimiter=";")

@@ -1,17 +1,19 @@
 import json
 import math
 import random
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from tallymap import cli
-from tallymap.operators import geocoding, separation
+from tallymap.operators import fuzzy_addresses, geocoding, separation
 from tallymap.operators.fuzzy_addresses import fuzzy_matches
-from tallymap.plans import geocode_register
+from tallymap.plans import geocode_lists, geocode_register
 from tallymap.plans.geocode_lists import GeocodeSettings
 from tallymap.queries import geocoding as queries
 from tallymap.queries import geocoding_sql
+from tallymap.sinks.site import PathClashError
 from tallymap.sources.tables import read_tables
 from tests.support import assert_rows, database, hit, municipality, place, rows_of, table, write_tables
 
@@ -148,6 +150,22 @@ def test_fuzzy_matching_overlooks_no_mix_of_edits(spark, tmp_path):
     assert rows_of(as_if_crowded) == found
 
 
+def test_a_longer_street_needs_no_more_comparisons(spark, tmp_path, monkeypatch):
+    compared, best = [], fuzzy_addresses._best
+    monkeypatch.setattr(fuzzy_addresses, "_best", lambda pairs, edits: compared.append(pairs) or best(pairs, edits))
+    rng, totals = random.Random(4), []
+    typed = [f"{name}, {rng.randrange(9999)}" for name in ("AV BRAZYL", "AV BRASL", "AVBRAZIU", "AV BRASIL 1") * 3]
+    places = [place(None, None, address=address) for address in typed]
+    for houses in (1500, 6000):
+        gazetteer = [hit(f"AV BRASIL, {n}", tier=rng.choice([1, 2])) for n in rng.sample(range(1000, 9999), houses)]
+        towns = [municipality(address_suffix="")]
+        data = write_tables(tmp_path / str(houses), places=places, gazetteer=gazetteer, municipalities=towns)
+        compared.clear()
+        assert len(assert_fuzzy_matches_are_exhaustive(spark, data)) >= 6
+        totals.append(sum(pairs.count() for pairs in compared))
+    assert totals[1] < 1.5 * totals[0] < 100 * len(places)
+
+
 def test_the_number_of_edits_is_a_parameter(spark):
     places = table(spark, "places", [place(None, None, address=it) for it in ("RUA LARGO", "RUA LONGO")])
     gazetteer = table(spark, "gazetteer", [hit("RUA LARGA, Vila - QA")])
@@ -188,7 +206,8 @@ def test_a_trial_run_changes_only_its_targets_and_keeps_order_and_unknown_fields
     )
     report, folder = capsys.readouterr().out.splitlines()
     assert report == "found 1 of 2 places; 2 needed the retry"
-    raw, cleaned = (json.loads(Path(folder, it, "places_1.json").read_text("utf-8")) for it in ("raw", "cleaned"))
+    names = ("raw/list_geocoded.json", "cleaned/list_geocoded_cleaned.json")
+    raw, cleaned = (json.loads(Path(folder, name).read_text("utf-8")) for name in names)
     assert list(raw) == list(cleaned) == list(entries)
     assert raw == entries | {
         "9": entries["9"] | {"lat": -21.0, "lon": -43.5},
@@ -200,6 +219,22 @@ def test_a_trial_run_changes_only_its_targets_and_keeps_order_and_unknown_fields
     assert 0 < metres_between((-22.0, -43.5), (cleaned["9"]["lat"], cleaned["9"]["lon"])) <= 5
 
 
+def test_lists_keep_their_own_names_and_an_empty_one_is_written_back(spark, tmp_path):
+    data = write_tables(tmp_path / "data")
+    for name, body in (("north side.json", "{}"), ("south.json", '{"1": {}}')):
+        (tmp_path / name).write_text(body)
+    settings = GeocodeSettings(f"{tmp_path}/*.json", f"{data}/gazetteer.parquet", str(tmp_path / "out"))
+    folder = Path(geocode_lists.run(spark, replace(settings, all_places=True)))
+    assert (folder / "raw/north side_geocoded.json").read_text() == "{}\n"
+    assert rows_of(spark.read.parquet(f"{folder}/report")) == [(1, 0, 0, 0, 0), (2, 1, 1, 1, 0)]
+
+    named = replace(settings, raw_template="found.json", cleaned_template="tidy.json", site=str(tmp_path / "site"))
+    with pytest.raises(PathClashError):
+        geocode_lists.run(spark, named)
+    geocode_lists.run(spark, replace(named, lists_path=f"{tmp_path}/south.json"))
+    assert (tmp_path / "site/tidy.json").read_text() == (folder / "cleaned/south_geocoded_cleaned.json").read_text()
+
+
 def test_a_restart_skips_the_places_already_tried_even_the_misses(spark, tmp_path):
     places = table(spark, "places", [place(-22.0, -43.0), *[place(None, None)] * 30])
     municipalities = table(spark, "municipalities", [municipality()])

@@ -9,9 +9,11 @@ from tallymap.operators import separation
 from tallymap.operators.joins import broadcast_if_small
 from tallymap.operators.proximity import within_radius
 from tallymap.operators.ranking import top_per_group, with_position
+from tallymap.operators.results import compute_results
 from tallymap.queries import audits, geocoding, reports, result_steps, results, spatial
 from tallymap.session import shuffle_partitions
 from tallymap.sources.csv_files import REGISTRY_LAYOUT, scan_paths
+from tests.support import line, table
 
 
 def plan_of(frame) -> str:
@@ -65,17 +67,48 @@ def test_lines_are_hash_aggregated_before_their_first_shuffle(spark, odd_data):
         reports.candidate_strongholds,
         reports.council_seat_allocation,
         spatial.nearest_places,
-        spatial.smoothed_mayoral_shares,
+        audits.coordinate_collisions,
     ],
 )
 def test_no_product_forced_broadcast_single_partition_or_python(spark, odd_data, query):
     assert not re.search("Cartesian|Broadcast|SinglePartition|Python|Pandas|Arrow", plan_of(query(spark, odd_data)))
 
 
+@pytest.mark.parametrize("query", [spatial.smoothed_mayoral_shares, reports.candidate_rivals])
+def test_block_products_are_one_python_step_without_a_forced_broadcast(spark, odd_data, query):
+    plan = plan_of(query(spark, odd_data))
+    assert plan.count("InArrow") == 1 and not re.search("Cartesian|Broadcast|SinglePartition|Python|Pandas", plan)
+
+
+@pytest.mark.parametrize(
+    ("query", "scans"), [(reports.place_winners, 1), (reports.candidate_strongholds, 0), (reports.candidate_rivals, 0)]
+)
+def test_reports_scan_the_lines_once_or_only_to_stage_their_sums(spark, odd_data, query, scans):
+    assert plan_of(query(spark, odd_data)).count("votes.parquet") == scans
+
+
+def test_tallies_are_shuffled_once_for_their_place_and_once_for_their_labels(spark, odd_data):
+    def shuffles_above_tallies(node) -> list[int]:
+        if "/tallies-" in node.simpleString(100):
+            return [0]
+        children = (node.children().apply(number) for number in range(node.children().size()))
+        return [count + (node.nodeName() == "Exchange") for it in children for count in shuffles_above_tallies(it)]
+
+    plan = results.compute_all(spark, odd_data).rows._jdf.queryExecution().executedPlan().initialPlan()
+    assert shuffles_above_tallies(plan) == [2]
+
+
+def test_a_hot_ballot_option_is_labelled_by_many_tasks(spark):
+    lines = table(spark, "votes", [line("10", 1, str(number)) for number in range(4000)])
+    rows = compute_results(lines, table(spark, "candidates"), table(spark, "municipalities"), hot_option_rows=999).rows
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
 def test_raw_lines_are_parsed_without_a_shuffle(spark, tmp_path):
     (tmp_path / "registry.csv").write_text(";".join(REGISTRY_LAYOUT.columns).upper())
     plan = plan_of(scan_paths(spark, str(tmp_path), REGISTRY_LAYOUT).accepted())
-    assert "Exchange" not in plan.split("FileScan text")[0]
+    assert "Exchange" not in plan[: plan.index("/raw-lines-")]
 
 
 def test_only_a_side_that_measures_small_is_broadcast(spark):

@@ -29,13 +29,14 @@ def test_place_lists_are_read_in_file_order_with_only_numbers_as_coordinates(spa
 
 def test_unreadable_place_lists_give_no_rows_and_are_reported(spark):
     # Damaged on purpose for this test.
-    bodies = ["{}", None, '{"1": {"lat": 1}, "2": {"la', '{"1": {}} {"2": {}}', '{"1": {}}, {}', "[]", "7"]
+    bodies = ["{}", None, '{"1": {"lat": 1}, "2": {"la', '{"1": {}} {"2": {}}', '{"1": {}}, {}', "[]", "7", ""]
+    bodies += ['{"1": {"lat": 1}}] junk', '{"1": {}}, {}] junk', "null", '{"1": ' + "[" * 99 + "]" * 99 + "}"]
     lists = table(spark, "place_files", [{"body": body} for body in bodies])
     assert place_lists.entries(lists).isEmpty()
-    assert rows_of(place_lists.unreadable(lists), "file_id", "reason") == [
-        (2, "no_body"),
-        *((number, "not_a_json_object") for number in range(3, 8)),
-    ]
+    assert_rows(
+        rows_of(place_lists.unreadable(place_lists.parse(lists)), "file_id", "reason"),
+        [(2, "no_body"), *((number, "not_a_json_object") for number in range(3, 12)), (12, "too_deeply_nested")],
+    )
 
 
 def test_records_have_exact_names_sorted_entries_and_explicit_nulls(spark, tmp_path):
@@ -47,23 +48,38 @@ def test_records_have_exact_names_sorted_entries_and_explicit_nulls(spark, tmp_p
 
 
 def test_any_id_gets_a_file_of_its_own_inside_the_folder(spark, tmp_path):
-    ids = [None, "", "~null", "..", "../up", "a/b", "a%2Fb", "a b", "a+b", "*", "É", "x" * 400, "1.2", "_index"]
+    ids = [None, "", "None", "..", "../up", "a/b", "a%2Fb", "a b", "a+b", "*", "É", "9" * 200, "1.2", "_index", "%"]
     rows = [(code, code, 1, votes, 1.0, 1) for votes, code in enumerate(ids)]
     folder = tmp_path / "out"
     products.write_candidate_records(spark.createDataFrame(rows, RESULTS), str(folder))
     assert len(list(tmp_path.rglob("*.json"))) == len(list(folder.glob("*/*.json"))) == len(ids)
-    read = products.read_candidate_records(spark, str(folder))
-    assert_rows(rows_of(read.select("cd_municipio", "sq_candidato", F.inline("records"))), rows)
+    assert all((folder / name / f"votes_{name}.json").exists() for name in ("None", "9" * 200, "1%2E2", "%C3%89"))
+    assert_rows(rows_of(products.read_candidate_records(spark, str(folder)).drop("path")), rows)
+
+
+def test_an_id_that_no_file_name_can_hold_is_an_error(spark, tmp_path):
+    rows = spark.createDataFrame([("001", "9" * 400, 1, 1, 1.0, 1)], RESULTS)
+    with pytest.raises(Exception, match="cannot create .*votes_9999"):
+        products.write_candidate_records(rows, str(tmp_path))
 
 
-def test_a_long_document_is_paged_and_spans_arrow_batches(spark, tmp_path, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
-    rows = [("001", code, place, 1, 1.0, 1) for code in "12" for place in range(1, 26)]
-    products.write_candidate_records(spark.createDataFrame(rows, RESULTS), str(tmp_path), page_entries=10)
-    names = ["votes_1.json", "votes_1.2.json", "votes_1.3.json"]
-    assert [len(read_json(tmp_path / "001" / name)) for name in names] == [10, 10, 5]
-    pages = products.read_candidate_records(spark, str(tmp_path), F.col("sq_candidato") == "2")
-    assert rows_of(products.join_record_pages(pages), "records.location_id") == [(tuple(range(1, 26)),)]
+def test_a_candidates_records_are_one_array_wherever_their_places_lie(spark, tmp_path):
+    rows = [("001", code, place, 1, 1.0, 1) for code, place in (("7", 1), ("7", 250_001), ("8", 250_002))]
+    products.write_candidate_records(spark.createDataFrame(rows, RESULTS), str(tmp_path))
+    written = {path.name: [it["location_id"] for it in read_json(path)] for path in tmp_path.glob("001/*")}
+    assert written == {"votes_7.json": [1, 250_001], "votes_8.json": [250_002]}
+    wanted = documents.read_index(spark, str(tmp_path)).where(F.col("sq_candidato") == "7")
+    arrays = products.read_candidate_arrays(spark, str(tmp_path), wanted)
+    assert rows_of(arrays, "records.location_id") == [((1, 250_001),)]
+
+
+def test_a_long_place_list_is_one_file_that_is_read_back_in_parts(spark, tmp_path):
+    places = spark.range(1, 300_001).selectExpr("'001' AS cd_municipio", "id AS location_id", "'A' name", "'R' address")
+    products.write_place_lists(places, str(tmp_path), products.place_record())
+    assert list(read_json(tmp_path / "voting_locations_001.json")) == list(map(str, range(1, 300_001)))
+    parts = documents.read_documents(spark, str(tmp_path), frame=products.JSON_OBJECT)
+    assert max(rows_of(parts.select(F.length("body"))))[0] < 1.1 * documents.PART_BYTES
+    assert products.read_place_lists(spark, str(tmp_path)).where("position = location_id").count() == 300_000
 
 
 def test_a_task_that_dies_in_mid_file_leaves_whole_documents_after_its_retry(spark, tmp_path, configure):
@@ -82,7 +98,6 @@ def test_a_task_that_dies_in_mid_file_leaves_whole_documents_after_its_retry(spa
         "{part}.json",
         key=["part"],
         order=["id"],
-        page=F.lit(0),
         entry=dies_once("id"),
         frame=products.JSON_ARRAY,
     )
@@ -91,25 +106,29 @@ def test_a_task_that_dies_in_mid_file_leaves_whole_documents_after_its_retry(spa
     assert [number for _, body in bodies for number in json.loads(body)] == list(range(60_000))
 
 
-def test_documents_are_whole_on_a_file_system_that_only_hadoop_reaches(spark, tmp_path):
+def test_a_file_system_that_only_hadoop_reaches_gets_the_same_files(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.maps.link./shared", tmp_path.as_uri())
     rows = [("001", code, place, 1, 1.0, 1) for code in ("007", None, "a/b") for place in range(1, 26)]
-    folder = "viewfs://maps/shared/records"
-    products.write_candidate_records(spark.createDataFrame(rows[::-1], RESULTS), folder, page_entries=10)
-    assert sorted(len(read_json(path)) for path in tmp_path.glob("records/*/part-*")) == [5] * 3 + [10] * 6
-    arrays = products.join_record_pages(products.read_candidate_records(spark, folder))
-    assert_rows(
-        rows_of(arrays, "sq_candidato", "records.location_id"),
-        [(code, tuple(range(1, 26))) for code in ("007", None, "a/b")],
+    results = spark.createDataFrame(rows[::-1], RESULTS)
+    places = results.where(F.col("sq_candidato") == "007")
+    towns = spark.createDataFrame([("001",), ("002",)], "cd_municipio string")
+    for folder in ("viewfs://maps/shared/mounted", str(tmp_path / "local")):
+        products.write_candidate_records(results, f"{folder}/records")
+        products.write_place_lists(places, f"{folder}/lists", F.lit("{}"), expected=towns)
+        assert_rows(rows_of(products.read_candidate_records(spark, f"{folder}/records").drop("path")), rows)
+        products.write_candidate_records(results.limit(0), f"{folder}/none")
+        assert products.read_candidate_records(spark, f"{folder}/none").isEmpty()
+    mounted, local = (
+        {str(path.relative_to(tmp_path / name)): path.read_text() for path in (tmp_path / name).rglob("*.json")}
+        for name in ("mounted", "local")
     )
-    products.write_candidate_records(spark.createDataFrame([], RESULTS), f"{folder}-none")
-    assert products.read_candidate_records(spark, f"{folder}-none").isEmpty()
+    assert mounted == local and len(local) == 5 and local["lists/voting_locations_002.json"] == "{}\n"
 
 
-@pytest.mark.parametrize("template", ["same.json", "{id}_{other}.json", "../{id}.json", "/{id}.json"])
+@pytest.mark.parametrize("template", ["{a}.json", "{a}_{b}_{c}.json", "../{a}/{b}", "/{a}/{b}", "{a}{b}", "{a}-{b}"])
 def test_templates_that_collide_or_escape_are_refused(template):
     with pytest.raises(ValueError):
-        documents.check_template(template, ["id"])
+        documents.check_template(template, ["a", "b"])
 
 
 def test_summaries_survive_the_round_trip_through_csv(spark, tmp_path):
@@ -118,7 +137,7 @@ def test_summaries_survive_the_round_trip_through_csv(spark, tmp_path):
     rows = [("001", code, label, label, 1, 1, 0, 1, 0.0001, None) for code, label in zip(ids, labels)]
     schema = f"cd_municipio string, {ddl(products.SUMMARY_FIELDS)}"
     products.write_summaries(spark.createDataFrame(rows[::-1], schema), str(tmp_path))
-    assert_rows(rows_of(products.read_summaries(spark, str(tmp_path))), rows)
+    assert_rows(rows_of(products.read_summaries(spark, str(tmp_path)).drop("path")), rows)
     with open(tmp_path / "candidates_001.csv", encoding="utf-8", newline="") as file:
         written = [(row["sq_candidato"], row["party"]) for row in csv.DictReader(file)]
     assert written == [(code or "", label or "") for code, label in zip(ids, labels)]
@@ -129,3 +148,10 @@ def test_relocating_a_record_keeps_its_other_fields_and_their_order(spark):
     rows = spark.createDataFrame([(json.dumps(record), -22.5, None)], "record string, y double, x double")
     written = json.loads(rows.select(products.relocated_record("record", "y", "x")).first()[0])
     assert list(written.items()) == list((record | {"lat": -22.5, "lon": None}).items())
+
+
+def test_unknown_fields_come_back_character_for_character(spark):
+    members = f'"id":{"12345678901" * 4},"note":{{"z":1.10,"lat":[1e400,"}},\\"]"],"a":"\\u00e9"}}'
+    entries = place_lists.entries(table(spark, "place_files", [{"body": f'{{"1": {{\n "lat": "", {members}\n}}}}'}]))
+    moved = entries.withColumn("y", F.lit(1.5)).select(products.relocated_record("record", "y", "lon"))
+    assert moved.first()[0] == f'{{"lat":1.5,{members},"lon":null}}'

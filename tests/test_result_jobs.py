@@ -10,7 +10,8 @@ from tallymap import cli
 from tallymap.plans import election_results, national_results, results_map
 from tallymap.schemas import SchemaError
 from tallymap.sinks import products
-from tallymap.sources.tables import table_path
+from tallymap.sources.csv_files import REGISTRY_LAYOUT, TALLY_LAYOUT, RejectedInputError, scan_deliveries
+from tallymap.sources.tables import read_table, table_path
 from tallymap.storage.editions import current_edition
 from tests.support import hit, line, municipality, rows_of, write_tables
 
@@ -90,12 +91,15 @@ def test_raw_files_become_the_three_products(spark, election, tmp_path, capsys):
     ]
 
 
-def test_a_rerun_replaces_the_earlier_products(spark, election):
+def test_a_rerun_replaces_the_earlier_products(spark, election, tmp_path):
+    election = replace(election, site=str(tmp_path / "site"))
     election_results.run(spark, election)
     folder = Path(election_results.run(spark, replace(election, offices=["Prefeito"])))
     assert [path.name for path in folder.glob("records/*.json")] == ["votes_008.json"]
     summary = election_results.read_summary(spark, election)
     assert rows_of(summary, "sq_candidato", "max_prop_votes") == [("008", 100.0)]
+    assert read_json(tmp_path / "site/votes_008.json")[0]["proportion"] == 100
+    assert (tmp_path / "site/candidates.csv").read_text() == (folder / "summary/candidates.csv").read_text()
 
 
 def test_a_municipality_without_lines_gets_empty_products(spark, election):
@@ -106,7 +110,7 @@ def test_a_municipality_without_lines_gets_empty_products(spark, election):
 
 def test_a_bad_count_stops_a_strict_run_and_is_quarantined_by_a_lenient_one(spark, election):
     Path(election.votes_path).write_text(VOTES_CSV.replace(";9;", ";oops;"), "latin1")
-    with pytest.raises(election_results.RejectedInputError, match="bad_count in line 7"):
+    with pytest.raises(RejectedInputError, match="bad_count in line 7"):
         election_results.run(spark, replace(election, strict=True))
     with pytest.raises(FileNotFoundError):
         election_results.read_summary(spark, election)
@@ -115,15 +119,25 @@ def test_a_bad_count_stops_a_strict_run_and_is_quarantined_by_a_lenient_one(spar
     assert rows_of(quarantine, "line_no", "reason") == [(7, "bad_count")]
 
 
-def test_only_a_strict_run_minds_the_lines_of_other_municipalities(spark, election):
-    Path(election.votes_path).write_text(VOTES_CSV.replace(";50;", ";oops;"), "latin1")
-    with pytest.raises(election_results.RejectedInputError, match="bad_count in line 8"):
+def test_a_line_cut_off_before_its_code_is_quarantined_and_stops_a_strict_run(spark, election):
+    Path(election.votes_path).write_text(VOTES_CSV + "QA;0\n", "latin1")
+    with pytest.raises(RejectedInputError, match="bad_shape in line 9"):
         election_results.run(spark, replace(election, strict=True))
-    assert spark.read.parquet(f"{election_results.run(spark, election)}/quarantine/votes").isEmpty()
+    quarantine = spark.read.parquet(f"{election_results.run(spark, election)}/quarantine/votes")
+    assert rows_of(quarantine, "line_no", "text") == [(9, "QA;0")]
+
+
+def test_the_quarantine_holds_every_reject_of_the_deliveries(spark, data_dir, tmp_path):
+    inputs = {"votes": ("vote_files", TALLY_LAYOUT), "registry": ("registry_files", REGISTRY_LAYOUT)}
+    paths = (table_path(data_dir, name) for name, _ in inputs.values())
+    folder = election_results.run(spark, election_results.ElectionSettings(*paths, str(tmp_path), "60011"))
+    for kind, (name, layout) in inputs.items():
+        rejected = scan_deliveries(read_table(spark, data_dir, name), layout).rejected()
+        assert rows_of(spark.read.parquet(f"{folder}/quarantine/{kind}")) == rows_of(rejected)
 
 
 def test_a_wrong_encoding_stops_a_strict_run(spark, election):
-    with pytest.raises(election_results.RejectedInputError, match="undecodable"):
+    with pytest.raises(RejectedInputError, match="undecodable"):
         election_results.run(spark, replace(election, encoding="utf-8", strict=True))
 
 
