@@ -26,15 +26,15 @@ DEFAULT_WINDOW = "10 minutes"
 def place_shares(lines: DataFrame, root: str, precision: int = DEFAULT_PRECISION) -> StreamJob:
     """Each candidate id's valid votes and share per place. A line updates its whole place.
 
-    The table holds the running sums itself, so they are not kept in the state store as well.
+    The table holds the running sums itself, and a batch reads only the part that holds its places.
     """
-    table, key = BatchTable(lines.sparkSession, root, PLACE), [*PLACE, "sq_candidato"]
+    table, key = BatchTable(lines.sparkSession, root, PLACE, group=PLACE), [*PLACE, "sq_candidato"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         votes = batch.groupBy(*key).agg(vote_sum().alias("votes"))
         if table.exists():
-            earlier = table.read().join(batch.select(*PLACE).distinct(), PLACE, "semi")
-            both = earlier.select(*votes.columns).unionByName(votes).repartition(*PLACE)
+            votes = materialize(votes)
+            both = table.read_groups(votes).select(*votes.columns).unionByName(votes).repartition(*PLACE)
             votes = both.groupBy(*key).agg(F.sum("votes").alias("votes"))
         totalled = votes.withColumn("total_votes_location", F.sum("votes").over(Window.partitionBy(*PLACE)))
         share = rounded_share("votes", "total_votes_location", precision)

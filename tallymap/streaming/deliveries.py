@@ -23,7 +23,7 @@ def option_totals(deliveries: DataFrame, root: str) -> StreamJob:
     table's ``ledger`` log, so copies are never parsed. Rejected files and lines go to its
     ``quarantine`` log. Totals and logs are committed together.
     """
-    table = BatchTable(deliveries.sparkSession, root, _OPTION)
+    table = BatchTable(deliveries.sparkSession, root, _OPTION, group=["cd_municipio"])
 
     def add(batch: DataFrame, batch_id: int) -> None:
         originals = batch.groupBy(F.sha2("content", 256).alias("digest"), "encoding").agg(
@@ -32,7 +32,7 @@ def option_totals(deliveries: DataFrame, root: str) -> StreamJob:
         if table.exists():
             originals = join_by_key(originals, table.read_log("ledger"), _SAME_FILE, "anti")
         originals = materialize(originals)
-        scan = scan_deliveries(batch, TALLY_LAYOUT, only=originals).materialized()
+        scan = scan_deliveries(batch, TALLY_LAYOUT, only=originals).stored()
         totals = (
             scan.accepted()
             .where(all_present(*_OPTION))
@@ -45,7 +45,7 @@ def option_totals(deliveries: DataFrame, root: str) -> StreamJob:
         )
         if table.exists():
             totals = (
-                totals.unionByName(join_by_key(table.read(), totals, _OPTION, "semi"))
+                totals.unionByName(join_by_key(table.read_groups(scan.accepted()), totals, _OPTION, "semi"))
                 .groupBy(*_OPTION)
                 .agg(*(F.sum(name).alias(name) for name in _TOTALS))
             )

@@ -104,14 +104,14 @@ def derived(
     those groups' earlier rows. ``initial`` holds the rows of groups that nothing has touched yet.
     """
     spark = changes.sparkSession
-    facts, table = BatchTable(spark, f"{root}/facts", key), BatchTable(spark, root, group)
+    facts, table = BatchTable(spark, f"{root}/facts", key, group), BatchTable(spark, root, group)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if facts.has_batch(batch_id):
             _drain(batch)
         facts.write(batch, batch_id)
         touched = facts.read_batch(batch_id).select(*group).distinct()
-        rows = derive(join_by_key(facts.read(), touched, group, "semi"))
+        rows = derive(facts.read_groups(touched))
         if initial is not None and not table.exists():
             rows = rows.unionByName(join_by_key(initial, touched, group, "anti"))
         table.write(rows, batch_id)

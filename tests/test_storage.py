@@ -55,6 +55,20 @@ def test_batches_replace_whole_keys_across_compactions(spark, tmp_path):
     assert not any("/000001-" in path for path in table.read().inputFiles())
 
 
+def test_reading_one_group_skips_most_of_the_table_and_small_batches_never_rewrite_it(spark, tmp_path, configure):
+    table = BatchTable(spark, str(tmp_path), ["key"], group=["key"], max_overlays=2)
+    table.write(spark.range(200_000).selectExpr("string(id) AS key", "0 AS value"))
+    for value in range(1, 6):
+        table.write(pairs(spark, ("7", value), (None, value)))
+    assert any("/000001-" in path for path in table.read().inputFiles())
+
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = BatchTable.open(spark, str(tmp_path)).read_groups(pairs(spark, ("7", 0), ("8", 0), (None, 0)))
+    assert_rows([tuple(row) for row in found.collect()], [("7", 5), ("8", 0), (None, 5)])
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    assert 0 < sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) < 70_000
+
+
 def test_a_replayed_batch_is_skipped_and_a_failed_one_leaves_no_trace(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.write(pairs(spark, ("a", 1)), 0, notes=pairs(spark, ("first", 0)))

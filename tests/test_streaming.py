@@ -13,7 +13,7 @@ from tallymap.sources.tables import read_tables, table_path
 from tallymap.storage.batch_table import BatchTable
 from tallymap.streaming import count
 from tallymap.streaming.job import read_feed
-from tests.support import arrow_table, assert_matches_sql, at, line, rows_of
+from tests.support import arrow_table, assert_matches_sql, at, line, rows_of, write_tables
 
 STATEMENTS = {
     "file-totals": streams_sql.STREAM_VOTE_FILE_TOTALS,
@@ -112,3 +112,10 @@ def test_a_replay_refuses_a_table_that_already_has_the_rows(spark, empty_data, t
     assert streams.stream_count_progress(spark, empty_data, str(tmp_path)).isEmpty()
     with pytest.raises(FileExistsError):
         streams.stream_count_progress(spark, empty_data, str(tmp_path))
+
+
+def test_replayed_lines_are_quarantined_whole(spark, tmp_path):
+    data = write_tables(tmp_path / "data", votes=[line("10", 1, nr_secao=None)])
+    streams.stream_distinct_tally_lines(spark, data, str(tmp_path / "out"))
+    quarantine = BatchTable.open(spark, str(tmp_path / "out")).read_log("quarantine")
+    assert rows_of(quarantine.drop("reason")) == rows_of(*read_tables(spark, data, "votes"))
