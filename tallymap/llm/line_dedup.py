@@ -90,8 +90,17 @@ class _Screen:
         return 8 * self.n_slices * self.slice_words
 
     def twice_seen(self, corpus: DataFrame) -> DataFrame:
+        def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            once, twice = np.zeros((2, self.slice_words), np.uint64)
+            for batch in batches:
+                bits = (unpack(batch[name], np.uint64)[0] for name in ("once", "twice"))
+                word, new_once, new_twice = _combine(unpack(batch["words"], np.uint32)[0], *bits)
+                twice[word] |= new_twice | (once[word] & new_once)
+                once[word] |= new_once
+            yield pa.record_batch({"slice": [key[0]], "twice": [twice.tobytes()]})
+
         partial = corpus.mapInArrow(self._fill, "slice bigint, words binary, once binary, twice binary")
-        return partial.groupBy("slice").applyInArrow(self._merge(), "slice bigint, twice binary")
+        return partial.groupBy("slice").applyInArrow(merge, "slice bigint, twice binary")
 
     def probe_by_broadcast(self, corpus: DataFrame, twice_seen: DataFrame) -> DataFrame:
         whole = np.zeros((self.n_slices, self.slice_words), np.uint64)
@@ -181,18 +190,6 @@ class _Screen:
                 {"slice": number[bounds[:-1]], **{name: pack(values, bounds) for name, values in columns.items()}}
             )
 
-    def _merge(self):
-        def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            once, twice = np.zeros((2, self.slice_words), np.uint64)
-            for batch in batches:
-                bits = (unpack(batch[name], np.uint64)[0] for name in ("once", "twice"))
-                word, new_once, new_twice = _combine(unpack(batch["words"], np.uint32)[0], *bits)
-                twice[word] |= new_twice | (once[word] & new_once)
-                once[word] |= new_once
-            yield pa.record_batch({"slice": [key[0]], "twice": [twice.tobytes()]})
-
-        return merge
-
 
 def _combine(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Merge entries for the same word, two at a time: a bit that both have seen once is seen twice."""

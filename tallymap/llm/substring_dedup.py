@@ -17,6 +17,7 @@ Hashes only route. Every removal rests on a comparison of bytes.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,21 +59,19 @@ def remove_repeated_substrings(
     steps = _Steps(min_bytes, math.ceil(total / block_bytes), bucket_suffixes, crowded_anchor)
     partitions = shuffle_partitions(docs.sparkSession)
 
-    def grouped(rows: DataFrame, key: str):
-        return rows.repartition(partitions, key).groupBy(key)
+    def per(key: str, step: Callable, *inputs: DataFrame, schema: str) -> DataFrame:
+        first, *second = (rows.repartition(partitions, key).groupBy(key) for rows in inputs)
+        if second:
+            return first.cogroup(*second).applyInArrow(lambda left, right: step(left, right), schema)
+        return first.applyInArrow(lambda rows: step(rows), schema)
 
-    def blocks():
-        # Spark recognises the three uses as one shuffle, and runs it once.
-        return grouped(texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), steps.n_shards)), "block")
-
-    address = "block bigint, shard bigint"
-    anchors = blocks().applyInArrow(steps.list_anchors(), f"{address}, hashes binary, weights binary")
-    census = grouped(anchors, "shard").applyInArrow(steps.take_census(), f"{address}, hashes binary, crowded binary")
-    passages = blocks().cogroup(grouped(census, "block"))
-    passages = passages.applyInArrow(steps.send_passages(), f"{address}, text binary, windows binary, ids binary")
-    flags = grouped(passages, "shard").applyInArrow(steps.flag_repeats(), f"{address}, flags binary")
-    replies = census.unionByName(flags, allowMissingColumns=True)
-    return blocks().cogroup(grouped(replies, "block")).applyInArrow(steps.cut_repeats(), _RESULT)
+    # Spark recognises the three uses of the blocks as one shuffle, and runs it once.
+    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), steps.n_shards))
+    anchors = per("block", steps.list_anchors, blocks, schema=_message("hashes", "weights"))
+    census = per("shard", steps.take_census, anchors, schema=_message("hashes", "crowded"))
+    passages = per("block", steps.send_passages, blocks, census, schema=_message("text", "windows", "ids"))
+    flags = per("shard", steps.flag_repeats, passages, schema=_message("flags"))
+    return per("block", steps.cut_repeats, blocks, census.unionByName(flags, allowMissingColumns=True), schema=_RESULT)
 
 
 class _Block:
@@ -99,71 +98,56 @@ class _Steps:
     bucket_suffixes: int
     crowded_anchor: int
 
-    def list_anchors(self):
-        def step(docs: pa.Table) -> pa.Table:
-            block = _Block(docs, self.min_bytes)
-            names = self._anchor_names(block.runs)
-            order = np.argsort(names)
-            names, ids = names[order], block.ids[block.row_at(block.runs.start)][order]
-            first = np.flatnonzero(run_starts(names))
-            # The weight is the number of runs, doubled, plus one if they lie in several documents.
-            several = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
-            weights = (2 * np.diff(first, append=len(names)) + several).astype(np.uint32)
-            shards, bounds = _by_shard(names[first] >> 32)
-            hashes = pack(names[first].astype(np.uint32), bounds)
-            return _letters(docs["block"], shards, hashes=hashes, weights=pack(weights, bounds))
-
-        return step
-
-    def take_census(self):
-        def step(letters: pa.Table) -> pa.Table:
-            (hashes, bounds), (weights, _) = (unpack(letters[name], np.uint32) for name in ("hashes", "weights"))
-            anchor = np.unique(hashes, return_inverse=True)[1]
-            shared = (np.bincount(anchor, 1 + (weights & 1)) > 1)[anchor]
-            crowded = (np.bincount(anchor, weights >> 1) > self.crowded_anchor)[anchor]
-            bounds = offsets(shared)[bounds]
-            answers = {"hashes": pack(hashes[shared], bounds), "crowded": pack(crowded[shared], bounds)}
-            return _replies(letters, **answers).filter(np.diff(bounds) > 0)
-
-        return step
-
-    def send_passages(self):
-        def step(docs: pa.Table, census: pa.Table) -> pa.Table:
-            block = _Block(docs, self.min_bytes)
-            runs, ids, _, sent = self._passages(block, census)
-            runs, lengths = runs.take(sent), runs.windows[sent] + self.min_bytes - 1
-            shards, bounds = _by_shard(self._shard(runs))
-            return _letters(
-                docs["block"],
-                shards,
-                text=pack(gather_spans(block.text, runs.start, lengths), offsets(lengths)[bounds]),
-                windows=pack(runs.windows.astype(np.min_scalar_type(self.min_bytes)), bounds),
-                ids=pack(ids[sent], bounds),
-            )
-
-        return step
-
-    def flag_repeats(self):
-        def step(letters: pa.Table) -> pa.Table:
-            text, ids = unpack(letters["text"], np.uint8)[0], unpack(letters["ids"], np.int64)[0]
-            windows, bounds = unpack(letters["windows"], np.min_scalar_type(self.min_bytes))
-            windows = windows.astype(np.int64)
-            flags = self._earliest_holders(text, windows, ids) < np.repeat(ids, windows)
-            return _replies(letters, flags=pack(flags, offsets(windows)[bounds]))
-
-        return step
-
-    def cut_repeats(self):
-        def step(docs: pa.Table, replies: pa.Table) -> pa.Table:
-            block = _Block(docs, self.min_bytes)
-            runs, ids, stand_in, sent = self._passages(block, replies.filter(replies["flags"].is_null()))
-            flags, _ = unpack(replies.sort_by("shard")["flags"].drop_null(), bool)
-            first_flag = np.zeros(len(ids), np.int64)
-            first_flag[sent] = offsets(runs.windows[sent])[:-1]
-            repeated = flags[ranges(first_flag[stand_in], runs.windows)] | np.repeat(ids > ids[stand_in], runs.windows)
-            return _without_windows(block, ranges(runs.start, runs.windows)[repeated], self.min_bytes)
-
-        return step
+    def list_anchors(self, docs: pa.Table) -> pa.Table:
+        block = _Block(docs, self.min_bytes)
+        names = self._anchor_names(block.runs)
+        order = np.argsort(names)
+        names, ids = names[order], block.ids[block.row_at(block.runs.start)][order]
+        first = np.flatnonzero(run_starts(names))
+        # The weight is the number of runs, doubled, plus one if they lie in several documents.
+        several = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
+        weights = (2 * np.diff(first, append=len(names)) + several).astype(np.uint32)
+        shards, bounds = _by_shard(names[first] >> 32)
+        hashes = pack(names[first].astype(np.uint32), bounds)
+        return _letters(docs["block"], shards, hashes=hashes, weights=pack(weights, bounds))
+
+    def take_census(self, letters: pa.Table) -> pa.Table:
+        (hashes, bounds), (weights, _) = (unpack(letters[name], np.uint32) for name in ("hashes", "weights"))
+        anchor = np.unique(hashes, return_inverse=True)[1]
+        shared = (np.bincount(anchor, 1 + (weights & 1)) > 1)[anchor]
+        crowded = (np.bincount(anchor, weights >> 1) > self.crowded_anchor)[anchor]
+        bounds = offsets(shared)[bounds]
+        answers = {"hashes": pack(hashes[shared], bounds), "crowded": pack(crowded[shared], bounds)}
+        return _replies(letters, **answers).filter(np.diff(bounds) > 0)
+
+    def send_passages(self, docs: pa.Table, census: pa.Table) -> pa.Table:
+        block = _Block(docs, self.min_bytes)
+        runs, ids, _, sent = self._passages(block, census)
+        runs, lengths = runs.take(sent), runs.windows[sent] + self.min_bytes - 1
+        shards, bounds = _by_shard(self._shard(runs))
+        return _letters(
+            docs["block"],
+            shards,
+            text=pack(gather_spans(block.text, runs.start, lengths), offsets(lengths)[bounds]),
+            windows=pack(runs.windows.astype(np.min_scalar_type(self.min_bytes)), bounds),
+            ids=pack(ids[sent], bounds),
+        )
+
+    def flag_repeats(self, letters: pa.Table) -> pa.Table:
+        text, ids = unpack(letters["text"], np.uint8)[0], unpack(letters["ids"], np.int64)[0]
+        windows, bounds = unpack(letters["windows"], np.min_scalar_type(self.min_bytes))
+        windows = windows.astype(np.int64)
+        flags = self._earliest_holders(text, windows, ids) < np.repeat(ids, windows)
+        return _replies(letters, flags=pack(flags, offsets(windows)[bounds]))
+
+    def cut_repeats(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
+        block = _Block(docs, self.min_bytes)
+        runs, ids, stand_in, sent = self._passages(block, replies.filter(replies["flags"].is_null()))
+        flags, _ = unpack(replies.sort_by("shard")["flags"].drop_null(), bool)
+        first_flag = np.zeros(len(ids), np.int64)
+        first_flag[sent] = offsets(runs.windows[sent])[:-1]
+        repeated = flags[ranges(first_flag[stand_in], runs.windows)] | np.repeat(ids > ids[stand_in], runs.windows)
+        return _without_windows(block, ranges(runs.start, runs.windows)[repeated], self.min_bytes)
 
     def _shard(self, runs: Runs) -> np.ndarray:
         return ((runs.route >> np.uint64(32)) * np.uint64(self.n_shards) >> np.uint64(32)).astype(np.int64)
@@ -209,6 +193,10 @@ class _Steps:
         return holders[holder[ranges(starts[passage], windows)]]
 
 
+def _message(*contents: str) -> str:
+    return ", ".join(["block bigint", "shard bigint", *(f"{name} binary" for name in contents)])
+
+
 def _by_shard(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first = np.flatnonzero(run_starts(ascending))
     return ascending[first], np.append(first, len(ascending))
