@@ -11,7 +11,7 @@ import numpy as np
 from tallymap.llm.arrays import offsets, ranges, weighted_slices
 
 BATCH = 256
-_EXPANDED_EDGES = 1 << 16
+_GATHERED_VALUES = 1 << 22
 
 
 def medoid(vectors: np.ndarray) -> int:
@@ -111,7 +111,7 @@ class RangeSearch:
         query, node = in_range(np.nonzero(walked >= 0)[0], walked[walked >= 0])
         while len(query):
             reached = []
-            for part in weighted_slices(self.degrees[node], _EXPANDED_EDGES):
+            for part in weighted_slices(self.degrees[node] * queries.shape[1], _GATHERED_VALUES):
                 yield query[part], node[part]
                 degrees = self.degrees[node[part]]
                 neighbours = self.adjacent[ranges(self.first_edge[node[part]], degrees)]
