@@ -171,7 +171,7 @@ def _find_cuts(
     buckets = max(shuffle_partitions(spark), most_docs / _DOCS_PER_BUCKET)
     shift = _DRAW_BITS - math.ceil(math.log2(buckets))
     bucketed = sized.withColumn("bucket", F.shiftright("draw", shift))
-    remainders = list({(pattern, offset % supplies[pattern]) for pattern, offset in ends})
+    remainders = list({(pattern, rest) for pattern, offset in ends if (rest := offset % supplies[pattern])})
     wanted = spark.createDataFrame(remainders, "pattern array<string>, remainder bigint")
 
     running = F.sum("size").over(Window.partitionBy("pattern").orderBy("bucket"))
@@ -195,6 +195,6 @@ def _find_cuts(
     )
     draws = {(tuple(pattern), remainder): cut for pattern, remainder, cut in found.collect()}
     return {
-        (pattern, offset): (offset // supplies[pattern], draws[pattern, offset % supplies[pattern]])
+        (pattern, offset): (offset // supplies[pattern], draws.get((pattern, offset % supplies[pattern]), 0))
         for pattern, offset in ends
     }

@@ -68,6 +68,13 @@ def test_odd_rows_and_other_columns(spark):
     assert_clashes_survive(plan.select(docs, F.col("members")))
 
 
+def test_documents_without_tokens_are_not_taken_beyond_the_last_pass(spark):
+    docs = frame(spark, [(number, ["a"], int(number == 7)) for number in range(200)], COLUMNS)
+    for seed in range(2):
+        plan = plan_mix(docs, F.col("members"), F.col("tokens"), {"a": 1}, budget=2, seed=seed)
+        assert rows_of(plan.select(docs, F.col("members")), "copies") == [(2,)] * 200
+
+
 def test_the_query_meets_its_targets_however_it_is_partitioned(spark, configure):
     sample = sample_rows("sf0.01", "documents", "doc_id", "source", "text")
     source, size = {row[0]: row[1] for row in sample}, {row[0]: len(words_of(row[2])) for row in sample}
