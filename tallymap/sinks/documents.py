@@ -183,8 +183,7 @@ def _write_files(batches: Iterator[pa.RecordBatch], uri: str, frame: Frame) -> I
         with folder.create(path) as out:
             begun = False
             for piece in pieces:
-                entries = piece["entry"][piece["entry"].null_count :]
-                if len(entries):
+                if len(entries := piece["entry"].drop_null()):
                     out.write(separator if begun else opening)
                     out.write(separator.join(entries.to_numpy(zero_copy_only=False)))
                     begun = True
