@@ -16,6 +16,8 @@ import math
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -23,13 +25,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from tallymap.llm.arrays import offsets, text_slices, weighted_slices
+from tallymap.llm.arrays import offsets, pack, text_slices, unpack, weighted_slices
 from tallymap.llm.frames import with_fields
 from tallymap.llm.piece_model import BPE, SPACE, PieceModel
 from tallymap.llm.text import text_or_empty
 
-_MEMO_ENTRIES = 300_000
+_MEMO_ENTRIES = 800_000
 _MEMO_KEY_LENGTH = 64
 _DECODED_IDS = 1 << 19
 # How much less than the rarest piece an unknown character scores under a unigram model.
@@ -74,7 +77,9 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
 
 
 class _Memo(dict):
-    """A function's results for short arguments. It starts afresh when it is full."""
+    """A function's results for short arguments."""
+
+    __slots__ = ("function",)
 
     def __init__(self, function: Callable):
         self.function = function
@@ -82,99 +87,119 @@ class _Memo(dict):
     def __missing__(self, key):
         value = self.function(key)
         if len(key) <= _MEMO_KEY_LENGTH:
-            if len(self) >= _MEMO_ENTRIES:
-                self.clear()
             self[key] = value
         return value
 
 
 class _Encoder:
+    """Texts are cut where no piece can cross. Every path passes such a cut, so equal segments are encoded once."""
+
     def __init__(self, model: PieceModel):
-        self.processor = library = model.processor()
+        self.processor = model.processor()
+        viterbi = _Viterbi(self.processor, model.kind)
+        self.segment_ids = _Memo(viterbi.packed_ids)
+        self.memos = [self.segment_ids, *viterbi.memos]
+
+        # Two bytes can be cut apart unless the second continues a character or some piece holds both.
+        self.separable = np.ones((256, 256), bool)
+        self.separable[:, 0x80:0xC0] = False
+        for pair in {pair for piece in viterbi.scores for pair in pairwise(piece.encode())}:
+            self.separable[pair] = False
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        if sum(map(len, self.memos)) > _MEMO_ENTRIES:
+            for memo in self.memos:
+                memo.clear()
+        data, text_bounds = unpack(pa.array(map(self.processor.normalize, texts), pa.large_string()), np.uint8)
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = self.separable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+
+        coded = pack(data, cuts).view(pa.string()).dictionary_encode()
+        packed = pa.array([self.segment_ids[segment] for segment in np.asarray(coded.dictionary)], pa.large_binary())
+        ids, bounds = unpack(packed.take(coded.indices), np.int32)
+        bounds = bounds[np.searchsorted(cuts, text_bounds)]
+        if not _has_bytes(self.processor):
+            ids, bounds = _with_runs_merged(ids, bounds, self.processor.unk_id())
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
+
+
+class _Viterbi:
+    """Encodes one segment. Nothing in its automaton may refer back to it: Python cannot collect such a cycle."""
+
+    def __init__(self, library: SentencePieceProcessor, kind: int):
         special = (library.is_control, library.is_unknown, library.is_byte)
         ordinary = [i for i in range(library.vocab_size()) if not any(test(i) for test in special)]
-        self.scores = {library.id_to_piece(i): library.get_score(i) for i in ordinary}
-        self.packed_ids = _Memo(self._fallback_ids)
-        self.packed_ids.update({library.id_to_piece(i): array("i", [i]).tobytes() for i in ordinary})
+        self.kind, self.scores = kind, {library.id_to_piece(i): library.get_score(i) for i in ordinary}
         self.unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
-        self.has_bytes = library.is_byte(library.piece_to_id("<0x00>"))
+        self.piece_ids = _Memo(partial(_piece_ids, library))
+        self.memos = [self.piece_ids]
 
         self.automaton = ahocorasick.Automaton()
         for piece in self.scores:
-            self.automaton.add_word(piece, piece)
+            self.memos.append(may_follow := _Memo(partial(_stay_apart, self.scores, piece)))
+            self.automaton.add_word(piece, (piece, len(piece), may_follow))
         self.automaton.make_automaton()
 
-        self.best_last_pieces = self._merge_consistent_path if model.kind == BPE else self._likeliest_path
-        self.stay_apart = _Memo(self._stay_apart)
-        self.segment_ids = _Memo(self._segment_ids)
-        self.segments = self._segment_pattern().findall
-
-    def encode(self, texts: list[str]) -> pa.ListArray:
-        normalized = map(self.processor.normalize, texts)
-        packed = [b"".join(map(self.segment_ids.__getitem__, self.segments(text))) for text in normalized]
-        ids, bounds = np.frombuffer(b"".join(packed), np.int32), offsets([len(row) // 4 for row in packed])
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
-
-    def _segment_pattern(self) -> re.Pattern:
-        """Cuts a text where no piece can cross. Every path passes such a cut, so segments can be memoised."""
-        if SPACE not in self.scores or any(SPACE in piece.lstrip(SPACE) for piece in self.scores):
-            return re.compile(".+", re.DOTALL)
-        if not self.has_bytes or any("\n" in piece for piece in self.scores):
-            return re.compile(f"{SPACE}*+[^{SPACE}]+|{SPACE}+")
-        return re.compile(f"{SPACE}*+[^{SPACE}\n]+|{SPACE}+|\n")
-
-    def _segment_ids(self, segment: str) -> bytes:
-        last, path, end = self.best_last_pieces(segment), [], len(segment)
-        while end:
-            piece = last[end] or segment[end - 1]
-            # Without byte fallback, a run of unknown characters is one unknown token.
-            if self.has_bytes or piece in self.scores or not path or path[-1] in self.scores:
-                path.append(piece)
+    def packed_ids(self, segment: str) -> bytes:
+        last = self._merge_consistent_path(segment) if self.kind == BPE else self._likeliest_path(segment)
+        path, end, piece_ids = [], len(segment) - 1, self.piece_ids
+        while end >= 0:
+            piece = last[end] or segment[end]
+            path.append(piece_ids[piece])
             end -= len(piece)
-        return b"".join(map(self.packed_ids.__getitem__, reversed(path)))
+        return b"".join(path[::-1])
 
     def _likeliest_path(self, segment: str) -> list[str]:
-        """For each prefix, the last piece of its best path; empty for an unknown character."""
-        best, last = [0.0], [""] * (len(segment) + 1)
-        for index, piece in self.automaton.iter(segment):
-            while len(best) <= index + 1:
+        """For each character, the last piece of the best path that ends with it; empty if it is unknown."""
+        best, last = [0.0], [""] * len(segment)
+        for end, (piece, length, _) in self.automaton.iter(segment):
+            while len(best) <= end + 1:
                 is_known = segment[len(best) - 1] in self.scores
                 best.append(-math.inf if is_known else best[-1] + self.unknown_score)
-            score = best[index + 1 - len(piece)] + self.scores[piece]
-            if score > best[index + 1]:
-                best[index + 1], last[index + 1] = score, piece
+            score = best[end + 1 - length] + self.scores[piece]
+            if score > best[end + 1]:
+                best[end + 1], last[end] = score, piece
         return last
 
     def _merge_consistent_path(self, segment: str) -> list[str]:
         """The same for BPE, where the first step that scores above minus infinity settles a position."""
-        last, stay_apart = [""] * (len(segment) + 1), self.stay_apart
-        for index, piece in self.automaton.iter(segment):
-            if not last[index + 1] and stay_apart[last[index + 1 - len(piece)], piece]:
-                last[index + 1] = piece
+        # The extra item is what index -1 finds before the first piece.
+        last = [""] * (len(segment) + 1)
+        for end, (piece, length, may_follow) in self.automaton.iter(segment):
+            if not last[end] and may_follow[last[end - length]]:
+                last[end] = piece
         return last
 
-    def _stay_apart(self, pair: tuple[str, str]) -> bool:
-        """Whether merging the characters of two pieces, best first, ends in just those pieces."""
-        left, right = pair
-        symbols, boundary, score = list(left + right), len(left), self.scores.get
-        gains = [score(first + second, -math.inf) for first, second in zip(symbols, symbols[1:])]
-        while gains and (gain := max(gains)) > -math.inf:
-            at = gains.index(gain)
-            if at + 1 == boundary:
-                return False
-            boundary -= at < boundary
-            symbols[at] += symbols.pop(at + 1)
-            del gains[at]
-            if at > 0:
-                gains[at - 1] = score(symbols[at - 1] + symbols[at], -math.inf)
-            if at < len(gains):
-                gains[at] = score(symbols[at] + symbols[at + 1], -math.inf)
-        return symbols[-1] == right
-
-    def _fallback_ids(self, piece: str) -> bytes:
-        spelled_in_bytes = self.has_bytes and piece not in self.scores
-        pieces = [f"<0x{byte:02X}>" for byte in piece.encode()] if spelled_in_bytes else [piece]
-        return array("i", map(self.processor.piece_to_id, pieces)).tobytes()
+
+def _stay_apart(scores: dict[str, float], right: str, left: str) -> bool:
+    """Whether merging the characters of two pieces, best first, ends in just those pieces."""
+    symbols, boundary, score = list(left + right), len(left), scores.get
+    gains = [score(first + second, -math.inf) for first, second in zip(symbols, symbols[1:])]
+    while gains and (gain := max(gains)) > -math.inf:
+        at = gains.index(gain)
+        if at + 1 == boundary:
+            return False
+        boundary -= at < boundary
+        symbols[at] += symbols.pop(at + 1)
+        del gains[at]
+        if at > 0:
+            gains[at - 1] = score(symbols[at - 1] + symbols[at], -math.inf)
+        if at < len(gains):
+            gains[at] = score(symbols[at] + symbols[at + 1], -math.inf)
+    return symbols[-1] == right
+
+
+def _piece_ids(library: SentencePieceProcessor, piece: str) -> bytes:
+    """The packed id of a piece. An unknown character is spelled in bytes, if the model has them."""
+    is_spelled = _has_bytes(library) and library.piece_to_id(piece) == library.unk_id()
+    pieces = [f"<0x{byte:02X}>" for byte in piece.encode()] if is_spelled else [piece]
+    return array("i", map(library.piece_to_id, pieces)).tobytes()
+
+
+def _has_bytes(library: SentencePieceProcessor) -> bool:
+    return library.is_byte(library.piece_to_id("<0x00>"))
 
 
 class _Decoder:
@@ -206,6 +231,13 @@ class _Decoder:
         return pa.array(map(_as_text, joined.to_pylist()), pa.string())
 
 
+def _with_runs_merged(ids: np.ndarray, bounds: np.ndarray, unknown: int) -> tuple[np.ndarray, np.ndarray]:
+    """Without byte fallback, a run of unknown characters within a text is one unknown token."""
+    stays = np.append((ids != unknown) | (np.roll(ids, 1) != unknown), True)
+    stays[bounds] = True
+    return ids[stays[:-1]], offsets(stays)[bounds]
+
+
 def _as_text(data: bytes) -> str:
     try:
         return data.decode()
