@@ -204,12 +204,12 @@ def _weights(counts: DataFrame, min_count: int, max_grams: int) -> DataFrame:
 def _ratios(urls: DataFrame, weights: DataFrame, order: int) -> DataFrame:
     """Replace each distinct ``url`` by its digest ``key`` and its ``ratio``.
 
-    Substrings are summed before any shuffle, and their rows stay short however long the URL is.
+    Substrings are summed in the task that makes them, and their rows stay short however long the URL is.
     """
     kept = [*urls.drop("url").columns, "key"]
     return (
-        urls.repartition(shuffle_partitions(urls.sparkSession), "url")
-        .withColumns({"key": _digest(F.col("url")), "events": F.length("url") + 1})
+        urls.withColumns({"key": _digest(F.col("url")), "events": F.length("url") + 1})
+        .repartition(shuffle_partitions(urls.sparkSession), "key")
         .select(*kept, "events", _windows(order).alias("window"))
         .transform(_with_grams)
         .join(F.broadcast(weights), "gram", "left")
