@@ -64,9 +64,10 @@ def group_similar_vectors(
     """
     rows = stage_table(_keyed(embeddings), "vectors")
     distinct = rows.where(F.col("key").isNotNull()).groupBy("key")
-    distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_rows"))
-    distinct = stage_table(_numbered(distinct), "distinct-vectors")
-    nodes = distinct.select("key.cell", "id", "key.vector", F.col("n_rows").alias("weight"))
+    distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_rows"), F.first("at").alias("at"))
+    # Nodes are numbered because ``first_id`` is not unique if an input id has two vectors.
+    distinct = stage_table(with_position(distinct, [], ["first_id", "key"], "id"), "distinct-vectors")
+    nodes = distinct.select("at.cell", "id", "at.vector", F.col("n_rows").alias("weight"))
     truth = _exact_links(nodes, threshold, audit_queries)
 
     for _ in range(_ATTEMPTS):
@@ -80,18 +81,16 @@ def group_similar_vectors(
 
 
 def _keyed(embeddings: DataFrame) -> DataFrame:
-    """Each row's ``key``: its vector and the cell of those it may be compared with, or null if it cannot link."""
+    """Where each row is ``at``: its vector and the cell of those it may link with. ``key`` is a digest of that.
+
+    Both are null if the row cannot link.
+    """
     vector = F.col("embedding")
     is_finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite & F.exists(vector, lambda x: x != 0)
     cell = F.to_json(F.struct("label", F.size(vector).alias("length")))
-    key = F.when(usable, F.struct(cell.alias("cell"), vector.alias("vector")))
-    return embeddings.select("vec_id", key.alias("key"))
-
-
-def _numbered(distinct: DataFrame) -> DataFrame:
-    """Give each node an ``id`` of its own, which ``first_id`` is not if an input id has two vectors."""
-    return with_position(distinct, [], ["first_id", F.xxhash64("key")], "id")
+    at = F.when(usable, F.struct(cell.alias("cell"), vector.alias("vector")))
+    return embeddings.select("vec_id", at.alias("at")).withColumn("key", F.unhex(F.sha2(F.to_json("at"), 256)))
 
 
 def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> DataFrame:
