@@ -71,7 +71,9 @@ def write_documents(
     if not key or expected is not None:
         blanks = expected.select(*key) if key else spark.range(1).select()
         filled = filled.unionByName(blanks.withColumn("_filled", F.lit(False)), allowMissingColumns=True)
-    gathered = filled.repartition(*key or [1]).sortWithinPartitions(*key, "_filled", *order)
+    # Creating a file costs far more than its few bytes suggest, so the tasks must not be merged by size.
+    gathered = filled.repartition(shuffle_partitions(spark) if key else 1, *key)
+    gathered = gathered.sortWithinPartitions(*key, "_filled", *order)
     named = gathered.withColumns({"path": _path(template, plain), "_entry": F.when(F.col("_filled"), entry)})
 
     uri = files.qualified(spark, folder)
