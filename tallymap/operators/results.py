@@ -192,27 +192,29 @@ def compute_results(
 def summarize_candidates(results: DataFrame) -> DataFrame:
     """Totals and extremes per candidate id, over the places where it has a row.
 
-    An id with several labels gets the least pair of them.
+    An id with several labels gets the least pair of them. Places are numbered densely, so they are
+    counted as the bits of 64-bit words: the rows fold into numeric buffers before they are shuffled,
+    where a distinct count would sort and shuffle every one of them.
     """
+    figures = {
+        "total_votes": (F.sum, "votes"),
+        "min_abs_votes": (F.min, "votes"),
+        "max_abs_votes": (F.max, "votes"),
+        "min_prop_votes": (F.min, "proportion"),
+        "max_prop_votes": (F.max, "proportion"),
+    }
+    folded = [fold(source).alias(name) for name, (fold, source) in figures.items()]
+    merged = [F.min("labels").alias("labels"), *(fold(name).alias(name) for name, (fold, _) in figures.items())]
+    place_bit = F.expr("shiftleft(1L, CAST(location_id & 63 AS INT))")
+    total, *extremes = figures
     return (
-        results.groupBy(*CANDIDATE)
-        .agg(
-            F.min(F.struct("candidate", "party")).alias("labels"),
-            F.sum("votes").alias("total_votes"),
-            F.count_distinct("location_id").alias("locations"),
-            F.min("votes").alias("min_abs_votes"),
-            F.max("votes").alias("max_abs_votes"),
-            F.min("proportion").alias("min_prop_votes"),
-            F.max("proportion").alias("max_prop_votes"),
-        )
-        .select(
-            *CANDIDATE,
-            "labels.*",
-            "total_votes",
-            "locations",
-            "min_abs_votes",
-            "max_abs_votes",
-            "min_prop_votes",
-            "max_prop_votes",
-        )
+        results.groupBy(*CANDIDATE, "candidate", "party", F.shiftright("location_id", 6).alias("word"))
+        .agg(*folded, F.bit_or(place_bit).alias("places"))
+        .withColumn("labels", F.struct("candidate", "party"))
+        .repartition(*CANDIDATE)
+        .groupBy(*CANDIDATE, "word")
+        .agg(*merged, F.bit_or("places").alias("places"))
+        .groupBy(*CANDIDATE)
+        .agg(*merged, F.coalesce(F.sum(F.bit_count("places")), F.lit(0)).alias("locations"))
+        .select(*CANDIDATE, "labels.*", total, "locations", *extremes)
     )

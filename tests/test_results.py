@@ -111,6 +111,17 @@ def test_an_id_with_two_registered_names_is_summarised_twice(spark):
     assert rows_of(summary, "candidate", "total_votes", "locations") == [("ANA - 10123 (PA)", 10, 1)]
 
 
+def test_a_summary_counts_each_place_once_whatever_its_id_and_labels(spark):
+    ids = [1, 31, 32, 63, 64, 65, 127, 128, 2**40, 2**40 + 63]
+    rows = [("1", "7", name, "P", place, 2, 1.5) for place in [*ids, None] for name in ("B", "A")]
+    columns = "cd_municipio string, sq_candidato string, candidate string, party string, location_id bigint"
+    rows.append(("1", "8", None, None, None, 3, None))
+    summary = results.summarize_candidates(spark.createDataFrame(rows, f"{columns}, votes bigint, proportion double"))
+    assert_rows(
+        rows_of(summary), [("1", "7", "A", "P", 44, 10, 2, 2, 1.5, 1.5), ("1", "8", None, None, 3, 0, 3, 3, None, None)]
+    )
+
+
 def test_tallying_conserves_votes_under_any_partitioning(spark, odd_data):
     (lines,) = read_tables(spark, odd_data, "votes")
     whole, scattered = (results.office_results(rows) for rows in (lines, lines.repartition(7)))
