@@ -20,11 +20,14 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# A local session's one JVM runs all the tasks, so throughput matters more than short pauses.
+LOCAL_DEFAULTS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
 
 
 def get_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
-    builder = SparkSession.builder.appName("tallymap").config(map={**DEFAULTS, **(config or {})})
+    local = LOCAL_DEFAULTS if master and master.startswith("local") else {}
+    builder = SparkSession.builder.appName("tallymap").config(map={**DEFAULTS, **local, **(config or {})})
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
