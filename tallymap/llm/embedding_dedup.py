@@ -152,28 +152,39 @@ def _search_tile(asking: pa.Table, graph: pa.Table, threshold: float, floor: flo
     weight[place] = np.concatenate([asking["weight"].to_numpy(), graph["weight"].to_numpy()])
     root = np.arange(len(ids))
     if len(asking) and len(graph):
-        for query, node in _verified_pairs(asking, graph, threshold, floor, beam):
-            ends = np.array([place[query], place[len(query_ids) + node]])
-            np.add.at(links, ends, weight[ends[::-1]])
-            np.add.at(nodes, ends, 1)
-            root = lowest_connected(len(ids), *root[ends])[root]
+        for query, node, linked in _verified_blocks(asking, graph, threshold, floor, beam):
+            rows, columns = place[query], place[len(query_ids) + node]
+            for ends, others, block in ((rows, columns, linked), (columns, rows, linked.T)):
+                links[ends] += block @ weight[others]
+                nodes[ends] += block.sum(axis=1)
+            root = _connect(root, rows, columns, linked)
     return pa.table({"id": ids, "links": links, "nodes": nodes, "parent": ids[root]}).filter(nodes > 0)
 
 
-def _verified_pairs(asking: pa.Table, graph: pa.Table, threshold: float, floor: float, beam: int) -> Iterator[tuple]:
+def _verified_blocks(asking: pa.Table, graph: pa.Table, threshold: float, floor: float, beam: int) -> Iterator[tuple]:
+    """Rows of ``asking``, the rows of ``graph`` that their search found, and the matrix of links to higher ids."""
     query_ids, node_ids = asking["id"].to_numpy(), graph["id"].combine_chunks()
     queries, vectors = unit_vectors(asking["vector"]), unit_vectors(graph["vector"])
     lists = graph["neighbours"].combine_chunks()
     own, target = (np.asarray(pc.index_in(ids, node_ids).fill_null(-1), int) for ids in (query_ids, lists.flatten()))
     source = pc.list_parent_indices(lists).to_numpy()
     index = RangeSearch(vectors.astype(np.float32), source[target >= 0], target[target >= 0])
-    for low in range(0, len(queries), BATCH):
-        batch = slice(low, low + BATCH)
-        for query, node in index.within(queries[batch].astype(np.float32), own[batch], floor, beam):
-            upward = query_ids[low + query] < node_ids.to_numpy()[node]
-            query, node = low + query[upward], node[upward]
-            linked = np.einsum("ij,ij->i", queries[query], vectors[node]) >= threshold
-            yield query[linked], node[linked]
+    for query, node in index.within(queries.astype(np.float32), own, floor, beam):
+        upward = query_ids[query, None] < node_ids.to_numpy()[node]
+        yield query, node, upward & (queries[query] @ vectors[node].T >= threshold)
+
+
+def _connect(root: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray) -> np.ndarray:
+    """Each node's lowest connected one after a block of links, which are never listed as pairs.
+
+    A pass takes one link to another component from each row and column, and so at least halves those left.
+    """
+    while (apart := linked & (root[rows, None] != root[columns])).any():
+        row, column = np.flatnonzero(apart.any(axis=1)), np.flatnonzero(apart.any(axis=0))
+        left = rows[np.concatenate([row, apart.argmax(axis=0)[column]])]
+        right = columns[np.concatenate([apart.argmax(axis=1)[row], column])]
+        root = lowest_connected(len(root), root[left], root[right])[root]
+    return root
 
 
 def _exact_links(nodes: DataFrame, threshold: float, count: int) -> DataFrame:

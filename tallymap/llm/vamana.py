@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from tallymap.llm.arrays import offsets, ranges, weighted_slices
+from tallymap.llm.arrays import lowest_connected, offsets, ranges, run_starts, weighted_slices
 
 BATCH = 256
 _GATHERED_VALUES = 1 << 22
@@ -93,30 +93,48 @@ class RangeSearch:
         self.first_edge = offsets(self.degrees)
 
     def within(self, queries: np.ndarray, own: np.ndarray, floor: float, beam: int) -> Iterator[tuple]:
-        """Arrays of query numbers and of nodes with a cosine of ``floor`` or more, each pair once.
+        """Parties of up to ``BATCH`` query numbers, each with the nodes that have a cosine of ``floor`` to a member.
 
         A greedy search starts at the medoid, and at the query's ``own`` node if it has one (else -1).
-        From the nodes it walked, the result grows along the edges for as long as they stay in range.
+        From what it finds, the result grows along the edges for as long as they stay in range. Queries
+        whose searches meet grow theirs together, so a crowd of near copies is walked once per party and
+        not once per query. A query is in one party at most, and in none if it finds only itself.
         """
-        entries = np.column_stack([np.full(len(own), self.entry), np.where(own == self.entry, -1, own)])
-        walked = greedy_search(self.vectors, self.graph, queries, entries, beam)
-        seen = np.zeros((len(queries), len(self.vectors)), bool)
-
-        def in_range(query: np.ndarray, node: np.ndarray) -> np.ndarray:
-            is_new = ~seen[query, node]
-            query, node = np.divmod(np.unique(query[is_new] * len(self.vectors) + node[is_new]), len(self.vectors))
-            seen[query, node] = True
-            return np.array([query, node])[:, np.einsum("ij,ij->i", queries[query], self.vectors[node]) >= floor]
-
-        query, node = in_range(np.nonzero(walked >= 0)[0], walked[walked >= 0])
-        while len(query):
-            reached = []
-            for part in weighted_slices(self.degrees[node] * queries.shape[1], _GATHERED_VALUES):
-                yield query[part], node[part]
-                degrees = self.degrees[node[part]]
-                neighbours = self.adjacent[ranges(self.first_edge[node[part]], degrees)]
-                reached.append(in_range(np.repeat(query[part], degrees), neighbours))
-            query, node = np.hstack(reached)
+        batches = np.split(np.arange(len(queries)), range(BATCH, len(queries), BATCH))
+        query, node = np.hstack([self._footholds(queries, own, batch, floor, beam) for batch in batches])
+        party = lowest_connected(len(queries) + len(self.vectors), query, len(queries) + node)[query]
+        order = np.argsort(party)
+        for met in np.split(order, np.flatnonzero(run_starts(party[order])))[1:]:
+            members, start = np.unique(query[met]), np.unique(node[met])
+            for asking in np.split(members, range(BATCH, len(members), BATCH)):
+                yield asking, self._expand(queries[asking], start, floor)
+
+    def _footholds(
+        self, queries: np.ndarray, own: np.ndarray, batch: np.ndarray, floor: float, beam: int
+    ) -> np.ndarray:
+        """Pairs of a query and a node in its range, among the nodes that it walks or that adjoin its own."""
+        entries = np.column_stack([np.full(len(batch), self.entry), np.where(own[batch] == self.entry, -1, own[batch])])
+        walked = greedy_search(self.vectors, self.graph, queries[batch], entries, beam)
+        placed = batch[own[batch] >= 0]
+        query = np.concatenate([batch[np.nonzero(walked >= 0)[0]], np.repeat(placed, self.degrees[own[placed]])])
+        node = np.concatenate([walked[walked >= 0], self._neighbours(own[placed])])
+        parts = weighted_slices(np.full(len(query), queries.shape[1]), _GATHERED_VALUES)
+        cosines = np.concatenate([np.einsum("ij,ij->i", queries[query[at]], self.vectors[node[at]]) for at in parts])
+        query, node = query[cosines >= floor], node[cosines >= floor]
+        return np.array([query, node])[:, np.isin(query, query[node != own[query]])]
+
+    def _expand(self, queries: np.ndarray, frontier: np.ndarray, floor: float) -> np.ndarray:
+        seen, reached = np.zeros((2, len(self.vectors)), bool)
+        while len(frontier):
+            seen[frontier] = reached[frontier] = True
+            offered = self._neighbours(frontier)
+            offered = np.unique(offered[~seen[offered]])
+            seen[offered] = True
+            frontier = offered[(self.vectors[offered] @ queries.T).max(axis=1) >= floor]
+        return np.flatnonzero(reached)
+
+    def _neighbours(self, nodes: np.ndarray) -> np.ndarray:
+        return self.adjacent[ranges(self.first_edge[nodes], self.degrees[nodes])]
 
 
 def _dots(points: np.ndarray, others: np.ndarray) -> np.ndarray:

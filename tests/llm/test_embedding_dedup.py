@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallymap.llm import embedding_dedup, queries
 from tallymap.llm.embedding_dedup import GraphSettings, group_similar_vectors
-from tallymap.llm.vamana import build_graph, greedy_search, medoid, robust_prune
+from tallymap.llm.vamana import BATCH, RangeSearch, build_graph, greedy_search, medoid, robust_prune
 from tallymap.llm.vector_shards import overlapping_shards
 from tests.llm.support import frame, lowest_reachable, sample_rows, with_clashes
 from tests.support import assert_rows, rows_of, sample_data
@@ -49,6 +49,27 @@ def test_a_greedy_search_from_the_medoid_reaches_its_target_without_seeing_every
     assert (walked == np.arange(200)[:, None]).any(axis=1).mean() >= 0.97
 
 
+def test_a_crowd_is_walked_once_per_party_and_loners_are_never_offered():
+    vectors = units(np.array([vector for _, vector, _ in clustered_rows()])).astype(np.float32)
+    graph = build_graph(vectors, degree=24, beam=24, alpha=1.2)
+    search = RangeSearch(vectors, np.nonzero(graph >= 0)[0], graph[graph >= 0])
+    parties = list(search.within(vectors, np.arange(len(vectors)), floor=0.955, beam=24))
+    asked, offered = map(np.concatenate, zip(*parties))
+    assert len(asked) == len(set(asked)) and not set(range(300, 700)) & {*asked, *offered}
+    crowd = [nodes.tolist() for queries, nodes in parties if queries[0] >= 1000]
+    assert crowd == [list(range(1000, 1500))] * math.ceil(500 / BATCH)
+    assert not list(search.within(-vectors[:3], np.full(3, -1), floor=0.955, beam=24))
+
+
+def test_a_long_chain_that_is_one_party_keeps_its_breaks(spark):
+    steps = np.where(np.arange(30) % 10 == 0, 0.22, 0.18)
+    ids = np.random.default_rng(13).permutation(30).tolist()
+    rows = [(vec_id, [math.cos(angle), math.sin(angle)], 0) for vec_id, angle in zip(ids, np.cumsum(steps))]
+    groups, _ = group_similar_vectors(frame(spark, rows, COLUMNS))
+    found = {row.vec_id: (row.n_links, row.component_id) for row in groups.collect()}
+    assert found == brute_force(rows) and len({component for _, component in found.values()}) == 3
+
+
 def test_shards_are_bounded_and_overlap(spark):
     nodes = frame(spark, clustered_rows(), COLUMNS).select(
         F.lit("all").alias("cell"), F.col("vec_id").alias("id"), F.col("embedding").alias("vector")
