@@ -117,7 +117,7 @@ def scan_deliveries(
     text = F.when(F.col("encoding") == "latin1", decode(content, "latin1")).otherwise(
         decode(content, "utf-8")
     )
-    files = chosen.select(
+    files = spread(chosen, deliveries).select(
         *FILE_COLUMNS,
         (F.length(content) == 0).alias("is_empty"),
         F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n").alias("lines"),
@@ -132,6 +132,7 @@ def scan_deliveries(
     )
     record_no = F.col("index").cast("bigint")
     numbered = lines.withColumns({"line_no": record_no + 1, "record_no": record_no})
+    # Files differ too much in size to share the parsing evenly, so their lines are dealt out again.
     return _parse_lines(spread(_worth_parsing(numbered), deliveries), layout, separator)
 
 
