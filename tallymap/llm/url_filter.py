@@ -2,16 +2,16 @@
 
 Accepted and rejected URLs each get a variable-order Markov model with Witten-Bell smoothing. Both are
 folded into one table of weights: the log-likelihood difference of a URL is the sum of the weights of
-its short substrings. Scoring is then one explode, one join with that bounded table and one sum, all
-in built-in functions.
+its short substrings. That table grows with the corpus. The substrings that are asked for most often
+are broadcast and the rest are joined by a shuffle, all in built-in functions.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.llm.frames import free_name, look_up_salted, with_fields
@@ -47,12 +47,13 @@ class UrlModel:
     order: int
     slope: float
     intercept: float
+    max_broadcast: int
 
     def score(self, pages: DataFrame) -> DataFrame:
         """Add each ``url``'s log-likelihood ``ratio`` per character, and its ``block_probability``."""
         url, found = text_or_empty("url"), free_name(pages)
         distinct = pages.groupBy(url.alias("url")).agg(F.count("*").alias("n_rows"))
-        ratios = stage_table(_ratios(distinct, self.weights, self.order), "url-ratios")
+        ratios = stage_table(_ratios(distinct, self.weights, self.order, self.max_broadcast), "url-ratios")
         ratio = F.col(found)["ratio"]
         probability = 1 / (1 + F.exp(-(self.slope * ratio + self.intercept)))
         joined = look_up_salted(pages, _digest(url), ratios, found, F.col("page_id"))
@@ -96,14 +97,15 @@ def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return with_fields(pages, let(F.struct(host.alias("host"), path.alias("path")), decided))
 
 
-def fit_url_model(judged: DataFrame, order: int = 4, min_count: int = 2, max_grams: int = 200_000) -> UrlModel:
+def fit_url_model(judged: DataFrame, order: int = 4, min_count: int = 2, max_broadcast: int = 200_000) -> UrlModel:
     """Learn from each distinct ``url`` with a ``verdict``; one with both verdicts counts as blocked.
 
     Contexts have up to ``order`` characters. The order varies because substrings seen fewer than
-    ``min_count`` times, or not among the ``max_grams`` most frequent, leave their mass to shorter
-    contexts. The calibration is fitted on a fifth of the URLs, scored by a model of the rest; the final
-    model counts them all. Without examples of both verdicts, the probability is the smoothed share of
-    blocked URLs.
+    ``min_count`` times leave their mass to shorter contexts; all others are kept, however many. The
+    calibration is fitted on a fifth of the URLs, scored by a model of the rest; the final model counts
+    them all. Without examples of both verdicts, the probability is the smoothed share of blocked URLs.
+
+    A broadcast holds at most ``max_broadcast`` substrings. That changes the cost only.
     """
     examples = stage_table(
         judged.where(F.col("verdict").isNotNull())
@@ -113,12 +115,12 @@ def fit_url_model(judged: DataFrame, order: int = 4, min_count: int = 2, max_gra
         "url-examples",
     )
     counts = stage_table(_gram_counts(examples, order), "url-grams")
-    trial_weights = _weights(counts.where(~F.col("held_out")), min_count, max_grams)
-    trial = _ratios(examples.where("held_out"), trial_weights, order)
+    trial_weights = _weights(counts.where(~F.col("held_out")), order, min_count)
+    trial = _ratios(examples.where("held_out"), trial_weights, order, max_broadcast)
     sizes = dict(examples.groupBy("blocked").count().collect())
     prior = math.log((sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1))
     slope, midpoint = _calibration(trial)
-    return UrlModel(_weights(counts, min_count, max_grams), order, slope, prior - slope * midpoint)
+    return UrlModel(_weights(counts, order, min_count), order, slope, prior - slope * midpoint, max_broadcast)
 
 
 def _calibration(trial: DataFrame) -> tuple[float, float]:
@@ -150,7 +152,7 @@ def _gram_counts(examples: DataFrame, order: int) -> DataFrame:
     return _with_grams(windows).groupBy(*kinds, "gram").agg(F.sum("count").alias("count"))
 
 
-def _weights(counts: DataFrame, min_count: int, max_grams: int) -> DataFrame:
+def _weights(counts: DataFrame, order: int, min_count: int) -> DataFrame:
     """What each substring adds to log P(url | blocked) - log P(url | allowed).
 
     Witten-Bell gives P(c | h) = (n(hc) + escape(h) P(c | h')) / total(h), where h' is h without its
@@ -159,17 +161,20 @@ def _weights(counts: DataFrame, min_count: int, max_grams: int) -> DataFrame:
     substring in each of the two roles.
     """
     gram, count = F.col("gram"), F.col("count")
-    # A substring is never rarer than a string that holds it, so this order keeps all parts of a kept one.
-    kept = counts.groupBy("gram").agg(F.sum("count").alias("count")).where(count >= min_count)
-    kept = kept.orderBy(F.desc("count"), F.length(gram), gram).limit(max_grams).select("gram")
-    grams = counts.join(F.broadcast(kept), "gram").groupBy("blocked", "gram").agg(F.sum("count").alias("count"))
-    grams = stage_table(grams, "url-model")
-
+    # A substring is never rarer than a string that holds it, so all parts of a kept one are kept.
+    grams = stage_table(
+        counts.groupBy("blocked", "gram")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("in_both", F.sum("count").over(Window.partitionBy("gram")))
+        .where(F.col("in_both") >= min_count)
+        .drop("in_both"),
+        "url-model",
+    )
     events = grams.where(~gram.isin("", _START)).withColumn("context", F.left(gram, F.length(gram) - 1))
     contexts = (
         events.groupBy("blocked", "context")
         .agg(F.count("*").alias("followers"), F.sum("count").alias("followed"))
-        .join(F.broadcast(grams.withColumnRenamed("gram", "context")), ["blocked", "context"])
+        .join(grams.withColumnRenamed("gram", "context").hint("merge"), ["blocked", "context"])
         .select(
             "blocked",
             "context",
@@ -177,45 +182,64 @@ def _weights(counts: DataFrame, min_count: int, max_grams: int) -> DataFrame:
             (F.col("followers") + count).alias("total"),
         )
     )
-    steps = events.join(F.broadcast(contexts), ["blocked", "context"]).select(
-        "blocked", gram.alias("suffix"), F.struct(F.length(gram), "count", "escape", "total").alias("step")
-    )
-    suffixes = F.transform(F.sequence(F.lit(1), F.length(gram)), lambda length: F.right(gram, length))
-    chains = (
-        events.select("blocked", "gram", F.explode(suffixes).alias("suffix"))
-        .join(F.broadcast(steps), ["blocked", "suffix"])
-        .groupBy("blocked", "gram")
-        .agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    )
+    steps = stage_table(events.join(contexts.hint("merge"), ["blocked", "context"]), "url-steps")
     alphabet = events.where(F.length(gram) == 1).select("gram").distinct().count() + 1
-    shorter = F.aggregate(
-        F.slice("steps", 1, F.size("steps") - 1),
-        F.lit(1 / alphabet),
-        lambda below, step: (step["count"] + step["escape"] * below) / step["total"],
-    )
-    own = F.element_at("steps", -1)
-    terms = chains.select("blocked", "gram", F.log1p(own["count"] / (own["escape"] * shorter)).alias("term")).union(
-        contexts.select("blocked", "context", F.log(F.col("escape") / F.col("total")))
-    )
+
+    escape_term = F.log(F.col("escape") / F.col("total")).alias("term")
+    terms = steps.select("blocked", F.col("context").alias("gram"), escape_term).distinct()
+    level = steps.where(F.length(gram) == 1).withColumn("shorter", F.lit(1 / alphabet))
+    backed_off = F.col("escape") * F.col("shorter")
+    # Going length by length, a join key has at most one row for each character of the alphabet.
+    for length in range(1, order + 2):
+        terms = terms.union(level.select("blocked", "gram", F.log1p(count / backed_off)))
+        below = level.select("blocked", gram.alias("suffix"), ((count + backed_off) / F.col("total")).alias("shorter"))
+        longer = steps.where(F.length(gram) == length + 1).withColumn("suffix", F.substring(gram, 2, length))
+        level = longer.join(below.hint("merge"), ["blocked", "suffix"])
     signed = F.when(F.col("blocked"), F.col("term")).otherwise(-F.col("term"))
     return terms.groupBy("gram").agg(F.sum(signed).alias("weight"))
 
 
-def _ratios(urls: DataFrame, weights: DataFrame, order: int) -> DataFrame:
+def _ratios(urls: DataFrame, weights: DataFrame, order: int, max_broadcast: int) -> DataFrame:
     """Replace each distinct ``url`` by its digest ``key`` and its ``ratio``.
 
-    Substrings are summed in the task that makes them, and their rows stay short however long the URL is.
+    A URL weighs as much as its windows, and each distinct window as much as its prefixes. The rows of
+    both stay short however long the URL is.
     """
+
+    def weigh_grams(grams: DataFrame) -> DataFrame:
+        return grams.join(weights.hint("merge"), "gram", "left").fillna({"weight": 0.0})
+
+    def weigh_windows(windows: DataFrame) -> DataFrame:
+        return _add_up(_with_grams(stage_table(windows, "url-windows")), "gram", weigh_grams, max_broadcast)
+
     kept = [*urls.drop("url").columns, "key"]
-    return (
+    windows = (
         urls.withColumns({"key": _digest(F.col("url")), "events": F.length("url") + 1})
         .repartition(shuffle_partitions(urls.sparkSession), "key")
         .select(*kept, "events", _windows(order).alias("window"))
-        .transform(_with_grams)
-        .join(F.broadcast(weights), "gram", "left")
-        .groupBy(*kept)
-        .agg((F.coalesce(F.sum("weight"), F.lit(0.0)) / F.max("events")).alias("ratio"))
     )
+    totals = _add_up(windows, "window", weigh_windows, max_broadcast)
+    return totals.select(*kept, (F.col("weight") / F.col("events")).alias("ratio"))
+
+
+def _add_up(rows: DataFrame, part: str, weigh: Callable[[DataFrame], DataFrame], max_broadcast: int) -> DataFrame:
+    """By the other columns of ``rows``, sum the ``weight`` that ``weigh`` adds to each distinct ``part``.
+
+    The most frequent parts are broadcast, and summed in the task that holds them. Only the others are
+    shuffled, and none of those can have more than one in ``max_broadcast`` of the rows.
+    """
+    owner, uses, weight = rows.drop(part).columns, f"{part}_uses", F.col("weight")
+    table = stage_table(weigh(rows.groupBy(part).agg(F.count("*").alias(uses))), f"{part}-weights")
+    frequent = table.orderBy(F.desc(uses), part).limit(max_broadcast).drop(uses)
+    sums = stage_table(
+        rows.join(F.broadcast(frequent), part, "left")
+        .groupBy(*owner, F.when(weight.isNull(), F.col(part)).alias(part))
+        .agg(F.sum(weight).alias("settled"), F.count("*").alias("times")),
+        f"{part}-sums",
+    )
+    rare = sums.join(table.hint("merge"), part).select(*owner, (F.col("times") * weight).alias("weight"))
+    settled = sums.where(F.col(part).isNull()).select(*owner, "settled")
+    return rare.union(settled).groupBy(*owner).agg(F.sum(weight).alias("weight"))
 
 
 def _digest(url: Column) -> Column:

@@ -61,13 +61,17 @@ def test_the_longest_fitting_rule_wins(spark):
     assert_rows(rows_of(ruled, "url", "host", "path", "rule", "verdict"), [(url, *it) for url, it in cases.items()])
 
 
-def test_ratios_equal_the_recursive_definition(spark):
+@pytest.mark.parametrize("max_broadcast", [5, 200_000])
+def test_ratios_equal_the_recursive_definition_however_little_is_broadcast(spark, max_broadcast):
     rng = random.Random(13)
     blocked, allowed = (sorted({made_up_url(rng, spam, "test") for _ in range(40)}) for spam in (True, False))
     judged = [(0, url, BLOCK) for url in blocked * 2] + [(0, url, ALLOW) for url in allowed]
-    model = fit_url_model(frame(spark, judged, {**PAGES, "verdict": pa.string()}), order=3, min_count=3)
-    urls = ["", "🙂漢", "https://casino.test/garden/", blocked[0], allowed[0]]
-    for row in model.score(frame(spark, enumerate(urls), PAGES)).collect():
+    judged = frame(spark, judged, {**PAGES, "verdict": pa.string()})
+    model = fit_url_model(judged, order=3, min_count=3, max_broadcast=max_broadcast)
+    urls = ["", "🙂漢", "https://casino.test/garden/", "pills/" * 9, blocked[0], allowed[0]]
+    rows = model.score(frame(spark, enumerate(urls), PAGES)).collect()
+    assert len(rows) == len(urls)
+    for row in rows:
         likelihoods = [log_likelihood(row.url, own, blocked + allowed, 3, 3) for own in (blocked, allowed)]
         assert row.ratio == pytest.approx((likelihoods[0] - likelihoods[1]) / (len(row.url) + 1))
 
