@@ -1,7 +1,7 @@
 """SentencePiece model files, and the few settings in them that the library does not expose."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -46,7 +46,25 @@ class PieceModel:
     def processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.data)
 
-    def verbatim_processor(self) -> SentencePieceProcessor:
+    def counter(self) -> Callable[[str], int]:
+        library = self.processor()
+        return lambda text: len(library.encode(text))
+
+    def normalizer(self) -> Callable[[str], str]:
+        return self.processor().normalize
+
+    def splice_points(self) -> Callable[[str], list[tuple[int, int]]]:
+        """Every token has its own span, but of the byte tokens of one character only the last.
+
+        A sequence is the BPE encoding of its text exactly if each pair of neighbouring tokens is the encoding
+        of its own text, and after splicing at a shared token every pair comes from one chunk's encoding.
+        """
+        if self.kind != BPE:
+            raise ValueError("splicing is only proven for BPE models")
+        library = self._verbatim_processor()
+        return lambda text: library.encode_as_offset_mapping(text)["offsets"]
+
+    def _verbatim_processor(self) -> SentencePieceProcessor:
         """A processor for parts of already normalized text. Appended fields override a message's earlier ones."""
         switched_off = [_CHARACTER_MAP << 3 | 2, 0, _DUMMY_PREFIX << 3, 0, _SQUEEZE_SPACES << 3, 0]
         override = bytes([_NORMALIZER << 3 | 2, len(switched_off), *switched_off])

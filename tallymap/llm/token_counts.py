@@ -1,14 +1,14 @@
 """Exact token counts of documents of any length, by overlap resynchronisation.
 
 A long text is cut into overlapping chunks that separate tasks encode with offsets. Two neighbours are
-spliced at a token that both have at the same offsets. That splice is proven, not guessed: a sequence
-is the BPE encoding of its text exactly if each pair of neighbouring tokens is the encoding of its own
-text, and after splicing at a shared token every pair comes from one chunk's encoding. A text with a
-seam that has no shared token is encoded again with wider overlaps.
+spliced after a span that both have at the same offsets. That splice is proven, not guessed: each kind
+of model offers only the spans at which it is exact. A text with a seam that has no shared span is
+encoded again with wider overlaps.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from typing import Protocol
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tallymap.llm.arrays import text_slices
 from tallymap.llm.frames import free_name
-from tallymap.llm.piece_model import BPE, PieceModel
 from tallymap.llm.text import text_or_empty
 from tallymap.session import shuffle_partitions
 from tallymap.storage.scratch import stage_table
@@ -26,14 +25,27 @@ _WIDENING = 8
 _EDGE = "array<struct<start: bigint, stop: bigint, count: bigint>>"
 
 
-def count_tokens(docs: DataFrame, model: PieceModel, chunk_chars: int = 32_768, overlap: int = 32) -> DataFrame:
-    """Add ``n_bytes`` and ``n_tokens`` of each whole ``text``, as a BPE model gives them without special tokens.
+class TokenModel(Protocol):
+    """What ``PieceModel`` and ``ByteModel`` have in common. A task builds each function once."""
+
+    def counter(self) -> Callable[[str], int]:
+        """The number of tokens of a whole text."""
+
+    def normalizer(self) -> Callable[[str], str]:
+        """A whole text as it is cut into chunks."""
+
+    def splice_points(self) -> Callable[[str], list[tuple[int, int]]]:
+        """A span of characters for each token of a chunk. It is empty if no splice may follow the token."""
+
+
+def count_tokens(docs: DataFrame, model: TokenModel, chunk_chars: int = 32_768, overlap: int = 32) -> DataFrame:
+    """Add ``n_bytes`` and ``n_tokens`` of each whole ``text``, without begin and end tokens.
 
     A null text counts as empty. Rows are counted one by one and need no id. Chunks reach ``overlap``
     characters beyond both their ends; neither parameter changes a count.
     """
-    if model.kind != BPE:
-        raise ValueError("splicing is only proven for BPE models")
+    # A model that cannot be spliced is refused here, and not in a task once a long text turns up.
+    model.splice_points()
     if not 0 < 2 * overlap <= chunk_chars:
         raise ValueError("overlap must be positive and at most half of chunk_chars")
     text, key = text_or_empty(), free_name(docs)
@@ -48,17 +60,17 @@ def count_tokens(docs: DataFrame, model: PieceModel, chunk_chars: int = 32_768,
     return single_chunks.union(spliced.withColumn("n_tokens", F.col(key)).drop(key))
 
 
-def _whole_count(text: Column, model: PieceModel) -> Column:
+def _whole_count(text: Column, model: TokenModel) -> Column:
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        library = model.processor()
+        n_tokens = model.counter()
         for texts in batches:
-            yield pa.array((len(library.encode(text.as_py())) for text in texts), pa.int64())
+            yield pa.array((n_tokens(text.as_py()) for text in texts), pa.int64())
 
     return count(text)
 
 
-def _spliced_counts(pending: DataFrame, model: PieceModel, chunk_chars: int, overlap: int) -> DataFrame:
+def _spliced_counts(pending: DataFrame, model: TokenModel, chunk_chars: int, overlap: int) -> DataFrame:
     """Overlaps widen until every seam aligns. Chunks grow with them, so at worst no seam is left."""
     settled = []
     while True:
@@ -99,27 +111,26 @@ def _splice(chunks: DataFrame) -> DataFrame:
     )
 
 
-def _cut(model: PieceModel, size: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _cut(model: TokenModel, size: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Normalization can depend on context, so it is applied to whole texts, in one linear pass."""
-    library = model.processor()
+    normalize = model.normalizer()
     for batch in batches:
         for doc, text in zip(batch["doc"].to_pylist(), batch["text"]):
-            text = library.normalize(text.as_py())
+            text = normalize(text.as_py())
             starts = range(0, max(len(text) - overlap, 1), size)
             chunks = [text[max(start - overlap, 0) : start + size + overlap] for start in starts]
             yield pa.record_batch({"doc": [doc] * len(chunks), "chunk": range(len(chunks)), "text": chunks})
 
 
-def _encode(model: PieceModel, size: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    library = model.verbatim_processor()
+def _encode(model: TokenModel, size: int, overlap: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    splice_points = model.splice_points()
     edge_type = pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64(), "count": pa.int64()}))
 
     def edges(chunk: int, text: str) -> tuple[int, list, list]:
-        spans = library.encode_as_offset_mapping(text)["offsets"]
+        spans = splice_points(text)
         origin = max(chunk * size - overlap, 0)
 
         def around(seam: int) -> list[tuple[int, int, int]]:
-            # Of the byte tokens of one character, only the last has a span that is not empty.
             low, high = seam - overlap - origin, seam + overlap - origin
             return [(origin + a, origin + b, count) for count, (a, b) in enumerate(spans, 1) if low <= a < b <= high]
 
