@@ -1,13 +1,16 @@
 """Sums and links over all pairs of close sites, without a row per pair.
 
 Sites are filed in grid cells several radii wide, and copied into the neighbouring cells that their
-radius reaches. A cell is one block, or several of bounded size if it is crowded. A task takes the
-sites that are at home in one block and streams the cell's blocks past them, one distance matrix at a time.
+radius reaches. A cell is one block, or if it is crowded, several compact ones of bounded size. A task
+takes the sites that are at home in one block and streams other blocks past them, one distance matrix
+at a time. Bounding boxes settle most pairs of blocks beforehand: a block out of reach is not sent, and
+one wholly within reach is sent as a summary.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import chain, groupby
 
 import numpy as np
@@ -17,13 +20,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallymap.functions import geo
-from tallymap.operators.joins import crowded_buckets, join_by_key
+from tallymap.operators.joins import crowded_buckets, join_buckets, join_by_key
+from tallymap.operators.ranking import with_position
 from tallymap.session import shuffle_partitions
+from tallymap.storage.scratch import materialize, stage_table
 
 BLOCK_SITES = 1024
 
 _CELL_RADII = 6
 _OUTPUT_ROWS = 10_000
+# Boxes decide only by this margin, far more than rounding can make up.
+_BOX_MARGIN_M = 1e-6
 
 
 def neighbourhood_sums(
@@ -35,7 +42,7 @@ def neighbourhood_sums(
     ``option`` and double ``value``. A site is its own neighbour, and totals of 0 are left out. If
     ``tapered``, weights fall linearly from 1 to 0.
     """
-    blocks = _blocks(sites, group, metres, block_sites, F.col("site"), F.col("values"))
+    blocks = _blocks(sites, group, metres, block_sites, ["site", "values"], None if tapered else _with_all_values)
     work = partial(_tile_sums, metres=metres, tapered=tapered)
     return _over_tiles(blocks, work, {"site": pa.int64(), "option": pa.string(), "total": pa.float64()})
 
@@ -46,11 +53,34 @@ def spanning_links(sites: DataFrame, group: Sequence[str], metres: float, block_
     Each site belongs to a ``node``. A task emits at most one edge per node, and does not measure between
     nodes that it has already connected.
     """
-    blocks = _blocks(sites, group, metres, block_sites, F.col("node"))
+    blocks = _blocks(sites, group, metres, block_sites, ["node"], _one_per_node)
     return _over_tiles(blocks, partial(_tile_links, metres=metres), {"node": pa.int64(), "parent": pa.int64()})
 
 
-def _blocks(sites: DataFrame, group: Sequence[str], metres: float, block_sites: int, *fields: Column) -> DataFrame:
+def _with_all_values(sites: Column) -> Column:
+    """One of the ``sites``, holding the totals of them all."""
+    values = F.flatten(sites["values"])
+
+    def total(option: Column) -> Column:
+        own = F.filter(values, lambda it: it["option"].eqNullSafe(option))["value"]
+        return F.struct(option.alias("option"), F.aggregate(own, F.lit(0.0), lambda a, b: a + b).alias("value"))
+
+    return F.array(sites[0].withField("values", F.transform(F.array_distinct(values["option"]), total)))
+
+
+def _one_per_node(sites: Column) -> Column:
+    nodes = sites["node"]
+    return F.transform(F.array_distinct(nodes), lambda node: sites[F.array_position(nodes, node) - 1])
+
+
+def _blocks(
+    sites: DataFrame,
+    group: Sequence[str],
+    metres: float,
+    block_sites: int,
+    fields: Sequence[str],
+    summarize: Callable[[Column], Column] | None,
+) -> DataFrame:
     """Rows of ``sites``, in runs that each start with the block whose task it ``opens``."""
     side, axes = _CELL_RADII * metres, geo.cartesian()
     entries, home = sites.withColumns(axes), F.lit(True)
@@ -59,20 +89,59 @@ def _blocks(sites: DataFrame, group: Sequence[str], metres: float, block_sites:
         entries = entries.withColumn(f"cell_{axis}", F.explode(F.sequence(first, last)))
         home &= F.col(f"cell_{axis}") == F.floor(F.col(axis) / side)
     cell = [*group, *(f"cell_{axis}" for axis in axes)]
-    entries = entries.select(*cell, F.struct(*axes, home.alias("home"), *fields).alias("entry"))
-    return (
-        join_by_key(entries, crowded_buckets(entries, cell, block_sites), cell, "left")
-        .fillna(1, "_shards")
-        .groupBy(*cell, "_shards", F.pmod(F.xxhash64("entry.x", "entry.y", "entry.z"), "_shards").alias("block"))
+    entries = entries.select(*cell, "lat", "lon", F.struct(*axes, home.alias("home"), *fields).alias("entry"))
+    crowded = materialize(crowded_buckets(entries, cell, block_sites))
+    tiles = (
+        join_by_key(entries, crowded, cell, "anti")
+        .groupBy(*cell)
         .agg(F.collect_list("entry").alias("sites"))
-        .withColumn("task", F.explode(F.sequence(F.lit(0), F.col("_shards") - 1)))
-        .repartition(shuffle_partitions(sites.sparkSession), *cell, "task")
-        .withColumns({"tile": F.to_json(F.struct(*cell, "task")), "opens": F.col("block") == F.col("task")})
-        .select("tile", "opens", "sites")
+        .withColumns({"task": F.lit(0), "opens": F.lit(True)})
+    )
+    if not crowded.isEmpty():
+        blocks = _compact_blocks(join_by_key(entries, crowded, cell, "semi"), cell, block_sites)
+        tiles = tiles.unionByName(_blocks_in_reach(blocks, cell, metres, summarize))
+    return (
+        tiles.repartition(shuffle_partitions(sites.sparkSession), *cell, "task")
+        .select(F.to_json(F.struct(*cell, "task")).alias("tile"), "opens", "sites")
         .sortWithinPartitions("tile", F.desc("opens"))
     )
 
 
+def _compact_blocks(entries: DataFrame, cell: Sequence[str], block_sites: int) -> DataFrame:
+    """Cut each cell along a space-filling curve into numbered blocks, each with its bounding ``box``."""
+    ordered = with_position(entries.withColumn("curve", geo.z_order()), cell, ["curve", "lat", "lon"])
+    bounds = (F.struct(F.min(f"entry.{axis}").alias("low"), F.max(f"entry.{axis}").alias("high")) for axis in "xyz")
+    blocks = ordered.groupBy(*cell, F.ceil(F.col("position") / block_sites).alias("block")).agg(
+        F.collect_list("entry").alias("sites"), F.array(*bounds).alias("box"), F.bool_or("entry.home").alias("asks")
+    )
+    return stage_table(blocks, "site-blocks")
+
+
+def _blocks_in_reach(
+    blocks: DataFrame, cell: Sequence[str], metres: float, summarize: Callable[[Column], Column] | None
+) -> DataFrame:
+    """For each block with home sites as the ``task``, the ``sites`` of the blocks whose box it reaches."""
+    chord = 2 * geo.EARTH_RADIUS_M * math.sin(min(metres / geo.EARTH_RADIUS_M, math.pi) / 2)
+    sides = [(F.col("own_box")[axis], F.col("box")[axis]) for axis in range(3)]
+    nearest = reduce(F.hypot, (F.greatest(a["low"] - b["high"], b["low"] - a["high"], F.lit(0.0)) for a, b in sides))
+    farthest = reduce(F.hypot, (F.greatest(a["high"] - b["low"], b["high"] - a["low"]) for a, b in sides))
+
+    boxes = blocks.select(*cell, "block", "box")
+    tasks = blocks.where("asks").select(*cell, F.col("block").alias("task"), F.col("box").alias("own_box"))
+    forms, is_summary = F.array("sites"), F.lit(False)
+    if summarize:
+        forms = F.array("sites", summarize(F.col("sites")))
+        is_summary = ~F.col("opens") & (farthest < chord - _BOX_MARGIN_M)
+    wanted = (
+        join_buckets(tasks, boxes, cell, crowded_buckets(boxes, cell, BLOCK_SITES))
+        .where(nearest < chord + _BOX_MARGIN_M)
+        .withColumn("opens", F.col("block") == F.col("task"))
+        .withColumn("form", is_summary.cast("int"))
+    )
+    offered = blocks.select(*cell, "block", F.posexplode(forms).alias("form", "sites"))
+    return join_by_key(wanted, offered, [*cell, "block", "form"]).select(*cell, "sites", "task", "opens")
+
+
 def _over_tiles(blocks: DataFrame, work: Callable, columns: dict[str, pa.DataType]) -> DataFrame:
     """``work`` gets a task's home sites and its blocks, and yields a sequence of values per column."""
     schema = pa.schema(columns)

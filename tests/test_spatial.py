@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from tallymap.analytics.catchments import catchment_areas
+from tallymap.operators import near_blocks
 from tallymap.operators.components import with_component
 from tallymap.operators.near_blocks import neighbourhood_sums, spanning_links
 from tallymap.operators.proximity import within_radius
@@ -95,6 +96,29 @@ def test_blocks_of_crowded_cells_give_the_sums_and_links_of_all_pairs(spark):
     assert_rows(rows_of(regions, "node", "component"), enumerate(lowest))
 
 
+def test_summaries_of_blocks_wholly_in_reach_give_the_sums_of_all_pairs(spark):
+    points, sites = scattered_sites(spark, 600, 0.018)
+    totals = defaultdict(float)
+    for a, b in product(range(len(points)), repeat=2):
+        if haversine_m(points[a], points[b]) < 1000:
+            totals[a, str(b % 2)] += b + 1
+    sums = neighbourhood_sums(sites, ["town"], 1000, tapered=False, block_sites=8)
+    assert_rows(rows_of(sums), [(*key, total) for key, total in totals.items()])
+    regions = with_component(sites, "node", spanning_links(sites, ["town"], 1000, block_sites=8))
+    assert_rows(rows_of(regions, "node", "component"), [(node, 0) for node in range(len(points))])
+
+
+def test_boxes_keep_most_sites_of_a_crowded_cell_from_being_sent(spark):
+    def sites_sent(degrees: float, summarize) -> int:
+        _, sites = scattered_sites(spark, 4000, degrees)
+        blocks = near_blocks._blocks(sites, ["town"], 1000, 40, ["site", "values"], summarize)
+        return blocks.selectExpr("sum(size(sites))").first()[0]
+
+    every_site_to_every_block = 4000 * 100
+    assert sites_sent(0.001, near_blocks._with_all_values) < every_site_to_every_block / 10
+    assert sites_sent(0.04, None) < every_site_to_every_block * 0.6
+
+
 def test_the_rows_of_a_dense_area_grow_with_its_sites_and_not_with_its_pairs(spark):
     for count in (2000, 4000):
         _, sites = scattered_sites(spark, count, 0.018)
