@@ -15,6 +15,8 @@ DEFAULTS = {
     # Jobs and micro-batches repeat many small plans. These two let them reuse their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Tallies have far more groups than the small first-level hash map holds, and it hashes long keys bytewise.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording a Python call site for every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
