@@ -1,7 +1,8 @@
 """Overlapping clusters of bounded size, found by splitting oversized ones level by level.
 
-A vector is at home in one cell, and a guest in every cell whose border is within a margin of it. A cell
-that clustering cannot shrink, such as a huge group of near copies, is dealt into parts by hash.
+A vector is at home in one cell, and a guest in every cell whose borders are, together, within a margin
+of it. One margin serves all levels, or the guests of guests would multiply with the depth. A cell that
+clustering cannot shrink, such as a huge group of near copies, is dealt into parts by hash.
 """
 
 import numpy as np
@@ -27,10 +28,10 @@ def overlapping_shards(nodes: DataFrame, shard_rows: int, radius: float, overlap
     The result has a row per membership, which tells whether it is the node's ``home``, the cell's number
     of ``parts`` of about ``shard_rows`` at most, and the node's ``part``. A step of length ``radius`` in a
     random direction moves about ``radius / sqrt(dimensions)`` towards a border. The margin is
-    ``overlap`` times that, up to ``radius`` itself, at which no close pair is ever parted.
+    ``overlap`` times that. No border beyond ``radius`` is crossed, since no close vector lies behind it.
     """
     size = F.col("size.n_rows")
-    members = nodes.withColumns({"home": F.lit(True), "parent_rows": F.lit(None).cast("long")})
+    members = nodes.withColumns({"home": F.lit(True), "spent": F.lit(0.0), "parent_rows": F.lit(None).cast("long")})
     shards = None
     while True:
         sizes = members.groupBy(F.col("cell").alias("key")).agg(
@@ -47,7 +48,7 @@ def overlapping_shards(nodes: DataFrame, shard_rows: int, radius: float, overlap
         shards = final if shards is None else shards.union(final)
         if sizes.where("splits").isEmpty():
             return stage_table(shards, "vector-shards")
-        oversized = sized.where("size.splits").select(*nodes.columns, "home", size.alias("parent_rows"))
+        oversized = sized.where("size.splits").select(*nodes.columns, "home", "spent", size.alias("parent_rows"))
         members = stage_table(_split(stage_table(oversized, "large-cells"), shard_rows, radius, overlap), "cells")
 
 
@@ -69,13 +70,15 @@ def _split(members: DataFrame, shard_rows: int, radius: float, overlap: float) -
         centres = np.frombuffer(fitted["centres"][0].as_py()).reshape(-1, vectors.shape[1])
         closeness = vectors @ centres.T
         nearest = closeness.argmax(axis=1)
-        spacing = np.linalg.norm(centres[:, None] - centres[None], axis=2)
-        margin = radius * min(overlap / np.sqrt(vectors.shape[1]), 1)
-        row, child = np.nonzero(closeness.max(axis=1, keepdims=True) - closeness <= margin * spacing[nearest])
+        spacing = np.linalg.norm(centres[:, None] - centres[None], axis=2) + np.eye(len(centres))
+        to_border = (closeness.max(axis=1, keepdims=True) - closeness) / spacing[nearest]
+        spent = rows["spent"].to_numpy()[:, None] + to_border
+        row, child = np.nonzero((to_border <= radius) & (spent <= overlap * radius / np.sqrt(vectors.shape[1])))
         rows = rows.take(row)
         changed = {
             "cell": pc.binary_join_element_wise(rows["cell"], pa.array(child).cast(pa.string()), "/"),
             "home": pc.and_(rows["home"], pa.array(child == nearest[row])),
+            "spent": spent[row, child],
         }
         return pa.table({name: changed.get(name, rows[name]) for name in rows.column_names})
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallymap.llm import embedding_dedup, queries
+from tallymap.llm import embedding_dedup, queries, vector_shards
 from tallymap.llm.embedding_dedup import GraphSettings, group_similar_vectors
 from tallymap.llm.vamana import BATCH, RangeSearch, build_graph, greedy_search, medoid, robust_prune
 from tallymap.llm.vector_shards import overlapping_shards
@@ -80,6 +80,18 @@ def test_shards_are_bounded_and_overlap(spark):
     assert shards.count() > 1500 and shards.agg(F.max("parts")).first()[0] > 1
 
 
+def test_a_guest_crosses_further_borders_only_with_the_margin_it_has_left(spark):
+    members = frame(spark, clustered_rows()[:700], COLUMNS).selectExpr(
+        "'all' AS cell", "vec_id AS id", "embedding AS vector", "false AS home", "700L AS parent_rows"
+    )
+    margin = 2 * 0.2 / math.sqrt(32)
+    fresh, halfway, exhausted = (
+        vector_shards._split(members.withColumn("spent", F.lit(share * margin)), 150, 0.2, 2).count()
+        for share in (0, 0.5, 1)
+    )
+    assert fresh > halfway > exhausted == 700
+
+
 def test_links_across_many_shards_are_true_and_nearly_complete(spark):
     rows = clustered_rows()
     groups, recall = group_similar_vectors(frame(spark, rows, COLUMNS), settings=GraphSettings(shard_rows=200))
