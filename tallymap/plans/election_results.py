@@ -21,7 +21,7 @@ from tallymap.operators.results import DEFAULT_PRECISION, compute_results, summa
 from tallymap.schemas import TABLES, require_columns
 from tallymap.session import run_together
 from tallymap.sinks import products
-from tallymap.sinks.documents import check_template
+from tallymap.sinks.paths import check_template
 from tallymap.sinks.site import Site
 from tallymap.sources import csv_files
 from tallymap.sources.csv_files import CsvLayout, CsvScan

@@ -25,7 +25,7 @@ from tallymap.operators.separation import DEFAULT_OFFSET_M, DEFAULT_SEED, separa
 from tallymap.schemas import BOX, TABLES, require_columns
 from tallymap.session import run_together
 from tallymap.sinks import products
-from tallymap.sinks.documents import NAME_CHARACTERS, check_template
+from tallymap.sinks.paths import NAME_CHARACTERS, check_template
 from tallymap.sinks.site import PathClashError, Site
 from tallymap.sources import place_lists
 from tallymap.sources.tables import is_table_path
@@ -81,15 +81,16 @@ def run(spark: SparkSession, settings: GeocodeSettings) -> str:
     read = spark.read.parquet
     if is_table_path(settings.lists_path):
         lists = require_columns(read(settings.lists_path), "place_files", TABLES["place_files"])
-        lists = lists.withColumn("list_name", F.concat(F.lit("places_"), "file_id"))
+        lists = files = lists.withColumn("list_name", F.concat(F.lit("places_"), "file_id"))
     else:
-        lists = place_lists.read_list_files(spark, settings.lists_path, settings.municipality)
+        source = place_lists.open_list_files(spark, settings.lists_path, settings.municipality)
+        lists, files = place_lists.read_lists(source), source.files
     gazetteer = require_columns(read(settings.gazetteer_path), "gazetteer", geocoding.HIT_COLUMNS)
     boxes = settings.box
     if isinstance(boxes, str):
         boxes = require_columns(read(boxes), "municipalities", ["cd_municipio", *BOX])
 
-    if clash := lists.groupBy(*settings.naming).count().where(F.col("count") > 1).first():
+    if clash := files.groupBy(*settings.naming).count().where(F.col("count") > 1).first():
         raise PathClashError(f"several lists would be written to {settings.raw_template.format(**clash.asDict())}")
 
     clamped = _looked_up(place_lists.parse(lists), gazetteer, boxes, settings.targets_per_list)

@@ -207,10 +207,10 @@ def written_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def written_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the summaries and return each file's header and number of lines."""
     folder = _published_by(published.candidate_summary, spark, data_dir)
-    return documents.read_documents(spark, folder).select(
-        "cd_municipio",
-        F.substring_index("body", "\n", 1).alias("header"),
-        F.regexp_count("body", F.lit("\n")).cast("bigint").alias("lines"),
+    parts = documents.read_documents(spark, folder, frame=products.summary_frame())
+    lines_after_header = F.regexp_count("body", F.lit("\n")) - 1
+    return parts.groupBy("cd_municipio", F.substring_index("body", "\n", 1).alias("header")).agg(
+        (F.sum(lines_after_header) + 1).alias("lines")
     )
 
 

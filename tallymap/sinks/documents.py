@@ -1,50 +1,31 @@
 """Many files with exact names, written and read by the executors.
 
-Spark's own writers choose their file names and cannot put rows inside one JSON value. Here the
-rows of each document are shuffled together, sorted and streamed into its one file, so a task's
-memory does not depend on the document's size. A Parquet index beside the files says which file
-holds what, so readers never list the folder.
+Spark's own writers choose their file names and cannot put rows inside one JSON value. Here all rows are
+sorted in ranges of even size, so a long document is sorted and formatted by many tasks, and still becomes
+one file. See ``drafts`` for how it reaches its path.
 
-On a file system that only Hadoop can reach, Spark's text writer makes the files and they are then
-renamed to the same paths. There, each file is read back in one piece.
+A Parquet index beside the files records each one's key, entries, size and digest. Readers go by that index:
+they never list the folder, they share a long file among tasks, and they refuse a file that has changed.
 """
 
-import re
-import string
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import batched, groupby, pairwise
-from typing import NamedTuple
+import hashlib
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.session import shuffle_partitions
-from tallymap.storage import files
-from tallymap.storage.task_files import TaskFolder, tasks_reach
+from tallymap.sinks.drafts import DESCRIPTION, Drafts, Frame, promote
+from tallymap.sinks.paths import CODE_CHARACTERS, check_template, path_of_key
+from tallymap.storage.folders import Folder
+from tallymap.storage.ranges import BLOCK_BYTES, Extract
 
-# The characters of a key that stand in a path as they are. Every other byte is written as %XX.
-NUMBER_CHARACTERS = string.digits + "-"
-CODE_CHARACTERS = NUMBER_CHARACTERS + string.ascii_letters
-NAME_CHARACTERS = CODE_CHARACTERS + "_. "
-PART_BYTES = 4 << 20
+PART_BYTES = BLOCK_BYTES
 
-_INDEX = "_index/documents"
-_INDEX_BATCH_ROWS = 1024
-
-
-class Frame(NamedTuple):
-    """The text before, between and after a document's entries."""
+# How a file can differ from its index.
+MISSING, WRONG_SIZE, WRONG_DIGEST = "missing", "wrong_size", "wrong_digest"
 
-    opening: str
-    separator: str
-    closing: str
-
-    @property
-    def empty(self) -> str:
-        return self.opening.rstrip("\n") + (self.closing.lstrip("\n") or self.closing)
+_INDEX = "_index/documents"
 
 
 def write_documents(
@@ -58,184 +39,93 @@ def write_documents(
     frame: Frame,
     expected: DataFrame | None = None,
     plain: str = CODE_CHARACTERS,
+    part_bytes: int = PART_BYTES,
 ) -> None:
     """Write one document per ``key`` under ``folder``, holding ``entry`` for each of its rows.
 
     ``template`` is the document's relative path, with a ``{column}`` slot for each key column; a null
     fills it with ``None``. The keys in ``expected`` get a document even without rows, as does the only
-    document of an empty ``key``.
+    document of an empty ``key``. If rows that tie in ``order`` have equal entries, equal rows give equal files.
     """
     spark = rows.sparkSession
     check_template(template, key, plain)
     filled = rows.withColumn("_filled", F.lit(True))
     if not key or expected is not None:
-        blanks = expected.select(*key) if key else spark.range(1).select()
+        blanks = expected.select(*key) if key else spark.range(1, numPartitions=1).select()
         filled = filled.unionByName(blanks.withColumn("_filled", F.lit(False)), allowMissingColumns=True)
-    # Creating a file costs far more than its few bytes suggest, so the tasks must not be merged by size.
-    gathered = filled.repartition(shuffle_partitions(spark) if key else 1, *key)
-    gathered = gathered.sortWithinPartitions(*key, "_filled", *order)
-    named = gathered.withColumns({"path": _path(template, plain), "_entry": F.when(F.col("_filled"), entry)})
+    # Creating a file costs far more than its few bytes suggest, so tasks with many must not be merged by size.
+    tasks = [shuffle_partitions(spark)] if key else []
+    ranged = filled.repartitionByRange(*tasks, *key, "_filled", *order).sortWithinPartitions(*key, "_filled", *order)
+    entries = ranged.select(
+        *key,
+        path_of_key(template, plain).alias("path"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.when(F.col("_filled"), entry).cast("binary").alias("entry"),
+    )
+    write_entries(entries, folder, frame, part_bytes)
+
 
-    uri = files.qualified(spark, folder)
-    if tasks_reach(uri):
-        entries = named.select(*key, "path", F.col("_entry").cast("binary").alias("entry"))
-        index = entries.mapInArrow(partial(_write_files, uri=uri, frame=frame), entries.drop("entry").schema)
-    else:
-        index = named.select(*key, "path").distinct()
-        _write_through_hadoop(named, index, folder, order, frame)
-    index.write.parquet(f"{folder}/{_INDEX}")
+def write_entries(entries: DataFrame, folder: str, frame: Frame = Frame(), part_bytes: int = PART_BYTES) -> None:
+    """Publish the files that ``Drafts.write`` makes of ``entries``. The index appears once all are in place."""
+    with Drafts(Folder.make(entries.sparkSession, folder)) as drafts:
+        promote(drafts.folder, drafts.write(entries, frame, part_bytes)).write.parquet(f"{folder}/{_INDEX}")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """The key columns and the relative ``path`` of every document under ``folder``."""
+    """The key columns, the relative ``path`` and the ``DESCRIPTION`` of every document under ``folder``."""
     return spark.read.parquet(f"{folder}/{_INDEX}")
 
 
 def read_documents(
-    spark: SparkSession,
-    folder: str,
-    only: DataFrame | None = None,
-    frame: Frame | None = None,
-    part_bytes: int = PART_BYTES,
+    spark: SparkSession, folder: str, only: DataFrame | None = None, frame: Frame | None = None
 ) -> DataFrame:
-    """The rows of the index, or ``only`` those given, with each file's ``body``.
+    """The key and ``path`` of each row of the index, or of ``only`` those given, with the file's ``body``.
 
     With the ``frame`` that it was written in, a long file comes as several rows. Each is a valid
     document of its own, and follows ``entries_before`` entries of the file.
+
+    Computing the result fails if a file is missing, or is not as it was written.
     """
     index = read_index(spark, folder) if only is None else only
-    uri = files.qualified(spark, folder)
-    unread = index.withColumns({"entries_before": F.lit(0).cast("bigint"), "body": F.lit(None).cast("string")})
-    if tasks_reach(uri):
-        read = partial(_read_files, uri=uri, frame=frame, part_bytes=part_bytes)
-        return index.repartition(shuffle_partitions(spark)).mapInArrow(read, unread.schema)
-    bodies = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    full_path, root = (_decoded_path(it) for it in (F.col("_metadata.file_path"), F.lit(uri)))
-    bodies = bodies.select(F.substr(full_path, F.length(root) + 2).alias("path"), F.col("value").alias("body"))
-    return unread.drop("body").join(bodies, "path").select(*unread.columns)
-
-
-def check_template(template: str, key: Sequence[str], plain: str = CODE_CHARACTERS) -> None:
-    """Raise unless ``template`` gives each key a file of its own inside the output folder."""
-    slots = [(before, slot) for before, slot, _, _ in string.Formatter().parse(template) if slot is not None]
-    if {slot for _, slot in slots} != set(key):
-        raise ValueError(f"{template!r} must have a slot for each of {list(key)} and no other")
-    if any(set(before) <= set(f"{plain}%ABCDEFNone") for before, _ in slots[1:]):
-        raise ValueError(f"{template!r} could give two documents one path; part its slots with '/'")
-    if {"", ".", ".."} & set(template.split("/")):
-        raise ValueError(f"{template!r} must be a path inside the output folder")
-
-
-def _path(template: str, plain: str) -> Column:
-    parts = []
-    for literal, slot, _, _ in string.Formatter().parse(template):
-        parts.append(F.lit(literal))
-        if slot:
-            value = F.col(slot).cast("string")
-            text = _escaped(value, plain)
-            if f"{{{slot}}}" in template.split("/"):
-                text = F.when(value.isin("", ".", ".."), F.concat(F.lit("%"), value)).otherwise(text)
-            parts.append(text)
-    return F.concat(*parts)
-
-
-def _escaped(value: Column, plain: str) -> Column:
-    # Every byte is escaped twice and the plain ones once; then one level is undone.
-    twice = F.regexp_replace(F.hex(value), "..", "%25$0")
-    escaped = F.url_decode(F.regexp_replace(twice, f"%25({plain.encode().hex('|').upper()})", "%$1"))
-    return (
-        F.when(value.isNull(), "None")
-        .when(value == "None", "%4E%6F%6E%65")
-        .when(value.rlike(rf"\A[{re.escape(plain)}]*\z"), value)
-        .otherwise(escaped)
-    )
+    if frame is None:
+        whole = F.struct(F.lit(0), "size", F.lit(0), "entries", "sha256")
+        index, frame = index.withColumn("parts", F.array(whole).cast(DESCRIPTION["parts"])), Frame()
+    parts = read_parts(Folder(spark, folder), list_parts(index).repartition(shuffle_partitions(spark)))
+    unseparated = F.substr("data", F.lit(1), F.col("size") - len(frame.separator.encode())).cast("string")
+    closed = F.when(F.col("start") + F.col("size") < F.col("written"), F.concat(unseparated, F.lit(frame.closing)))
+    opening = F.when(F.col("serial") > 0, frame.opening).otherwise("")
+    body = F.concat(opening, closed.otherwise(F.col("data").cast("string")))
+    return parts.select(*index.drop(*DESCRIPTION).columns, "entries_before", body.alias("body"))
+
+
+def list_parts(index: DataFrame) -> DataFrame:
+    """One range per part of a file, numbered by ``serial``. ``written`` is the size of the whole file."""
+    others = index.drop(*DESCRIPTION).columns
+    parts = index.select(*others, F.col("size").alias("written"), F.posexplode("parts").alias("serial", "_part"))
+    return parts.select(*others, "written", "serial", "_part.*")
+
+
+def read_parts(folder: Folder, parts: DataFrame) -> DataFrame:
+    """Add the ``data`` of the listed parts, and fail at any that is not as it was written."""
+    damage = _damage(F.sha2("data", 256))
+    refusal = F.raise_error(F.concat(F.lit(f"damaged document {folder.path}/"), "path", F.lit(": "), damage))
+    return folder.reader().read(parts).where(F.when(damage.isNull(), True).otherwise(refusal))
+
 
+def damaged_documents(folder: Folder, index: DataFrame) -> DataFrame:
+    """The ``path`` and the ``damage`` of each file that is not as ``index`` describes it."""
+    parts = list_parts(index.select("path", *DESCRIPTION)).repartition(shuffle_partitions(folder.spark))
+    found = folder.reader().read(parts, Extract(_digest, "found string"))
+    return found.select("path", _damage(F.col("found")).alias("damage")).where(F.isnotnull("damage")).distinct()
 
-def _decoded_path(uri: Column) -> Column:
-    return F.url_decode(F.replace(F.parse_url(uri, F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-
-
-def _write_through_hadoop(named: DataFrame, index: DataFrame, folder: str, order: Sequence[str], frame: Frame) -> None:
-    """Like Spark's own committer, this renames the finished files one by one from the submitting process."""
-    spark, entry = named.sparkSession, F.col("_entry")
-    document = Window.partitionBy("path").orderBy("_filled", *order)
-    is_last = F.lead("_filled").over(document).isNull()
-    # The text writer ends every row with a line feed of its own.
-    separator, closing, empty = (text.removesuffix("\n") for text in (*frame[1:], frame.empty))
-    opening = F.when(F.lag(entry).over(document).isNull(), frame.opening).otherwise("")
-    text = F.coalesce(F.concat(opening, entry, F.when(is_last, closing).otherwise(separator)), F.when(is_last, empty))
-    digest = F.sha2("path", 256).alias("digest")
-    lines = named.select(digest, F.row_number().over(document).alias("line"), text.alias("text"))
-    lines = lines.where(F.isnotnull("text")).sortWithinPartitions("digest", "line").drop("line")
-    with files.temporary_folder(spark, folder) as drafts:
-        lines.write.option("maxRecordsPerFile", 0).partitionBy("digest").text(f"{drafts}/files", compression="none")
-        for path, name in index.select("path", digest).toLocalIterator():
-            draft = f"{drafts}/files/digest={name}"
-            (part,) = (name for name in files.list_names(spark, draft) if name.startswith("part-"))
-            files.make_folder(spark, f"{folder}/{path}".rpartition("/")[0])
-            files.move(spark, f"{draft}/{part}", f"{folder}/{path}")
-
-
-def _write_files(batches: Iterator[pa.RecordBatch], uri: str, frame: Frame) -> Iterator[pa.RecordBatch]:
-    """Stream entries that are sorted by path into their files, and yield the index rows."""
-    folder = TaskFolder(uri)
-    opening, separator, closing = (text.encode() for text in frame)
-
-    def write(path: str, pieces: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
-        with folder.create(path) as out:
-            begun = False
-            for piece in pieces:
-                if len(entries := piece["entry"].drop_null()):
-                    out.write(separator if begun else opening)
-                    out.write(separator.join(entries.to_numpy(zero_copy_only=False)))
-                    begun = True
-            out.write(closing if begun else frame.empty.encode())
-        return piece.drop_columns("entry").take([0])
-
-    documents = groupby(_runs_of_one_path(batches), lambda piece: piece["path"][0].as_py())
-    index_rows = (write(path, pieces) for path, pieces in documents)
-    return (pa.concat_batches(rows) for rows in batched(index_rows, _INDEX_BATCH_ROWS))
-
-
-def _runs_of_one_path(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ends = pc.run_end_encode(batch["path"]).run_ends.to_pylist()
-        for start, end in pairwise([0, *ends]):
-            yield batch.slice(start, end - start)
-
-
-def _read_files(
-    batches: Iterator[pa.RecordBatch], uri: str, frame: Frame | None, part_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    folder = TaskFolder(uri)
-    for batch in batches:
-        found, size = [], 0
-        for row, path in enumerate(batch["path"].to_pylist()):
-            with folder.open(path) as file:
-                for before, body in _parts(file, frame, part_bytes) if frame else [(0, file.read())]:
-                    if size >= part_bytes:
-                        yield _with_bodies(batch, found)
-                        found, size = [], 0
-                    found.append((row, before, body))
-                    size += len(body)
-        if found:
-            yield _with_bodies(batch, found)
-
-
-def _with_bodies(index: pa.RecordBatch, found: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-    rows, before, bodies = zip(*found)
-    counted = index.take(list(rows)).append_column("entries_before", pa.array(before, pa.int64()))
-    return counted.append_column("body", pa.array(bodies, index["path"].type))
-
-
-def _parts(file: pa.NativeFile, frame: Frame, part_bytes: int) -> Iterator[tuple[int, bytes]]:
-    """Cut a document between entries, and frame each run of them again."""
-    opening, separator, closing = (text.encode() for text in frame)
-    before, pending = 0, b""
-    for start in range(0, file.size(), part_bytes):
-        head, found, rest = pending.rpartition(separator)
-        if found:
-            yield before, head + closing
-            before, pending = before + head.count(separator) + 1, opening + rest
-        pending += file.read(min(part_bytes, file.size() - start))
-    yield before, pending
+
+def _digest(data: bytes) -> tuple[str]:
+    return (hashlib.sha256(data).hexdigest(),)
+
+
+def _damage(digest: Column) -> Column:
+    return (
+        F.when(F.isnull("file_size"), MISSING)
+        .when(F.col("file_size") != F.col("written"), WRONG_SIZE)
+        .when(digest != F.col("sha256"), WRONG_DIGEST)
+    )

@@ -1,6 +1,7 @@
 """The files that the map fetches, and readers that turn them back into tables.
 
-The writers pass any further ``options`` on to ``write_documents``.
+The writers pass any further ``options`` on to ``write_documents``. The readers check what they read against the
+index, and all but ``read_candidate_arrays`` share a long file among tasks.
 """
 
 from collections.abc import Sequence
@@ -8,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallymap.functions.json_text import member_texts
+from tallymap.functions.json_text import member_key, member_texts
 from tallymap.schemas import ddl, text_columns
-from tallymap.sinks.documents import Frame, read_documents, write_documents
+from tallymap.sinks.documents import read_documents, write_documents
+from tallymap.sinks.drafts import Frame
 from tallymap.sources import place_lists
 
 BY_MUNICIPALITY = ("cd_municipio",)
@@ -77,14 +79,17 @@ def relocated_record(record: str, lat: str, lon: str) -> Column:
         axis: F.concat(F.lit(f'"{axis}":'), F.coalesce(json_text(F.col(source).cast("variant")), F.lit("null")))
         for axis, source in (("lat", lat), ("lon", lon))
     }
-    names = F.coalesce(F.json_object_keys(record), F.array())
-    members = F.zip_with(
-        names,
-        member_texts(F.col(record)),
-        lambda name, text: F.when(name == "lat", point["lat"]).when(name == "lon", point["lon"]).otherwise(text),
-    )
-    lacking = (F.when(~F.array_contains(names, axis), member) for axis, member in point.items())
-    return F.concat(F.lit("{"), F.concat_ws(",", members, *lacking), F.lit("}"))
+    texts = F.coalesce(member_texts(F.when(F.col(record).startswith("{"), F.col(record))), F.array())
+    named = F.transform(texts, lambda text: F.struct(member_key(text).alias("name"), text.alias("text")))
+
+    def moved(member: Column) -> Column:
+        return F.coalesce(*(F.when(member["name"] == axis, text) for axis, text in point.items()), member["text"])
+
+    def rewritten(members: Column) -> Column:
+        lacking = (F.when(~F.array_contains(members["name"], axis), text) for axis, text in point.items())
+        return F.concat(F.lit("{"), F.concat_ws(",", F.transform(members, moved), *lacking), F.lit("}"))
+
+    return F.transform(F.array(named), rewritten)[0]
 
 
 def municipalities_of(results: DataFrame) -> DataFrame:
@@ -107,21 +112,20 @@ def write_place_lists(
 
 
 def read_place_lists(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
-    """One row per listed place, with its file's ``path``. Files are read in parts of bounded size."""
-    entries = place_lists.entries(read_documents(spark, folder, only, JSON_OBJECT))
-    return entries.withColumn("position", F.col("position") + F.col("entries_before")).drop("entries_before")
+    """One row per listed place, with its file's ``path``."""
+    return place_lists.entries(read_documents(spark, folder, only, JSON_OBJECT))
 
 
 def write_candidate_records(
     results: DataFrame, folder: str, template: str = RECORDS_TEMPLATE, scope: Sequence[str] = BY_MUNICIPALITY, **options
 ) -> None:
     """One JSON array per scope and candidate id, with a record for each result row."""
-    key, order = [*scope, "sq_candidato"], ["location_id"]
+    key, order = [*scope, "sq_candidato"], list(RECORD_FIELDS)
     write_documents(results, folder, template, key=key, order=order, entry=result_record(), frame=JSON_ARRAY, **options)
 
 
 def read_candidate_records(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
-    """One row per record, with its file's ``path``. Files are read in parts of bounded size."""
+    """One row per record, with its file's ``path``."""
     parts = _with_records(read_documents(spark, folder, only, JSON_ARRAY))
     return parts.select("*", F.inline("records")).drop("records")
 
@@ -136,24 +140,28 @@ def _with_records(documents: DataFrame) -> DataFrame:
     return documents.withColumn("records", records).drop("entries_before", "body")
 
 
+def summary_frame(scope: Sequence[str] = BY_MUNICIPALITY) -> Frame:
+    return Frame(",".join([*scope, *SUMMARY_FIELDS]) + "\n", "\n", "\n")
+
+
 def write_summaries(
     summary: DataFrame, folder: str, template: str = SUMMARY_TEMPLATE, scope: Sequence[str] = BY_MUNICIPALITY, **options
 ) -> None:
     """One CSV per scope, with a header and a line per candidate, ordered by id as text."""
     line = F.to_csv(F.struct(*scope, *SUMMARY_FIELDS), _CSV_DIALECT)
-    frame = Frame(",".join([*scope, *SUMMARY_FIELDS]) + "\n", "\n", "\n")
+    frame = summary_frame(scope)
     write_documents(summary, folder, template, key=scope, order=["sq_candidato"], entry=line, frame=frame, **options)
 
 
 def read_summaries(
     spark: SparkSession, folder: str, only: DataFrame | None = None, scope: Sequence[str] = BY_MUNICIPALITY
 ) -> DataFrame:
-    """One row per line of the summary files, with its file's ``path``."""
+    """One row per candidate of the summary files, with its file's ``path``. Labels may hold line breaks."""
     # With any other null token than the default, only an unquoted empty field is read as null.
     options = {**_CSV_DIALECT, "nullValue": _NEVER_A_LABEL}
     fields = F.from_csv("line", ddl({**text_columns(*scope), **SUMMARY_FIELDS}), options)
     return (
-        read_documents(spark, folder, only)
+        read_documents(spark, folder, only, summary_frame(scope))
         .select("path", F.posexplode(F.regexp_extract_all("body", F.lit(_CSV_LINE))).alias("number", "line"))
         .where(F.col("number") > 0)
         .select("path", F.inline(F.array(fields)))
@@ -166,6 +174,7 @@ def write_feature_layers(
     geometry: str,
     properties: Sequence[str],
     template: str = GEOJSON_TEMPLATE,
+    order: str = "location_id",
 ) -> None:
     """One GeoJSON feature collection per municipality, from ``coordinates`` and ``properties``."""
     feature = F.struct(
@@ -178,7 +187,7 @@ def write_feature_layers(
         folder,
         template,
         key=BY_MUNICIPALITY,
-        order=["location_id"],
+        order=[order],
         entry=json_text(feature),
         frame=FEATURE_COLLECTION,
     )

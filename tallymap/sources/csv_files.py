@@ -2,23 +2,22 @@
 
 Spark's CSV reader takes one layout and one encoding for all files, replaces undecodable bytes in
 silence and knows no line numbers. Deliveries differ file by file and every rejected line has to
-be traceable, so lines are split here, with built-in expressions only. In a delivery, one record is
+be traceable, so fields are split here, with built-in expressions. In a delivery, one record is
 one line; in a loose file, a quoted field may hold line breaks.
 """
 
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap import schemas
-from tallymap.operators.joins import broadcast_if_small, join_by_key
-from tallymap.sources.csv_records import ends_inside_quotes, join_records
-from tallymap.sources.encodings import decode
-from tallymap.sources.listing import file_name, numbered_files
+from tallymap.operators.joins import broadcast_if_small
+from tallymap.sources.csv_records import find_records
+from tallymap.sources.listing import FileSet, open_files
 from tallymap.sources.tables import spread
-from tallymap.storage.scratch import materialize, scratch_folder, stage_table
+from tallymap.storage.scratch import scratch_folder, stage_table
 from tallymap.storage.versions import write_table
 
 DEFAULT_SEPARATOR = ";"
@@ -42,10 +41,18 @@ class RejectedInputError(ValueError):
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The columns to read, as text or ``bigint``. Headers hold their names in upper case."""
+    """The columns to read, as text or ``bigint``.
+
+    The electoral authority's headers hold their names in upper case, and its files use the ``NULL_TOKENS``.
+    In a ``published`` file names stand as they are, and only an unquoted empty field is null.
+    """
 
     columns: schemas.Columns
     optional: tuple[str, ...] = ()
+    published: bool = False
+
+    def heading(self, name: str) -> str:
+        return name if self.published else name.upper()
 
     @property
     def required(self) -> list[str]:
@@ -114,9 +121,8 @@ def scan_deliveries(
     if only is not None:
         chosen = deliveries.join(broadcast_if_small(only.select("file_id")), "file_id", "semi")
     content = F.col("content")
-    text = F.when(F.col("encoding") == "latin1", decode(content, "latin1")).otherwise(
-        decode(content, "utf-8")
-    )
+    as_utf8 = F.try_validate_utf8(content.cast("string"))
+    text = F.when(F.col("encoding") == "latin1", F.decode(content, "ISO-8859-1")).otherwise(as_utf8)
     files = spread(chosen, deliveries).select(
         *FILE_COLUMNS,
         (F.length(content) == 0).alias("is_empty"),
@@ -143,86 +149,28 @@ def scan_paths(
     separator: str = DEFAULT_SEPARATOR,
     encoding: str | None = None,
 ) -> CsvScan:
-    """Parse files of any size from storage; ``file_id`` numbers them in the order of their paths.
+    """Parse files of any size and encoding from storage; ``file_id`` numbers them in the order of their paths."""
+    return scan_files(open_files(spark, paths), layout, separator, encoding)
 
-    A large file is split among many tasks, and read once into a compressed table of lines. That table
-    gives each split's number of lines, the headers and the verdict on the encoding, and is then parsed.
-    """
-    source = spark.read.text(paths, lineSep="\n")
-    raw = source.select(
-        file_name(),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
-        decode(F.col("value").cast("binary"), encoding).alias("text"),
-    )
-    raw = stage_table(raw.withColumn("is_open", ends_inside_quotes(F.col("text"), separator)), "raw-lines")
-    splits = materialize(_describe_splits(raw, layout))
-    contents = splits.groupBy("file_name").agg(
-        _without_return(F.min_by("header", "split")).alias("header"),
-        F.bool_and("decodes").alias("decodes"),
-        F.bool_or("is_open").alias("has_line_breaks"),
-    )
-    files = (
-        numbered_files(source)
-        .join(contents, "file_name", "left")
-        .withColumns({"is_empty": F.isnull("decodes"), "sent_at": F.lit(None).cast("timestamp")})
-        .transform(_read_headers, layout, separator)
-    )
-    files = materialize(files.select(*FILE_COLUMNS, "reason", "shape", "has_line_breaks"))
-
-    record_no = F.col("lines_before") + F.col("serial") - F.col("first_serial")
-    described = broadcast_if_small(splits.drop("header", "decodes", "is_open").join(files, "file_name"))
-    lines = (
-        join_by_key(raw, described, ["file_name", "split"])
-        .where(F.isnull("reason"))
-        .withColumns({"line_no": record_no + 1, "record_no": record_no})
-    )
-    records = lines.where(~F.col("has_line_breaks")).select(*files.columns, "line_no", "record_no", "text")
-    if not files.where(F.col("has_line_breaks") & F.isnull("reason")).isEmpty():
-        joined = join_records(lines.where("has_line_breaks").select("file_id", "split", "line_no", "text"), separator)
-        joined = join_by_key(joined, broadcast_if_small(files), ["file_id"])
-        records = records.union(joined.withColumn("reason", F.when(F.col("broken"), BAD_SHAPE)).select(records.columns))
-    records = records.withColumn("text", _without_return(F.col("text")))
+
+def scan_files(
+    source: FileSet, layout: CsvLayout, separator: str = DEFAULT_SEPARATOR, encoding: str | None = None
+) -> CsvScan:
+    """A large file is split among many tasks, each of which parses the records that it has read."""
+    _check_separator(separator)
+    found = find_records(source, separator, encoding)
+    files = _read_headers(found.headers(), layout, separator).withColumn("sent_at", F.lit(None).cast("timestamp"))
+    files = stage_table(files.select(*FILE_COLUMNS, "path", "reason", "shape"), "csv-files")
+    records = found.records(files.where(F.isnull("reason"))).withColumn("reason", F.when(F.col("broken"), BAD_SHAPE))
     rows = records.unionByName(files.where(F.isnotnull("reason")), allowMissingColumns=True)
     return _parse_lines(_worth_parsing(rows), layout, separator)
 
 
-def _without_return(text: Column) -> Column:
-    return F.rtrim(text, F.lit("\r"))
-
-
-def _describe_splits(raw: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Per split: its lines, those before it, and its first line if that may be a header."""
-    # Data lines fall into one group per split, so their text is neither sorted nor shuffled.
-    header = F.when(F.col("text").contains(layout.required[0].upper()), F.col("text"))
-    earlier_splits = Window.partitionBy("file_name").orderBy("split")
-    return (
-        raw.groupBy("file_name", "split", header.alias("header"))
-        .agg(
-            F.min("serial").alias("serial"),
-            F.count("*").alias("lines"),
-            F.count("text").alias("decoded"),
-            F.bool_or("is_open").alias("is_open"),
-        )
-        .groupBy("file_name", "split")
-        .agg(
-            F.min_by("header", "serial").alias("header"),
-            F.min("serial").alias("first_serial"),
-            F.sum("lines").alias("lines"),
-            (F.sum("decoded") == F.sum("lines")).alias("decodes"),
-            F.bool_or("is_open").alias("is_open"),
-        )
-        .withColumn("lines_before", F.sum("lines").over(earlier_splits) - F.col("lines"))
-    )
-
-
 def _read_headers(files: DataFrame, layout: CsvLayout, separator: str) -> DataFrame:
     """Add each file's ``shape``, its width and column positions, and any ``reason`` to reject it."""
     names = _split_fields(F.col("header"), separator)
-    positions = (
-        F.array_position("names", name.upper()).cast("int").alias(name) for name in layout.columns
-    )
-    required = F.lit([name.upper() for name in layout.required])
+    positions = (F.array_position("names", layout.heading(name)).cast("int").alias(name) for name in layout.columns)
+    required = F.lit([layout.heading(name) for name in layout.required])
     reason = (
         F.when(F.col("is_empty"), EMPTY)
         .when(~F.col("decodes"), UNDECODABLE)
@@ -239,10 +187,8 @@ def _worth_parsing(lines: DataFrame) -> DataFrame:
 
 
 def _parse_lines(lines: DataFrame, layout: CsvLayout, separator: str) -> CsvScan:
-    fields = {
-        name: F.replace(F.get("fields", F.col(f"shape.{name}") - 1), F.lit('""'), F.lit('"')) for name in layout.columns
-    }
-    values = {name: F.when(~F.col(name).isin(*NULL_TOKENS), F.col(name)) for name in layout.columns}
+    fields = {name: F.get("fields", F.col(f"shape.{name}") - 1) for name in layout.columns}
+    values = {name: _value(F.col(name), layout) for name in layout.columns}
     counts = {name: _parse_count(F.col(name)) for name in layout.counts}
     reason = F.coalesce(
         "reason",
@@ -250,7 +196,7 @@ def _parse_lines(lines: DataFrame, layout: CsvLayout, separator: str) -> CsvScan
         *(F.when(F.isnotnull(name) & count.isNull(), BAD_COUNT) for name, count in counts.items()),
     )
     rows = (
-        lines.withColumn("fields", _once(_split_fields(F.col("text"), separator)))
+        lines.withColumn("fields", _once(_split_fields(F.col("text"), separator, keep_quotes=layout.published)))
         .withColumns(fields)
         .withColumns(values)
         .withColumns({"reason": reason, **counts})
@@ -260,6 +206,14 @@ def _parse_lines(lines: DataFrame, layout: CsvLayout, separator: str) -> CsvScan
     return CsvScan(rows.withColumn("parsed", parsed).select(*FILE_COLUMNS, "line_no", "record_no", "parsed.*"), layout)
 
 
+def _value(field: Column, layout: CsvLayout) -> Column:
+    if layout.published:
+        text = F.when(field != "", F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"))
+    else:
+        text = F.when(~field.isin(*NULL_TOKENS), field)
+    return F.replace(text, F.lit('""'), F.lit('"'))
+
+
 def _once(value: Column) -> Column:
     """``value`` behind a generator, so that later filters refer to it and do not recompute it.
 
@@ -269,14 +223,18 @@ def _once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def _split_fields(line: Column, separator: str) -> Column:
-    """Split at separators outside double quotes. Enclosing quotes go; doubled ones stay doubled."""
+def _check_separator(separator: str) -> None:
     if len(separator) != 1 or separator in '"\r\n':
         raise ValueError(f"the separator must be one character other than a quote: {separator!r}")
+
+
+def _split_fields(line: Column, separator: str, keep_quotes: bool = False) -> Column:
+    """Split at separators outside double quotes. Enclosing quotes go unless kept; doubled ones stay doubled."""
+    _check_separator(separator)
     mark = re.escape(separator)
     enclosed = r'(?<=")[^"]*+(?:""[^"]*+)*+'
     bare = rf'(?<!")(?:[^"{mark}]++|"[^"]*+")*+'
-    field = rf'\G"?({enclosed}|{bare})"?{mark}'
+    field = rf"\G({bare}){mark}" if keep_quotes else rf'\G"?({enclosed}|{bare})"?{mark}'
     quote_aware = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(field))
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, mark))
 

@@ -1,11 +1,14 @@
 """Small file operations on whatever file system the Spark session is configured for."""
 
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# What stands for a size where a path names a folder.
+IS_FOLDER = -1
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -18,6 +21,25 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toUri().toASCIIString()
 
 
+def resolved(spark: SparkSession, path: str) -> str:
+    """The URI of an existing path on the storage that holds it, behind any mount table."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.resolvePath(location).toUri().toASCIIString()
+
+
+def mount(spark: SparkSession, folder: str) -> str:
+    """Mount ``folder`` in a new client-side mount table, and return its ``viewfs`` URI."""
+    table = f"tallymap-{uuid.uuid4().hex[:12]}"
+    make_folder(spark, folder)
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./mounted", qualified(spark, folder))
+    return f"viewfs://{table}/mounted"
+
+
+def setting(spark: SparkSession, name: str) -> str | None:
+    """A Hadoop setting."""
+    return spark._jsc.hadoopConfiguration().get(name)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     filesystem, location = _locate(spark, path)
     return filesystem.exists(location)
@@ -60,13 +82,54 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Make a folder of a new name inside ``parent``, and remove that folder afterwards."""
-    path = f"{parent}/_drafts-{uuid.uuid4().hex}"
-    filesystem, location = _locate(spark, path)
-    filesystem.mkdirs(location)
-    try:
-        yield path
-    finally:
-        filesystem.delete(location, True)
+class TemporaryFolder:
+    """A folder of a new ``name``, made inside ``parent``."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._filesystem.delete(self._location, True)
+
+
+class HadoopFolder:
+    """The operations of a ``TaskFolder`` that touch no content, for threads of the submitting process."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        self.root, self._path, self._rename = root, hadoop.Path, hadoop.FileUtil.rename
+        self._filesystem, _ = _locate(spark, root)
+        self._overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        self._overwrite[0] = hadoop.Options.Rename.OVERWRITE
+
+    def size(self, path: str) -> int | None:
+        location = self._path(f"{self.root}/{path}")
+        if not self._filesystem.exists(location):
+            return None
+        status = self._filesystem.getFileStatus(location)
+        return IS_FOLDER if status.isDirectory() else status.getLen()
+
+    def move(self, source: str, target: str) -> bool:
+        """Move the one file in the folder ``source``, which is how Spark's writers leave it. False if it is gone."""
+        folder, destination = (self._path(f"{self.root}/{path}") for path in (source, target))
+        if not self._filesystem.exists(folder) or not (found := self._filesystem.listStatus(folder)):
+            return False
+        try:
+            self._filesystem.mkdirs(destination.getParent())
+            self._replace(found[0].getPath(), destination)
+        except Py4JJavaError as error:
+            raise OSError(f"cannot create {self.root}/{target}: {error.java_exception}") from error
+        return True
+
+    def remove(self, path: str) -> None:
+        self._filesystem.delete(self._path(f"{self.root}/{path}"), False)
+
+    def _replace(self, file, destination) -> None:
+        """Some file systems replace a file in a plain rename. The others refuse, and have to be asked for it."""
+        with suppress(Py4JJavaError):
+            if self._filesystem.rename(file, destination):
+                return
+        self._rename(self._filesystem, file, destination, self._overwrite)

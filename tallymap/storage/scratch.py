@@ -7,6 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A reader takes thousands of rows at a time, but never more than a row group.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 16,
+}
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -34,8 +41,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage_table(rows: DataFrame, purpose: str = "table") -> DataFrame:
-    """Like ``materialize``, but as Parquet: compressed, of a known size, and readable by column."""
+def stage_table(rows: DataFrame, purpose: str = "table", large_rows: bool = False) -> DataFrame:
+    """Like ``materialize``, but as Parquet: compressed, of a known size, and readable by column.
+
+    ``large_rows`` is for rows that may hold megabytes each.
+    """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, compression="zstd")
+    rows.write.options(**(_SMALL_ROW_GROUPS if large_rows else {})).parquet(folder, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

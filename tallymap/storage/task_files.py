@@ -1,49 +1,104 @@
-"""Plain files as tasks reach them, through PyArrow."""
+"""Plain files as tasks reach them, through PyArrow.
+
+Hadoop and PyArrow often know the same storage under different names. A ``viewfs`` path is followed to
+the storage that it is mounted on, and an ``s3a`` bucket is opened with the cluster's own settings.
+"""
 
 import posixpath
-import uuid
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSystem
+from pyarrow import fs
+from pyspark.sql import SparkSession
 
+from tallymap.storage import files
 
-def tasks_reach(uri: str) -> bool:
-    """False for a scheme that only Hadoop knows, such as ``viewfs`` or ``s3a``."""
-    try:
-        FileSystem.from_uri(uri)
-    except (pa.ArrowException, OSError):
-        return False
-    return True
+# Set this to false where the executors' Python processes may not open the storage themselves.
+DIRECT_ACCESS_SETTING = "spark.tallymap.directFileAccess"
+
+# Settings under ``fs.s3a``, and PyArrow's names for them.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
 
 
 class TaskFolder:
-    """The files under one folder, by relative path."""
+    """The files under one folder, by relative path. It can be sent to tasks."""
 
-    def __init__(self, uri: str):
-        self.filesystem, self.root = FileSystem.from_uri(uri)
-        self._draft_name = f".draft-{uuid.uuid4().hex}"
+    def __init__(self, filesystem: fs.FileSystem, root: str):
+        self.filesystem, self.root = filesystem, root.rstrip("/")
         self._known_folders = set()
 
-    def describe(self, paths: Iterable) -> list[FileInfo]:
-        return self.filesystem.get_file_info([f"{self.root}/{path}" for path in paths])
+    def size(self, path: str) -> int | None:
+        """The file's bytes, ``files.IS_FOLDER``, or None if nothing is there."""
+        found = self.filesystem.get_file_info(f"{self.root}/{path}")
+        return files.IS_FOLDER if found.type == fs.FileType.Directory else found.size
 
-    def open(self, path: str) -> pa.NativeFile:
-        return self.filesystem.open_input_file(f"{self.root}/{path}")
+    def read(self, path: str, start: int, size: int) -> tuple[int | None, bytes]:
+        """The file's size, None if it is missing, and as much of the range as it holds."""
+        try:
+            with self.filesystem.open_input_file(f"{self.root}/{path}") as file:
+                held = min(size, file.size() - start)
+                return file.size(), file.read_at(held, start) if held > 0 else b""
+        except FileNotFoundError:
+            return None, b""
 
-    @contextmanager
-    def create(self, path: str) -> Iterator[pa.NativeFile]:
-        """A stream whose content moves into place when it is whole, so a lost task leaves no half file there."""
-        target = f"{self.root}/{path}"
-        parent = posixpath.dirname(target)
-        draft = f"{parent}/{self._draft_name}"
+    def write(self, path: str, chunks: Iterable[bytes]) -> None:
+        """Not atomic: a task that dies leaves what it has written so far."""
+        self._make_room(path)
+        with self.filesystem.open_output_stream(f"{self.root}/{path}", compression=None) as stream:
+            for chunk in chunks:
+                stream.write(chunk)
+
+    def move(self, source: str, target: str) -> bool:
+        """Put a file in the place of ``target`` in one step. False if ``source`` is gone."""
         try:
-            if parent not in self._known_folders:
-                self.filesystem.create_dir(parent)
-                self._known_folders.add(parent)
-            with self.filesystem.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-                yield stream
-            self.filesystem.move(draft, target)
+            self._make_room(target)
+            self.filesystem.move(f"{self.root}/{source}", f"{self.root}/{target}")
         except OSError as error:
-            raise OSError(f"cannot create {target}: {error}") from error
+            if self.size(source) is None:
+                return False
+            raise OSError(f"cannot create {self.root}/{target}: {error}") from error
+        return True
+
+    def remove(self, path: str) -> None:
+        self.filesystem.delete_file(f"{self.root}/{path}")
+
+    def _make_room(self, path: str) -> None:
+        parent = posixpath.dirname(f"{self.root}/{path}")
+        if parent not in self._known_folders:
+            self.filesystem.create_dir(parent)
+            self._known_folders.add(parent)
+
+
+def task_folder(spark: SparkSession, folder: str) -> TaskFolder | None:
+    """An existing folder for tasks to open, or None if only Hadoop finds it."""
+    if spark.conf.get(DIRECT_ACCESS_SETTING, "true").lower() == "false":
+        return None
+    uri = files.resolved(spark, folder)
+    address = urlsplit(uri)
+    try:
+        if address.scheme == "s3a":
+            options = s3_options(address.netloc, lambda name: files.setting(spark, name))
+            opened = TaskFolder(fs.S3FileSystem(**options), address.netloc + unquote(address.path))
+        else:
+            opened = TaskFolder(*fs.FileSystem.from_uri(uri))
+        return opened if opened.size("") == files.IS_FOLDER else None
+    except (pa.ArrowException, OSError, ValueError):
+        return None
+
+
+def s3_options(bucket: str, setting: Callable[[str], str | None]) -> dict[str, str]:
+    """The arguments with which PyArrow opens a bucket as Hadoop does. The bucket's own settings come first."""
+
+    def value(name: str) -> str | None:
+        return setting(f"fs.s3a.bucket.{bucket}.{name}") or setting(f"fs.s3a.{name}")
+
+    options = {option: value(name) for name, option in _S3_OPTIONS.items() if value(name)}
+    return {**options, "scheme": "http" if value("connection.ssl.enabled") == "false" else "https"}

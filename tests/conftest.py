@@ -1,6 +1,8 @@
 import pytest
 
 from tallymap.session import get_session
+from tallymap.storage import files
+from tallymap.storage.task_files import DIRECT_ACCESS_SETTING
 from tests import odd_election
 from tests.support import sample_data, write_tables
 
@@ -52,3 +54,10 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture(params=["direct", "through_hadoop"])
+def storage(request, spark, tmp_path, configure) -> str:
+    """``tmp_path`` under a URI that PyArrow does not know. Tasks either open what is behind it, or may not."""
+    configure({DIRECT_ACCESS_SETTING: str(request.param == "direct")})
+    return files.mount(spark, str(tmp_path))

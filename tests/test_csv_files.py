@@ -1,17 +1,27 @@
 """The damaged files here are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 import re
+from dataclasses import replace
 from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
 
 from tallymap import cli
-from tallymap.sources.csv_files import TALLY_LAYOUT, CsvLayout, RejectedInputError, scan_deliveries, scan_paths
-from tallymap.sources.csv_records import join_records
+from tallymap.sources.csv_files import (
+    REGISTRY_LAYOUT,
+    TALLY_LAYOUT,
+    CsvLayout,
+    RejectedInputError,
+    scan_deliveries,
+    scan_paths,
+)
+from tallymap.sources.csv_records import find_records
+from tallymap.sources.listing import open_files
 from tallymap.sources.tables import read_table, table_path
 from tallymap.storage.versions import read_published
 from tests.support import assert_rows, rows_of, table
@@ -145,11 +155,95 @@ def test_an_unclosed_quote_is_quarantined_whole_and_the_file_goes_on(spark, tmp_
     ]
 
 
-def test_a_runaway_record_is_not_gathered_in_one_row(spark):
-    rows = [(1, number // 3, number, text) for number, text in enumerate(["H", '"a', *"bcde"], start=1)]
-    lines = spark.createDataFrame(rows, "file_id bigint, split bigint, line_no bigint, text string")
-    found = join_records(lines, ";", max_lines=4)
-    assert rows_of(found, "line_no", "text", "broken") == [(number, text, number > 1) for _, _, number, text in rows]
+def awkward_records(layout: CsvLayout, count: int, alphabet: str = "aã") -> list[list[str]]:
+    rng = random.Random(3)
+
+    def field(name: str) -> str:
+        pieces = "123" if name in layout.counts else [*alphabet, ";", '"', "\n", "\r\n", "\r", " "]
+        return "".join(rng.choices(pieces, k=rng.randrange(6)))
+
+    return [[field(name) for name in layout.columns] for _ in range(count)]
+
+
+def as_csv(layout: CsvLayout, records: list[list[str]]) -> str:
+    file = io.StringIO()
+    header = ["A\nNOTE", *map(str.upper, layout.columns)]
+    csv.writer(file, delimiter=";").writerows([header, *(["", *record] for record in records)])
+    return file.getvalue()
+
+
+def read_by_python(layout: CsvLayout, text: str) -> list[tuple]:
+    """The first line, the number and the values of each record."""
+    reader, found = csv.reader(re.findall(r"[^\n]*\n", text), delimiter=";"), []
+    next(reader)
+    line = reader.line_num + 1
+    for number, (_, *fields) in enumerate(reader, start=1):
+        values = (int(it) if it and name in layout.counts else it or None for name, it in zip(layout.columns, fields))
+        found.append((line, number, *values))
+        line = reader.line_num + 1
+    return found
+
+
+@pytest.mark.parametrize("layout", [TALLY_LAYOUT, REGISTRY_LAYOUT], ids=["tallies", "registry"])
+def test_loose_files_agree_with_pythons_csv_module(spark, tmp_path, storage, configure, layout):
+    configure({"spark.sql.files.maxPartitionBytes": "1500"})
+    text = as_csv(layout, awkward_records(layout, 300))
+    (tmp_path / "a b+%é.csv").write_bytes(text.encode("utf-8-sig"))
+    found = scan_paths(spark, storage, layout).rows
+    assert_rows(rows_of(found, "line_no", "record_no", *layout.columns), read_by_python(layout, text))
+
+
+def test_a_record_may_have_any_number_of_lines_and_a_broken_one_stays_whole(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "50000"})
+    long = "x\n" * 100_001
+    (tmp_path / "a.csv").write_text(f'CODE;COUNT\n"{long}";1\n"{long}"b";2\n')
+    assert rows_of(scan_paths(spark, str(tmp_path), LAYOUT).rows, "record_no", "line_no", "code", "reason", "text") == [
+        (1, 2, long, None, None),
+        (2, 100_004, None, "bad_shape", f'"{long[:-1]}'),
+        (3, 200_005, "b", None, None),
+    ]
+
+
+@pytest.mark.parametrize("block_bytes", [1, 7, 64])
+def test_what_is_exchanged_grows_with_the_blocks_and_changes_no_record(spark, tmp_path, block_bytes):
+    rng = random.Random(block_bytes)
+    for number in range(10):
+        (tmp_path / f"{number}.csv").write_text("".join(rng.choices(['"', '""', ";", "é", "\n", "\n"], k=150)), "utf-8")
+    source = open_files(spark, str(tmp_path))
+    whole, cut = (find_records(it, ";") for it in (source, replace(source, block_bytes=block_bytes)))
+    assert rows_of(cut.records(source.files)) == rows_of(whole.records(source.files))
+    assert whole.ranges.count() <= 20 < cut.ranges.count() <= 2 * cut.source.blocks().count() + 10
+
+
+@pytest.mark.parametrize(
+    ("encoding", "alphabet"), [("UTF_16", "ã上\u0a0a🙂"), ("shift_jis", "表ソ上"), ("iso2022_jp", "表。上"), ("cp500", "aã")]
+)
+def test_a_file_of_several_blocks_equals_its_utf8_twin(spark, tmp_path, configure, encoding, alphabet):
+    configure({"spark.sql.files.maxPartitionBytes": "2001"})
+    text = as_csv(LAYOUT, awkward_records(LAYOUT, 400, alphabet))
+    (tmp_path / "a.csv").write_bytes(text.encode(encoding))
+    found = scan_paths(spark, str(tmp_path), LAYOUT, encoding=encoding).rows
+    assert_rows(rows_of(found, "line_no", "record_no", *LAYOUT.columns), read_by_python(LAYOUT, text))
+
+
+def test_a_wide_file_that_is_cut_short_or_empty_is_rejected_alone(spark, tmp_path):
+    content = "CODE;COUNT\né;1\n".encode("utf-16")
+    for name, kept in (("a", content), ("b", content[:-1]), ("c", b"")):
+        (tmp_path / f"{name}.csv").write_bytes(kept)
+    found = rows_of(scan_paths(spark, str(tmp_path), LAYOUT, encoding="utf-16").rows, "file_id", "code", "reason")
+    assert found == [(1, "é", None), (2, None, "undecodable"), (3, None, "empty")]
+
+
+def test_compressed_files_are_read_as_their_content(spark, tmp_path):
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b'CODE;COUNT\n"a\nb";1'))
+    (tmp_path / "b.csv").write_bytes(b"CODE;COUNT\nc;2")
+    assert rows_of(scan_paths(spark, str(tmp_path), LAYOUT).rows, "code", "count") == [("a\nb", 1), ("c", 2)]
+
+
+def test_a_published_file_tells_null_from_empty_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('count,code\n1,\n2,""\n3,null\n4,"a,""b"""\n')
+    found = scan_paths(spark, str(tmp_path), replace(LAYOUT, published=True), ",").rows
+    assert rows_of(found, "count", "code") == [(1, None), (2, ""), (3, "null"), (4, 'a,"b"')]
 
 
 def test_an_import_numbers_records_and_stops_at_a_fault_only_if_strict(spark, tmp_path, capsys):
@@ -171,7 +265,7 @@ def test_other_single_byte_encodings_are_decoded_strictly(spark, tmp_path):
     assert rows_of(parsed.rows, "file_id", "code", "reason") == [(1, "€ – Ã", None), (2, None, "undecodable")]
 
 
-@pytest.mark.parametrize("options", [{"encoding": "utf-16"}, {"encoding": "shift_jis"}, {"separator": ";;"}])
+@pytest.mark.parametrize("options", [{"encoding": "utf-17"}, {"encoding": "hex"}, {"separator": ";;"}])
 def test_unsupported_dialects_are_refused(spark, tmp_path, options):
     (tmp_path / "a.csv").write_text("CODE;COUNT\n")
     with pytest.raises(ValueError):

@@ -108,7 +108,7 @@ def test_a_hot_ballot_option_is_labelled_by_many_tasks(spark):
 def test_raw_lines_are_parsed_without_a_shuffle(spark, tmp_path):
     (tmp_path / "registry.csv").write_text(";".join(REGISTRY_LAYOUT.columns).upper())
     plan = plan_of(scan_paths(spark, str(tmp_path), REGISTRY_LAYOUT).accepted())
-    assert "Exchange" not in plan[: plan.index("/raw-lines-")]
+    assert "Exchange" not in plan[: plan.index("MapInArrow")]
 
 
 def test_only_a_side_that_measures_small_is_broadcast(spark):

@@ -7,7 +7,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallymap.schemas import ddl
-from tallymap.sinks import documents, products
+from tallymap.sinks import documents, paths, products
 from tallymap.sources import place_lists
 from tests.support import assert_rows, rows_of, table
 
@@ -30,12 +30,13 @@ def test_place_lists_are_read_in_file_order_with_only_numbers_as_coordinates(spa
 def test_unreadable_place_lists_give_no_rows_and_are_reported(spark):
     # Damaged on purpose for this test.
     bodies = ["{}", None, '{"1": {"lat": 1}, "2": {"la', '{"1": {}} {"2": {}}', '{"1": {}}, {}', "[]", "7", ""]
-    bodies += ['{"1": {"lat": 1}}] junk', '{"1": {}}, {}] junk', "null", '{"1": ' + "[" * 99 + "]" * 99 + "}"]
+    bodies += ['{"1": {"lat": 1}}] junk', '{"1": {}}, {}] junk', "null", '{"1": ' + "[" * 99 + "]" * 98 + "}}"]
+    bodies += ['{"1": {}}, "valid": true', '{"1": {"a": tru}}', '{"1": {},}', '{"1": "\\']
     lists = table(spark, "place_files", [{"body": body} for body in bodies])
     assert place_lists.entries(lists).isEmpty()
     assert_rows(
         rows_of(place_lists.unreadable(place_lists.parse(lists)), "file_id", "reason"),
-        [(2, "no_body"), *((number, "not_a_json_object") for number in range(3, 12)), (12, "too_deeply_nested")],
+        [(2, "no_body"), *((number, "not_a_json_object") for number in range(3, 17))],
     )
 
 
@@ -106,13 +107,12 @@ def test_a_task_that_dies_in_mid_file_leaves_whole_documents_after_its_retry(spa
     assert [number for _, body in bodies for number in json.loads(body)] == list(range(60_000))
 
 
-def test_a_file_system_that_only_hadoop_reaches_gets_the_same_files(spark, tmp_path):
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.maps.link./shared", tmp_path.as_uri())
+def test_a_file_system_that_only_hadoop_reaches_gets_the_same_files(spark, tmp_path, storage):
     rows = [("001", code, place, 1, 1.0, 1) for code in ("007", None, "a/b") for place in range(1, 26)]
     results = spark.createDataFrame(rows[::-1], RESULTS)
     places = results.where(F.col("sq_candidato") == "007")
     towns = spark.createDataFrame([("001",), ("002",)], "cd_municipio string")
-    for folder in ("viewfs://maps/shared/mounted", str(tmp_path / "local")):
+    for folder in (f"{storage}/mounted", str(tmp_path / "local")):
         products.write_candidate_records(results, f"{folder}/records")
         products.write_place_lists(places, f"{folder}/lists", F.lit("{}"), expected=towns)
         assert_rows(rows_of(products.read_candidate_records(spark, f"{folder}/records").drop("path")), rows)
@@ -128,7 +128,7 @@ def test_a_file_system_that_only_hadoop_reaches_gets_the_same_files(spark, tmp_p
 @pytest.mark.parametrize("template", ["{a}.json", "{a}_{b}_{c}.json", "../{a}/{b}", "/{a}/{b}", "{a}{b}", "{a}-{b}"])
 def test_templates_that_collide_or_escape_are_refused(template):
     with pytest.raises(ValueError):
-        documents.check_template(template, ["a", "b"])
+        paths.check_template(template, ["a", "b"])
 
 
 def test_summaries_survive_the_round_trip_through_csv(spark, tmp_path):

@@ -1,24 +1,56 @@
 import json
 from dataclasses import replace
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallymap import cli
 from tallymap.plans.map_site import SiteLayout
-from tallymap.sinks import documents, products
-from tallymap.sinks.site import PathClashError, Site
+from tallymap.sinks import documents, drafts, products
+from tallymap.sinks.site import DamagedSiteError, PathClashError, Site, compare_manifests
+from tallymap.storage.folders import Folder
 from tallymap.storage.scratch import scratch_folder
+from tallymap.storage.versions import Versions
 from tests.support import hit, line, municipality, rows_of, write_tables
 
 
-def update(site: Site, rows: list[tuple], **templates: str) -> None:
-    table, folders = site.spark.createDataFrame(rows, "town string, id string, value string"), {}
+def prepare(spark, rows: list[tuple], **templates: str) -> dict[str, str]:
+    table, folders = spark.createDataFrame(rows, "town string, id string, value string"), {}
     for product, template in (templates or {"records": "{town}/{id}.json"}).items():
-        folders[product] = scratch_folder(site.spark, product)
+        folders[product] = scratch_folder(spark, product)
         layout = {"key": ["town", "id"], "order": [], "entry": F.col("value"), "frame": products.JSON_ARRAY}
         documents.write_documents(table, folders[product], template, **layout)
-    site.update(folders, F.col("town"))
+    return folders
+
+
+def update(site: Site, rows: list[tuple], **templates: str) -> None:
+    site.update(prepare(site.spark, rows, **templates), F.col("town"))
+
+
+@pytest.fixture(scope="module")
+def releases(spark) -> list[dict[str, str]]:
+    """Two releases of two products. In each product, one file is kept, replaced, withdrawn and added."""
+    rows = [[("1", "k", "1"), ("1", "r", "2"), ("2", "w", "3")], [("1", "k", "1"), ("1", "r", "4"), ("3", "a", "5")]]
+    return [prepare(spark, it, first="x/{town}/{id}.json", second="y/{town}/{id}.json") for it in rows]
+
+
+def deploy(spark, folder, release: dict[str, str], **options) -> Site:
+    site = Site(spark, str(folder))
+    site.update(release, F.col("town"), **{"whole": True, "repair": False, **options})
+    return site
+
+
+def identities(folder) -> dict[str, tuple[int, int]]:
+    return {str(it.relative_to(folder)): (it.stat().st_ino, it.stat().st_mtime_ns) for it in folder.rglob("*.json")}
+
+
+def assert_holds_second_release(site: Site, folder) -> None:
+    wanted = {f"{top}/{name}.json": [value] for top in "xy" for name, value in (("1/k", 1), ("1/r", 4), ("3/a", 5))}
+    assert contents(folder) == wanted | {"x/2/w.json": [3], "y/2/w.json": [3]}
+    stored = {path: (folder / path).read_bytes() for path in wanted}
+    described = [(path, 1, len(data), sha256(data).hexdigest()) for path, data in stored.items()]
+    assert rows_of(site.manifest(), "path", "entries", "size", "sha256") == described
 
 
 def contents(folder) -> dict[str, object]:
@@ -33,7 +65,7 @@ def test_an_update_replaces_its_scopes_and_leaves_everything_else(spark, tmp_pat
         update(site, [("1", "1", "11")])
         assert json.load(early_reader) == [10]
     assert contents(tmp_path) == {"1/1.json": [11], "1/notes.json": "ours", "2/1.json": [30]}
-    assert rows_of(site.manifest(), "path", "stale") == [("1/1.json", False), ("2/1.json", False)]
+    assert rows_of(site.manifest(), "path") == [("1/1.json",), ("2/1.json",)] and site.leftovers().isEmpty()
 
 
 def test_files_of_an_earlier_run_are_reported_as_stale_and_not_deleted(spark, tmp_path):
@@ -42,10 +74,66 @@ def test_files_of_an_earlier_run_are_reported_as_stale_and_not_deleted(spark, tm
     later = Site(spark, str(tmp_path))
     update(later, both)
     update(later, both[:1])
-    assert rows_of(later.manifest().where("stale"), "path") == [("1/2.json",)]
+    assert rows_of(later.leftovers()) == [("1/2.json",)]
     (tmp_path / "1/2.json").unlink()
     update(later, both[:1])
-    assert later.manifest().where("stale").isEmpty()
+    assert later.leftovers().isEmpty()
+
+
+def test_a_stopped_update_is_finished_and_only_changed_files_are_ever_sent(spark, tmp_path, releases, storage):
+    earlier, before = deploy(spark, storage, releases[0]).manifest(), identities(tmp_path)
+    deploy(spark, storage, releases[1], stop_after="first")
+    assert (contents(tmp_path)["x/1/r.json"], contents(tmp_path)["y/1/r.json"]) == ([4], [2])
+    site = Site(spark, storage)
+    assert site.recover() and not site.recover()
+    assert_holds_second_release(site, tmp_path)
+    actions = dict(rows_of(compare_manifests(earlier, site.manifest())))
+    assert len(actions) == 8 and all(action[0] == path[4] for path, action in actions.items())
+
+    after = identities(tmp_path)
+    assert {path[4] for path in before if before[path] == after[path]} == {"k", "w"}
+    deploy(spark, storage, releases[1]).verify()
+    assert identities(tmp_path) == after
+
+
+@pytest.mark.parametrize("record", ["_journal", "_manifests"])
+def test_a_rerun_after_a_crash_leaves_every_product_whole_and_listed(spark, tmp_path, releases, monkeypatch, record):
+    deploy(spark, tmp_path, releases[0])
+    before, commit = contents(tmp_path), Versions.commit
+
+    def crash_or_commit(versions: Versions, folder: str) -> None:
+        if versions.root.endswith(record):
+            raise SystemExit
+        commit(versions, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(Versions, "commit", crash_or_commit)
+        deploy(spark, tmp_path, releases[1])
+    assert (contents(tmp_path) == before) == (record == "_journal")
+    assert_holds_second_release(deploy(spark, tmp_path, releases[1]), tmp_path)
+
+
+def test_damaged_drafts_are_sent_again_and_a_late_promotion_changes_nothing(spark, tmp_path, releases):
+    deploy(spark, tmp_path, releases[0])
+    first_journal = spark.read.parquet(f"{Versions(spark, f'{tmp_path}/_journal').current()}/changes")
+    deploy(spark, tmp_path, releases[1], stop_after="first")
+    waiting = list(tmp_path.glob("_drafts-*/*/*"))
+    assert len(waiting) == 2
+    waiting[0].write_text("[")
+    site = deploy(spark, tmp_path, releases[1])
+    drafts.try_promote(Folder(spark, str(tmp_path)), first_journal).collect()
+    assert_holds_second_release(site, tmp_path)
+
+
+def test_a_file_that_differs_from_the_manifest_is_found_and_can_be_repaired(spark, tmp_path, releases):
+    site = deploy(spark, tmp_path, releases[0])
+    whole = contents(tmp_path)
+    (tmp_path / "y/1/k.json").write_text("[\n7\n]\n")
+    with pytest.raises(DamagedSiteError, match="y/1/k.json .* wrong_digest"):
+        site.verify()
+    (tmp_path / "x/1/k.json").unlink()
+    deploy(spark, tmp_path, releases[0], repair=True).verify()
+    assert contents(tmp_path) == whole
 
 
 def test_unusable_paths_stop_an_update_before_any_file_changes(spark, tmp_path):
