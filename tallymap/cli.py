@@ -11,20 +11,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallymap import queries
+from tallymap.operators.corrections import apply_corrections, corrected_order
 from tallymap.operators.geocoding import Box, coverage
 from tallymap.plans import (
+    districts,
     election_results,
     final_count,
     geocode_lists,
     import_files,
+    import_site,
     map_site,
     national_results,
     results_map,
+    transcode_files,
 )
 from tallymap.plans.deliveries import TallyStore
 from tallymap.schemas import TABLES, ddl
 from tallymap.session import get_session
-from tallymap.sinks.site import Site
+from tallymap.sinks.site import Site, compare_manifests
+from tallymap.sources.boundaries import BoundaryLayer
 from tallymap.sources.tables import empty_table, read_tables
 from tallymap.streaming import corrections, count, deliveries
 from tallymap.streaming.job import read_feed
@@ -97,10 +102,40 @@ def _site(spark: SparkSession, options: dict) -> None:
     others = [spark.read.parquet(options[f"{name}_path"]) for name in ("registry", "municipalities", "gazetteer")]
     for path in options["editions"]:
         map_site.publish(site, spark.read.parquet(path), *others, layout)
-    for row in site.manifest().where("stale").toLocalIterator():
+    for row in site.leftovers().toLocalIterator():
         print(f"stale: {row.path}")
 
 
+def _deploy(spark: SparkSession, options: dict) -> None:
+    site, layout, order = Site(spark, options["output"]), _settings(map_site.SiteLayout, options), "line_no"
+    lines, *others = (spark.read.parquet(options[f"{name}_path"]) for name in ("votes", "registry", "municipalities"))
+    if "corrections" in options:
+        lines, order = apply_corrections(lines, spark.read.parquet(options["corrections"])), corrected_order()
+    gazetteer = spark.read.parquet(options["gazetteer_path"]) if "gazetteer_path" in options else None
+    before = site.manifest()
+    map_site.deploy(site, map_site.build_release(lines, *others, gazetteer, layout, order), "repair" in options)
+    for action, count in sorted(compare_manifests(before, site.manifest()).groupBy("action").count().collect()):
+        print(f"{action}: {count}")
+
+
+def _import_site(spark: SparkSession, options: dict) -> None:
+    tables = import_site.run(spark, _settings(import_site.SiteImportSettings, options))
+    print(f"imported {tables['records'].count()} records; {tables['faults'].count()} files are faulty")
+
+
+def _transcode(spark: SparkSession, options: dict) -> None:
+    encodings = {path: encoding for encoding, *paths in options["sources"] for path in paths}
+    for row in transcode_files.run(spark, encodings, options["output"]).orderBy("file_id").toLocalIterator():
+        print(row.result)
+
+
+def _districts(spark: SparkSession, options: dict) -> None:
+    lines, places = (spark.read.parquet(options[name]) for name in ("votes", "places"))
+    results = districts.run(lines, places, _settings(BoundaryLayer, options), options["output"])
+    votes = dict(results.groupBy(results["district"].isNull()).sum("votes").collect())
+    print(f"{votes.get(False, 0)} votes lie in a district and {votes.get(True, 0)} in none")
+
+
 def _import(spark: SparkSession, options: dict) -> None:
     print(f"imported {import_files.run(spark, _settings(import_files.ImportSettings, options)).count()} records")
 
@@ -191,10 +226,37 @@ def _parser() -> argparse.ArgumentParser:
 
     site = command("site", _site, "the geocoded map files at fixed paths, replaced by municipality")
     site.add_argument("--votes", dest="editions", nargs="+", required=True, help="tally tables, published in turn")
-    for name in ("registry", "municipalities", "gazetteer"):
-        site.add_argument(f"--{name}", dest=f"{name}_path", required=True)
-    for product in dataclasses.fields(map_site.SiteLayout):
-        site.add_argument(f"--{product.name.replace('_', '-')}", metavar="TEMPLATE", help=product.default)
+    deploy = command("deploy", _deploy, "the map files as one checked release, sending only those that changed")
+    deploy.add_argument("--votes", dest="votes_path", required=True)
+    deploy.add_argument("--corrections", help="a table of recount corrections to apply first")
+    deploy.add_argument("--repair", action="store_true", help="send damaged files again instead of failing")
+    for sub in (site, deploy):
+        sub.add_argument("--registry", dest="registry_path", required=True)
+        sub.add_argument("--municipalities", dest="municipalities_path", required=True)
+        sub.add_argument("--gazetteer", dest="gazetteer_path", required=sub is site)
+        for product in dataclasses.fields(map_site.SiteLayout):
+            sub.add_argument(f"--{product.name.replace('_', '-')}", metavar="TEMPLATE", help=product.default)
+
+    published = command("import-site", _import_site, "a published map folder as tables, with its faulty files")
+    published.add_argument("folder")
+    published.add_argument("--municipality", help="whose site it is, if the templates have no slot for the code")
+    published.add_argument("--precision", type=int, help="decimals of a share; 2 by default")
+    for name in ("summary", "records", "places"):
+        published.add_argument(f"--{name}", metavar="TEMPLATE", help=getattr(map_site.SiteLayout, name))
+
+    transcode = command("transcode", _transcode, "UTF-8 copies of files in other encodings")
+    sources = {"dest": "sources", "action": "append", "nargs": "+", "metavar": ("ENCODING", "PATH")}
+    transcode.add_argument("--from", required=True, help="an encoding and its files; may be repeated", **sources)
+
+    areas = command("districts", _districts, "results by the polygons of a GeoJSON boundary layer")
+    areas.add_argument("--boundaries", dest="paths", nargs="+", required=True)
+    areas.add_argument("--votes", required=True)
+    areas.add_argument("--places", required=True)
+    numbering = areas.add_mutually_exclusive_group()
+    numbering.add_argument("--district-property", help="holds a district's number; 'district' by default")
+    numbering.add_argument("--number-in-order", dest="district_property", action="store_const", const=None)
+    areas.add_argument("--municipality-property", help="holds its municipality's code; 'cd_municipio' by default")
+    areas.add_argument("--municipality", help="the code of the features that name none")
 
     loose = command("import", _import, "loose tally CSV files as a typed table")
     loose.add_argument("paths", nargs="+")

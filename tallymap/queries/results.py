@@ -1,18 +1,22 @@
 """The election results and the files published from them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.functions.ballots import COUNCIL
 from tallymap.operators import labels, results
+from tallymap.operators.corrections import apply_corrections, corrected_order
 from tallymap.operators.lines import in_municipality
 from tallymap.plans import election_results, map_site, national_results, results_map
 from tallymap.schemas import CANDIDATE
+from tallymap.session import run_together
 from tallymap.sinks import products
-from tallymap.sinks.site import Site
+from tallymap.sinks.site import Site, compare_manifests
 from tallymap.sources.tables import read_table, read_tables, table_path
+from tallymap.storage import files
 from tallymap.storage.scratch import scratch_folder
 from tallymap.storage.versions import Versions, publish
 
@@ -129,6 +133,25 @@ def republish_site_job(spark: SparkSession, data_dir: str, output: str | None =
     return editions[0].union(editions[1])
 
 
+def deploy_site_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Deploy the count and then the recount, across a stop and a restart, and list what became of each file."""
+    lines, feed, *others = read_tables(spark, data_dir, "votes", "vote_corrections", "candidates", "municipalities")
+    folder = output or files.mount(spark, scratch_folder(spark, "site"))
+
+    def deploy_count() -> DataFrame:
+        site = Site(spark, folder)
+        map_site.deploy(site, map_site.build_release(lines, *others))
+        return site.manifest()
+
+    build_recount = partial(map_site.build_release, apply_corrections(lines, feed), *others, order=corrected_order())
+    counted, recount = run_together(spark, [deploy_count, build_recount])
+    map_site.deploy(Site(spark, folder), recount, stop_after="records")
+    restarted = Site(spark, folder)
+    map_site.deploy(restarted, recount)
+    actions = compare_manifests(counted, restarted.manifest())
+    return actions.join(map_site.inventory(restarted).drop("located"), "path", "left")
+
+
 def address_suffix(spark: SparkSession, data_dir: str, municipality: str) -> str:
     """What follows a street address in the municipality; nothing if it is not listed."""
     listed = in_municipality(read_table(spark, data_dir, "municipalities"), municipality).first()

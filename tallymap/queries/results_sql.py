@@ -1,6 +1,7 @@
 """DuckDB statements of the queries in ``results``."""
 
 from tallymap.queries import shared_sql as sql
+from tallymap.sinks.products import RECORD_FIELDS, SUMMARY_FIELDS
 
 CANDIDATE_PLACE_RESULTS = f"WITH {sql.RESULTS} SELECT * FROM results"
 
@@ -97,3 +98,41 @@ SELECT edition, 'data_' || {_in_path("cd_municipio")} || '/' || name AS path, en
 FROM (SELECT 1 AS edition, * FROM first_vote UNION ALL SELECT 2, * FROM runoff
       UNION ALL SELECT 2, * FROM first_vote ANTI JOIN runoff USING (cd_municipio))
 """
+
+
+def _release(lines: str, order: str) -> str:
+    """Each product file's path, entries and votes, and a text that is equal for equal entries."""
+
+    def content(*fields: str) -> str:
+        return f"list_sort(list(json_array({', '.join(fields)})::VARCHAR))"
+
+    return f"""
+    WITH {sql.results(lines, "candidates", order)}
+    SELECT 'data_' || {_in_path("cd_municipio")} || '/' || name AS path, entries, votes, content
+    FROM (SELECT cd_municipio, 'candidates.csv' AS name, count(*) AS entries, sum(total_votes)::BIGINT AS votes,
+                 {content(*SUMMARY_FIELDS)} AS content
+          FROM summary GROUP BY cd_municipio
+          UNION ALL
+          SELECT cd_municipio, 'processed/votes_' || {_in_path("sq_candidato")} || '.json', count(*),
+                 sum(votes)::BIGINT, {content(*RECORD_FIELDS)}
+          FROM results GROUP BY cd_municipio, sq_candidato
+          UNION ALL
+          SELECT cd_municipio, 'processed/voting_locations.json', count(location_id), NULL,
+                 {content("location_id", "address", "name")}
+          FROM (SELECT DISTINCT cd_municipio FROM results) LEFT JOIN directory USING (cd_municipio)
+          GROUP BY cd_municipio)"""
+
+
+DEPLOY_SITE_JOB = f"""
+WITH latest AS (
+    SELECT * FROM vote_corrections WHERE {sql.known(sql.TALLY_KEY)}
+    QUALIFY row_number() OVER (PARTITION BY {sql.TALLY_KEY} ORDER BY issued_at DESC, change_id DESC) = 1),
+corrected AS (
+    SELECT * FROM votes ANTI JOIN latest USING ({sql.TALLY_KEY})
+    UNION ALL BY NAME SELECT * FROM latest WHERE op <> 'delete'),
+counted AS ({_release("votes", "line_no")}),
+recounted AS ({_release("corrected", "line_no NULLS LAST, change_id")})
+SELECT path, CASE WHEN a.content IS NULL THEN 'added' WHEN b.content IS NULL THEN 'withdrawn'
+                  WHEN a.content = b.content THEN 'kept' ELSE 'replaced' END AS action, b.entries, b.votes
+FROM counted a FULL JOIN recounted b USING (path)
+"""
