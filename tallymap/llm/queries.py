@@ -1,24 +1,28 @@
 """The corpus operators with their production parameters, as functions of a session and a data folder."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.llm import pieces
+from tallymap.llm.collocations import best_collocations, frequent_phrases, score_collocations
 from tallymap.llm.embedding_dedup import group_similar_vectors
 from tallymap.llm.frames import look_up
 from tallymap.llm.line_dedup import drop_repeated_lines
 from tallymap.llm.mixing import MixPlan, Source, plan_mix
 from tallymap.llm.piece_model import PieceModel
 from tallymap.llm.quality import BASE_RULES, apply_quality_rules
+from tallymap.llm.secret_scan import DETECTORS, EXAMPLE, LIVE, REUSED, scan_secrets
 from tallymap.llm.simhash import group_near_duplicates
 from tallymap.llm.substring_dedup import remove_repeated_substrings
 from tallymap.llm.text import word_count
 from tallymap.llm.token_counts import count_tokens
 from tallymap.llm.toxicity import ToxicityModel, fit_toxicity
 from tallymap.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
+from tallymap.llm.whitening import Whitening, fit_whitening
 from tallymap.sources.tables import table_path
 from tallymap.storage.scratch import stage_table
 
@@ -27,6 +31,8 @@ CONTEXT_TOKENS = 4096
 TOXIC_SCORE = 0.7
 REPEATED_LINES = {"min_chars": 20, "min_docs": 3, "keep": "last"}
 NEAR_DUPLICATES = {"shingle_words": 3, "max_distance": 2}
+# An embedding's entries are put on an integer grid: this many steps to the unit, around this offset.
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
 URL_RULES = (
     UrlRule(BLOCK, "net", "/"),
     UrlRule(ALLOW, "example.net", "/en/"),
@@ -109,6 +115,60 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 32 leading whitened coordinates on the integer grid, one per row, and how good the fit is.
+
+    ``deviation`` is the vector's exact squared distance from the mean, times the square of the count ``n``; null if
+    that passes 64 bits. Vectors with an entry that is null, not finite or beyond a 64-bit grid have no rows.
+    """
+    on_grid = F.transform("embedding", lambda entry: F.floor(entry.cast("double") * GRID_STEPS) + GRID_OFFSET)
+    fits_grid = F.forall("embedding", lambda entry: F.abs(entry) < 2.0**62 / GRID_STEPS)
+    vectors = read_corpus(spark, data_dir, "embeddings").where(fits_grid).select("vec_id", on_grid.alias("embedding"))
+    vectors = stage_table(vectors, "grid-vectors")
+    whitening = fit_whitening(vectors, max_components=32)
+    fitted = vectors.where(F.size("embedding") == whitening.dimension)
+    rows = whitening.transform(fitted).select("vec_id", "whitened", _deviation(fitted, whitening).alias("deviation"))
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(whitening.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(whitening.explained.tolist()).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(whitening.identity_error(fitted)).alias("identity_error"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words, of those that occur 30 times or more."""
+    phrases = frequent_phrases(read_corpus(spark, data_dir), min_count=30, max_words=4)
+    names = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    best = best_collocations(score_collocations(phrases, absorbing_percent=80), 2000).withColumnsRenamed(names)
+    return best.select(F.col("group").alias("lang"), F.col("rank").cast("long"), "phrase", *names.values(), "score")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, and how many of them look live or are widely copied examples."""
+
+    def count(condition: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("secrets", condition)).cast("long")
+
+    def count_of(kind: str) -> Column:
+        return count(lambda it: it["kind"] == kind).alias(f"n_{kind}")
+
+    def listed(secrets: Column | str) -> Column:
+        return F.array_join(F.transform(secrets, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    return scan_secrets(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *(count_of(detector.kind) for detector in DETECTORS if detector.base),
+        F.sha2(listed(F.filter("secrets", lambda it: it["base"])), 256).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+        count(lambda it: it["verdict"].isin(LIVE, REUSED)).alias("n_live"),
+        count(lambda it: it["verdict"] == EXAMPLE).alias("n_examples"),
+    )
+
+
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
@@ -127,6 +187,19 @@ def encode_corpus(docs: DataFrame) -> DataFrame:
     return pieces.encode(docs, PieceModel.read(TOKENIZER)).select("doc_id", "n_tokens", "round_trips", "ids")
 
 
+def _deviation(fitted: DataFrame, whitening: Whitening) -> Column:
+    """The sum of (n * x - S)² over the dimensions, where S is the exact total of x. No step overflows needlessly."""
+    entries = fitted.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum(F.col("col").cast("decimal(19,0)")))
+    means = [divmod(int(total), whitening.count) for _, total in sorted(entries.collect())]
+    means = F.from_json(F.lit(json.dumps(means)), "array<array<bigint>>")
+
+    def offset(entry: Column, mean: Column) -> Column:
+        return F.try_subtract(F.try_multiply(F.try_subtract(entry, mean[0]), F.lit(whitening.count)), mean[1])
+
+    offsets = F.zip_with("embedding", means, offset)
+    return F.aggregate(offsets, F.lit(0).cast("long"), lambda total, it: F.try_add(total, F.try_multiply(it, it)))
+
+
 def _alternating_weights(sources: Sequence[Source]) -> dict[Source, float]:
     return dict(zip(sources, cycle((5, 2, 1))))
 

@@ -63,3 +63,33 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), frequent AS (
+    SELECT lang, words[start:start + length - 1] AS gram, count(*) AS f
+    FROM (SELECT *, unnest(range(1, len(words) + 1)) AS start FROM pieces), range(1, 5) lengths(length)
+    WHERE start + length - 1 <= len(words) GROUP BY ALL HAVING f >= 30
+), weakest AS (
+    SELECT c.lang, c.gram, c.f AS a, head.f AS l, tail.f AS r,
+           (2000000 * c.f::HUGEINT // (head.f + tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(gram))) AS k FROM frequent) c
+    JOIN frequent head ON head.lang = c.lang AND head.gram = c.gram[:k]
+    JOIN frequent tail ON tail.lang = c.lang AND tail.gram = c.gram[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.gram ORDER BY score, k) = 1
+), inside AS (
+    SELECT lang, frequent.gram[start:stop] AS gram, max(f) AS longer
+    FROM frequent, range(1, 4) starts(start), range(2, 5) stops(stop)
+    WHERE start < stop AND stop <= len(frequent.gram) AND stop - start + 1 < len(frequent.gram) GROUP BY 1, 2
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, array_to_string(gram, ' ')) AS rank,
+       array_to_string(gram, ' ') AS phrase, a, l, r, n, score
+FROM weakest LEFT JOIN inside USING (lang, gram) JOIN totals USING (lang)
+WHERE 100 * coalesce(longer, 0) < 80 * a QUALIFY rank <= 2000
+"""

@@ -19,6 +19,9 @@ QUERIES = [
     queries.simhash_groups,
     queries.deduplicated_substrings,
     queries.token_counts,
+    queries.whitened_embeddings,
+    queries.phrase_collocations,
+    queries.secret_spans,
     corpus_pipeline.run,
 ]
 
