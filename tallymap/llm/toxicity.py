@@ -5,6 +5,7 @@ training features use a lexicon that has not seen it, and the calibration sees o
 that have not seen it. Scoring is a projection: the models' mean goes through the calibration.
 """
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -12,7 +13,7 @@ from functools import partial, reduce
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.llm.frames import free_name
@@ -23,23 +24,28 @@ from tallymap.storage.scratch import stage_table
 
 _LEXICON_FOLDS = 6
 _TREE_FOLDS = 3
+_LEAF_ROWS = 5
 # The calibration is flat in places. This much of the raw score keeps the order there.
 _RAW_SHARE = 1e-3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Without ``boosters``, the labels were too few to learn from and every score is the ``base_rate``."""
+    """Without ``boosters``, nothing could be learned from the labels, and no document is accused."""
 
-    base_rate: float
     lexicon: Lexicon | None = None
     boosters: Sequence[GBTClassificationModel] = ()
     calibration: IsotonicRegressionModel | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add the probability ``score`` that each whole ``text`` is toxic. A null text counts as empty."""
+        """Add the probability ``score`` that each whole ``text`` is toxic, and whether the model is ``fitted``.
+
+        If it is not, every score is 0. A null text counts as empty, and a text of any length is read whole. Equal
+        texts get equal scores, an empty table stays empty, and all other columns pass through.
+        """
+        docs = docs.withColumn("fitted", F.lit(bool(self.boosters)))
         if not self.boosters:
-            return docs.withColumn("score", F.lit(self.base_rate))
+            return docs.withColumn("score", F.lit(0.0))
         features = dense_features(docs, text_or_empty(), [self.lexicon], F.lit(0))
         packed = docs.select(F.struct("*").alias("row"), array_to_vector(features).alias("features"))
         scored = self.calibration.transform(_with_raw_score(packed, self.boosters))
@@ -56,16 +62,18 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 30_000,
-    max_terms: int = 20_000,
     n_trees: int = 20,
     depth: int = 3,
     seed: int = 0,
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` that ``labels`` mark by ``doc_id`` as ``toxic`` (1) or not (0).
 
-    At most ``max_examples`` labelled documents are used, chosen by a seeded hash, and the lexicon holds
-    at most ``max_terms``. Labels with a null id or value are ignored, equal texts count once, and where
-    their labels disagree the text is toxic. Only the text enters a score.
+    At most ``max_examples`` labelled documents are used, chosen by a seeded hash. Labels with a null id or
+    value are ignored, equal texts count once, and where their labels disagree the text is toxic. Only the text
+    enters a score.
+
+    Two texts of each class are enough. With fewer, or if the labels make every text look toxic, this warns and
+    returns a model that is not fitted.
     """
     chosen = (
         labels.where(F.col("toxic").isNotNull())
@@ -80,15 +88,16 @@ def fit_toxicity(
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("text")
         .agg(F.max("label").alias("label"))
-        .withColumn("fold", F.pmod(F.xxhash64(F.lit(seed), "text"), _LEXICON_FOLDS).cast("int")),
+        .withColumn("draw", F.xxhash64(F.lit(seed), "text")),
         "toxicity-examples",
     )
-    tree_fold = F.col("fold") % _TREE_FOLDS
-    base_rate, cells = examples.agg(F.avg("label"), F.count_distinct(tree_fold, "label")).first()
-    if cells < 2 * _TREE_FOLDS:
-        return ToxicityModel(base_rate or 0.0)
+    rarer = min(examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first())
+    if rarer < 2:
+        return _unfitted("the labels need two toxic and two clean texts at least")
+    examples, n_folds = _with_folds(examples), min(rarer, _TREE_FOLDS)
+    tree_fold = F.col("fold") % n_folds
 
-    *fold_lexicons, lexicon = learn_lexicons(examples, _LEXICON_FOLDS, max_terms)
+    *fold_lexicons, lexicon = learn_lexicons(examples, _LEXICON_FOLDS)
     features = dense_features(examples, F.col("text"), fold_lexicons, F.col("fold"))
     training = stage_table(examples.select("label", "fold", features.alias("features")), "toxicity-features")
     # The sample is bounded. In one sorted partition, it gives the same trees however the input is split.
@@ -96,13 +105,33 @@ def fit_toxicity(
     training = training.withColumn("features", array_to_vector("features"))
 
     def boost(fold: int) -> GBTClassificationModel:
-        trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, minInstancesPerNode=5, maxBins=64, seed=seed)
+        leaf_rows = min(_LEAF_ROWS, rarer // 2)
+        trees = GBTClassifier(maxIter=n_trees, maxDepth=depth, minInstancesPerNode=leaf_rows, maxBins=64, seed=seed)
         return trees.setCheckpointInterval(-1).fit(training.where(tree_fold != fold))
 
-    boosters = run_together(docs.sparkSession, [partial(boost, fold) for fold in range(_TREE_FOLDS)])
+    boosters = run_together(docs.sparkSession, [partial(boost, fold) for fold in range(n_folds)])
     unseen = [_with_raw_score(training.where(tree_fold == fold), [trees]) for fold, trees in enumerate(boosters)]
-    calibration = IsotonicRegression(featuresCol="raw").fit(reduce(DataFrame.union, unseen))
-    return ToxicityModel(base_rate, lexicon, boosters, calibration)
+    calibration = _calibrate(reduce(DataFrame.union, unseen))
+    if calibration.predictions[0] > 0.5:
+        return _unfitted("the labels do not show what a clean text looks like")
+    return ToxicityModel(lexicon, boosters, calibration)
+
+
+def _unfitted(reason: str) -> ToxicityModel:
+    warnings.warn(f"no toxicity model was fitted, so every document passes: {reason}", stacklevel=3)
+    return ToxicityModel()
+
+
+def _with_folds(examples: DataFrame) -> DataFrame:
+    """Deal each class out in turn, so that every fold has its share of the rarer one."""
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw")) - 1
+    # One short row for each example of the bounded sample.
+    folds = examples.select("label", "draw").distinct().withColumn("fold", turn % _LEXICON_FOLDS)
+    return examples.join(F.broadcast(folds), ["label", "draw"])
+
+
+def _calibrate(unseen: DataFrame) -> IsotonicRegressionModel:
+    return IsotonicRegression(featuresCol="raw").fit(unseen)
 
 
 def _with_raw_score(rows: DataFrame, boosters: Sequence[GBTClassificationModel]) -> DataFrame:

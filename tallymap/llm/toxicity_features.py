@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.llm.arrays import text_slices
-from tallymap.session import run_together
-from tallymap.storage.scratch import stage_table
 
 # Second-person pronouns of English, German, French, Spanish and Portuguese.
 SECOND_PERSON = """
@@ -53,10 +51,11 @@ class Lexicon:
     evidence: np.ndarray
 
 
-def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexicon]:
+def learn_lexicons(examples: DataFrame, folds: int) -> list[Lexicon]:
     """For each ``fold`` a lexicon learned from the other folds, and last one learned from all.
 
-    A term's evidence is the log-likelihood ratio of its own rate of toxic documents against the base rate.
+    A term's evidence is the log-likelihood ratio of its own rate of toxic documents against the base rate. Every
+    term with enough of it is kept; the size of the labelled sample bounds their number.
     """
     base = examples.agg(F.avg("label")).first()[0]
     partial = examples.mapInArrow(_count_terms, "term string, fold int, toxic bigint, docs bigint")
@@ -72,21 +71,17 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexi
         return (evidence >= bar[0]) & (rate >= base + bar[1] * (1 - base))
 
     tier = 2 * F.col("term").endswith(" ").cast("int") + (~reaches(_SURE)).cast("int")
-    candidates = stage_table(
+    terms = (
         partial.groupBy("term")
         .agg(*sums)
         .where(F.col("toxic")[folds] > 1)
         .select("term", F.posexplode(F.arrays_zip("toxic", "docs")).alias("fold", "counts"))
         .where(F.when(toxic > 1, reaches(_LIKELY)))
-        .select("fold", "term", tier.alias("tier"), evidence.alias("evidence")),
-        "lexicons",
+        .select("fold", "term", tier.alias("tier"), F.log1p(evidence).alias("evidence"))
+        .toArrow()
     )
-
-    def best_terms(fold: int) -> Lexicon:
-        best = candidates.where(F.col("fold") == fold).orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
-        return Lexicon(best["term"].combine_chunks(), best["tier"].to_numpy(), np.log1p(best["evidence"].to_numpy()))
-
-    return run_together(examples.sparkSession, [lambda fold=fold: best_terms(fold) for fold in range(folds + 1)])
+    by_fold = (terms.filter(pc.field("fold") == fold) for fold in range(folds + 1))
+    return [Lexicon(it["term"].combine_chunks(), it["tier"].to_numpy(), it["evidence"].to_numpy()) for it in by_fold]
 
 
 def dense_features(docs: DataFrame, text: Column, lexicons: Sequence[Lexicon], choice: Column) -> Column:

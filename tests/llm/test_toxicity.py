@@ -1,14 +1,18 @@
+import math
 import random
+import statistics
 import zlib
+from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+import regex
 from pyspark.sql import functions as F
 
-from tallymap.llm import queries
+from tallymap.llm import queries, toxicity, toxicity_features
 from tallymap.llm.toxicity import fit_toxicity
-from tallymap.llm.toxicity_features import FEATURES, dense_features
+from tallymap.llm.toxicity_features import FEATURES, LOOKALIKES, SECOND_PERSON, dense_features, learn_lexicons
 from tests.llm.support import ODD_TEXTS, assert_clashes_survive, documents, frame, prose, sample_rows, with_clashes
 from tests.support import sample_data
 
@@ -63,10 +67,83 @@ def test_odd_and_long_texts_get_a_score_from_all_their_words(spark, model):
     assert model.score(documents(spark, [])).count() == 0
 
 
-@pytest.mark.parametrize(("labels", "score"), [([], 0.0), ([(1, 0), (2, 0)], 0.0), ([(1, 1), (2, 0)], 0.5)])
-def test_too_few_labels_give_the_base_rate(spark, labels, score):
-    docs = documents(spark, [(1, "a"), (2, "b")])
-    assert {row.score for row in fit_toxicity(docs, frame(spark, labels, LABELS)).score(docs).collect()} == {score}
+@pytest.mark.parametrize("values", [[], [0, 0, 0], [1, 1, 1], [1, 0, 0], [1] * 40 + [0] * 2])
+def test_labels_that_teach_nothing_drop_no_document_and_say_so(spark, values):
+    docs = documents(spark, [(number, f"text {number}") for number in range(42)])
+    with pytest.warns(UserWarning, match="no toxicity model"):
+        unfitted = fit_toxicity(docs, frame(spark, enumerate(values), LABELS), n_trees=2)
+    assert {(row.score, row.fitted) for row in unfitted.score(docs).collect()} == {(0.0, False)}
+    assert unfitted.drop_toxic(docs, 0.7).count() == 42
+
+
+def test_two_toxic_labels_are_enough_to_train(spark):
+    rng = random.Random(8)
+    docs = documents(spark, [(n, prose(rng, 20).upper() if n % 10 == 0 else prose(rng, 20)) for n in range(40)])
+    model = fit_toxicity(docs, frame(spark, [(n, int(n % 10 == 0)) for n in range(12)], LABELS), n_trees=2)
+    assert all(row.fitted and (row.score >= 0.7) == (row.doc_id % 10 == 0) for row in model.score(docs).collect())
+
+
+def spellings(written: str) -> tuple[str, str, bool]:
+    """A word as the lexicon sees it, its stem, and whether it is disguised."""
+    word = written.lower().strip(toxicity_features._EDGE_PUNCTUATION)
+    if disguised := bool(regex.search(r"\p{L}[0-9@$!*._-]+\p{L}", word)):
+        word = regex.sub("[*._-]", "", word).translate(str.maketrans(LOOKALIKES))
+    return word, f"{word[:5]} ", disguised
+
+
+def varied_remark(rng: random.Random, toxic: bool) -> str:
+    extras = ["You", "your,", "GR0BN1K!", "z.o.n.k.o", "snorfled?!", "b2b", "«mild»"]
+    words = remark(rng, toxic).split() + rng.choices(extras, [2, 2, *[0.1 + toxic] * 4, 0.3 + 9 * toxic], k=3)
+    return " ".join(rng.sample(words, len(words)))
+
+
+def test_lexicons_and_all_features_equal_plain_python(spark):
+    rng = random.Random(9)
+    rows = [(varied_remark(rng, n % 5 == 0), int(n % 5 == 0), n % 2) for n in range(300)]
+    examples = spark.createDataFrame(rows, "text string, label int, fold int")
+    for fold, lexicon in enumerate(learn_lexicons(examples, 2)):
+        holders, wanted = defaultdict(list), {}
+        for text, label, _ in (row for row in rows if row[2] != fold):
+            for term in {term for word in text.split() for term in spellings(word)[:2]}:
+                holders[term].append(label)
+        for term, labels in holders.items():
+            rate = sum(labels) / len(labels)
+            evidence = sum(math.log(rate / 0.2 if label else (1 - rate) / 0.8) for label in labels)
+            if sum(labels) > 1 and evidence >= 4 and rate >= 0.2 + 0.4 * 0.8:
+                is_sure = evidence >= 10 and rate >= 0.2 + 0.8 * 0.8
+                wanted[term] = 2 * term.endswith(" ") + (not is_sure), round(math.log1p(evidence), 9)
+        assert dict(zip(lexicon.terms.to_pylist(), zip(lexicon.tiers, lexicon.evidence.round(9)))) == wanted
+    assert {tier for tier, _ in wanted.values()} == {0, 1, 2, 3}
+
+    for text, found in examples.select("text", dense_features(examples, F.col("text"), [lexicon], F.lit(0))).collect():
+        written = text.split()
+        words = list(map(spellings, written))
+        entries = [[wanted[term] for term in word[:2] if term in wanted] for word in words]
+        addresses = [word in SECOND_PERSON for word, _, _ in words]
+        hits = [sum(any(tier == own for own, _ in listed) for listed in entries) for tier in range(4)]
+        totals = [
+            sum(max(weight for _, weight in listed) for listed in entries if listed),
+            sum(addresses),
+            sum(any(addresses[max(at - 4, 0) : at + 5]) for at, listed in enumerate(entries) if listed),
+            sum(map(str.isupper, written)),
+            text.count("!") + text.count("?"),
+            sum(disguised for _, _, disguised in words),
+        ]
+        expected = [it for count in hits for it in (count, count / len(words))] + [it / len(words) for it in totals]
+        assert found == pytest.approx([*expected, sum(word[2] for word, listed in zip(words, entries) if listed)])
+
+
+def test_the_calibration_is_the_least_squares_monotone_fit(spark):
+    rng = random.Random(10)
+    points = [(raw / 20, int(rng.random() < raw / 20)) for raw in range(20) for _ in range(rng.randint(1, 6))]
+    calibration = toxicity._calibrate(spark.createDataFrame(points, "raw double, label int").repartition(3))
+    raws = sorted({raw for raw, _ in points})
+
+    def mean(low: float, high: float) -> float:
+        return statistics.mean(label for raw, label in points if low <= raw <= high)
+
+    wanted = [max(min(mean(low, high) for high in raws[at:]) for low in raws[: at + 1]) for at in range(len(raws))]
+    assert [calibration.predict(raw) for raw in raws] == pytest.approx(wanted)
 
 
 def test_the_query_is_accurate_on_labels_that_it_cannot_have_seen(spark, tmp_path):
