@@ -1,7 +1,9 @@
 """Minimum-cost routing of supplies to quotas, for the small graph that summarises a corpus."""
 
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Hashable, Mapping, Sequence
+from itertools import pairwise
+from operator import itemgetter
 
 
 def route(
@@ -18,36 +20,60 @@ def route(
     This is the successive-shortest-path method. Only a path's first arc has a cost, so the shortest
     augmenting path starts with the cheapest step from which an open quota can still be reached.
     """
-    room = dict(quotas)
-    inflow = defaultdict(lambda: defaultdict(int))
-    for _, supply, amount in sorted(steps, key=lambda step: step[0]):
-        while amount and (path := _augmenting_path(supply, outlets, inflow, room)):
-            rerouted = [(giver, outlet) for (_, outlet), (giver, _) in zip(path, path[1:])]
-            end = path[-1][1]
-            sent = min(amount, room[end], *(inflow[outlet][giver] for giver, outlet in rerouted))
-            for giver, outlet in path:
-                inflow[outlet][giver] += sent
-            for giver, outlet in rerouted:
-                inflow[outlet][giver] -= sent
-            room[end] -= sent
-            amount -= sent
-    return {(giver, outlet): sent for outlet, givers in inflow.items() for giver, sent in givers.items() if sent}
-
-
-def _augmenting_path(start, outlets, inflow, room) -> list[tuple] | None:
-    """Arcs from ``start`` to an open quota. Each later arc's supply gives way at the outlet before it."""
-    queue, seen_supplies, seen_outlets = deque([(start, [])]), {start}, set()
-    while queue:
-        supply, before = queue.popleft()
-        for outlet in outlets[supply]:
-            if outlet in seen_outlets:
-                continue
-            seen_outlets.add(outlet)
-            path = [*before, (supply, outlet)]
-            if room.get(outlet, 0) > 0:
-                return path
-            for giver, sent in inflow[outlet].items():
-                if sent and giver not in seen_supplies:
-                    seen_supplies.add(giver)
-                    queue.append((giver, path))
-    return None
+    network = _Network(outlets, quotas)
+    for _, supply, amount in sorted(steps, key=itemgetter(0)):
+        while amount and (path := network.augmenting_path(supply)):
+            amount -= network.send(path, amount)
+    return {arc: sent for arc, sent in network.flow.items() if sent}
+
+
+class _Network:
+    """The residual graph on the outlets alone, so that a search costs the same however many supplies there are.
+
+    There is an edge from one outlet to another if some supply that feeds the first could feed the second instead.
+    """
+
+    def __init__(self, outlets: Mapping[Hashable, Sequence[Hashable]], quotas: Mapping[Hashable, int]):
+        self.flow = Counter()
+        self._outlets, self._room = outlets, Counter(quotas)
+        self._movers = defaultdict(lambda: defaultdict(dict))
+        # The outlets from which no open quota can be reached. No later path changes that.
+        self._exhausted = set()
+
+    def augmenting_path(self, supply: Hashable) -> list[tuple] | None:
+        """Arcs from ``supply`` to an open quota. Each later arc's supply gives way at the outlet before it."""
+        paths = {outlet: [(supply, outlet)] for outlet in self._outlets[supply] if outlet not in self._exhausted}
+        if direct := next((path for outlet, path in paths.items() if self._room[outlet] > 0), None):
+            return direct
+        queue = deque(paths)
+        while queue:
+            full = queue.popleft()
+            for outlet, movers in self._movers[full].items():
+                if movers and outlet not in paths and outlet not in self._exhausted:
+                    paths[outlet] = [*paths[full], (next(reversed(movers)), outlet)]
+                    if self._room[outlet] > 0:
+                        return paths[outlet]
+                    queue.append(outlet)
+        self._exhausted.update(paths)
+        return None
+
+    def send(self, path: list[tuple], amount: int) -> int:
+        """Send as much of ``amount`` as the path takes, and return that."""
+        given_up = [(giver, outlet) for (_, outlet), (giver, _) in pairwise(path)]
+        _, end = path[-1]
+        sent = min(amount, self._room[end], *(self.flow[arc] for arc in given_up))
+        self._room[end] -= sent
+        for arcs, change in ((path, sent), (given_up, -sent)):
+            for supply, outlet in arcs:
+                self._change(supply, outlet, change)
+        return sent
+
+    def _change(self, supply: Hashable, outlet: Hashable, change: int) -> None:
+        was_feeding = self.flow[supply, outlet] > 0
+        self.flow[supply, outlet] += change
+        if not was_feeding:
+            for other in self._outlets[supply]:
+                self._movers[outlet][other][supply] = None
+        elif not self.flow[supply, outlet]:
+            for other in self._outlets[supply]:
+                del self._movers[outlet][other][supply]

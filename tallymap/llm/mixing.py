@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tallymap.llm.flow import route
 from tallymap.llm.frames import free_name, look_up, with_fields
 from tallymap.llm.text import let
+from tallymap.operators.joins import broadcast_if_small
 from tallymap.session import shuffle_partitions
 from tallymap.storage.scratch import stage_table
 
@@ -49,7 +50,7 @@ class MixPlan:
     def select(self, docs: DataFrame, sources: Column) -> DataFrame:
         """Add how many ``copies`` of each document the mix takes, and the source each is ``credited`` to."""
         plan = free_name(docs)
-        table = F.broadcast(docs.sparkSession.createDataFrame(list(self.stretches.items()), _STRETCHES))
+        table = broadcast_if_small(docs.sparkSession.createDataFrame(list(self.stretches.items()), _STRETCHES))
 
         def credits(stretch: Column) -> Column:
             def passes_before(cut: Column) -> Column:
@@ -75,7 +76,6 @@ def plan_mix(
     budget: float = 1.0,
     max_epochs: float = 2.0,
     seed: int = 0,
-    max_patterns: int = 100_000,
 ) -> MixPlan:
     """Plan a mix of ``budget`` times the corpus, using no document more than ``max_epochs`` times.
 
@@ -85,8 +85,9 @@ def plan_mix(
 
     Null is a source like any other, a null size is 0, and sources without a weight get nothing.
     Documents without sources are never taken. Rows of one pattern with the same ``doc_id``, null
-    included, are taken together. The plan has one row per pattern, and more than ``max_patterns`` are
-    an error.
+    included, are taken together. An empty table gives an empty plan, and other columns play no part.
+
+    The flow is solved in the submitting process, on one row per pattern however many documents there are.
     """
     sized = docs.select(
         _pattern(sources).alias("pattern"),
@@ -94,9 +95,7 @@ def plan_mix(
         _draw(seed).alias("draw"),
     )
     sized = stage_table(sized, "document-sizes")
-    totals = sized.groupBy("pattern").agg(F.sum("size"), F.count("*")).limit(max_patterns + 1).collect()
-    if len(totals) > max_patterns:
-        raise ValueError(f"the documents have more than {max_patterns} membership patterns")
+    totals = sized.groupBy("pattern").agg(F.sum("size"), F.count("*")).collect()
     totals.sort(key=lambda row: [_source_order(source) for source in row.pattern])
     supplies = {tuple(pattern): tokens for pattern, tokens, _ in totals}
 
@@ -179,14 +178,14 @@ def _find_cuts(
         bucketed.groupBy("pattern", "bucket")
         .agg(F.sum("size").alias("size"))
         .withColumn("before", running - F.col("size"))
-        .join(F.broadcast(wanted), "pattern")
+        .join(broadcast_if_small(wanted), "pattern")
         .where((F.col("remainder") - F.col("before")).between(0, F.col("size") - 1))
         .drop("size")
     )
     running = F.sum("size").over(Window.partitionBy("pattern", "remainder").orderBy("draw"))
     lies_before = 2 * (F.col("before") + running) - F.col("size") < 2 * F.col("remainder")
     found = (
-        bucketed.join(F.broadcast(holding), ["pattern", "bucket"])
+        bucketed.join(broadcast_if_small(stage_table(holding, "cut-buckets")), ["pattern", "bucket"])
         .groupBy("pattern", "remainder", "bucket", "before", "draw")
         .agg(F.sum("size").alias("size"))
         .withColumn("cut", F.when(lies_before, F.col("draw") + 1).otherwise(F.shiftleft("bucket", shift)))

@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 from itertools import product
 
@@ -54,8 +55,28 @@ def test_sources_that_compete_for_too_few_tokens_report_their_shortfall(spark):
     plan = plan_mix(docs, F.col("members"), F.col("tokens"), {"a": 1, "b": 1}, budget=2, max_epochs=1.5)
     assert (sum(plan.targets.values()), sum(plan.routed.values())) == (2000, 1500)
     assert Counter(rows_of(plan.select(docs, F.col("members")), "copies")) == {(1,): 50, (2,): 50}
-    with pytest.raises(ValueError):
-        plan_mix(docs, F.array(F.col("doc_id")), F.col("tokens"), {}, max_patterns=99)
+
+
+def test_every_overlap_of_fourteen_sources_is_routed_in_seconds_at_the_least_cost():
+    outlets = {pattern: [it for it in range(14) if pattern >> it & 1] for pattern in range(1, 2**14)}
+    steps = [(cost, pattern, 14) for pattern in outlets for cost in range(16)]
+    quotas = {source: len(outlets) * (21 if source % 2 else 3) for source in range(14)}
+    started = time.process_time()
+    flows = route(steps, outlets, quotas)
+    assert time.process_time() - started < 20
+    given, taken = Counter(), Counter()
+    for (pattern, source), amount in flows.items():
+        given[pattern] += amount
+        taken[source] += amount
+    # No flow of this size is cheaper than one that takes the twelve cheapest steps of every pattern.
+    assert taken == quotas and set(given.values()) == {12 * 14}
+
+
+def test_there_may_be_a_source_for_each_web_domain(spark):
+    docs = spark.range(400_000).selectExpr("id AS doc_id", "array(string(id % 200000)) AS members", "5L AS tokens")
+    plan = plan_mix(docs, F.col("members"), F.col("tokens"), lambda sources: dict.fromkeys(sources, 1), budget=1.5)
+    copies = plan.select(docs, F.col("members")).groupBy("members").agg(F.sum("copies").alias("copies"))
+    assert rows_of(copies.groupBy("copies").count()) == [(3, 200_000)]
 
 
 def test_odd_rows_and_other_columns(spark):
