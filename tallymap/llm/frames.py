@@ -1,11 +1,17 @@
 """Adding results to a caller's rows without disturbing their columns."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.session import shuffle_partitions
+from tallymap.storage.scratch import stage_table
 
 _MIN_SALTED_ROWS = 100
+_KEYS_PER_WORD = 4
+# What a row takes in the hash table of a join, beside its values.
+_JOIN_ROW_BYTES = 64
 
 
 def free_name(rows: DataFrame) -> str:
@@ -56,3 +62,28 @@ def look_up_salted(rows: DataFrame, key: Column, table: DataFrame, into: str, sp
     )
     matches = key.eqNullSafe(F.col(into)["key"]) & (F.pmod(F.xxhash64(spread_by), salts) == F.col(into)["salt"])
     return look_up(rows, F.xxhash64(key), hot, marker).join(copies, matches, "left").drop(marker)
+
+
+def look_up_few(rows: DataFrame, key: Column, table: DataFrame, into: str, max_bytes: int) -> DataFrame:
+    """``look_up`` for wide rows, of which only those that ``table`` lists should ever be shuffled.
+
+    The table is broadcast if it measures ``max_bytes`` at most. Otherwise a Bloom filter of its keys is, within the
+    same bound, and the rows that fail it go around the join. ``key`` must have the type of the table's.
+    """
+    table = stage_table(table, "looked-up")
+    count, size = table.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))) + _JOIN_ROW_BYTES)).first()
+    if (size or 0) <= max_bytes:
+        return look_up(rows, key, F.broadcast(table), into)
+
+    def word(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value), max(1, min(count // _KEYS_PER_WORD, max_bytes // _JOIN_ROW_BYTES)))
+
+    def bits(value: Column) -> Column:
+        one = F.lit(1).cast("long")
+        return reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, F.hash(value, F.lit(n))) for n in range(3)))
+
+    words = table.groupBy(word(F.col("key")).alias("word")).agg(F.bit_or(bits(F.col("key"))).alias("bits"))
+    probed = look_up(rows, word(key), F.broadcast(words.withColumnRenamed("word", "key")), into)
+    passes = F.col(into)["bits"].bitwiseAND(bits(key)).eqNullSafe(bits(key))
+    joined = look_up(probed.where(passes).drop(into), key, table, into)
+    return joined.union(probed.where(~passes).withColumn(into, F.lit(None)))

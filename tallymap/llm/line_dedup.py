@@ -5,6 +5,7 @@
 2. Lines whose bits are all in the twice-seen filter are suspects. Every repeat is among them.
 3. Only the suspects are shuffled, to count their documents by exact text and choose the one that
    keeps the line.
+4. The losses return to their documents. No text is shuffled if they are few, and otherwise only those that lose.
 
 The filters are register-blocked: all bits of a line lie in one 64-bit word.
 """
@@ -18,11 +19,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.llm.arrays import offsets, pack, run_starts, text_slices, unpack
-from tallymap.llm.frames import free_name, look_up, look_up_salted, with_fields
+from tallymap.llm.frames import free_name, look_up_few, look_up_salted, with_fields
 from tallymap.llm.text import ascii_lower, let, text_or_empty
 from tallymap.storage.scratch import stage_table
 
@@ -46,23 +47,24 @@ def drop_repeated_lines(
     ``min_chars`` code points or more, found in ``min_docs`` documents or more, loses its lines except
     in the document with the lowest (``first``) or highest (``last``) id.
 
-    A null or empty text is one empty line. An id names one document, so repeated rows count once and
-    get the same result. Rows without an id take no part and keep their text.
+    A null or empty text is one empty line, and a text of any length is read whole. An id names one
+    document, so rows that share it count once, and each loses only its own repeated lines. Rows without an
+    id take no part and keep their text. An empty table stays empty, and all other columns pass through.
 
-    The last three parameters change the cost only. The twice-seen filter is broadcast if it fits in
-    ``max_broadcast_bytes``; otherwise the lines' hashes are sent to its slices.
+    The last three parameters change the cost only. No broadcast exceeds ``max_broadcast_bytes``: if the
+    twice-seen filter would, the lines' hashes are sent to its slices.
     """
     if min_docs < 2 or keep not in ("first", "last"):
         raise ValueError("min_docs must be 2 or more, and keep must be 'first' or 'last'")
     doc_id = F.col("doc_id").cast("long")
     corpus = docs.select(doc_id, text_or_empty().alias("text")).where(doc_id.isNotNull())
     n_lines = corpus.agg(F.sum(F.size(F.split("text", "\n")))).first()[0] or 1
-    screen = _Screen(min_chars, math.ceil(n_lines * bits_per_line / 64 / slice_words), slice_words)
+    screen = _Screen(min_chars, math.ceil(n_lines * bits_per_line / 64 / slice_words), slice_words, max_broadcast_bytes)
     twice_seen = screen.twice_seen(corpus)
     probe = screen.probe_by_broadcast if screen.n_bytes <= max_broadcast_bytes else screen.probe_by_slice
     suspects = stage_table(probe(corpus, twice_seen), "suspect-lines")
     losses = _confirmed_losses(suspects, min_docs, F.min if keep == "first" else F.max)
-    return _without_lines(docs, losses)
+    return _without_lines(docs, losses, max_broadcast_bytes)
 
 
 def without_repeated_lines(docs: DataFrame, **options) -> DataFrame:
@@ -84,6 +86,7 @@ class _Screen:
     min_chars: int
     n_slices: int
     slice_words: int
+    max_broadcast_bytes: int
 
     @property
     def n_bytes(self) -> int:
@@ -134,18 +137,19 @@ class _Screen:
         wanted = (
             look_up_salted(lines, F.col("hash"), passed, "passed", F.col("doc_id"))
             .where(F.col("passed").isNotNull())
-            .groupBy("doc_id")
-            .agg(F.collect_set("positions").alias("wanted"))
+            .groupBy(F.col("doc_id").alias("key"))
+            .agg(F.collect_set("positions").alias("positions"))
         )
 
         def with_keys(all_lines):
             def keyed(positions):
-                key = ascii_lower(F.btrim(F.get(all_lines, positions[0]), F.lit(_WHITE_SPACE)))
-                return F.struct(key.alias("key"), positions.alias("positions"))
+                return F.struct(_key_at(all_lines, positions[0]).alias("key"), positions.alias("positions"))
 
-            return F.transform("wanted", keyed)
+            return F.transform("wanted.positions", keyed)
 
-        return corpus.join(wanted, "doc_id").select("doc_id", F.inline(let(F.split("text", "\n"), with_keys)))
+        texts = look_up_few(corpus, F.col("doc_id"), wanted, "wanted", self.max_broadcast_bytes)
+        keys = texts.where(F.isnotnull("wanted")).select("doc_id", F.inline(let(F.split("text", "\n"), with_keys)))
+        return keys.where(F.length("key") >= self.min_chars)
 
     def _keys(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         """Each document's distinct keys of sufficient length, with their ``positions`` and ``hash``."""
@@ -206,7 +210,7 @@ def _combine(word: np.ndarray, once: np.ndarray, twice: np.ndarray) -> tuple[np.
 
 
 def _confirmed_losses(suspects: DataFrame, min_docs: int, choose) -> DataFrame:
-    """The ``positions`` of the lines to drop, with the document's id as ``key``."""
+    """The ``lines`` to drop, each by its position and the digest of its key, with the document's id as ``key``."""
     repeats = (
         suspects.groupBy("key")
         .agg(F.count_distinct("doc_id").alias("n_rows"), choose("doc_id").alias("keeper"))
@@ -215,17 +219,22 @@ def _confirmed_losses(suspects: DataFrame, min_docs: int, choose) -> DataFrame:
     return (
         look_up_salted(suspects, F.col("key"), stage_table(repeats, "repeated-lines"), "repeat", F.col("doc_id"))
         .where(F.col("doc_id") != F.col("repeat.keeper"))
-        .select(F.col("doc_id").alias("key"), F.explode("positions").alias("position"))
+        .select(F.col("doc_id").alias("key"), F.xxhash64("key").alias("digest"), F.explode("positions").alias("at"))
         .groupBy("key")
-        .agg(F.collect_set("position").alias("positions"))
+        .agg(F.collect_set(F.struct("at", "digest")).alias("lines"))
     )
 
 
-def _without_lines(docs: DataFrame, losses: DataFrame) -> DataFrame:
+def _key_at(lines: Column, position: Column) -> Column:
+    return ascii_lower(F.btrim(F.get(lines, position), F.lit(_WHITE_SPACE)))
+
+
+def _without_lines(docs: DataFrame, losses: DataFrame, max_broadcast_bytes: int) -> DataFrame:
     loss = free_name(docs)
 
     def rebuilt(lines):
-        dropped = F.coalesce(F.col(loss)["positions"], F.array().cast("array<int>"))
+        own = F.filter(F.col(loss)["lines"], lambda line: F.xxhash64(_key_at(lines, line["at"])) == line["digest"])
+        dropped = F.coalesce(own["at"], F.array().cast("array<int>"))
         return let(
             F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped),
             lambda kept: F.struct(
@@ -235,5 +244,5 @@ def _without_lines(docs: DataFrame, losses: DataFrame) -> DataFrame:
             ),
         )
 
-    joined = look_up(docs, F.col("doc_id").cast("long"), losses, loss)
+    joined = look_up_few(docs, F.col("doc_id").cast("long"), losses, loss, max_broadcast_bytes)
     return with_fields(joined, let(F.split(text_or_empty(), "\n"), rebuilt)).drop(loss)
