@@ -4,21 +4,22 @@
 2. Each shard builds a graph (``vamana``), and a node's adjacency lists from all its shards are united.
 3. Each node searches its home cell, on the united lists and with the close neighbours that they reach
    in other cells. What it finds is verified in double precision.
-4. A sample of nodes is compared with all rows. If the search found too few of their links, it is
-   repeated with more overlap and a wider beam.
+4. A fixed share of the nodes is compared with all rows, in tiles. If the search found too few of their
+   links, it is repeated with more overlap and a wider beam.
 
 A task returns link counts and a spanning forest, never its pairs. A cell of several parts is searched
 part against part, so a huge group of near copies costs many tasks but no large one.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.llm.arrays import lowest_connected, offsets, unit_vectors
@@ -31,6 +32,7 @@ from tallymap.session import shuffle_partitions
 from tallymap.storage.scratch import stage_table
 
 _ATTEMPTS = 4
+_LINKS = "id bigint, links bigint, nodes bigint, parent bigint"
 
 
 @dataclass(frozen=True)
@@ -49,32 +51,42 @@ def group_similar_vectors(
     embeddings: DataFrame,
     threshold: float = 0.98,
     settings: GraphSettings = GraphSettings(),
-    audit_queries: int = 2000,
+    audit_every: Sequence[int] = (50, 10),
     min_recall: float = 0.95,
-) -> tuple[DataFrame, float]:
+    exact: bool = False,
+) -> tuple[DataFrame, float | None]:
     """Return ``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row, and the audited recall.
 
     Two rows link if their ``label`` is equal and not null, and the cosine of their ``embedding`` is at
-    least ``threshold``. No link is false, but some can be missed. The recall is measured by brute force
-    on up to ``audit_queries`` seeded vectors; it is an error if widening cannot lift it to ``min_recall``.
+    least ``threshold``. No link is false, but some can be missed, unless ``exact`` has all pairs compared.
+
+    The recall is measured by brute force on every row whose id is divisible by the first of ``audit_every``, or by
+    the next if those have no link to another vector. If none has, the recall is None. It is an error if widening
+    the search cannot lift a measured recall to ``min_recall``.
 
     A component's id is its lowest ``vec_id``, and that row is kept. Rows link with nothing if their id
     is null, or their vector is null, zero, or has a null or non-finite component. Vectors of different
-    lengths do not link. Repeated rows are separate vectors that link with each other.
+    lengths do not link. Repeated rows are separate vectors that link with each other. An empty table gives no
+    rows, and other columns play no part.
     """
     rows = stage_table(_keyed(embeddings), "vectors")
     distinct = rows.where(F.col("key").isNotNull()).groupBy("key")
-    distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("n_rows"), F.first("at").alias("at"))
+    audited = F.array(*(F.bool_or(F.col("vec_id") % step == 0) for step in audit_every)).alias("audited")
+    first_id, n_rows = F.min("vec_id").alias("first_id"), F.count("*").alias("n_rows")
+    distinct = distinct.agg(first_id, n_rows, F.first("at").alias("at"), audited)
     # Nodes are numbered because ``first_id`` is not unique if an input id has two vectors.
     distinct = stage_table(with_position(distinct, [], ["first_id", "key"], "id"), "distinct-vectors")
     nodes = distinct.select("at.cell", "id", "at.vector", F.col("n_rows").alias("weight"))
-    truth = _exact_links(nodes, threshold, audit_queries)
+    compare = partial(_in_tiles, distinct, settings.shard_rows)
+    if exact:
+        found, links = _summed(compare(F.lit(True), partial(_compare_tile, threshold=threshold), _LINKS))
+        return _per_row(rows, distinct, links, found), 1.0
 
+    truth = _true_links(compare, threshold, len(audit_every))
     for _ in range(_ATTEMPTS):
-        found = stage_table(_search(nodes, threshold, settings), "vector-links")
-        links = found.groupBy("id").agg(F.sum("links").alias("links"), F.sum("nodes").alias("nodes"))
-        recall = _recall(links, truth)
-        if recall >= min_recall:
+        found, links = _summed(_search(nodes, threshold, settings))
+        recall = None if truth is None else _recall(links, truth)
+        if recall is None or recall >= min_recall:
             return _per_row(rows, distinct, links, found), recall
         settings = replace(settings, overlap=2 * settings.overlap + 1, beam=2 * settings.beam)
     raise RuntimeError(f"the audited recall is {recall:.3f} after {_ATTEMPTS} attempts; raise the graph's degree")
@@ -137,22 +149,27 @@ def _search(nodes: DataFrame, threshold: float, settings: GraphSettings) -> Data
     queries = queries.toDF(*queries.columns).repartition(partitions, *tile)
 
     def search(asking: pa.Table, graph: pa.Table) -> pa.Table:
-        return _search_tile(asking, graph, threshold, floor, settings.beam)
+        graph = graph.sort_by("id")
+        return _count_links(asking, graph, _verified_blocks(asking, graph, threshold, floor, settings.beam))
 
     tiles = queries.groupBy(*tile).cogroup(graphs.groupBy(*tile))
-    return tiles.applyInArrow(search, "id bigint, links bigint, nodes bigint, parent bigint")
+    return tiles.applyInArrow(search, _LINKS)
+
+
+def _summed(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    found = stage_table(found, "vector-links")
+    return found, found.groupBy("id").agg(F.sum("links").alias("links"), F.sum("nodes").alias("nodes"))
 
 
-def _search_tile(asking: pa.Table, graph: pa.Table, threshold: float, floor: float, beam: int) -> pa.Table:
+def _count_links(asking: pa.Table, graph: pa.Table, blocks: Iterator[tuple]) -> pa.Table:
     """A pair is settled by the search of its lower id, and so is counted in one tile only."""
-    graph = graph.sort_by("id")
     query_ids, node_ids = asking["id"].to_numpy(), graph["id"].to_numpy()
     ids, place = np.unique(np.concatenate([query_ids, node_ids]), return_inverse=True)
     weight, links, nodes = np.zeros((3, len(ids)), np.int64)
     weight[place] = np.concatenate([asking["weight"].to_numpy(), graph["weight"].to_numpy()])
     root = np.arange(len(ids))
     if len(asking) and len(graph):
-        for query, node, linked in _verified_blocks(asking, graph, threshold, floor, beam):
+        for query, node, linked in blocks:
             rows, columns = place[query], place[len(query_ids) + node]
             for ends, others, block in ((rows, columns, linked), (columns, rows, linked.T)):
                 links[ends] += block @ weight[others]
@@ -187,23 +204,54 @@ def _connect(root: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np
     return root
 
 
-def _exact_links(nodes: DataFrame, threshold: float, count: int) -> DataFrame:
-    """For those of ``count`` seeded nodes that link at all, with how many ``true_nodes``."""
-    sample = nodes.orderBy(F.xxhash64("id", "cell")).limit(count).select("cell", "id", "vector").toArrow()
-    shared = nodes.sparkSession.sparkContext.broadcast(sample)
+def _in_tiles(distinct: DataFrame, block_rows: int, asks: Column, compare: Callable, schema: str) -> DataFrame:
+    """``compare`` each block of the nodes that ask with each block of all nodes of their cell."""
+    nodes = distinct.select("at.cell", "id", "at.vector", F.col("n_rows").alias("weight"), asks.alias("asks"))
+    sizes = nodes.groupBy(F.col("cell").alias("key"))
+    sizes = sizes.agg(F.count("*").alias("n_rows"), F.count_if("asks").alias("asking"))
+    sized = look_up_salted(nodes, F.col("cell"), stage_table(sizes, "cell-sizes"), "size", F.col("id"))
+    counts = {"block": F.col("size.n_rows"), "asking_block": F.col("size.asking")}
+    blocks = {name: F.ceil(count / block_rows) for name, count in counts.items()}
+
+    def dealt(rows: DataFrame, own: str, other: str):
+        tiled = rows.withColumn(own, F.pmod(F.xxhash64("id"), blocks[own]))
+        tiled = tiled.withColumn(other, F.explode(F.sequence(F.lit(0), blocks[other] - 1))).drop("size")
+        tiled = tiled.toDF(*tiled.columns).repartition(shuffle_partitions(rows.sparkSession), "cell", *blocks)
+        return tiled.groupBy("cell", *blocks)
+
+    asking, asked = sized.where("asks"), sized.where(F.col("size.asking") > 0)
+    tiles = dealt(asking, "asking_block", "block").cogroup(dealt(asked, "block", "asking_block"))
+    return tiles.applyInArrow(lambda left, right: compare(left, right), schema)
+
+
+def _exact_blocks(asking: pa.Table, rows: pa.Table, threshold: float, counts: Callable) -> Iterator[tuple]:
+    """Like ``_verified_blocks``, for all pairs whose two ids meet ``counts``."""
+    if len(asking) and len(rows):
+        queries, vectors = unit_vectors(asking["vector"]), unit_vectors(rows["vector"])
+        for query in np.array_split(np.arange(len(asking)), math.ceil(len(asking) / BATCH)):
+            counted = counts(asking["id"].to_numpy()[query, None], rows["id"].to_numpy())
+            yield query, np.arange(len(rows)), counted & (queries[query] @ vectors.T >= threshold)
+
+
+def _compare_tile(asking: pa.Table, rows: pa.Table, threshold: float) -> pa.Table:
+    return _count_links(asking, rows, _exact_blocks(asking, rows, threshold, np.less))
+
+
+def _true_links(compare: Callable, threshold: float, n_audits: int) -> DataFrame | None:
+    """For the nodes of the first audit that finds any link, with how many ``true_nodes`` they link."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for cell in set(pc.unique(batch["cell"]).to_pylist()) & set(shared.value["cell"].to_pylist()):
-                asked, rows = (table.filter(pc.equal(table["cell"], cell)) for table in (shared.value, batch))
-                vectors = unit_vectors(rows["vector"])
-                for block in asked.to_batches(BATCH):
-                    linked = unit_vectors(block["vector"]) @ vectors.T >= threshold
-                    linked &= block["id"].to_numpy()[:, None] != rows["id"].to_numpy()
-                    yield pa.record_batch({"id": block["id"], "nodes": linked.sum(axis=1)}).filter(linked.any(axis=1))
+    def count(asking: pa.Table, rows: pa.Table) -> pa.Table:
+        nodes = np.zeros(len(asking), np.int64)
+        for query, _, linked in _exact_blocks(asking, rows, threshold, np.not_equal):
+            nodes[query] = linked.sum(axis=1)
+        return pa.table({"id": asking["id"], "nodes": nodes}).filter(nodes > 0)
 
-    counts = nodes.mapInArrow(compare, "id bigint, nodes bigint").groupBy("id")
-    return stage_table(counts.agg(F.sum("nodes").alias("true_nodes")), "audit")
+    for audit in range(n_audits):
+        counts = compare(F.col("audited")[audit], count, "id bigint, nodes bigint").groupBy("id")
+        truth = stage_table(counts.agg(F.sum("nodes").alias("true_nodes")), "audit")
+        if not truth.isEmpty():
+            return truth
+    return None
 
 
 def _recall(links: DataFrame, truth: DataFrame) -> float:

@@ -23,6 +23,7 @@ from tallymap.llm.token_counts import count_tokens
 from tallymap.llm.toxicity import ToxicityModel, fit_toxicity
 from tallymap.llm.url_filter import ALLOW, BLOCK, UrlRule, filter_urls
 from tallymap.llm.whitening import Whitening, fit_whitening
+from tallymap.operators.joins import broadcast_if_small
 from tallymap.sources.tables import table_path
 from tallymap.storage.scratch import stage_table
 
@@ -61,7 +62,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = stage_table(sized, "word-counts")
     plan = production_mix(sized, F.col("size"))
     sources = [(source, size, plan.targets[source]) for source, size in plan.sizes.items()]
-    sources = F.broadcast(spark.createDataFrame(sources, "key string, source_size bigint, target double"))
+    sources = broadcast_if_small(spark.createDataFrame(sources, "key string, source_size bigint, target double"))
     selected = look_up(plan.select(sized, F.array("source")), F.col("source"), sources, "quota")
     taken = F.col("copies") * F.col("size")
     return selected.select("doc_id", "size", "quota.source_size", "quota.target", taken.alias("taken"), "copies")
@@ -72,7 +73,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus(spark, data_dir)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int")
     scored = toxicity_model(docs, data_dir).score(docs.select("doc_id", "text"))
-    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted.alias("predicted"), "fitted")
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's number of near duplicates with the same label, its group, and the audited recall."""
     groups, recall = group_similar_vectors(read_corpus(spark, data_dir, "embeddings"), threshold=0.98)
-    return groups.withColumn("audited_recall", F.lit(recall))
+    return groups.withColumn("audited_recall", F.lit(recall).cast("double"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -111,8 +112,21 @@ def test_a_failed_audit_widens_the_search_and_finally_raises(spark, monkeypatch)
 
     monkeypatch.setattr(embedding_dedup, "_search", blind_search)
     with pytest.raises(RuntimeError, match="recall is 0.000"):
-        group_similar_vectors(frame(spark, [(1, [1, 0], 0), (2, [1, 0.01], 0)], COLUMNS))
+        group_similar_vectors(frame(spark, [(10, [1, 0], 0), (2, [1, 0.01], 0), (50, [0, 1], 0)], COLUMNS))
     assert beams == [24, 48, 96, 192]
+    _, recall = group_similar_vectors(frame(spark, [(1, [1, 0], 0), (2, [1, 0.01], 0), (50, [0, 1], 0)], COLUMNS))
+    assert recall is None
+
+
+def test_the_exact_mode_and_the_audit_equal_brute_force_in_small_tiles(spark, monkeypatch):
+    rows, tiles = clustered_rows(), []
+    exact, in_tiles = brute_force(rows), embedding_dedup._in_tiles
+    monkeypatch.setattr(embedding_dedup, "_in_tiles", lambda *given: tiles.append(given[0]) or in_tiles(*given))
+    groups, _ = group_similar_vectors(frame(spark, rows, COLUMNS), settings=GraphSettings(shard_rows=200), exact=True)
+    assert {row.vec_id: (row.n_links, row.component_id) for row in groups.collect()} == exact
+    truth = embedding_dedup._true_links(partial(in_tiles, tiles[0], 20), 0.98, 1).join(tiles[0], "id")
+    audited = [(vec_id, links) for vec_id, (links, _) in exact.items() if vec_id % 50 == 0 and links]
+    assert_rows(rows_of(truth, "first_id", "true_nodes"), audited)
 
 
 def test_odd_rows(spark):
