@@ -4,11 +4,16 @@ Accepted and rejected URLs each get a variable-order Markov model with Witten-Be
 folded into one table of weights: the log-likelihood difference of a URL is the sum of the weights of
 its short substrings. That table grows with the corpus. The substrings that are asked for most often
 are broadcast and the rest are joined by a shuffle, all in built-in functions.
+
+Verdicts that come from rules are a function of the parts of a URL that the rules read. A model that saw those
+parts would only learn the rules again, and stretch a rule for one folder over its whole site. So they are
+hidden from it, and it may block nothing unless it tells the verdicts apart on hosts that it has not seen.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +29,8 @@ _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _START, _END = "\x02", "\x03"
 _CALIBRATION_FOLDS = 5
 _MIN_VARIANCE = 1e-6
+# How many standard errors must lie between the mean scores of the two verdicts for a model to have skill.
+_MIN_SEPARATION = 3
 
 
 @dataclass(frozen=True)
@@ -41,17 +48,21 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Substring ``weights`` in favour of blocking, and the line that turns their mean into log odds."""
+    """Substring ``weights`` in favour of blocking, and the line that turns their mean into log odds.
+
+    The ``slope`` is zero if the model has shown no skill. It reads each URL through its ``view``.
+    """
 
     weights: DataFrame
     order: int
     slope: float
     intercept: float
     max_broadcast: int
+    view: Callable[[Column], Column]
 
     def score(self, pages: DataFrame) -> DataFrame:
         """Add each ``url``'s log-likelihood ``ratio`` per character, and its ``block_probability``."""
-        url, found = text_or_empty("url"), free_name(pages)
+        url, found = self.view(text_or_empty("url")), free_name(pages)
         distinct = pages.groupBy(url.alias("url")).agg(F.count("*").alias("n_rows"))
         ratios = stage_table(_ratios(distinct, self.weights, self.order, self.max_broadcast), "url-ratios")
         ratio = F.col(found)["ratio"]
@@ -63,14 +74,28 @@ class UrlModel:
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule], threshold: float = 0.5, **model_options) -> DataFrame:
     """Add the columns of ``apply_url_rules`` and ``UrlModel.score``, with a ``verdict`` for every page.
 
-    The model learns from all URLs that a rule decides, and blocks those of the rest whose probability
-    exceeds ``threshold``. Pages need a ``page_id``, which only spreads hot URLs over tasks. A null
-    ``url`` is judged as the empty one, and equal URLs get equal verdicts.
+    The model learns from all URLs that a rule decides, seen ``without_ruled_parts``. If it has skill, it blocks
+    those of the rest whose probability exceeds ``threshold``. Pages need a ``page_id``, which only spreads hot
+    URLs over tasks. A null ``url`` is judged as the empty one, one of any length is read whole, and equal URLs get
+    equal verdicts. An empty table stays empty, and all other columns pass through.
     """
     ruled = apply_url_rules(pages, rules)
-    scored = fit_url_model(ruled, **model_options).score(ruled)
-    learned = F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW)
-    return scored.withColumn("verdict", F.coalesce("verdict", learned))
+    model = fit_url_model(ruled, **{"view": partial(without_ruled_parts, rules=rules), **model_options})
+    learned = F.when((F.col("block_probability") > threshold) & (model.slope > 0), BLOCK).otherwise(ALLOW)
+    return model.score(ruled).withColumn("verdict", F.coalesce("verdict", learned))
+
+
+def without_ruled_parts(url: Column, rules: Sequence[UrlRule]) -> Column:
+    """The URL less as many last labels of its host, and first folders of its path, as any rule reads.
+
+    Every URL loses the same, or what is left would tell which rule fits.
+    """
+    labels = max((rule.host.count(".") + 1 for rule in rules), default=0)
+    folders = max((rule.path.rstrip("/").count("/") for rule in rules), default=0)
+    scheme, host, rest = (F.regexp_extract(url, r"(?s)\A(.*?://)([^/?#]*)(.*)", group) for group in (1, 2, 3))
+    subdomain = F.left(host, F.length(host) - F.length(F.substring_index(host, ".", -labels)))
+    hidden = F.concat(scheme, subdomain, F.regexp_replace(rest, rf"\A(?:/[^/?#]*+){{0,{folders}}}", ""))
+    return F.when(url.contains("://"), hidden).otherwise(url)
 
 
 def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -97,41 +122,57 @@ def apply_url_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return with_fields(pages, let(F.struct(host.alias("host"), path.alias("path")), decided))
 
 
-def fit_url_model(judged: DataFrame, order: int = 4, min_count: int = 2, max_broadcast: int = 200_000) -> UrlModel:
-    """Learn from each distinct ``url`` with a ``verdict``; one with both verdicts counts as blocked.
+def fit_url_model(
+    judged: DataFrame,
+    order: int = 4,
+    min_count: int = 2,
+    max_broadcast: int = 200_000,
+    view: Callable[[Column], Column] = lambda url: url,
+) -> UrlModel:
+    """Learn from the ``view`` of each distinct ``url`` with a ``verdict``; one with both verdicts counts as blocked.
 
     Contexts have up to ``order`` characters. The order varies because substrings seen fewer than
     ``min_count`` times leave their mass to shorter contexts; all others are kept, however many. The
-    calibration is fitted on a fifth of the URLs, scored by a model of the rest; the final model counts
-    them all. Without examples of both verdicts, the probability is the smoothed share of blocked URLs.
+    calibration is fitted on a fifth of the hosts, one for each verdict at least, scored by a model of the
+    rest; the final model counts them all. Without skill, the probability is the smoothed share of blocked URLs.
 
     A broadcast holds at most ``max_broadcast`` substrings. That changes the cost only.
     """
+    draw = F.xxhash64(ascii_lower(F.regexp_extract("url", _HOST_AND_PATH, 1)))
     examples = stage_table(
         judged.where(F.col("verdict").isNotNull())
         .groupBy(text_or_empty("url").alias("url"))
         .agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocked"))
-        .withColumn("held_out", F.pmod(F.xxhash64("url"), _CALIBRATION_FOLDS) == 0),
+        .select(F.xxhash64("url").alias("example"), draw.alias("draw"), view(F.col("url")).alias("url"), "blocked"),
         "url-examples",
     )
+    verdicts = examples.groupBy("blocked").agg(F.count("*"), F.min("draw")).collect()
+    held_out = (F.col("draw") % _CALIBRATION_FOLDS == 0) | F.col("draw").isin([lowest for _, _, lowest in verdicts])
+    examples = examples.withColumn("held_out", held_out).drop("draw")
     counts = stage_table(_gram_counts(examples, order), "url-grams")
     trial_weights = _weights(counts.where(~F.col("held_out")), order, min_count)
     trial = _ratios(examples.where("held_out"), trial_weights, order, max_broadcast)
-    sizes = dict(examples.groupBy("blocked").count().collect())
+    sizes = {blocked: count for blocked, count, _ in verdicts}
     prior = math.log((sizes.get(True, 0) + 1) / (sizes.get(False, 0) + 1))
     slope, midpoint = _calibration(trial)
-    return UrlModel(_weights(counts, order, min_count), order, slope, prior - slope * midpoint, max_broadcast)
+    return UrlModel(_weights(counts, order, min_count), order, slope, prior - slope * midpoint, max_broadcast, view)
 
 
 def _calibration(trial: DataFrame) -> tuple[float, float]:
-    """The slope and the zero of the log ratio of two normal score distributions with a pooled variance."""
+    """The slope and the zero of the log ratio of two normal score distributions with a pooled variance.
+
+    Both are 0 if the distributions could be one.
+    """
     moments = trial.groupBy("blocked").agg(F.count("*"), F.avg("ratio"), F.var_pop("ratio"))
     moments = sorted(moments.collect())
     if len(moments) < 2:
         return 0.0, 0.0
     (_, n_allowed, allowed, allowed_variance), (_, n_blocked, blocked, blocked_variance) = moments
     variance = (n_allowed * allowed_variance + n_blocked * blocked_variance) / (n_allowed + n_blocked)
-    return max(blocked - allowed, 0.0) / max(variance, _MIN_VARIANCE), (allowed + blocked) / 2
+    variance = max(variance, _MIN_VARIANCE)
+    if blocked - allowed < _MIN_SEPARATION * math.sqrt(variance / n_allowed + variance / n_blocked):
+        return 0.0, 0.0
+    return (blocked - allowed) / variance, (allowed + blocked) / 2
 
 
 def _windows(order: int) -> Column:
@@ -215,7 +256,7 @@ def _ratios(urls: DataFrame, weights: DataFrame, order: int, max_broadcast: int)
     kept = [*urls.drop("url").columns, "key"]
     windows = (
         urls.withColumns({"key": _digest(F.col("url")), "events": F.length("url") + 1})
-        .repartition(shuffle_partitions(urls.sparkSession), "key")
+        .repartition(shuffle_partitions(urls.sparkSession), *kept)
         .select(*kept, "events", _windows(order).alias("window"))
     )
     totals = _add_up(windows, "window", weigh_windows, max_broadcast)

@@ -1,14 +1,15 @@
 import math
 import random
 from collections import Counter
+from statistics import NormalDist, mean
 
 import pyarrow as pa
 import pytest
 
-from tallymap.llm import queries
+from tallymap.llm import queries, url_filter
 from tallymap.llm.url_filter import ALLOW, BLOCK, UrlRule, apply_url_rules, filter_urls, fit_url_model
 from tests.llm.support import assert_clashes_survive, frame, plan_of, with_clashes
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, rows_of, sample_data
 
 PAGES = {"page_id": pa.int64(), "url": pa.string()}
 
@@ -93,3 +94,23 @@ def test_the_model_carries_the_rules_over_to_unlisted_hosts(spark):
 def test_without_examples_everything_is_allowed(spark):
     judged = filter_urls(frame(spark, [(1, "https://a.test/"), (2, None)], PAGES), [])
     assert rows_of(judged, "verdict", "block_probability") == [(ALLOW, 0.5)] * 2
+
+
+def test_the_calibration_is_the_log_ratio_of_two_normal_densities(spark):
+    rng = random.Random(15)
+    scores = {True: [rng.gauss(1, 2) for _ in range(300)], False: [rng.gauss(-1, 2) for _ in range(500)]}
+    trial = spark.createDataFrame([(key, it) for key in scores for it in scores[key]], "blocked boolean, ratio double")
+    slope, midpoint = url_filter._calibration(trial)
+    centres = {key: mean(own) for key, own in scores.items()}
+    spread = math.sqrt(mean((it - centres[key]) ** 2 for key in scores for it in scores[key]))
+    for ratio in (-3, 0, 2.5):
+        blocked, allowed = (NormalDist(centre, spread).pdf(ratio) for centre in centres.values())
+        assert slope * (ratio - midpoint) == pytest.approx(math.log(blocked / allowed))
+    assert url_filter._calibration(trial.selectExpr("hash(ratio) > 0 AS blocked", "ratio")) == (0, 0)
+
+
+def test_a_rule_for_one_folder_does_not_become_a_ban_on_its_site(spark):
+    rows = queries.url_verdicts(spark, sample_data("sf0.1")).collect()
+    site = Counter((row.path.startswith("/de/"), row.verdict) for row in rows if row.host.endswith(".example.com"))
+    assert site[True, BLOCK] > 50 and site[True, ALLOW] == 0
+    assert site[False, BLOCK] <= 0.05 * site[False, ALLOW]
