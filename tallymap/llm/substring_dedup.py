@@ -13,12 +13,19 @@ that those with a common prefix of the wanted length meet:
    common prefix, it flags all but those of the earliest document.
 5. The flags return to the blocks, one bit per suffix, and the bytes are cut.
 
+No task writes to, or hears from, more than a fixed number of others. Where there are more shards than that, messages
+pass through relays, which fold equal anchors and passages on the way out and unfold the answers on the way back. So
+the messages grow with the corpus, and a passage that every block holds swells no shard.
+
 Hashes only route. Every removal rests on a comparison of bytes.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +48,7 @@ def remove_repeated_substrings(
     block_bytes: int = 4 << 20,
     bucket_suffixes: int = 1 << 16,
     crowded_anchor: int = 20_000,
+    fan_out: int = 2048,
 ) -> DataFrame:
     """Return ``doc_id``, ``n_bytes``, the maximal ``removed`` byte ranges and the ``kept`` bytes of each row.
 
@@ -48,15 +56,16 @@ def remove_repeated_substrings(
     in a document with a smaller integer ``doc_id``. Strings are judged on the input and never cross
     documents. A cut may fall inside a character, which is why ``kept`` is binary.
 
-    A null text counts as empty. Rows with the same id remove nothing from each other. Rows without an
-    id take no part and keep their text. The other parameters bound a task's memory and change no result.
+    A null text counts as empty, and one of any length is searched whole. Rows with the same id remove nothing
+    from each other. Rows without an id take no part and keep their text. An empty table gives no rows, and other
+    columns play no part. The other parameters bound a task's work and change no result.
     """
-    if min_bytes < 8:
-        raise ValueError("min_bytes must be 8 or more")
+    if min_bytes < 8 or fan_out < 2:
+        raise ValueError("min_bytes must be 8 or more, and fan_out 2 or more")
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().cast("binary").alias("text"))
     # Even an empty row takes some memory.
     total = texts.agg(F.sum(F.length("text") + 32)).first()[0] or 1
-    steps = _Steps(min_bytes, math.ceil(total / block_bytes), bucket_suffixes, crowded_anchor)
+    steps = _Steps(min_bytes, *_routing(math.ceil(total / block_bytes), fan_out), bucket_suffixes, crowded_anchor)
     partitions = shuffle_partitions(docs.sparkSession)
 
     def per(key: str, step: Callable, *inputs: DataFrame, schema: str) -> DataFrame:
@@ -65,15 +74,63 @@ def remove_repeated_substrings(
             return first.cogroup(*second).applyInArrow(lambda left, right: step(left, right), schema)
         return first.applyInArrow(lambda rows: step(rows), schema)
 
-    # Spark recognises the three uses of the blocks as one shuffle, and runs it once.
+    def round_trip(letters: DataFrame, relay: Callable, answer: Callable, unfold: Callable, reply: str) -> DataFrame:
+        hops = [letters]
+        for hop in range(1, len(steps.spans)):
+            hops.append(per("shard", partial(relay, hop=hop), hops[-1], schema=letters.schema))
+        replies = per("shard", answer, hops.pop(), schema=reply)
+        while hops:
+            # Here a relay's number stands in ``block``, as the sender of what is answered.
+            addressed = replies.withColumnsRenamed({"shard": "answerer"}).withColumnsRenamed({"block": "shard"})
+            replies = per("shard", partial(unfold, hop=len(hops)), hops.pop(), addressed, schema=reply)
+        return replies
+
+    # Spark recognises the repeated uses of the blocks, and of each hop's letters, as one shuffle, and runs it once.
     blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), steps.n_shards))
     anchors = per("block", steps.list_anchors, blocks, schema=_message("hashes", "weights"))
-    census = per("shard", steps.take_census, anchors, schema=_message("hashes", "crowded"))
-    passages = per("block", steps.send_passages, blocks, census, schema=_message("text", "windows", "ids"))
-    flags = per("shard", steps.flag_repeats, passages, schema=_message("flags"))
+    verdicts = _message("hashes", "crowded")
+    census = round_trip(anchors, steps.relay_anchors, steps.take_census, steps.unfold_census, verdicts)
+    passages = per("block", steps.send_passages, blocks, census, schema=_message("text", "windows", "ids", "shards"))
+    flags = round_trip(passages, steps.relay_passages, steps.flag_repeats, steps.unfold_flags, _message("flags"))
     return per("block", steps.cut_repeats, blocks, census.unionByName(flags, allowMissingColumns=True), schema=_RESULT)
 
 
+def _routing(n_blocks: int, fan_out: int) -> tuple[int, list[int]]:
+    """The number of shards, and for each hop how many neighbouring shards share their relays."""
+    hops = next(hops for hops in count(1) if fan_out**hops >= n_blocks)
+    ways = next(ways for ways in count(1) if ways**hops >= n_blocks)
+    return ways**hops, [ways**left for left in reversed(range(hops))]
+
+
+class _Passages(NamedTuple):
+    """Passages inside ``text``, and the first equal one of each as its ``stand_in``."""
+
+    text: np.ndarray
+    starts: np.ndarray
+    windows: np.ndarray
+    ids: np.ndarray
+    shards: np.ndarray
+    stand_in: np.ndarray
+
+    def sent(self) -> np.ndarray:
+        """The stand-ins, in the order in which they are sent."""
+        own = np.flatnonzero(self.stand_in == np.arange(len(self.ids)))
+        return own[np.argsort(self.shards[own], kind="stable")]
+
+    def earliest(self) -> np.ndarray:
+        """For each stand-in, the lowest id of the passages that it stands for."""
+        lowest = self.ids.copy()
+        np.minimum.at(lowest, self.stand_in, self.ids)
+        return lowest
+
+    def repeated(self, answers: pa.ChunkedArray) -> np.ndarray:
+        """A flag for every window, from the flags of those that were sent."""
+        first_flag, sent = np.zeros(len(self.ids), np.int64), self.sent()
+        first_flag[sent] = offsets(self.windows[sent])[:-1]
+        answered = unpack(answers, bool)[0][ranges(first_flag[self.stand_in], self.windows)]
+        return answered | np.repeat(self.ids > self.earliest()[self.stand_in], self.windows)
+
+
 class _Block:
     """A block's texts end to end, in an order that does not depend on how they arrived."""
 
@@ -91,10 +148,11 @@ class _Block:
 
 @dataclass(frozen=True)
 class _Steps:
-    """The work of each step on one block or shard. Messages are one row per block and shard."""
+    """The work of each step. A letter is one row from a ``block`` to a ``shard``; either may be a relay."""
 
     min_bytes: int
     n_shards: int
+    spans: list[int]
     bucket_suffixes: int
     crowded_anchor: int
 
@@ -104,34 +162,28 @@ class _Steps:
         order = np.argsort(names)
         names, ids = names[order], block.ids[block.row_at(block.runs.start)][order]
         first = np.flatnonzero(run_starts(names))
-        # The weight is the number of runs, doubled, plus one if they lie in several documents.
         several = np.minimum.reduceat(ids, first) != np.maximum.reduceat(ids, first)
-        weights = (2 * np.diff(first, append=len(names)) + several).astype(np.uint32)
-        shards, bounds = _by_shard(names[first] >> 32)
-        hashes = pack(names[first].astype(np.uint32), bounds)
-        return _letters(docs["block"], shards, hashes=hashes, weights=pack(weights, bounds))
+        return self._anchor_letters(docs["block"], names[first], np.diff(first, append=len(names)), several, hop=0)
+
+    def relay_anchors(self, letters: pa.Table, hop: int) -> pa.Table:
+        names, anchor = np.unique(self._names(letters, hop - 1)[0], return_inverse=True)
+        return self._anchor_letters(letters["shard"], names, *_totals(letters, anchor), hop)
 
     def take_census(self, letters: pa.Table) -> pa.Table:
-        (hashes, bounds), (weights, _) = (unpack(letters[name], np.uint32) for name in ("hashes", "weights"))
+        hashes, bounds = unpack(letters["hashes"], np.uint32)
         anchor = np.unique(hashes, return_inverse=True)[1]
-        shared = (np.bincount(anchor, 1 + (weights & 1)) > 1)[anchor]
-        crowded = (np.bincount(anchor, weights >> 1) > self.crowded_anchor)[anchor]
-        bounds = offsets(shared)[bounds]
-        answers = {"hashes": pack(hashes[shared], bounds), "crowded": pack(crowded[shared], bounds)}
-        return _replies(letters, **answers).filter(np.diff(bounds) > 0)
+        runs, several = _totals(letters, anchor)
+        return _census_replies(letters, hashes, bounds, several[anchor], (runs > self.crowded_anchor)[anchor])
+
+    def unfold_census(self, letters: pa.Table, replies: pa.Table, hop: int) -> pa.Table:
+        names, bounds = self._names(letters, hop - 1)
+        return _census_replies(letters, names, bounds, *self._verdicts(names, replies, hop, "answerer"))
 
     def send_passages(self, docs: pa.Table, census: pa.Table) -> pa.Table:
-        block = _Block(docs, self.min_bytes)
-        runs, ids, _, sent = self._passages(block, census)
-        runs, lengths = runs.take(sent), runs.windows[sent] + self.min_bytes - 1
-        shards, bounds = _by_shard(self._shard(runs))
-        return _letters(
-            docs["block"],
-            shards,
-            text=pack(gather_spans(block.text, runs.start, lengths), offsets(lengths)[bounds]),
-            windows=pack(runs.windows.astype(np.min_scalar_type(self.min_bytes)), bounds),
-            ids=pack(ids[sent], bounds),
-        )
+        return self._passage_letters(docs["block"], self._passages(_Block(docs, self.min_bytes), census), hop=0)
+
+    def relay_passages(self, letters: pa.Table, hop: int) -> pa.Table:
+        return self._passage_letters(letters["shard"], self._received(letters.sort_by("block")), hop)
 
     def flag_repeats(self, letters: pa.Table) -> pa.Table:
         text, ids = unpack(letters["text"], np.uint8)[0], unpack(letters["ids"], np.int64)[0]
@@ -140,14 +192,63 @@ class _Steps:
         flags = self._earliest_holders(text, windows, ids) < np.repeat(ids, windows)
         return _replies(letters, flags=pack(flags, offsets(windows)[bounds]))
 
+    def unfold_flags(self, letters: pa.Table, replies: pa.Table, hop: int) -> pa.Table:
+        letters = letters.sort_by("block")
+        passages, (_, bounds) = self._received(letters), unpack(letters["ids"], np.int64)
+        flags = passages.repeated(replies.sort_by("answerer")["flags"])
+        return _replies(letters, flags=pack(flags, offsets(passages.windows)[bounds]))
+
     def cut_repeats(self, docs: pa.Table, replies: pa.Table) -> pa.Table:
         block = _Block(docs, self.min_bytes)
-        runs, ids, stand_in, sent = self._passages(block, replies.filter(replies["flags"].is_null()))
-        flags, _ = unpack(replies.sort_by("shard")["flags"].drop_null(), bool)
-        first_flag = np.zeros(len(ids), np.int64)
-        first_flag[sent] = offsets(runs.windows[sent])[:-1]
-        repeated = flags[ranges(first_flag[stand_in], runs.windows)] | np.repeat(ids > ids[stand_in], runs.windows)
-        return _without_windows(block, ranges(runs.start, runs.windows)[repeated], self.min_bytes)
+        passages = self._passages(block, replies.filter(replies["flags"].is_null()))
+        repeated = passages.repeated(replies.sort_by("shard")["flags"].drop_null())
+        return _without_windows(block, ranges(passages.starts, passages.windows)[repeated], self.min_bytes)
+
+    def _address(self, sender: pa.ChunkedArray, shards: np.ndarray, hop: int) -> tuple[np.ndarray, np.ndarray]:
+        """Who takes the items for these ascending shards from this sender, and where each one's items begin."""
+        spans, bounds = _by_shard(shards // self.spans[hop])
+        return spans * self.spans[hop] + sender[0].as_py() % self.spans[hop], bounds
+
+    def _anchor_letters(
+        self, sender: pa.ChunkedArray, names: np.ndarray, runs: np.ndarray, several: np.ndarray, hop: int
+    ) -> pa.Table:
+        receivers, bounds = self._address(sender, names >> 32, hop)
+        # The weight is the number of runs, doubled, plus one if they lie in several documents.
+        weights = (2 * np.minimum(runs, self.crowded_anchor + 1) + several).astype(np.uint32)
+        hashes = names.astype(np.uint32) if self.spans[hop] == 1 else names
+        return _letters(sender, receivers, hashes=pack(hashes, bounds), weights=pack(weights, bounds))
+
+    def _names(self, messages: pa.Table, hop: int, shard: str = "shard") -> tuple[np.ndarray, np.ndarray]:
+        """The anchors' names, and their bounds. On the last hop, a message's own shard completes them."""
+        if self.spans[hop] > 1:
+            return unpack(messages["hashes"], np.int64)
+        hashes, bounds = unpack(messages["hashes"], np.uint32)
+        return np.repeat(messages[shard].to_numpy(), np.diff(bounds)) << 32 | hashes, bounds
+
+    def _verdicts(self, names: np.ndarray, census: pa.Table, hop: int, shard: str) -> tuple[np.ndarray, np.ndarray]:
+        """Whether the census finds each anchor shared, and whether crowded."""
+        entry = pc.index_in(names, pa.array(self._names(census, hop, shard)[0])).fill_null(-1).to_numpy()
+        return entry >= 0, np.append(unpack(census["crowded"], bool)[0], False)[entry]
+
+    def _passage_letters(self, sender: pa.ChunkedArray, passages: _Passages, hop: int) -> pa.Table:
+        sent = passages.sent()
+        windows, shards = passages.windows[sent], passages.shards[sent]
+        lengths, (receivers, bounds) = windows + self.min_bytes - 1, self._address(sender, shards, hop)
+        return _letters(
+            sender,
+            receivers,
+            text=pack(gather_spans(passages.text, passages.starts[sent], lengths), offsets(lengths)[bounds]),
+            windows=pack(windows.astype(np.min_scalar_type(self.min_bytes)), bounds),
+            ids=pack(passages.earliest()[sent], bounds),
+            shards=pack(shards.astype(np.uint32), bounds) if self.spans[hop] > 1 else pack(shards[:0], 0 * bounds),
+        )
+
+    def _received(self, letters: pa.Table) -> _Passages:
+        kinds = {"windows": np.min_scalar_type(self.min_bytes), "ids": np.int64, "shards": np.uint32}
+        windows, ids, shards = (unpack(letters[name], kind)[0].astype(np.int64) for name, kind in kinds.items())
+        text, lengths = unpack(letters["text"], np.uint8)[0], windows + self.min_bytes - 1
+        starts = offsets(lengths)[:-1]
+        return _Passages(text, starts, windows, ids, shards, first_equal_span(byte_words(text), starts, lengths))
 
     def _shard(self, runs: Runs) -> np.ndarray:
         return ((runs.route >> np.uint64(32)) * np.uint64(self.n_shards) >> np.uint64(32)).astype(np.int64)
@@ -156,22 +257,16 @@ class _Steps:
         """The shard and 32 more bits. Two anchors that share a name only cause some needless sorting."""
         return self._shard(runs) << 32 | runs.route.astype(np.uint32)
 
-    def _passages(self, block: _Block, census: pa.Table) -> tuple[Runs, np.ndarray, np.ndarray, np.ndarray]:
-        """The runs under shared anchors in text order, their documents' ids, and the first equal run of each.
-
-        Last come the indices of those first runs, in the order in which they are sent.
-        """
-        hashes, bounds = unpack(census["hashes"], np.uint32)
-        shared = np.repeat(census["shard"].to_numpy(), np.diff(bounds)) << 32 | hashes
-        entry = pc.index_in(self._anchor_names(block.runs), pa.array(shared)).fill_null(-1).to_numpy()
-        runs, crowded = block.runs.take(entry >= 0), unpack(census["crowded"], bool)[0][entry[entry >= 0]]
+    def _passages(self, block: _Block, census: pa.Table) -> _Passages:
+        """A block's runs under shared anchors, in text order."""
+        shared, crowded = self._verdicts(self._anchor_names(block.runs), census, 0, "shard")
+        runs, crowded = block.runs.take(shared), crowded[shared]
         spread = single_windows(block.words, runs.take(crowded), self.min_bytes)
         runs = Runs(*map(np.concatenate, zip(runs.take(~crowded), spread)))
         runs = runs.take(np.argsort(runs.start, kind="stable"))
         stand_in = first_equal_span(block.words, runs.start, runs.windows + self.min_bytes - 1)
-        sent = np.flatnonzero(stand_in == np.arange(len(stand_in)))
-        sent = sent[np.argsort(self._shard(runs)[sent], kind="stable")]
-        return runs, block.ids[block.row_at(runs.start)], stand_in, sent
+        ids = block.ids[block.row_at(runs.start)]
+        return _Passages(block.text, runs.start, runs.windows, ids, self._shard(runs), stand_in)
 
     def _earliest_holders(self, text: np.ndarray, windows: np.ndarray, ids: np.ndarray) -> np.ndarray:
         """For every window of a shard's passages, the lowest id of a document that holds it."""
@@ -202,14 +297,28 @@ def _by_shard(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ascending[first], np.append(first, len(ascending))
 
 
-def _letters(block: pa.ChunkedArray, shards: np.ndarray, **contents: pa.Array) -> pa.Table:
-    return pa.table({"block": pa.repeat(block[0], len(shards)), "shard": shards, **contents})
+def _letters(sender: pa.ChunkedArray, receivers: np.ndarray, **contents: pa.Array) -> pa.Table:
+    return pa.table({"block": pa.repeat(sender[0], len(receivers)), "shard": receivers, **contents})
 
 
 def _replies(letters: pa.Table, **contents: pa.Array) -> pa.Table:
     return pa.table({"block": letters["block"], "shard": letters["shard"], **contents})
 
 
+def _totals(letters: pa.Table, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct anchor of some letters, its runs and whether they lie in several documents."""
+    weights, _ = unpack(letters["weights"], np.uint32)
+    return np.bincount(anchor, weights >> 1), np.bincount(anchor, 1 + (weights & 1)) > 1
+
+
+def _census_replies(
+    letters: pa.Table, hashes: np.ndarray, bounds: np.ndarray, shared: np.ndarray, crowded: np.ndarray
+) -> pa.Table:
+    bounds = offsets(shared)[bounds]
+    answers = {"hashes": pack(hashes[shared], bounds), "crowded": pack(crowded[shared], bounds)}
+    return _replies(letters, **answers).filter(np.diff(bounds) > 0)
+
+
 def _without_windows(block: _Block, starts: np.ndarray, length: int) -> pa.Table:
     """The result rows of a block, given the ascending ``starts`` of the windows to remove."""
     row = block.row_at(starts)

@@ -3,11 +3,13 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from tallymap.llm import queries
+from tallymap.llm import queries, substring_dedup
 from tallymap.llm.anchors import anchored_runs
-from tallymap.llm.arrays import byte_words, offsets, ranges
+from tallymap.llm.arrays import byte_words, offsets, ranges, unpack
 from tallymap.llm.substring_dedup import remove_repeated_substrings
 from tallymap.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from tests.llm.support import ODD_TEXTS, documents, plan_of, prose, sample_rows, with_clashes
@@ -82,14 +84,34 @@ def test_every_window_has_one_route_that_its_bytes_decide(length):
         (50, {}),
         (50, {"block_bytes": 9000, "bucket_suffixes": 64, "crowded_anchor": 6}),
         (9, {"block_bytes": 50_000}),
+        (50, {"block_bytes": 14_000, "crowded_anchor": 6, "fan_out": 3}),
     ],
-    ids=["one block", "many blocks and crowded anchors", "short windows"],
+    ids=["one block", "many blocks and crowded anchors", "short windows", "two levels of relays"],
 )
 def test_results_equal_brute_force(spark, length, options):
     found = remove_repeated_substrings(with_clashes(documents(spark, corpus()), "kept"), length, **options)
     assert_rows(rows_of(found), brute_force(corpus(), length))
 
 
+@pytest.mark.parametrize("n_blocks", [1, 200, 2049, 50_000, 100_000, 25_000_000])
+def test_no_task_has_more_correspondents_than_the_fan_out_however_many_blocks_there_are(n_blocks):
+    n_shards, spans = substring_dedup._routing(n_blocks, 2048)
+    assert n_blocks <= n_shards <= 1.05 * n_blocks and len(spans) <= 3
+    assert all(wide // narrow <= 2048 for wide, narrow in zip([n_shards, *spans], spans))
+
+
+def test_a_passage_of_every_block_is_folded_on_its_way_to_its_shard():
+    steps = substring_dedup._Steps(50, *substring_dedup._routing(64, 4), bucket_suffixes=64, crowded_anchor=6)
+    text, zero = np.frombuffer(b"a footer that every one of the blocks holds, twice", np.uint8), np.zeros(1, np.int64)
+    footers = (substring_dedup._Passages(text, zero, zero + 1, zero + 100 - n, zero + 27, zero) for n in range(64))
+    letters = pa.concat_tables(steps._passage_letters(pa.array([n]), it, 0) for n, it in enumerate(footers))
+    for hop in (1, 2):
+        groups = [letters.filter(pc.field("shard") == relay) for relay in letters["shard"].unique()]
+        assert set(map(len, groups)) == {4}
+        letters = pa.concat_tables(steps.relay_passages(group, hop) for group in groups)
+    assert letters["shard"].to_pylist() == [27] * 4 and unpack(letters["ids"], np.int64)[0].min() == 37
+
+
 def test_the_query_equals_brute_force_and_shuffles_the_texts_once(spark):
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
