@@ -1,7 +1,8 @@
 """From raw documents to a mixed, tokenized training corpus.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables. All
-but the last return the columns that they were given.
+but the last return the columns that they were given, whatever those are called. Every stage reads texts
+of any length whole, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +16,46 @@ from tallymap.storage.scratch import stage_table
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labels finds toxic. Null texts are scored as empty."""
+    """Drop what a model of the folder's labels finds toxic, or nothing if those teach it nothing.
+
+    Null texts are scored as empty, very long ones whole, and repeated rows stay or go together. A score that equals
+    the threshold goes. An empty table stays empty, and extra columns pass through.
+    """
     return queries.toxicity_model(docs, sf_dir).drop_toxic(docs, queries.TOXIC_SCORE)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut boilerplate lines and bring ``n_chars`` up to date. Every row stays, even if it ends up empty."""
+    """Cut boilerplate lines and bring ``n_chars`` up to date. Every row stays, even if it ends up empty.
+
+    Null and empty texts stay as they are, and very long ones are cut like any other. Repeated rows count as one
+    document. An empty table stays empty, and extra columns pass through.
+    """
     return without_repeated_lines(docs, **queries.REPEATED_LINES)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates. Null and empty texts form one group."""
+    """Keep the lowest id of each group of near duplicates. Null and empty texts form one group.
+
+    Very long texts are fingerprinted whole. A repeated row stays once, and rows without an id all stay. An empty
+    table stays empty, and extra columns pass through.
+    """
     return drop_near_duplicates(docs, **queries.NEAR_DUPLICATES)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row as often as the mix takes it: not at all, once or twice. Null is a source of its own."""
+    """Return each row as often as the mix takes it: not at all, once or twice. Null is a source of its own.
+
+    Null and empty texts weigh nothing, and very long ones are taken whole. Repeated rows are taken together.
+    An empty table stays empty, and extra columns pass through.
+    """
     return queries.production_mix(docs, word_count(F.col("text"))).mix(docs, F.array("source"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row's ``doc_id``, ``n_tokens``, ``round_trips`` and ``ids``. A null text has no ids."""
+    """Return each row's ``doc_id``, ``n_tokens``, ``round_trips`` and ``ids``. A null or empty text has no ids.
+
+    Very long texts are encoded whole, and repeated rows each time. An empty table stays empty; extra columns go.
+    """
     return queries.encode_corpus(docs)
 
 

@@ -1,5 +1,5 @@
 """Preparation of text corpora for language-model training: filters, deduplication, mixing and tokens.
 
-Operators take a DataFrame and return its rows with more columns. A column that an operator adds
-replaces one of the same name; all others pass through, whatever they are called.
+Operators take a DataFrame. Those that add columns to its rows replace any of the same name, and let all others pass
+through, whatever they are called. Those that return a table of their own ignore the columns that they do not read.
 """

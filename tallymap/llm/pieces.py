@@ -45,6 +45,9 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     No begin or end token is added, and a null or empty text has no ids. ``round_trips`` tells whether
     decoding gives the text back. It does not if the model's normalization or vocabulary loses something,
     as with a literal U+2581, which comes back as a space.
+
+    Of unigram paths that tie, the one with the longer last piece wins; of tied BPE merges, the leftmost. A text of
+    any length is encoded whole, equal texts get equal ids, an empty table stays empty, and other columns pass through.
     """
 
     @F.arrow_udf("ids array<int>, n_tokens bigint, round_trips boolean")
@@ -63,7 +66,7 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Add the ``text`` that each row's ``ids`` spell.
 
     Null arrays, null ids and control tokens spell nothing. An id outside the vocabulary reads as the
-    unknown token, and each byte that is not valid UTF-8 as U+FFFD.
+    unknown token, and each byte that is not valid UTF-8 as U+FFFD. Other columns pass through.
     """
 
     @F.arrow_udf("string")

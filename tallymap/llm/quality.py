@@ -72,7 +72,8 @@ def apply_quality_rules(
     """Add the ``COUNTS`` of each whole ``text``, the measures of its ``failed_rules``, and ``kept``.
 
     A null text counts as empty, and a ratio without words or lines is 0. Rows are judged one by one,
-    so repeated rows get the same verdict. A text costs O(n log n) in its words.
+    so repeated rows get the same verdict. A text of any length is read whole, in O(n log n) of its words.
+    A value that equals its threshold passes. An empty table stays empty, and all other columns pass through.
     """
 
     def judged(counts: Column) -> Column:

@@ -68,7 +68,8 @@ PHRASE_COLLOCATIONS = r"""
 WITH pieces AS (
     SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
     FROM (SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex(
-              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[.,;:!?\x0A-\x0D]')) AS piece
           FROM documents)
 ), frequent AS (
     SELECT lang, words[start:start + length - 1] AS gram, count(*) AS f

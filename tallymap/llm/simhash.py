@@ -66,6 +66,7 @@ def group_near_duplicates(
     Fingerprints link at up to ``max_distance`` (0 to 3) differing bits, and a component's id is the
     lowest ``doc_id`` in it. Null and empty texts have fingerprint 0 and link like any other. Repeated
     rows are repeated in the result. A row without an id links as usual but never names a component.
+    All shingles of a text count, however long it is. An empty table gives no rows, and other columns play no part.
     ``bucket_rows`` bounds how many fingerprints are compared with each other, and changes no result.
     """
     prints = docs.select("doc_id", fingerprint(text_or_empty(), shingle_words).alias("fingerprint"))

@@ -42,7 +42,8 @@ def count_tokens(docs: DataFrame, model: TokenModel, chunk_chars: int = 32_768,
     """Add ``n_bytes`` and ``n_tokens`` of each whole ``text``, without begin and end tokens.
 
     A null text counts as empty. Rows are counted one by one and need no id. Chunks reach ``overlap``
-    characters beyond both their ends; neither parameter changes a count.
+    characters beyond both their ends; neither parameter changes a count, however long a text is. Repeated rows
+    get equal counts, an empty table stays empty, and all other columns pass through.
     """
     # A model that cannot be spliced is refused here, and not in a task once a long text turns up.
     model.splice_points()

@@ -31,7 +31,7 @@ def count_all(rows: list[tuple]) -> Counter:
 def corpus() -> list[tuple]:
     """Made-up texts, with a phrase that a third of them hold and one text far longer than a window."""
     rng = random.Random(4)
-    signs = [" ", " ", " ", " ", "  ", "\t", ". ", ",", "\r\n", "\x0b", " "]
+    signs = [" ", " ", " ", " ", "  ", "\t", ". ", ",", "\r\n", "\x0b", "\u00a0"]
     rows = [(rng.choice(["en", "de", None, "und"]), text) for text in ODD_TEXTS * 9]
     for number in range(240):
         text = "".join(rng.choice(["a", "A", "b", "É", "é", "c-d", "🙂"]) + rng.choice(signs) for _ in range(30))
@@ -40,7 +40,9 @@ def corpus() -> list[tuple]:
 
 
 @pytest.mark.parametrize(
-    "costs", [{}, {"window_bytes": 300, "task_counters": 1000, "fan_out": 3, "max_filter_bytes": 64}], ids=["plain", "tight"]
+    "costs",
+    [{}, {"window_bytes": 300, "task_counters": 1000, "fan_out": 3, "max_filter_bytes": 64}],
+    ids=["plain", "small windows, relays and a full filter"],
 )
 def test_counts_equal_brute_force_however_the_work_is_cut(spark, corpus, costs):
     docs = with_clashes(frame(spark, corpus, {"lang": pa.string(), "text": pa.string()}).repartition(3), "phrase")
@@ -55,8 +57,8 @@ def test_scores_absorption_and_ranks_equal_brute_force_beyond_64_bits(spark, cor
         words, a = phrase.split(" "), counts[lang, phrase]
         sides = [(counts[lang, " ".join(words[:k])], counts[lang, " ".join(words[k:])]) for k in range(1, len(words))]
         left, right = min(sides, key=lambda side: 2_000_000 * a // sum(side))
-        longer = (counts[key] for key in candidates if key[0] == lang and key[1] != phrase and f" {phrase} " in f" {key[1]} ")
-        if all(100 * count < 80 * a for count in longer):
+        longer = (it for own, it in candidates if own == lang and it != phrase and f" {phrase} " in f" {it} ")
+        if all(100 * counts[lang, other] < 80 * a for other in longer):
             wanted.append((lang, -(2_000_000 * a // (left + right)), -a, phrase.encode(), left, right))
     ranked = [
         (lang, rank, phrase.decode(), -a, left, right, counts[lang, ""], -score)
@@ -66,7 +68,8 @@ def test_scores_absorption_and_ranks_equal_brute_force_beyond_64_bits(spark, cor
     ]
     phrases = spark.createDataFrame([(*key, n) for key, n in counts.items()], "group string, phrase string, count long")
     best = best_collocations(score_collocations(phrases), 60)
-    assert_rows(rows_of(best, "group", "rank", "phrase", "count", "left_count", "right_count", "total_words", "score"), ranked)
+    columns = ["group", "rank", "phrase", "count", "left_count", "right_count", "total_words", "score"]
+    assert_rows(rows_of(best, *columns), ranked)
     assert {row[2] for row in ranked} & {"new york city", "new york"} == {"new york city"}
 
 
@@ -98,9 +101,9 @@ def test_an_item_that_each_task_sees_once_survives_the_relays_and_rare_ones_do_n
 
 
 def test_the_query_matches_its_sql(spark, corpus_dir, tmp_path):
-    odd = pq.read_table(f"{corpus_dir}/documents.parquet")
+    odd = pq.read_table(f"{corpus_dir}/documents.parquet")[-len(ODD_TEXTS) :]
     docs = pq.read_table(f"{sample_data('sf0.01')}/documents.parquet")
-    pq.write_table(pa.concat_tables([docs, *[odd.slice(len(odd) - len(ODD_TEXTS))] * 30]), tmp_path / "documents.parquet")
+    pq.write_table(pa.concat_tables([docs, *[odd] * 30]), tmp_path / "documents.parquet")
     found = queries.phrase_collocations(spark, str(tmp_path))
     assert_matches_sql(found, queries_sql.PHRASE_COLLOCATIONS, str(tmp_path))
     assert {kind for _, kind in found.dtypes} == {"string", "bigint"} and found.where("lang = 'und'").count() > 2

@@ -1,5 +1,6 @@
 import random
 import struct
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -60,6 +61,16 @@ def test_unigram_paths_score_as_well_as_the_librarys(spark):
         assert library.decode(row.ids) == library.decode(library.encode(row.text))
 
 
+def test_unigram_ids_stand_in_order_and_a_tie_goes_to_the_longer_last_piece(spark):
+    # Whole scores add up without rounding, so these paths tie exactly.
+    model = unigram_model({"▁": -1, "a": -2, "b": -2, "aa": -3, "ab": -4, "ba": -4, "aba": -6, "▁a": -3})
+    texts = ["".join(letters) for size in range(1, 8) for letters in product("ab", repeat=size)]
+    library = model.processor()
+    found = dict(pieces.encode(documents(spark, enumerate(texts)), model).select("text", "ids").collect())
+    assert found == {text: library.encode(text) for text in texts}
+    assert library.id_to_piece(found["bab"]) == ["▁", "b", "ab"]
+
+
 def test_any_ids_decode_as_in_the_library(spark, bpe_model):
     rng, library = random.Random(10), bpe_model.processor()
     rows = [(number, rng.choices([0, *range(3, 400)], k=number % 9)) for number in range(300)]

@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 
 import pytest
@@ -5,7 +6,7 @@ import pytest
 import corpus_pipeline
 from tallymap.llm import queries
 from tallymap.storage.scratch import stage_table
-from tests.llm.support import sample_rows, with_clashes, words_of
+from tests.llm.support import prose, sample_rows, with_clashes, words_of
 from tests.support import sample_data
 
 QUERIES = [
@@ -60,3 +61,13 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, bpe_model):
     library = bpe_model.processor()
     expected = Counter((row.doc_id, tuple(library.encode(row.text or ""))) for row in mixed)
     assert Counter((row.doc_id, tuple(row.ids)) for row in encoded) == expected
+
+
+def test_a_very_long_text_passes_every_stage_whole_even_without_labels(spark, empty_corpus_dir, bpe_model):
+    book = prose(random.Random(1), 150_000)
+    rows = [(1, book, "en", "books", len(book)), (2, book, "en", "books", len(book)), (3, None, None, None, None)]
+    docs = spark.createDataFrame(rows, queries.read_corpus(spark, empty_corpus_dir).schema)
+    with pytest.warns(UserWarning, match="no toxicity model"):
+        for _, stage in corpus_pipeline.STAGES:
+            docs = stage_table(stage(spark, docs, empty_corpus_dir))
+    assert {(row.doc_id, tuple(row.ids)) for row in docs.collect()} == {(1, tuple(bpe_model.processor().encode(book)))}
