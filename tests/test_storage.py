@@ -69,6 +69,16 @@ def test_reading_one_group_skips_most_of_the_table_and_small_batches_never_rewri
     assert 0 < sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) < 70_000
 
 
+def test_many_groups_of_one_town_read_a_small_share_of_a_large_table(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "2"})
+    table = BatchTable(spark, str(tmp_path), ["town", "place"], group=["town", "place"])
+    table.write(spark.range(1_000_000).selectExpr("id div 1000 AS town", "id AS place"))
+    found = table.read_groups(spark.range(7000, 8000).selectExpr("7L AS town", "id AS place"))
+    assert len(found.collect()) == 1000
+    scans = found._jdf.queryExecution().executedPlan().collectLeaves()
+    assert sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size())) < 100_000
+
+
 def test_a_replayed_batch_is_skipped_and_a_failed_one_leaves_no_trace(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path))
     table.write(pairs(spark, ("a", 1)), 0, notes=pairs(spark, ("first", 0)))
