@@ -26,6 +26,7 @@ from tallymap.sinks.site import Site
 from tallymap.sources import csv_files
 from tallymap.sources.csv_files import CsvLayout, CsvScan
 from tallymap.sources.tables import is_table_path
+from tallymap.storage.scratch import stage_table
 from tallymap.storage.versions import Versions
 
 
@@ -100,17 +101,15 @@ def _write_products(
     directory, rows = compute_results(
         lines, registry, municipality, settings.offices, settings.precision, file_order
     )
-    run_together(
-        spark,
-        [
-            lambda: products.write_place_lists(
-                directory, f"{folder}/places", products.place_record(), settings.places_name, ()
-            ),
-            lambda: products.write_candidate_records(
-                rows, f"{folder}/records", settings.records_template, ()
-            ),
-            lambda: products.write_summaries(
-                summarize_candidates(rows), f"{folder}/summary", settings.summary_name, ()
-            ),
-        ],
-    )
+
+    def write_places() -> None:
+        products.write_place_lists(directory, f"{folder}/places", products.place_record(), settings.places_name, ())
+
+    def write_results() -> None:
+        staged = stage_table(rows, "results")
+        records = partial(products.write_candidate_records, staged, f"{folder}/records", settings.records_template, ())
+        summary = summarize_candidates(staged)
+        summary = partial(products.write_summaries, summary, f"{folder}/summary", settings.summary_name, ())
+        run_together(spark, [summary, records])
+
+    run_together(spark, [write_results, write_places])

@@ -1,8 +1,8 @@
 """Many files with exact names, written and read by the executors.
 
-Spark's own writers choose their file names and cannot put rows inside one JSON value. Here all rows are
-sorted in ranges of even size, so a long document is sorted and formatted by many tasks, and still becomes
-one file. See ``drafts`` for how it reaches its path.
+Spark's own writers choose their file names and cannot put rows inside one JSON value. Here a long
+document is cut into stretches that many tasks sort and format, and still becomes one file.
+See ``drafts`` for how it reaches its path.
 
 A Parquet index beside the files records each one's key, entries, size and digest. Readers go by that index:
 they never list the folder, they share a long file among tasks, and they refuse a file that has changed.
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.session import shuffle_partitions
-from tallymap.sinks.drafts import DESCRIPTION, Drafts, Frame, promote
+from tallymap.sinks.drafts import DESCRIPTION, Drafts, Frame
 from tallymap.sinks.paths import CODE_CHARACTERS, check_template, path_of_key
 from tallymap.storage.folders import Folder
 from tallymap.storage.ranges import BLOCK_BYTES, Extract
@@ -26,6 +26,8 @@ PART_BYTES = BLOCK_BYTES
 MISSING, WRONG_SIZE, WRONG_DIGEST = "missing", "wrong_size", "wrong_digest"
 
 _INDEX = "_index/documents"
+# The bits of a monotonically increasing id that count the rows of its task.
+_ROW_BITS = 33
 
 
 def write_documents(
@@ -40,12 +42,16 @@ def write_documents(
     expected: DataFrame | None = None,
     plain: str = CODE_CHARACTERS,
     part_bytes: int = PART_BYTES,
+    stretch_positions: int | None = None,
 ) -> None:
     """Write one document per ``key`` under ``folder``, holding ``entry`` for each of its rows.
 
     ``template`` is the document's relative path, with a ``{column}`` slot for each key column; a null
     fills it with ``None``. The keys in ``expected`` get a document even without rows, as does the only
     document of an empty ``key``. If rows that tie in ``order`` have equal entries, equal rows give equal files.
+
+    The stretches are chosen from a sample of the rows. If the first column of ``order`` numbers a document's rows
+    with few gaps, ``stretch_positions`` saves that pass: it says how many numbers make a stretch.
     """
     spark = rows.sparkSession
     check_template(template, key, plain)
@@ -53,22 +59,16 @@ def write_documents(
     if not key or expected is not None:
         blanks = expected.select(*key) if key else spark.range(1, numPartitions=1).select()
         filled = filled.unionByName(blanks.withColumn("_filled", F.lit(False)), allowMissingColumns=True)
-    # Creating a file costs far more than its few bytes suggest, so tasks with many must not be merged by size.
-    tasks = [shuffle_partitions(spark)] if key else []
-    ranged = filled.repartitionByRange(*tasks, *key, "_filled", *order).sortWithinPartitions(*key, "_filled", *order)
-    entries = ranged.select(
-        *key,
-        path_of_key(template, plain).alias("path"),
-        F.monotonically_increasing_id().alias("serial"),
-        F.when(F.col("_filled"), entry).cast("binary").alias("entry"),
-    )
+    cut = _by_position(filled, key, order, stretch_positions) if stretch_positions else _by_range(filled, key, order)
+    text = F.when(F.col("_filled"), entry).cast("binary").alias("entry")
+    entries = cut.select(*key, path_of_key(template, plain).alias("path"), F.col("_serial").alias("serial"), text)
     write_entries(entries, folder, frame, part_bytes)
 
 
 def write_entries(entries: DataFrame, folder: str, frame: Frame = Frame(), part_bytes: int = PART_BYTES) -> None:
     """Publish the files that ``Drafts.write`` makes of ``entries``. The index appears once all are in place."""
     with Drafts(Folder.make(entries.sparkSession, folder)) as drafts:
-        promote(drafts.folder, drafts.write(entries, frame, part_bytes)).write.parquet(f"{folder}/{_INDEX}")
+        drafts.write(entries, frame, part_bytes, publish=True).drop("draft").write.parquet(f"{folder}/{_INDEX}")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,6 +119,20 @@ def damaged_documents(folder: Folder, index: DataFrame) -> DataFrame:
     return found.select("path", _damage(F.col("found")).alias("damage")).where(F.isnotnull("damage")).distinct()
 
 
+def _by_range(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    # Creating a file costs far more than its few bytes suggest, so tasks with many must not be merged by size.
+    tasks = [shuffle_partitions(rows.sparkSession)] if key else []
+    ranged = rows.repartitionByRange(*tasks, *key, "_filled", *order).sortWithinPartitions(*key, "_filled", *order)
+    return ranged.withColumn("_serial", F.monotonically_increasing_id())
+
+
+def _by_position(rows: DataFrame, key: Sequence[str], order: Sequence[str], positions: int) -> DataFrame:
+    dealt = rows.withColumn("_stretch", F.expr(f"coalesce({order[0]} div {positions}, 0)"))
+    dealt = dealt.repartition(shuffle_partitions(rows.sparkSession), *key, "_stretch")
+    serial = F.expr(f"_stretch * {1 << _ROW_BITS} + monotonically_increasing_id() % {1 << _ROW_BITS}")
+    return dealt.sortWithinPartitions(*key, "_stretch", *order).withColumn("_serial", serial)
+
+
 def _digest(data: bytes) -> tuple[str]:
     return (hashlib.sha256(data).hexdigest(),)
 

@@ -13,6 +13,7 @@ import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -74,28 +75,27 @@ class Drafts:
     def discard(self) -> None:
         self._place.remove()
 
-    def write(self, entries: DataFrame, frame: Frame = Frame(), part_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def write(
+        self, entries: DataFrame, frame: Frame = Frame(), part_bytes: int = BLOCK_BYTES, publish: bool = False
+    ) -> DataFrame:
         """One row per ``path``, with the ``draft`` of its whole file and its ``DESCRIPTION``.
 
         A file holds its rows' binary ``entry``, unless null, in the order of their ``serial``. Rows that follow each
         other in a task with consecutive serials make one stretch. Other columns must depend on the path alone.
+        With ``publish``, computing the rows also does what ``promote`` does.
         """
         key = entries.drop("serial", "entry").schema
         described = StructType([*key, *StructType.fromDDL(f"serial bigint, {_DRAFT}")])
         writer = _Writer(self.folder.direct, self._place.name, frame, part_bytes, to_arrow_schema(described))
         if not self.folder.direct:
-            return self._write_through_hadoop(entries, writer, described)
-
-        stretches = stage_table(entries.mapInArrow(writer.write_stretches, described), "drafts")
-        in_order = F.sort_array(F.collect_list(F.struct("serial", F.struct("draft", *DESCRIPTION).alias("file"))))
-        files = (
-            stretches.repartition(shuffle_partitions(entries.sparkSession), "path")
-            .groupBy(*key.names)
-            .agg(in_order["file"].alias("all"))
-            .select(*key.names, F.col("all")[0].alias("only"), F.when(F.size("all") > 1, F.col("all")).alias("several"))
-        )
-        files = map_rows(files, writer.concatenate, ["several"], f"joined struct<{_DRAFT}>", drop=["several"])
-        return files.withColumn("file", F.coalesce("joined", "only")).select(*key.names, "file.*")
+            drafted = self._write_through_hadoop(entries, writer, described)
+            return promote(self.folder, drafted) if publish else drafted
+
+        committed = stage_table(entries.mapInArrow(writer.write_stretches, described), "drafts")
+        files = committed.repartition(shuffle_partitions(entries.sparkSession), "path").groupBy(*key.names)
+        files = files.agg(F.collect_list(F.struct("serial", "draft", *DESCRIPTION)).alias("stretches"))
+        finish = partial(writer.finish, publish=publish)
+        return map_rows(files, finish, ["path", "stretches"], _DRAFT, drop=["stretches"])
 
     def _write_through_hadoop(self, entries: DataFrame, writer: "_Writer", described: StructType) -> DataFrame:
         """Spark's text writer makes the drafts, each in a folder of its own, under its own commit protocol."""
@@ -117,7 +117,7 @@ class Drafts:
 def promote(folder: Folder, drafted: DataFrame) -> DataFrame:
     """Move each ``draft`` to its ``path`` as the returned rows are computed, and fail if one is lost."""
     lost = F.raise_error(F.concat(F.lit("lost the draft of "), "path"))
-    return try_promote(folder, drafted).where(F.when(F.col("placed"), True).otherwise(lost)).drop("draft", "placed")
+    return try_promote(folder, drafted).where(F.when(F.col("placed"), True).otherwise(lost)).drop("placed")
 
 
 def try_promote(folder: Folder, drafted: DataFrame) -> DataFrame:
@@ -170,11 +170,17 @@ class _Writer:
         drafts = ((*head, *self._write(f"{attempt}/{number}", runs)) for number, (head, runs) in stretches)
         return as_batches(drafts, self.described)
 
-    def concatenate(self, stretches: list[dict] | None) -> tuple:
-        if stretches is None:
-            return (None,)
-        runs = (run for stretch in stretches if stretch["entries"] for run in self._read_runs(stretch))
-        return (self._write(f"{self.place}/{uuid.uuid4().hex}", runs),)
+    def finish(self, path: str, stretches: list[dict], publish: bool) -> tuple:
+        """A row lists all stretches of its file, so an input that ends early cannot cut a file short."""
+        if len(stretches) == 1:
+            draft, entries, size, *digests = (stretches[0][name] for name in ("draft", *DESCRIPTION))
+        else:
+            filled = sorted((stretch for stretch in stretches if stretch["entries"]), key=itemgetter("serial"))
+            runs = (run for stretch in filled for run in self._read_runs(stretch))
+            draft, entries, size, *digests = self._write(f"{self.place}/{uuid.uuid4().hex}", runs)
+        if publish and not _place(self.files, draft, path, size)[0]:
+            raise OSError(f"lost the draft of {path}")
+        return draft, entries, size, *digests
 
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def description(runs: Iterable[_Run]) -> tuple:

@@ -16,6 +16,8 @@ from tallymap.sinks.drafts import Frame
 from tallymap.sources import place_lists
 
 BY_MUNICIPALITY = ("cd_municipio",)
+# How many consecutive places of a long file one task sorts and formats.
+STRETCH_PLACES = 100_000
 
 PLACE_LIST_TEMPLATE = "voting_locations_{cd_municipio}.json"
 RECORDS_TEMPLATE = "{cd_municipio}/votes_{sq_candidato}.json"
@@ -106,8 +108,9 @@ def write_place_lists(
     position: str = "location_id",
     **options,
 ) -> None:
-    """One JSON object per scope, from ``location_id`` to ``record`` in the order of ``position``."""
+    """One JSON object per scope, from ``location_id`` to ``record`` in the order of the number ``position``."""
     entry = F.concat(json_text(F.col("location_id").cast("string").cast("variant")), F.lit(":"), record)
+    options = {"stretch_positions": STRETCH_PLACES, **options}
     write_documents(places, folder, template, key=scope, order=[position], entry=entry, frame=JSON_OBJECT, **options)
 
 
@@ -121,6 +124,7 @@ def write_candidate_records(
 ) -> None:
     """One JSON array per scope and candidate id, with a record for each result row."""
     key, order = [*scope, "sq_candidato"], list(RECORD_FIELDS)
+    options = {"stretch_positions": STRETCH_PLACES, **options}
     write_documents(results, folder, template, key=key, order=order, entry=result_record(), frame=JSON_ARRAY, **options)
 
 

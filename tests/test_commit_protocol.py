@@ -71,13 +71,15 @@ def test_a_promotion_can_be_repeated_but_fails_without_draft_and_file(spark, tmp
             drafts.promote(place.folder, drafted).collect()
 
 
-def test_many_tasks_format_one_hot_list_which_is_still_one_file(spark, tmp_path, storage):
+@pytest.mark.parametrize("stretch", [None, 250], ids=["sampled", "by position"])
+def test_many_tasks_format_one_hot_list_which_is_still_one_file(spark, tmp_path, storage, stretch):
     @F.pandas_udf("string")
     def task_number(places: pd.Series) -> pd.Series:
         return pd.Series([str(TaskContext.get().partitionId())] * len(places))
 
     places = spark.range(20_000).selectExpr("'001' AS cd_municipio", "id * 7919 % 20000 AS location_id")
-    products.write_place_lists(places, storage, task_number("location_id"), part_bytes=10_000)
+    sizes = {"part_bytes": 10_000, "stretch_positions": stretch}
+    products.write_place_lists(places, storage, task_number("location_id"), **sizes)
     data = (tmp_path / "voting_locations_001.json").read_bytes()
     listed = json.loads(data)
     assert list(listed) == list(map(str, range(20_000))) and len(set(listed.values())) == 8

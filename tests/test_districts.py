@@ -55,7 +55,7 @@ def test_containment_equals_an_exact_test_on_concave_and_holed_polygons_of_all_s
         spark.createDataFrame(polygons, "town int, number int, rings array<array<array<double>>>"),
         ["town"],
     )
-    wanted = [(town, x, y, n) for town, x, y in grid for it, n, rings in polygons if it == town and contains(rings, x, y)]
+    wanted = [(*at, n) for at in grid for town, n, rings in polygons if town == at[0] and contains(rings, *at[1:])]
     assert sorted(rows_of(found)) == sorted(wanted) and len(wanted) > 1000
 
 
@@ -85,7 +85,8 @@ def test_every_vote_counts_once_in_the_lowest_district_that_holds_its_place(spar
     )
     assert capsys.readouterr().out == "25 votes lie in a district and 120 in none\n"
 
-    results, assigned, skipped = (read_published(spark, f"{tmp_path}/out", it) for it in ("results", "places", "skipped"))
+    tables = ("results", "places", "skipped")
+    results, assigned, skipped = (read_published(spark, f"{tmp_path}/out", name) for name in tables)
     assert_rows(
         rows_of(results, "district", "nr_votavel", "votes", "share"),
         [(2, "10", 1, 100.0), (3, "10", 6, 25.0), (3, "20", 18, 75.0), (None, "10", 120, 100.0)],

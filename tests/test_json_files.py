@@ -63,7 +63,8 @@ def test_parts_hold_a_files_members_in_order_wherever_its_blocks_end(spark, tmp_
 
 
 def test_a_file_is_readable_exactly_if_pythons_parser_finds_an_array(spark, tmp_path):
-    rng, bodies = random.Random(1), ["[,1]", "[1,]", "[1,,2]", "[1, 2] [3, 4]", "[1, 2], 3", '{"a": 1, "b": 2}', " [ ] "]
+    rng = random.Random(1)
+    bodies = ["[,1]", "[1,]", "[1,,2]", "[1, 2] [3, 4]", "[1, 2], 3", '{"a": 1, "b": 2}', " [ ] "]
     for _ in range(300):
         text = json.dumps([awkward_value(rng) for _ in range(4)])
         at = rng.randrange(len(text))

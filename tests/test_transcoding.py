@@ -15,10 +15,10 @@ from tallymap.sources import encodings
 from tallymap.sources.listing import open_files
 
 ALPHABETS = {
-    "UTF_16": "aã上ਊ഍🙂﻿",
-    "utf-16-le": "aã🙂﻿",
+    "UTF_16": "aã上\u0a0a\u0d0d🙂\ufeff",
+    "utf-16-le": "aã🙂\ufeff",
     "utf-32": "aã上🙂",
-    "utf-8-sig": "aã🙂﻿",
+    "utf-8-sig": "aã🙂\ufeff",
     "utf-7": "aã上+-",
     "gb18030": "a1ã上丂🙂",
     "Shift_JIS": "a表ソ上",
@@ -38,19 +38,21 @@ def test_every_copy_holds_what_python_reads_from_its_source(spark, tmp_path, con
     configure({"spark.sql.files.maxPartitionBytes": "2501"})
     rng, declared = random.Random(1), {}
     for encoding, alphabet in ALPHABETS.items():
-        declared[tmp_path / f"in {encoding}.csv"] = encoding, "".join(rng.choices(f"{alphabet}\r\n;", k=2600)).encode(encoding)
-    declared[tmp_path / "big-endian.csv"] = "utf-16", ("﻿" + "é\r\n" * 1200).encode("utf-16-be")
+        text = "".join(rng.choices(f"{alphabet}\r\n;", k=2600))
+        declared[tmp_path / f"in {encoding}.csv"] = encoding, text.encode(encoding)
+    declared[tmp_path / "big-endian.csv"] = "utf-16", ("\ufeff" + "é\r\n" * 1200).encode("utf-16-be")
     declared[tmp_path / "empty.csv"] = "utf-16", b""
-    declared[tmp_path / "own.csv"] = "UTF8_lossy", "﻿é\r\n".encode() * 900
+    declared[tmp_path / "own.csv"] = "UTF8_lossy", "\ufeffé\r\n".encode() * 900
     for path, (_, content) in declared.items():
         path.write_bytes(content)
 
-    report = transcode_files.run(spark, {str(path): it for path, (it, _) in declared.items()}, f"{tmp_path}/out").collect()
-    assert len(report) == len(declared)
-    for row in report:
+    report = transcode_files.run(spark, {str(path): it for path, (it, _) in declared.items()}, f"{tmp_path}/out")
+    assert report.count() == len(declared)
+    for row in report.collect():
         source, result = local(row.file_name), local(row.result).read_bytes()
         assert source.read_bytes() == declared[source][1] and row.source_bytes == len(declared[source][1])
-        assert row.result == row.file_name if row.encoding == "utf-8" else result.decode() == source.read_text(row.encoding)
+        assert (row.result == row.file_name) == (row.encoding == "utf-8")
+        assert row.encoding == "utf-8" or result.decode() == source.read_text(row.encoding)
         measured = len(result), len(result.decode()), result.count(b"\n"), zlib.crc32(result)
         assert (row.utf8_bytes, row.characters, row.lines, row.checksum) == measured
 
