@@ -144,7 +144,8 @@ class _Meter:
 
     def add(self, part: _Run) -> bytes:
         entries, data = part
-        self._parts.append((self._size, len(data), self._entries, entries, hashlib.sha256(data).hexdigest()))
+        place = {"start": self._size, "size": len(data), "entries_before": self._entries, "entries": entries}
+        self._parts.append({**place, "sha256": hashlib.sha256(data).hexdigest()})
         self._digest.update(data)
         self._size += len(data)
         self._entries += entries

@@ -117,8 +117,9 @@ def test_a_long_summary_is_read_back_in_parts_by_many_tasks(spark, tmp_path, sto
 
 def test_tasks_promote_the_files_of_a_mounted_folder_themselves(spark, tmp_path, monkeypatch):
     monkeypatch.delattr(files, "HadoopFolder")
-    write_numbers(spark, files.mount(spark, str(tmp_path)), 1000, 1)
-    assert len(list(tmp_path.glob("*.json"))) == 1000
+    write_numbers(spark, files.mount(spark, str(tmp_path)), 7000, 7)
+    written = [json.loads((tmp_path / f"{number}.json").read_text()) for number in range(1000)]
+    assert written == [list(range(first, first + 7)) for first in range(0, 7000, 7)]
 
 
 def test_a_bucket_is_opened_with_its_own_settings_before_the_general_ones():
