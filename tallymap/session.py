@@ -24,6 +24,8 @@ DEFAULTS = {
 }
 # A local session's one JVM runs all the tasks, so throughput matters more than short pauses.
 LOCAL_DEFAULTS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+# For every expression, PySpark asks the JVM for one of these and then for its method: a third of building a plan.
+_HELPER_CLASSES = ("org.apache.spark.sql.functions", "functions", "PythonUtils", "PythonSQLUtils")
 
 
 def get_session(master: str | None = None, config: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,7 +34,22 @@ def get_session(master: str | None = None, config: Mapping[str, str] | None = No
     builder = SparkSession.builder.appName("tallymap").config(map={**DEFAULTS, **local, **(config or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for name in _HELPER_CLASSES:
+        if name not in vars(spark._jvm):
+            setattr(spark._jvm, name, _StaticMethods(getattr(spark._jvm, name)))
+    return spark
+
+
+class _StaticMethods:
+    """A JVM class whose methods are each looked up once."""
+
+    def __init__(self, java_class):
+        self._java_class = java_class
+
+    def __getattr__(self, name: str):
+        setattr(self, name, method := getattr(self._java_class, name))
+        return method
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable]) -> list:
