@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tallymap.session import shuffle_partitions
 from tallymap.sinks.drafts import DESCRIPTION, Drafts, Frame
 from tallymap.sinks.paths import CODE_CHARACTERS, check_template, path_of_key
+from tallymap.storage import files
 from tallymap.storage.folders import Folder
 from tallymap.storage.ranges import BLOCK_BYTES, Extract
 
@@ -67,6 +68,8 @@ def write_documents(
 
 def write_entries(entries: DataFrame, folder: str, frame: Frame = Frame(), part_bytes: int = PART_BYTES) -> None:
     """Publish the files that ``Drafts.write`` makes of ``entries``. The index appears once all are in place."""
+    if files.exists(entries.sparkSession, f"{folder}/{_INDEX}"):
+        raise FileExistsError(f"{folder} holds published documents already")
     with Drafts(Folder.make(entries.sparkSession, folder)) as drafts:
         drafts.write(entries, frame, part_bytes, publish=True).drop("draft").write.parquet(f"{folder}/{_INDEX}")
 
