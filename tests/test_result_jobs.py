@@ -13,6 +13,7 @@ from tallymap.sinks import products
 from tallymap.sources.csv_files import REGISTRY_LAYOUT, TALLY_LAYOUT, RejectedInputError, scan_deliveries
 from tallymap.sources.tables import read_table, table_path
 from tallymap.storage.editions import current_edition
+from tallymap.storage.versions import Versions
 from tests.support import hit, line, municipality, rows_of, write_tables
 
 # Both files, and the damage that some tests do to them, are made up.
@@ -187,5 +188,9 @@ def test_the_map_job_goes_on_with_geocoding_and_checks_its_bundle(spark, nationa
     assert rows_of(places, "name", "valid_votes") == [("A", 3), ("B", 1), ("C", None)]
 
     cleaned.write_text('{"1": {}, "3": {}}')
+    with pytest.raises(Exception, match="damaged document .*voting_locations_001.json"):
+        results_map.check_bundle(edition)
+    with Versions(spark, f"{edition.folder}/cleaned_place_lists").new() as folder:
+        products.write_place_lists(places.where("location_id != 2"), folder, products.place_record())
     with pytest.raises(results_map.DanglingRecordError, match="place 2 of municipality 001"):
         results_map.check_bundle(edition)
