@@ -8,14 +8,15 @@ one piece is often just "AVENIDA".
 
 The addresses of one very long street would share most pieces, so such a street is filed once and
 searched by its digits (``house_numbers``). In any other crowd, texts that are a single edit from a hit
-are settled first by a search that crowds do not slow, and the comparisons left over are spread across tasks.
+are settled first by a search that crowds do not slow. For the rest, the crowd is cut again, this time so
+that each piece holds a share of the positions at which its texts differ.
 """
 
 from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.functions.geo import is_pending
@@ -73,7 +74,9 @@ def fuzzy_matches(
 def _search_pieces(questions: DataFrame, hits: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     filed, answers = _filed(hits, max_edits), []
     crowded = materialize(crowded_buckets(filed, _BUCKET, crowd))
-    if max_edits > 1 and not crowded.isEmpty():
+    if crowded.isEmpty():
+        return _best(join_buckets(_asked(questions, max_edits), filed, _BUCKET, crowded), max_edits)
+    if max_edits > 1:
         crowded_towns = crowded.select("address_suffix").distinct()
         asked, offered = (
             _with_deletions(join_by_key(rows, crowded_towns, ["address_suffix"], "semi"), text)
@@ -81,8 +84,30 @@ def _search_pieces(questions: DataFrame, hits: DataFrame, max_edits: int, crowd:
         )
         answers.append(materialize(_best(_meeting(asked, offered, crowd), 1)))
         questions = questions.join(answers[0], _QUESTION, "anti")
-    answers.append(_best(join_buckets(_asked(questions, max_edits), filed, _BUCKET, crowded), max_edits))
-    return reduce(DataFrame.unionByName, answers)
+    asked = _asked(questions, max_edits)
+    uncrowded = join_buckets(join_by_key(asked, crowded, _BUCKET, "anti"), filed, _BUCKET, crowded)
+    cuts = materialize(_telling_cuts(join_by_key(filed, crowded, _BUCKET, "semi"), max_edits + 2))
+    asking, members = (join_by_key(rows, cuts, _BUCKET).drop("signature").distinct() for rows in (asked, filed))
+    in_crowds = _meeting(_asked(asking, max_edits), _filed(materialize(members), max_edits), crowd)
+    return reduce(DataFrame.unionByName, [*answers, _best(uncrowded.unionByName(in_crowds), max_edits)])
+
+
+def _telling_cuts(filed: DataFrame, pieces: int) -> DataFrame:
+    """For each bucket, whose streets are of one length, the ``cuts`` that give all pieces as much variety."""
+    street = F.left("matched_text", F.length("matched_text") - F.length("address_suffix"))
+    variety, bucket = F.col("variety"), Window.partitionBy(*_BUCKET)
+    share_before = F.try_divide(F.sum(variety).over(bucket.orderBy("pos")) - variety / 2, F.sum(variety).over(bucket))
+    starts = (F.count_if(F.col("share_before") < number / pieces) for number in range(1, pieces))
+    return (
+        filed.select(*_BUCKET, F.posexplode(F.split(street, "")))
+        .groupBy(*_BUCKET, "pos", "col")
+        .count()
+        .groupBy(*_BUCKET, "pos")
+        .agg(F.log(F.sum("count") / F.max("count")).alias("variety"))
+        .withColumn("share_before", share_before)
+        .groupBy(*_BUCKET)
+        .agg(F.array(F.lit(0), *starts, F.count("*")).alias("cuts"))
+    )
 
 
 def _numbered_candidates(
@@ -172,11 +197,17 @@ def _alignments(max_edits: int) -> Iterator[tuple[int, int, int, int, int]]:
 def _with_signatures(
     rows: DataFrame, text: str, alignments: list[tuple[int, ...]], max_edits: int
 ) -> DataFrame:
-    """One row per alignment, with a hash of the hit's length and of the two pieces."""
+    """One row per alignment, with a hash of the hit's length and of the two pieces.
+
+    The pieces are of equal length, unless the rows have ``cuts``. Those end at the hit's length.
+    """
     longer, first, first_shift, second, second_shift = (F.col("alignment")[n] for n in range(5))
 
+    def cut(number: Column) -> Column:
+        return F.col("cuts")[number] if "cuts" in rows.columns else F.floor(F.col("street") * number / (max_edits + 2))
+
     def piece(number: Column, shift: Column) -> Column:
-        start, end = (F.floor(F.col("street") * n / (max_edits + 2)) for n in (number, number + 1))
+        start, end = cut(number), cut(number + 1)
         return F.col(text).substr((start + shift + 1).cast("int"), (end - start).cast("int"))
 
     table = F.expr(f"array({', '.join(f'array{alignment}' for alignment in alignments)})")
@@ -188,5 +219,6 @@ def _with_signatures(
         .withColumn("own_street", F.length(text) - F.length("address_suffix"))
         .withColumn("alignment", F.explode(table))
         .withColumn("street", F.col("own_street") - longer)
-        .select(*rows.columns, signature.alias("signature"))
+        .where(F.col("street") == cut(F.lit(max_edits + 2)))
+        .select(*rows.drop("cuts").columns, signature.alias("signature"))
     )

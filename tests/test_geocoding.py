@@ -166,6 +166,19 @@ def test_a_longer_street_needs_no_more_comparisons(spark, tmp_path, monkeypatch)
     assert totals[1] < 1.5 * totals[0] < 100 * len(places)
 
 
+def test_a_crowd_that_differs_in_letters_is_not_compared_pair_by_pair(spark, tmp_path, monkeypatch):
+    compared, best = [], fuzzy_addresses._best
+    monkeypatch.setattr(fuzzy_addresses, "_best", lambda pairs, edits: compared.append(pairs) or best(pairs, edits))
+    rng = random.Random(5)
+    names = ["".join(rng.choices("ABCDEFGHIJLMNOPRSTUÉ", k=10)) for _ in range(1500)]
+    gazetteer = [hit(f"ESTRADA MUNICIPAL {name}, ZONA RURAL") for name in names]
+    typed = [f"{name[: number % 10]}XY{name[number % 10 + 1 :]}" for number, name in enumerate(names[:20])]
+    places = [place(None, None, address=f"ESTRADA MUNICIPL {name}, ZONA RURAL") for name in typed]
+    data = write_tables(tmp_path, places=places, gazetteer=gazetteer, municipalities=[municipality(address_suffix="")])
+    assert len(assert_fuzzy_matches_are_exhaustive(spark, data)) == len(places)
+    assert sum(pairs.count() for pairs in compared) < 20 * len(places)
+
+
 def test_the_number_of_edits_is_a_parameter(spark):
     places = table(spark, "places", [place(None, None, address=it) for it in ("RUA LARGO", "RUA LONGO")])
     gazetteer = table(spark, "gazetteer", [hit("RUA LARGA, Vila - QA")])
