@@ -1,11 +1,16 @@
 """Adding results to a caller's rows without disturbing their columns."""
 
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallymap.session import shuffle_partitions
+from tallymap.storage.row_tasks import as_batch
 from tallymap.storage.scratch import stage_table
 
 _MIN_SALTED_ROWS = 100
@@ -14,6 +19,12 @@ _KEYS_PER_WORD = 4
 _JOIN_ROW_BYTES = 64
 
 
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """Rows of the submitting process, sent as Arrow. A plain list would start more Python workers on every executor."""
+    batch = as_batch(list(rows), to_arrow_schema(StructType.fromDDL(schema)))
+    return spark.createDataFrame(pa.Table.from_batches([batch]))
+
+
 def free_name(rows: DataFrame) -> str:
     """A column name that ``rows`` do not use."""
     taken = {name.lower() for name in rows.columns}

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.llm.flow import route
-from tallymap.llm.frames import free_name, look_up, with_fields
+from tallymap.llm.frames import free_name, local_table, look_up, with_fields
 from tallymap.llm.text import let
 from tallymap.operators.joins import broadcast_if_small
 from tallymap.session import shuffle_partitions
@@ -50,7 +50,7 @@ class MixPlan:
     def select(self, docs: DataFrame, sources: Column) -> DataFrame:
         """Add how many ``copies`` of each document the mix takes, and the source each is ``credited`` to."""
         plan = free_name(docs)
-        table = broadcast_if_small(docs.sparkSession.createDataFrame(list(self.stretches.items()), _STRETCHES))
+        table = broadcast_if_small(local_table(docs.sparkSession, self.stretches.items(), _STRETCHES))
 
         def credits(stretch: Column) -> Column:
             def passes_before(cut: Column) -> Column:
@@ -171,7 +171,7 @@ def _find_cuts(
     shift = _DRAW_BITS - math.ceil(math.log2(buckets))
     bucketed = sized.withColumn("bucket", F.shiftright("draw", shift))
     remainders = list({(pattern, rest) for pattern, offset in ends if (rest := offset % supplies[pattern])})
-    wanted = spark.createDataFrame(remainders, "pattern array<string>, remainder bigint")
+    wanted = local_table(spark, remainders, "pattern array<string>, remainder bigint")
 
     running = F.sum("size").over(Window.partitionBy("pattern").orderBy("bucket"))
     holding = (

@@ -27,13 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tallymap.llm.arrays import offsets, pack, text_slices, unpack, weighted_slices
+from tallymap.llm.arrays import offsets, pack, unpack, weighted_slices
 from tallymap.llm.frames import with_fields
 from tallymap.llm.piece_model import BPE, SPACE, PieceModel
 from tallymap.llm.text import text_or_empty
 
 _MEMO_ENTRIES = 800_000
 _MEMO_KEY_LENGTH = 64
+_ENCODED_BYTES = 1 << 19
 _DECODED_IDS = 1 << 19
 # How much less than the rarest piece an unknown character scores under a unigram model.
 _UNKNOWN_PENALTY = 10.0
@@ -54,7 +55,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder, decoder = _Encoder(model), _Decoder(model)
         for batch in batches:
-            for part in text_slices(batch):
+            for part in weighted_slices(pc.binary_length(batch).to_numpy(), _ENCODED_BYTES):
                 ids = encoder.encode(batch[part].to_pylist())
                 columns = [ids, ids.value_lengths().cast(pa.int64()), pc.equal(decoder.decode(ids), batch[part])]
                 yield pa.StructArray.from_arrays(columns, ["ids", "n_tokens", "round_trips"])

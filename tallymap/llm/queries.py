@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallymap.llm import pieces
 from tallymap.llm.collocations import best_collocations, frequent_phrases, score_collocations
 from tallymap.llm.embedding_dedup import group_similar_vectors
-from tallymap.llm.frames import look_up
+from tallymap.llm.frames import local_table, look_up
 from tallymap.llm.line_dedup import drop_repeated_lines
 from tallymap.llm.mixing import MixPlan, Source, plan_mix
 from tallymap.llm.piece_model import PieceModel
@@ -62,7 +62,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sized = stage_table(sized, "word-counts")
     plan = production_mix(sized, F.col("size"))
     sources = [(source, size, plan.targets[source]) for source, size in plan.sizes.items()]
-    sources = broadcast_if_small(spark.createDataFrame(sources, "key string, source_size bigint, target double"))
+    sources = broadcast_if_small(local_table(spark, sources, "key string, source_size bigint, target double"))
     selected = look_up(plan.select(sized, F.array("source")), F.col("source"), sources, "quota")
     taken = F.col("copies") * F.col("size")
     return selected.select("doc_id", "size", "quota.source_size", "quota.target", taken.alias("taken"), "copies")
