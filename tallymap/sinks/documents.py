@@ -19,7 +19,7 @@ from tallymap.sinks.drafts import DESCRIPTION, Drafts, Frame
 from tallymap.sinks.paths import CODE_CHARACTERS, check_template, path_of_key
 from tallymap.storage import files
 from tallymap.storage.folders import Folder
-from tallymap.storage.ranges import BLOCK_BYTES, Extract
+from tallymap.storage.ranges import BLOCK_BYTES, Extract, RangeReader
 
 PART_BYTES = BLOCK_BYTES
 
@@ -117,8 +117,18 @@ def read_parts(folder: Folder, parts: DataFrame) -> DataFrame:
 
 def damaged_documents(folder: Folder, index: DataFrame) -> DataFrame:
     """The ``path`` and the ``damage`` of each file that is not as ``index`` describes it."""
-    parts = list_parts(index.select("path", *DESCRIPTION)).repartition(shuffle_partitions(folder.spark))
-    found = folder.reader().read(parts, Extract(_digest, "found string"))
+    return _damaged(folder.reader(), index)
+
+
+def intact_drafts(folder: Folder, drafted: DataFrame) -> DataFrame:
+    """Those rows of one ``Drafts.write`` whose draft is still there, exactly as it was written."""
+    damaged = _damaged(folder.draft_reader(drafted), drafted.withColumn("path", F.col("draft")))
+    return drafted.join(damaged.withColumnRenamed("path", "draft"), "draft", "anti")
+
+
+def _damaged(reader: RangeReader, index: DataFrame) -> DataFrame:
+    parts = list_parts(index.select("path", *DESCRIPTION)).repartition(shuffle_partitions(index.sparkSession))
+    found = reader.read(parts, Extract(_digest, "found string"))
     return found.select("path", _damage(F.col("found")).alias("damage")).where(F.isnotnull("damage")).distinct()
 
 

@@ -31,7 +31,7 @@ from tallymap.session import shuffle_partitions
 from tallymap.storage.files import HadoopFolder, TemporaryFolder
 from tallymap.storage.folders import Folder
 from tallymap.storage.ranges import BLOCK_BYTES
-from tallymap.storage.row_tasks import as_batches, map_rows
+from tallymap.storage.row_tasks import as_batches, map_rows, run_for_effect
 from tallymap.storage.scratch import stage_table
 from tallymap.storage.task_files import TaskFolder
 
@@ -98,35 +98,66 @@ class Drafts:
         return map_rows(files, finish, ["path", "stretches"], _DRAFT, drop=["stretches"])
 
     def _write_through_hadoop(self, entries: DataFrame, writer: "_Writer", described: StructType) -> DataFrame:
-        """Spark's text writer makes the drafts, each in a folder of its own, under its own commit protocol."""
-        name = uuid.uuid4().hex
-        gathered = (
-            stage_table(entries, "entries", large_rows=True)
-            .repartition(shuffle_partitions(entries.sparkSession), "path")
-            .sortWithinPartitions("path", "serial")
-            .withColumn("serial", F.monotonically_increasing_id())
-        )
-        lines = gathered.mapInArrow(writer.cut_at_line_feeds, "path string, number bigint, text binary")
-        lines = lines.select(F.sha2("path", 256).alias("file"), "number", F.col("text").cast("string"))
-        text_writer = lines.sortWithinPartitions("file", "number").drop("number").write.partitionBy("file")
-        text_writer.option("maxRecordsPerFile", 0).text(f"{self._place.path}/{name}", compression="none")
-        draft = F.concat(F.lit(f"{self._place.name}/{name}/file="), F.sha2("path", 256))
-        return gathered.mapInArrow(writer.describe, described).withColumn("draft", draft).drop("serial")
+        """Spark's text writer makes the drafts, each in a folder of its own, under its own commit protocol.
+
+        That writer puts one separator after every row. So a file is cut at the byte that it ends in, and all
+        files with the same last byte are written together.
+        """
+        stored, home = stage_table(entries, "entries", large_rows=True), f"{self._place.name}/{uuid.uuid4().hex}"
+        drafted = _by_file(stored).mapInArrow(writer.describe, described).withColumn("ending", F.col("draft"))
+        draft = F.concat(F.lit(f"{home}/ending-"), "ending", F.lit("/file="), F.sha2("path", 256))
+        drafted = stage_table(drafted.withColumn("draft", draft), "drafts")
+        endings = [ending for (ending,) in drafted.select("ending").distinct().collect()]
+        for ending in endings:
+            alike = drafted.where(F.col("ending") == ending)
+            if ending:
+                own = stored if len(endings) == 1 else stored.join(alike, "path", "semi")
+                _write_text(own, writer, bytes.fromhex(ending), f"{self.folder.path}/{home}/ending-{ending}")
+            else:
+                run_for_effect(self.folder.apply(alike.select("draft"), _create_empty, ["draft"], "created boolean"))
+        return drafted.drop("serial", "ending")
 
 
 def promote(folder: Folder, drafted: DataFrame) -> DataFrame:
-    """Move each ``draft`` to its ``path`` as the returned rows are computed, and fail if one is lost."""
+    """Move each ``draft`` to its ``path`` as the returned rows are computed.
+
+    A draft that is gone must have been moved by an earlier try, so this fails unless the file has its ``sha256``.
+    """
+    placed = folder.apply(drafted, _place, ["draft", "path", "sha256"], "placed boolean")
     lost = F.raise_error(F.concat(F.lit("lost the draft of "), "path"))
-    return try_promote(folder, drafted).where(F.when(F.col("placed"), True).otherwise(lost)).drop("placed")
+    return placed.where(F.when(F.col("placed"), True).otherwise(lost)).drop("placed")
 
 
 def try_promote(folder: Folder, drafted: DataFrame) -> DataFrame:
-    """``promote`` the drafts that are still there. Adds whether each file is ``placed``, by this or an earlier try."""
-    return folder.apply(drafted, _place, ["draft", "path", "size"], "placed boolean")
+    """Move the drafts that are still there, and add whether each was ``moved`` by this try."""
+    return folder.apply(drafted, _move, ["draft", "path"], "moved boolean")
+
+
+def _place(files: TaskFolder | HadoopFolder, draft: str, path: str, sha256: str) -> tuple[bool]:
+    return (files.move(draft, path) or files.digest(path) == sha256,)
+
 
+def _move(files: TaskFolder | HadoopFolder, draft: str, path: str) -> tuple[bool]:
+    return (files.move(draft, path),)
 
-def _place(files: TaskFolder | HadoopFolder, draft: str, path: str, size: int) -> tuple[bool]:
-    return (files.move(draft, path) or files.size(path) == size,)
+
+def _create_empty(files: HadoopFolder, draft: str) -> tuple[bool]:
+    return (files.create_empty(f"{draft}/empty"),)
+
+
+def _by_file(entries: DataFrame) -> DataFrame:
+    """The entries as one stretch per file."""
+    gathered = entries.repartition(shuffle_partitions(entries.sparkSession), "path")
+    return gathered.sortWithinPartitions("path", "serial").withColumn("serial", F.monotonically_increasing_id())
+
+
+def _write_text(entries: DataFrame, writer: "_Writer", last_byte: bytes, folder: str) -> None:
+    cut = partial(writer.cut_at, last_byte=last_byte)
+    pieces = _by_file(entries).mapInArrow(cut, "path string, number bigint, text binary")
+    pieces = pieces.select(F.sha2("path", 256).alias("file"), "number", F.col("text").cast("string"))
+    text_writer = pieces.sortWithinPartitions("file", "number").drop("number").write.partitionBy("file")
+    # The encoding applies to the separator alone, and lets it be any byte.
+    text_writer.options(maxRecordsPerFile=0, encoding="ISO-8859-1").text(folder, "none", last_byte.decode("latin-1"))
 
 
 class _Run(NamedTuple):
@@ -174,36 +205,36 @@ class _Writer:
     def finish(self, path: str, stretches: list[dict], publish: bool) -> tuple:
         """A row lists all stretches of its file, so an input that ends early cannot cut a file short."""
         if len(stretches) == 1:
-            draft, entries, size, *digests = (stretches[0][name] for name in ("draft", *DESCRIPTION))
+            draft, entries, size, sha256, parts = (stretches[0][name] for name in ("draft", *DESCRIPTION))
         else:
             filled = sorted((stretch for stretch in stretches if stretch["entries"]), key=itemgetter("serial"))
             runs = (run for stretch in filled for run in self._read_runs(stretch))
-            draft, entries, size, *digests = self._write(f"{self.place}/{uuid.uuid4().hex}", runs)
-        if publish and not _place(self.files, draft, path, size)[0]:
+            draft, entries, size, sha256, parts = self._write(f"{self.place}/{uuid.uuid4().hex}", runs)
+        if publish and not _place(self.files, draft, path, sha256)[0]:
             raise OSError(f"lost the draft of {path}")
-        return draft, entries, size, *digests
+        return draft, entries, size, sha256, parts
 
     def describe(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Like ``write_stretches``, but writes nothing. In place of a draft stands the last byte, in hexadecimal."""
+
         def description(runs: Iterable[_Run]) -> tuple:
-            meter = _Meter()
+            meter, last_byte = _Meter(), b""
             for part in self._parts(runs):
-                meter.add(part)
-            return meter.description()
+                last_byte = meter.add(part)[-1:] or last_byte
+            return last_byte.hex(), *meter.description()
 
-        described = ((*head, None, *description(runs)) for head, runs in self._stretches(batches))
-        return as_batches(described, self.described)
+        return as_batches(((*head, *description(runs)) for head, runs in self._stretches(batches)), self.described)
 
-    def cut_at_line_feeds(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows for the text writer, which puts a line feed after each."""
+    def cut_at(self, batches: Iterator[pa.RecordBatch], last_byte: bytes) -> Iterator[pa.RecordBatch]:
+        """Rows that give the files back if their ``last_byte`` is put after each."""
         for head, runs in self._stretches(batches):
-            path, rest, has_lines = head[self.described.get_field_index("path")], b"", False
+            path, held = head[self.described.get_field_index("path")], []
             for number, part in enumerate(self._parts(runs)):
-                text, line_feed, rest = (rest + part.data).rpartition(b"\n")
-                if line_feed:
-                    has_lines = True
-                    yield pa.record_batch({"path": [path], "number": [number], "text": [text]})
-            if rest or not has_lines:
-                raise ValueError(f"{path} must end in a line feed on storage that only Hadoop reaches")
+                text, found, rest = part.data.rpartition(last_byte)
+                if found:
+                    yield pa.record_batch({"path": [path], "number": [number], "text": [b"".join([*held, text])]})
+                    held = []
+                held.append(rest)
 
     def _write(self, draft: str, runs: Iterable[_Run]) -> tuple:
         meter = _Meter()

@@ -96,12 +96,13 @@ class TemporaryFolder:
 
 
 class HadoopFolder:
-    """The operations of a ``TaskFolder`` that touch no content, for threads of the submitting process."""
+    """The operations of a ``TaskFolder`` that place and look up files, for threads of the submitting process."""
 
     def __init__(self, spark: SparkSession, root: str):
         hadoop = spark._jvm.org.apache.hadoop.fs
         self.root, self._path, self._rename = root, hadoop.Path, hadoop.FileUtil.rename
         self._filesystem, _ = _locate(spark, root)
+        self._sha256 = spark._jvm.org.apache.commons.codec.digest.DigestUtils.sha256Hex
         self._overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
         self._overwrite[0] = hadoop.Options.Rename.OVERWRITE
 
@@ -112,6 +113,15 @@ class HadoopFolder:
         status = self._filesystem.getFileStatus(location)
         return IS_FOLDER if status.isDirectory() else status.getLen()
 
+    def digest(self, path: str) -> str | None:
+        if self.size(path) in (None, IS_FOLDER):
+            return None
+        with closing(self._filesystem.open(self._path(f"{self.root}/{path}"))) as stream:
+            return self._sha256(stream)
+
+    def create_empty(self, path: str) -> bool:
+        return self._filesystem.createNewFile(self._path(f"{self.root}/{path}"))
+
     def move(self, source: str, target: str) -> bool:
         """Move the one file in the folder ``source``, which is how Spark's writers leave it. False if it is gone."""
         folder, destination = (self._path(f"{self.root}/{path}") for path in (source, target))

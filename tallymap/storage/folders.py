@@ -36,8 +36,16 @@ class Folder:
         if self.direct:
             return DirectReader(self.direct)
         lines = self.spark.read.text(self.path, lineSep="\n", recursiveFileLookup=True)
-        root = files.qualified(self.spark, self.path)
-        return StagedReader.copy(lines, relative_path(F.col("_metadata.file_path"), root))
+        return StagedReader.copy(lines, self._own_path())
+
+    def draft_reader(self, drafted: DataFrame) -> RangeReader:
+        """A ``reader`` of the drafts of one write. Where Spark's writer made them, a ``draft`` is a file's folder."""
+        if self.direct:
+            return self.reader()
+        homes = (f"{self.path}/{home}" for (home,) in drafted.select(F.substring_index("draft", "/", 2)).take(1))
+        source = self.spark.read.options(lineSep="\n", recursiveFileLookup=True, ignoreCorruptFiles=True)
+        lines = source.text([home for home in homes if files.exists(self.spark, home)])
+        return StagedReader.copy(lines, F.regexp_replace(self._own_path(), r"/[^/]*\z", ""))
 
     def apply(self, rows: DataFrame, action: Callable[..., tuple], inputs: Sequence[str], schema: str) -> DataFrame:
         """Add the columns ``schema``, from ``action(files, *inputs)``. It has run once the result is computed.
@@ -56,6 +64,9 @@ class Folder:
                 self.spark.createDataFrame(done, columns).write.parquet(table, mode="append")
         return self.spark.read.schema(columns).parquet(table)
 
+    def _own_path(self) -> Column:
+        return relative_path(F.col("_metadata.file_path"), files.qualified(self.spark, self.path))
+
 
 def relative_path(uri: Column, root: str) -> Column:
     """The plain path of a file's ``uri`` below the URI ``root``."""

@@ -4,6 +4,7 @@ Hadoop and PyArrow often know the same storage under different names. A ``viewfs
 the storage that it is mounted on, and an ``s3a`` bucket is opened with the cluster's own settings.
 """
 
+import hashlib
 import posixpath
 from collections.abc import Callable, Iterable
 from urllib.parse import unquote, urlsplit
@@ -40,6 +41,13 @@ class TaskFolder:
         found = self.filesystem.get_file_info(f"{self.root}/{path}")
         return files.IS_FOLDER if found.type == fs.FileType.Directory else found.size
 
+    def digest(self, path: str) -> str | None:
+        """The file's SHA-256, or None if no file is there."""
+        if self.size(path) in (None, files.IS_FOLDER):
+            return None
+        with self.filesystem.open_input_stream(f"{self.root}/{path}", compression=None) as stream:
+            return hashlib.file_digest(stream, "sha256").hexdigest()
+
     def read(self, path: str, start: int, size: int) -> tuple[int | None, bytes]:
         """The file's size, None if it is missing, and as much of the range as it holds."""
         try:

@@ -70,6 +70,28 @@ class Versions:
         self.commit(folder)
 
 
+class OvertakenError(RuntimeError):
+    """A later writer has taken over."""
+
+
+class Fence:
+    """The right to write, which lasts until someone else asks for it. Unlike a lock, a crash leaves nothing to clear.
+
+    A writer commits a record, checks its fence, and only then acts on the record. Either that check fails, or any
+    later writer finds the record. The ``label`` of a later writer sorts after those of all earlier ones.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._writers = Versions(spark, root)
+        self._own = self._writers.begin()
+        self._writers.commit(self._own)
+        self.label = posixpath.basename(self._own)
+
+    def check(self) -> None:
+        if (latest := self._writers.current()) != self._own:
+            raise OvertakenError(f"the writer {self.label} was overtaken by {latest}")
+
+
 def attempt_label() -> str:
     return uuid.uuid4().hex[:8]
 

@@ -71,6 +71,30 @@ def test_a_promotion_can_be_repeated_but_fails_without_draft_and_file(spark, tmp
             drafts.promote(place.folder, drafted).collect()
 
 
+def test_an_outdated_file_of_the_same_size_does_not_pass_for_a_lost_draft(spark, tmp_path, storage):
+    (tmp_path / "votes.json").write_text("[17]\n")
+    with Drafts(Folder(spark, storage)) as place:
+        recounted = stage_table(place.write(entries(spark, [("votes.json", 0, b"[18]\n")])))
+    with pytest.raises(Exception, match="lost the draft of votes.json"):
+        drafts.promote(place.folder, recounted).collect()
+    assert documents.intact_drafts(place.folder, recounted).isEmpty()
+
+
+def test_a_file_may_end_in_any_byte_or_be_empty(spark, tmp_path, storage):
+    contents = {
+        "lines": [b"a\n", b"b\n"],
+        "open": [b"7;1\n" * 30, b"x" * 99, b"27", b""],
+        "in/accent": ["\ufeffé\né".encode()],
+        "empty": [b""],
+    }
+    rows = [(path, serial, entry) for path, content in contents.items() for serial, entry in enumerate(content)]
+    documents.write_entries(entries(spark, rows), storage, part_bytes=50)
+    written = [(path, (tmp_path / path).read_bytes()) for path in contents]
+    assert written == [(path, b"".join(content)) for path, content in contents.items()]
+    digests = [(path, sha256(data).hexdigest()) for path, data in written]
+    assert_rows(rows_of(documents.read_index(spark, storage), "path", "sha256"), digests)
+
+
 @pytest.mark.parametrize("stretch", [None, 250], ids=["sampled", "by position"])
 def test_many_tasks_format_one_hot_list_which_is_still_one_file(spark, tmp_path, storage, stretch):
     @F.pandas_udf("string")

@@ -11,7 +11,7 @@ from tallymap.sinks import documents, drafts, products
 from tallymap.sinks.site import DamagedSiteError, PathClashError, Site, compare_manifests
 from tallymap.storage.folders import Folder
 from tallymap.storage.scratch import scratch_folder
-from tallymap.storage.versions import Versions
+from tallymap.storage.versions import OvertakenError, Versions
 from tests.support import hit, line, municipality, rows_of, write_tables
 
 
@@ -125,6 +125,39 @@ def test_damaged_drafts_are_sent_again_and_a_late_promotion_changes_nothing(spar
     assert_holds_second_release(site, tmp_path)
 
 
+def test_recovery_publishes_no_damaged_draft_and_keeps_the_earlier_file_listed(spark, tmp_path, releases, storage):
+    deploy(spark, storage, releases[0])
+    site = deploy(spark, storage, releases[1], stop_after="first")
+    waiting = [path for path in tmp_path.glob("_drafts-*/**/*") if path.is_file()]
+    (replacement,) = (path for path in waiting if path.read_bytes() == b"[\n4\n]\n")
+    # The damage is made up for the test.
+    replacement.write_text("[\n9\n]\n")
+    assert site.recover()
+    assert [contents(tmp_path)[f"{path}.json"] for path in ("x/1/r", "y/1/r", "y/3/a")] == [[4], [2], [5]]
+    assert site.manifest().count() == 6
+    site.verify()
+
+
+@pytest.mark.parametrize("step", ["begin", "commit"])
+def test_an_update_that_is_overtaken_stops_without_touching_a_file(spark, tmp_path, releases, monkeypatch, step):
+    do_step = getattr(Versions, step)
+
+    def stall(versions: Versions, *arguments):
+        if versions.root.endswith("_journal"):
+            monkeypatch.undo()
+            deploy(spark, tmp_path, releases[1])
+        return do_step(versions, *arguments)
+
+    monkeypatch.setattr(Versions, step, stall)
+    with pytest.raises(OvertakenError):
+        deploy(spark, tmp_path, releases[0])
+    site = Site(spark, str(tmp_path))
+    assert not site.recover()
+    assert sorted(contents(tmp_path).values()) == [[1], [1], [4], [4], [5], [5]]
+    assert sorted(contents(tmp_path)) == [path for (path,) in rows_of(site.manifest(), "path")]
+    site.verify()
+
+
 def test_a_file_that_differs_from_the_manifest_is_found_and_can_be_repaired(spark, tmp_path, releases):
     site = deploy(spark, tmp_path, releases[0])
     whole = contents(tmp_path)
