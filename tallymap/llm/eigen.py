@@ -8,6 +8,7 @@ the number of right digits.
 from typing import NamedTuple
 
 import numpy as np
+from numpy.linalg import _umath_linalg
 
 _EPSILON = np.finfo(np.float64).eps
 # A step can only tell eigenvalues apart whose gap is well above its own error.
@@ -30,7 +31,7 @@ def refined_spectrum(matrix: np.ndarray, max_steps: int = 10) -> Spectrum:
     # Scaling by a power of two is exact, and keeps any matrix inside the range of single precision.
     _, exponent = np.frexp(np.abs(matrix).max(initial=0))
     scaled = np.ldexp(matrix, -exponent)
-    vectors = np.linalg.eigh(scaled.astype(np.float32))[1].astype(np.float64)
+    vectors = single_precision_vectors(scaled).astype(np.float64)
     errors = [_error(scaled, vectors)]
     while errors[-1] > 8 * _EPSILON * np.sqrt(len(matrix)):
         if len(errors) > max_steps:
@@ -44,6 +45,14 @@ def refined_spectrum(matrix: np.ndarray, max_steps: int = 10) -> Spectrum:
     return Spectrum(np.ldexp(values, exponent)[order], (vectors * signs)[:, order], errors)
 
 
+def single_precision_vectors(matrix: np.ndarray) -> np.ndarray:
+    """Eigenvectors by LAPACK's float32 solver. ``np.linalg.eigh`` would widen its input, and do the work in double."""
+    _, vectors = _umath_linalg.eigh_lo(matrix.astype(np.float32), signature="f->ff")
+    if not np.isfinite(vectors).all():
+        raise ArithmeticError("the single-precision eigenvectors did not converge")
+    return vectors
+
+
 def refine(matrix: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """One step, from approximate eigenvectors to better ones."""
     defect = np.eye(len(matrix)) - vectors.T @ vectors

@@ -13,11 +13,17 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallymap.llm.arrays import offsets
 from tallymap.llm.eigen import refined_spectrum
+from tallymap.llm.frames import local_table
+
+_SAVED = (
+    "count bigint, centre array<double>, drift array<double>, components array<array<double>>,"
+    " variances array<double>, total_variance double"
+)
 
 
 @dataclass(frozen=True)
@@ -43,6 +49,17 @@ class Whitening:
         """Each component's share of the total variance."""
         return self.variances / self.total_variance
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit as a new Parquet table of one row, so that later vectors can get the very same map."""
+        row = self.count, self.centre, self.drift, list(self.components.T), self.variances, self.total_variance
+        local_table(spark, [row], _SAVED).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        count, centre, drift, components, variances, total_variance = spark.read.schema(_SAVED).parquet(path).first()
+        columns = np.reshape(components, (len(variances), len(centre))).T
+        return cls(count, np.array(centre), np.array(drift), columns, np.array(variances), total_variance)
+
     def transform(self, rows: DataFrame, column: str = "embedding") -> DataFrame:
         """Add the array ``whitened``, without a shuffle. It is null for a vector of a kind that a fit leaves out."""
         return rows.withColumn("whitened", self._whitened(rows, column))

@@ -7,7 +7,7 @@ import pytest
 
 from tallymap.llm import eigen, queries
 from tallymap.llm.eigen import refined_spectrum
-from tallymap.llm.whitening import fit_whitening
+from tallymap.llm.whitening import Whitening, fit_whitening
 from tests.llm.support import assert_clashes_survive, frame, plan_of, sample_rows, with_clashes
 
 VECTORS = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())}
@@ -38,6 +38,13 @@ def test_single_precision_vectors_are_refined_to_double(name):
     assert np.abs(vectors.T @ vectors - np.eye(len(wanted))).max() < 1e-13
 
 
+def test_the_start_is_computed_in_single_precision_and_not_just_rounded_to_it():
+    matrix = with_spectrum(SPECTRA["large and crowded"])
+    start, rounded = eigen.single_precision_vectors(matrix), np.linalg.eigh(matrix)[1].astype(np.float32)
+    defects = [np.abs(it.astype(float).T @ it - np.eye(len(it))).max() for it in (start, rounded)]
+    assert start.dtype == np.float32 and 10 * defects[1] < defects[0] < 1e-4
+
+
 def test_only_clustered_eigenvalues_need_the_sub_solves(monkeypatch):
     monkeypatch.setattr(eigen, "_solve_cluster", lambda matrix, basis, centre: basis)
     assert refined_spectrum(with_spectrum(SPECTRA["apart"])).errors[-1] < 1e-14
@@ -81,6 +88,16 @@ def test_only_directions_with_variance_become_components(spark, vectors, width):
     assert all(len(row.whitened) == width for row in whitening.transform(rows).collect() if row.embedding)
 
 
+@pytest.mark.parametrize("count", [0, 1, 40])
+def test_a_saved_fit_comes_back_bit_for_bit(spark, tmp_path, count):
+    rows = frame(spark, enumerate(np.random.default_rng(3).normal(size=(count, 5)).tolist()), VECTORS)
+    fitted = fit_whitening(rows, max_components=3)
+    fitted.save(spark, f"{tmp_path}/fit")
+    loaded = Whitening.load(spark, f"{tmp_path}/fit")
+    assert all(np.array_equal(value, getattr(loaded, name)) for name, value in vars(fitted).items())
+    assert loaded.identity_error(rows) < 1e-12
+
+
 def test_the_query_equals_numpy_and_exact_integers(spark, tmp_path):
     given = sample_rows("sf0.001", "embeddings", "vec_id", "embedding")
     odd = [(-1, None), (-2, [math.nan] * 64), (-3, [0.0] * 63 + [None]), (-4, [-math.inf] * 64), (-5, [1e30] * 64)]
