@@ -6,8 +6,11 @@ one stays with its own. So the scan has three steps:
 1. One projection finds each text's candidates, and keeps their positions and a hash. No text or secret is shuffled.
 2. The hashes are counted by distinct repository and owner, in partial aggregates that a hot hash cannot skew.
 3. The counts return to the candidates, through a salted join, and decide their verdicts.
+
+``mask_secrets`` then takes the live ones out of the texts, and ``exposed_credentials`` lists them for revoking.
 """
 
+import codecs
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from operator import add
@@ -15,7 +18,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallymap.llm.frames import look_up_salted
+from tallymap.llm.frames import free_name, look_up_few, look_up_salted
 from tallymap.llm.text import let, text_or_empty
 from tallymap.storage.scratch import stage_table
 
@@ -61,6 +64,7 @@ DETECTORS = (
 # Words and runs that stand in for a secret in documentation.
 _STAND_INS = "(?i)example|sample|dummy|placeholder|changeme|redacted|your[_-]|xxxxxx|000000|1234567|abcdefg"
 _MIN_DISTINCT_CHARS = 6
+_UTF32_BYTES = 4
 
 
 def scan_secrets(
@@ -69,6 +73,7 @@ def scan_secrets(
     owner: str | None = None,
     example_owners: int = 5,
     detectors: Sequence[Detector] = DETECTORS,
+    identity: Column | None = None,
 ) -> DataFrame:
     """Return each row's ``doc_id`` and its ``secrets``, ordered by start and then as the ``detectors`` are.
 
@@ -76,6 +81,7 @@ def scan_secrets(
     one, its SHA-256 as ``fingerprint``, the ``n_owners`` and ``n_repositories`` that hold it, and a ``verdict``.
     It is an example if ``example_owners`` or more hold it. Without an ``owner`` column, the owner is the
     ``repository`` up to its first slash. A span that another one covers is left out, unless it is of a base kind.
+    An ``identity`` is returned in the place of the row's own id.
 
     Null and empty texts have no secrets, and texts of any length are scanned whole. A null owner or repository
     is counted as none, so it never makes a secret look public. Repeated rows, and rows with a null or repeated id,
@@ -84,7 +90,7 @@ def scan_secrets(
     holder = F.col(owner) if owner else F.substring_index(F.col(repository).cast("string"), "/", 1)
     scanned = docs.select(
         F.monotonically_increasing_id().alias("row"),
-        "doc_id",
+        "doc_id" if identity is None else identity.alias("doc_id"),
         holder.alias("owner"),
         F.col(repository).alias("repository"),
         _candidates(text_or_empty(), detectors).alias("candidates"),
@@ -107,6 +113,41 @@ def scan_secrets(
     return judged.drop("row").union(scanned.where(F.size("candidates") == 0).select("doc_id", F.array()))
 
 
+def mask_secrets(
+    docs: DataFrame, verdicts: Sequence[str] = (LIVE, REUSED), max_broadcast_bytes: int = 64 << 20, **options
+) -> DataFrame:
+    """``docs`` with each secret that has one of the ``verdicts`` replaced by its kind, as in ``<token>``.
+
+    Secrets that overlap share the mask of the first. The ``options`` are those of ``scan_secrets``. Equal texts
+    have equal secrets, so the spans return by the text's digest: ids play no part, and repeated rows all stay.
+    No text is shuffled while the spans fit ``max_broadcast_bytes``, and beyond that hardly any without a secret.
+
+    Null, empty and clean texts stay as they are, as do all other columns. Texts of any length are masked whole,
+    and an empty table gives no rows.
+    """
+    digest, found = F.sha2("text", 256), free_name(docs)
+    chosen = F.filter("secrets", lambda it: it["verdict"].isin(*verdicts))
+    spans = F.transform(chosen, lambda it: F.struct(*(it[name].alias(name) for name in ("start", "end", "kind"))))
+    scanned = scan_secrets(docs, identity=digest, **options).select(F.col("doc_id").alias("key"), spans.alias("spans"))
+    joined = look_up_few(docs, digest, scanned.where(F.size("spans") > 0).distinct(), found, max_broadcast_bytes)
+    masked = F.when(F.isnull(found), F.col("text")).otherwise(_masked(F.col("text"), F.col(found)["spans"]))
+    return joined.withColumn("text", masked).drop(found)
+
+
+def exposed_credentials(scanned: DataFrame) -> DataFrame:
+    """One row for each live or reused credential in the result of ``scan_secrets``; none if there is none.
+
+    Beside its ``fingerprint``, ``verdict`` and holders, it has the ``kinds`` that it was found as, the number of
+    distinct non-null ids that hold it as ``n_documents``, and the least of them.
+    """
+    secrets = scanned.select("doc_id", F.inline("secrets")).where(F.col("verdict").isin(LIVE, REUSED))
+    return secrets.groupBy("fingerprint", "verdict", "n_owners", "n_repositories").agg(
+        F.sort_array(F.collect_set("kind")).alias("kinds"),
+        F.count_distinct("doc_id").alias("n_documents"),
+        F.min("doc_id").alias("first_doc_id"),
+    )
+
+
 def ownership(found: DataFrame) -> DataFrame:
     """For each ``fingerprint``, as ``key``: its distinct owners and repositories, and its occurrences as ``n_rows``."""
     occurrences = F.sum("n_rows").alias("n_rows")
@@ -158,6 +199,27 @@ def _matches(text: Column, detector: Detector, rank: int) -> Column:
     return F.coalesce(let(F.regexp_extract_all(text, pattern, 1), located), F.array())
 
 
+def _masked(text: Column, spans: Column) -> Column:
+    """Each slice of a string would walk it from its start. Its UTF-32 bytes are sliced at once, however many spans."""
+
+    def rebuilt(wide: Column, reach: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            piece = F.substr(wide, start * _UTF32_BYTES + 1, (end - start) * _UTF32_BYTES)
+            # The decoder drops one leading byte-order mark, which must not be the text's own.
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32")
+
+        def up_to_mask(span: Column, number: Column) -> Column:
+            done = F.coalesce(F.get(reach, number - 1), F.lit(0))
+            mask = F.concat(F.lit("<"), span["kind"], F.lit(">"))
+            return F.when(span["start"] >= done, F.concat(between(done, span["start"]), mask))
+
+        rest = between(F.element_at(reach, -1), (F.length(wide) / _UTF32_BYTES).cast("int"))
+        return F.concat_ws("", F.transform(spans, up_to_mask), rest)
+
+    ends = _running(spans["end"], F.greatest)
+    return let(F.encode(text, "UTF-32"), lambda wide: let(ends, lambda reach: rebuilt(wide, reach)))
+
+
 def _looks_live(secret: Column) -> Column:
     is_varied = F.size(F.array_distinct(F.split(secret, ""))) >= _MIN_DISTINCT_CHARS
     return secret.rlike("[0-9]") & secret.rlike("[A-Za-z]") & ~secret.rlike(_STAND_INS) & is_varied
