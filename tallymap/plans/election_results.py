@@ -25,6 +25,7 @@ from tallymap.sinks.paths import check_template
 from tallymap.sinks.site import Site
 from tallymap.sources import csv_files
 from tallymap.sources.csv_files import CsvLayout, CsvScan
+from tallymap.sources.encodings import UTF8, codec_name
 from tallymap.sources.tables import is_table_path
 from tallymap.storage.scratch import stage_table
 from tallymap.storage.versions import Versions
@@ -32,7 +33,11 @@ from tallymap.storage.versions import Versions
 
 @dataclass(frozen=True)
 class ElectionSettings:
-    """An input path names CSV files in ``encoding``, or a ``.parquet`` table of deliveries."""
+    """An input path names CSV files in ``encoding``, or a ``.parquet`` table of deliveries.
+
+    Files that are not UTF-8 give the same results as their copies from ``transcode_files``: their lines may end in
+    a lone CR, and every line break in a field becomes LF.
+    """
 
     votes_path: str
     registry_path: str
@@ -83,7 +88,8 @@ def read_summary(spark: SparkSession, settings: ElectionSettings) -> DataFrame:
 
 def _scan(spark: SparkSession, settings: ElectionSettings, path: str, layout: CsvLayout) -> CsvScan:
     if not is_table_path(path):
-        return csv_files.scan_paths(spark, path, layout, settings.separator, settings.encoding)
+        translate_newlines = codec_name(settings.encoding) != UTF8
+        return csv_files.scan_paths(spark, path, layout, settings.separator, settings.encoding, translate_newlines)
     deliveries = require_columns(spark.read.parquet(path), "vote_files", TABLES["vote_files"])
     return csv_files.scan_deliveries(deliveries, layout, settings.separator)
 

@@ -148,17 +148,25 @@ def scan_paths(
     layout: CsvLayout,
     separator: str = DEFAULT_SEPARATOR,
     encoding: str | None = None,
+    translate_newlines: bool = False,
 ) -> CsvScan:
     """Parse files of any size and encoding from storage; ``file_id`` numbers them in the order of their paths."""
-    return scan_files(open_files(spark, paths), layout, separator, encoding)
+    return scan_files(open_files(spark, paths), layout, separator, encoding, translate_newlines)
 
 
 def scan_files(
-    source: FileSet, layout: CsvLayout, separator: str = DEFAULT_SEPARATOR, encoding: str | None = None
+    source: FileSet,
+    layout: CsvLayout,
+    separator: str = DEFAULT_SEPARATOR,
+    encoding: str | None = None,
+    translate_newlines: bool = False,
 ) -> CsvScan:
-    """A large file is split among many tasks, each of which parses the records that it has read."""
+    """A large file is split among many tasks, each of which parses the records that it has read.
+
+    Lines end in LF or CRLF. With ``translate_newlines`` a lone CR ends one too, and in a field all three become LF.
+    """
     _check_separator(separator)
-    found = find_records(source, separator, encoding)
+    found = find_records(source, separator, encoding, translate_newlines)
     files = _read_headers(found.headers(), layout, separator).withColumn("sent_at", F.lit(None).cast("timestamp"))
     files = stage_table(files.select(*FILE_COLUMNS, "path", "reason", "shape"), "csv-files")
     records = found.records(files.where(F.isnull("reason"))).withColumn("reason", F.when(F.col("broken"), BAD_SHAPE))

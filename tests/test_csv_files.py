@@ -18,6 +18,7 @@ from tallymap.sources.csv_files import (
     CsvLayout,
     RejectedInputError,
     scan_deliveries,
+    scan_files,
     scan_paths,
 )
 from tallymap.sources.csv_records import find_records
@@ -226,6 +227,20 @@ def test_a_file_of_several_blocks_equals_its_utf8_twin(spark, tmp_path, configur
     assert_rows(rows_of(found, "line_no", "record_no", *LAYOUT.columns), read_by_python(LAYOUT, text))
 
 
+@pytest.mark.parametrize(("encoding", "block_bytes"), [("latin1", 1), ("latin1", 23), ("utf-16", 101)])
+def test_translated_newlines_are_read_as_python_reads_text(spark, tmp_path, encoding, block_bytes):
+    rng = random.Random(block_bytes)
+    text = re.sub("\r\n", lambda _: rng.choice(["\r", "\r\n", "\n"]), as_csv(LAYOUT, awkward_records(LAYOUT, 150)))
+    (tmp_path / "a.csv").write_bytes(text.encode(encoding))
+    (tmp_path / "b.csv").write_bytes(re.sub("\r?\n", "\r", text).encode(encoding))
+    source = replace(open_files(spark, str(tmp_path)), block_bytes=block_bytes)
+    found = scan_files(source, LAYOUT, encoding=encoding, translate_newlines=True).rows
+    texts = [(tmp_path / name).read_text(encoding) for name in ("a.csv", "b.csv")]
+    wanted = [(number, *record) for number, text in enumerate(texts, 1) for record in read_by_python(LAYOUT, text)]
+    assert len(wanted) == 300
+    assert_rows(rows_of(found, "file_id", "line_no", "record_no", *LAYOUT.columns), wanted)
+
+
 def test_a_wide_file_that_is_cut_short_or_empty_is_rejected_alone(spark, tmp_path):
     content = "CODE;COUNT\né;1\n".encode("utf-16")
     for name, kept in (("a", content), ("b", content[:-1]), ("c", b"")):

@@ -64,6 +64,13 @@ def national(tmp_path) -> national_results.NationalSettings:
     return national_results.NationalSettings(*inputs, str(tmp_path / "out"))
 
 
+def test_files_that_are_not_utf8_may_end_their_lines_in_a_lone_return(spark, election):
+    votes = VOTES_CSV.replace("\n", "\r").replace("; 1", ";\r\n1")
+    Path(election.votes_path).write_bytes(votes.encode("latin1"))
+    places = read_json(f"{election_results.run(spark, replace(election, strict=True))}/places/voting_locations.json")
+    assert [place["address"] for place in places.values()] == ["PRAÇA 2, Vila - QA", "RUA SÃO JOÃO;\n1, Vila - QA"]
+
+
 def test_raw_files_become_the_three_products(spark, election, tmp_path, capsys):
     options = tmp_path / "options.txt"
     options.write_text("--encoding latin1  # as delivered\n--address-suffix ', Vila - QA'\n")
