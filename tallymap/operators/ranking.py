@@ -64,6 +64,21 @@ def with_position(
     )
 
 
+def with_position_by_size(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], position: str, hot: list[int]
+) -> DataFrame:
+    """``with_position`` where the ``hot_keys`` among the groups are known.
+
+    Only those are sorted in ranges. Any other group fits one task, so it needs no sample, checkpoint or join.
+    """
+    number = F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("bigint")
+    if not hot:
+        return rows.withColumn(position, number)
+    is_hot = F.xxhash64(*group).isin(hot)
+    others = rows.where(~is_hot).withColumn(position, number)
+    return others.unionByName(with_position(rows.where(is_hot), group, order, position))
+
+
 def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Each group's ``median`` and number of ``values``.
 

@@ -11,7 +11,7 @@ from tallymap.functions.ballots import KEY_JOINT, is_valid, place_key, published
 from tallymap.operators.joins import HOT_KEY_ROWS, hot_keys, join_salted
 from tallymap.operators.labels import OPTION, with_labels
 from tallymap.operators.lines import all_present, at_known_places, for_offices, valid_lines
-from tallymap.operators.ranking import with_position
+from tallymap.operators.ranking import with_position_by_size
 from tallymap.schemas import CANDIDATE, PLACE, PLACE_TEXTS
 from tallymap.session import run_together
 from tallymap.storage.scratch import stage_table
@@ -134,13 +134,22 @@ def distinct_places(tallies: DataFrame, municipalities: DataFrame) -> DataFrame:
     )
 
 
-def place_directory(tallies: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Number each municipality's places 1..N by key, address and name."""
+def hot_municipalities(rows: DataFrame, min_rows: int = HOT_KEY_ROWS) -> list[int]:
+    """The ``hot_keys`` among the municipalities of some lines or tallies. None has more places than rows."""
+    return hot_keys(rows.groupBy("cd_municipio").count(), ["cd_municipio"], "count", min_rows)
+
+
+def place_directory(tallies: DataFrame, municipalities: DataFrame, hot: list[int]) -> DataFrame:
+    """Number each municipality's places 1..N by key, address and name. Many tasks share the ``hot`` ones."""
     order = ["place_key", "address", "name"]
-    numbered = with_position(
-        distinct_places(tallies, municipalities), ["cd_municipio"], order, "location_id"
-    )
-    return numbered.select("cd_municipio", "location_id", *order)
+    places = distinct_places(tallies, municipalities)
+    numbered = with_position_by_size(places, ["cd_municipio"], order, "location_id", hot)
+    return stage_table(numbered.select("cd_municipio", "location_id", *order), "directory")
+
+
+def directory_of_lines(lines: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The ``place_directory`` that ``compute_results`` gives for these lines, without counting their votes."""
+    return place_directory(first_spellings(lines), municipalities, hot_municipalities(lines))
 
 
 def crosswalk(earlier: DataFrame, later: DataFrame) -> DataFrame:
@@ -177,14 +186,16 @@ def compute_results(
     carry = ["nr_votavel", "nm_votavel", "name_length"]
     tallies = stage_table(tally(for_offices(lines, offices), carry, order), "tallies")
 
-    def number_places() -> DataFrame:
-        return stage_table(place_directory(tallies, municipalities), "directory")
+    def number_places() -> tuple[DataFrame, list[int]]:
+        large = hot_municipalities(tallies, hot_option_rows)
+        return place_directory(tallies, municipalities, large), large
 
-    def label_options() -> tuple[DataFrame, list[int]]:
-        labelled = stage_table(with_labels(tallies.groupBy(*OPTION).count(), registry), "options")
-        return labelled, hot_keys(labelled, OPTION, "count", hot_option_rows)
+    def label_options() -> DataFrame:
+        return stage_table(with_labels(tallies.groupBy(*OPTION).count(), registry), "options")
 
-    directory, (options, hot) = run_together(lines.sparkSession, [number_places, label_options])
+    (directory, large), options = run_together(lines.sparkSession, [number_places, label_options])
+    # An option has no more rows than its municipality.
+    hot = hot_keys(options, OPTION, "count", hot_option_rows) if large else []
     located = with_location_id(with_proportion(tallies, precision), directory)
     return Results(directory, join_salted(located, options, OPTION, hot, "location_id").select(*RESULT_COLUMNS))
 

@@ -29,7 +29,7 @@ from tallymap.sinks.paths import NAME_CHARACTERS, check_template
 from tallymap.sinks.site import PathClashError, Site
 from tallymap.sources import place_lists
 from tallymap.sources.tables import is_table_path
-from tallymap.storage.scratch import materialize, stage_table
+from tallymap.storage.scratch import stage_table
 from tallymap.storage.versions import Versions, write_table, write_tables
 
 DEFAULT_SAMPLE_SIZE = 5
@@ -122,7 +122,8 @@ def run(spark: SparkSession, settings: GeocodeSettings) -> str:
 
 def _looked_up(parsed: DataFrame, gazetteer: DataFrame, boxes: DataFrame | Box | None, limit: int | None) -> DataFrame:
     """Look up each list's targets and clamp all its places. Rows that stand for no place pass through."""
-    entries = stage_table(parsed.select("*", lookup_text("address")), "list-entries")
-    flagged = geocoding.with_target(entries, ["file_id"], "position", limit)
-    found = geocoding.geocode(flagged, geocoding.address_book(gazetteer), F.col("target"))
-    return materialize(geocoding.clamp(geocoding.with_raw_point(found), boxes))
+    read_entries = partial(stage_table, parsed.select("*", lookup_text("address")), "list-entries")
+    build_book = partial(stage_table, geocoding.address_book(gazetteer), "address-book")
+    entries, book = run_together(parsed.sparkSession, [read_entries, build_book])
+    found = geocoding.geocode(geocoding.with_target(entries, ["file_id"], "position", limit), book, F.col("target"))
+    return stage_table(geocoding.clamp(geocoding.with_raw_point(found), boxes), "clamped-places")

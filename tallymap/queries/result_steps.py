@@ -166,7 +166,7 @@ def sorted_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place key's ids within its municipality."""
-    directory = results.place_directory(_spellings(spark, data_dir), _municipalities(spark, data_dir))
+    directory = results.directory_of_lines(_votes(spark, data_dir), _municipalities(spark, data_dir))
     return directory.select(*PLACE, "location_id")
 
 

@@ -50,8 +50,7 @@ def ballot_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def place_directory(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Number each municipality's polling places and publish them as lists ready for geocoding."""
-    lines, municipalities = read_tables(spark, data_dir, "votes", "municipalities")
-    directory = results.place_directory(results.first_spellings(lines), municipalities)
+    directory = results.directory_of_lines(*read_tables(spark, data_dir, "votes", "municipalities"))
     with Versions(spark, output or scratch_folder(spark, "place-lists")).new() as folder:
         products.write_place_lists(directory, folder, products.place_record())
     return directory
@@ -60,7 +59,7 @@ def place_directory(spark: SparkSession, data_dir: str, output: str | None = Non
 def location_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each polling place's id on the map of the first vote and on the map of the runoff."""
     municipalities, *votes = read_tables(spark, data_dir, "municipalities", "votes", "runoff_votes")
-    return results.crosswalk(*(results.place_directory(results.first_spellings(it), municipalities) for it in votes))
+    return results.crosswalk(*(results.directory_of_lines(it, municipalities) for it in votes))
 
 
 def export_candidate_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tallymap.operators.components import with_component
 from tallymap.operators.identities import resolve_sites
-from tallymap.operators.ranking import exact_median, top_per_group, with_position
+from tallymap.operators.joins import hot_keys
+from tallymap.operators.ranking import exact_median, top_per_group, with_position, with_position_by_size
 from tests.support import assert_rows, line, rows_of, table
 
 
@@ -34,6 +35,15 @@ def test_positions_equal_a_window_over_the_whole_group(skewed, group):
     assert rows_of(numbered, "id", "position", "size") == rows_of(expected)
 
 
+@pytest.mark.parametrize(("min_rows", "n_hot"), [(1000, 0), (300, 1), (2, 4)])
+def test_positions_do_not_depend_on_which_groups_are_hot(skewed, min_rows, n_hot):
+    hot = hot_keys(skewed.groupBy("group").count(), ["group"], "count", min_rows)
+    numbered = with_position_by_size(skewed, ["group"], ["value", "id"], "position", hot)
+    expected = with_position(skewed, ["group"], ["value", "id"])
+    assert len(hot) == n_hot and numbered.dtypes == expected.dtypes
+    assert_rows(rows_of(numbered), rows_of(expected))
+
+
 def test_a_limit_too_large_for_sparks_own_pushdown_gives_the_same_top_rows(skewed, configure):
     pushed_down = rows_of(top_per_group(skewed, ["group"], ["value", "id"], 20))
     configure({"spark.sql.optimizer.windowGroupLimitThreshold": "10"})
