@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit this library, and concurrent actions on it."""
 
+import socket
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -22,8 +23,14 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-# A local session's one JVM runs all the tasks, so throughput matters more than short pauses.
-LOCAL_DEFAULTS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+LOCAL_DEFAULTS = {
+    # The one JVM runs all the tasks, so throughput matters more than short pauses or a small start.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m",
+    # Every sort and aggregate of every task clears one page first, which in a large heap would be 64 MB.
+    "spark.buffer.pageSize": "4m",
+    # Over TCP, every Python task takes some 50 ms longer, however little it does.
+    "spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower(),
+}
 # For every expression, PySpark asks the JVM for one of these and then for its method: a third of building a plan.
 _HELPER_CLASSES = ("org.apache.spark.sql.functions", "functions", "PythonUtils", "PythonSQLUtils")
 
