@@ -26,8 +26,6 @@ DEFAULTS = {
 LOCAL_DEFAULTS = {
     # The one JVM runs all the tasks, so throughput matters more than short pauses or a small start.
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:MetaspaceSize=512m",
-    # Every sort and aggregate of every task clears one page first, which in a large heap would be 64 MB.
-    "spark.buffer.pageSize": "4m",
     # Over TCP, every Python task takes some 50 ms longer, however little it does.
     "spark.python.unix.domain.socket.enabled": str(hasattr(socket, "AF_UNIX")).lower(),
 }
