@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallymap.functions.ballots import vote_sum
 from tallymap.operators.corrections import apply_corrections, unaddressed
 from tallymap.operators.joins import join_by_key
+from tallymap.operators.key_filter import KeyFilter, join_few, key_hash
 from tallymap.operators.lines import all_present
 from tallymap.operators.ranking import with_position
 from tallymap.plans.deliveries import as_stored, newest_sections, offered_lines, set_aside
@@ -34,7 +35,8 @@ def run(lines: DataFrame, deliveries: DataFrame, feed: DataFrame, root: str) ->
     """Publish the final count and return its totals. Nothing is published unless they match the written lines."""
     scan = scan_deliveries(deliveries, TALLY_LAYOUT).stored()
     delivered = stage_table(newest_sections(offered_lines(scan)), "delivered-lines")
-    unreplaced = join_by_key(as_stored(lines), delivered.select(*SECTION).distinct(), SECTION, "anti")
+    touched, settled = _split_touched(as_stored(lines), delivered, feed)
+    unreplaced = join_by_key(touched, delivered.select(*SECTION).distinct(), SECTION, "anti")
     merged = stage_table(_with_repeat(unreplaced.unionByName(delivered)), "merged-lines")
     distinct = merged.where(~F.col("repeat"))
     final = apply_corrections(distinct, feed)
@@ -49,8 +51,8 @@ def run(lines: DataFrame, deliveries: DataFrame, feed: DataFrame, root: str) ->
     with Versions(lines.sparkSession, root).new() as folder:
         written = write_tables(
             folder,
-            lines=_renumbered(final, lines.agg(F.max("line_no")).first()[0] or 0),
-            totals=_totals(lines, merged, distinct, final),
+            lines=_renumbered(_stacked(final, settled), lines.agg(F.max("line_no")).first()[0] or 0),
+            totals=_totals(settled, touched, merged, distinct, final),
             quarantine=_stacked(set_aside(scan), repeats, changes),
         )
         check_totals(written["lines"], written["totals"])
@@ -69,6 +71,15 @@ def check_totals(lines: DataFrame, totals: DataFrame) -> None:
         raise UnbalancedCountError(f"the written table differs from the totals by {off.asDict()}")
 
 
+def _split_touched(lines: DataFrame, delivered: DataFrame, feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored lines that a delivery, a repeat or a change may concern, and the rest, which no stage alters."""
+    copies = lines.where(all_present(*TALLY_KEY)).groupBy(key_hash(TALLY_KEY)).count()
+    hashes = copies.where(F.col("count") > 1).drop("count").union(feed.select(key_hash(TALLY_KEY)))
+    replaced, others = KeyFilter.of(delivered.select(*SECTION).distinct(), SECTION).split(lines, SECTION)
+    disputed, settled = KeyFilter(stage_table(hashes, "disputed-keys")).split(others, TALLY_KEY)
+    return stage_table(replaced.unionByName(disputed), "touched-lines"), settled
+
+
 def _with_repeat(lines: DataFrame) -> DataFrame:
     """Flag all but the first line of each complete tally key."""
     firsts = (
@@ -78,7 +89,7 @@ def _with_repeat(lines: DataFrame) -> DataFrame:
         .where(F.col("lines") > 1)
     )
     repeat = F.coalesce(F.col("line_no") > F.col("first"), F.lit(False))
-    return join_by_key(lines, firsts, TALLY_KEY, "left").select(*lines.columns, repeat.alias("repeat"))
+    return join_few(lines, stage_table(firsts, "repeats"), TALLY_KEY).select(*lines.columns, repeat.alias("repeat"))
 
 
 def _renumbered(final: DataFrame, last_stored: int) -> DataFrame:
@@ -97,15 +108,18 @@ def _renumbered(final: DataFrame, last_stored: int) -> DataFrame:
     return traced.where(is_stored).unionByName(added)
 
 
-def _totals(*stages: DataFrame) -> DataFrame:
-    lines = _stacked(*(it.select(*_OPTION, "qt_votos", F.lit(n).alias("stage")) for n, it in enumerate(stages)))
-    stored, merged, distinct, final = (vote_sum(F.col("stage") == number) for number in range(len(stages)))
+def _totals(settled: DataFrame, *stages: DataFrame) -> DataFrame:
+    """The ``settled`` lines count in each of the ``stages``."""
+    staged = (it.select(*_OPTION, "qt_votos", F.lit(n).alias("stage")) for n, it in enumerate(stages))
+    lines = _stacked(settled.select(*_OPTION, "qt_votos"), *staged)
+    in_stage = [F.isnull("stage") | (F.col("stage") == number) for number in range(len(stages))]
+    stored, merged, distinct, final = map(vote_sum, in_stage)
     return lines.groupBy(*_OPTION).agg(
         stored.alias("stored_votes"),
         (merged - stored).alias("delivery_delta"),
         (distinct - merged).alias("repeat_delta"),
         (final - distinct).alias("correction_delta"),
-        F.count_if(F.col("stage") == len(stages) - 1).alias("final_lines"),
+        F.count_if(in_stage[-1]).alias("final_lines"),
         final.alias("final_votes"),
     )
 
