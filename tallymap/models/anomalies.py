@@ -6,15 +6,16 @@ or none. It never takes part in its own expectation. A high rank is a reason to
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallymap.operators.joins import join_by_key
+from tallymap.operators.layout import TASK, Layout, join_dealt
 from tallymap.operators.lines import all_present
 from tallymap.operators.ranking import with_position
 from tallymap.operators.sections import electorates, section_places
 from tallymap.schemas import PLACE, SECTION, TALLY_KEY, ZONE
-from tallymap.storage.scratch import materialize
+from tallymap.storage.scratch import stage_table
 
 # In an expectation, the rest of the zone counts as much as this many sections of the place.
 ZONE_WEIGHT = 0.25
@@ -32,12 +33,14 @@ def rank_sections(lines: DataFrame, rolls: DataFrame) -> DataFrame:
     of any office, differ from what the peers suggest. They are null without an electorate or without
     peers. ``score`` combines the two.
     """
-    measures = materialize(_measures(lines, rolls))
-    compared = materialize(_with_expectation(measures))
+    layout = Layout.of(lines)
+    measures = stage_table(_measures(lines, rolls, layout), "measures")
+    compared = stage_table(_strongest(_with_expectation(measures, layout)), "compared")
     # Residuals are wider than sampling noise alone, and wider still without peers at the place.
     alike = ["measure", "ds_cargo", "has_place_peers"]
     usual = F.percentile_approx(F.abs("residual"), 0.5) * _MEDIAN_TO_DEVIATION
-    deviations = compared.groupBy(*alike).agg(F.greatest(usual, F.lit(1.0)).alias("deviation"))
+    residuals = compared.select(*alike, F.explode_outer("residuals").alias("residual"))
+    deviations = residuals.groupBy(*alike).agg(F.greatest(usual, F.lit(1.0)).alias("deviation"))
     finding = F.struct(
         (F.col("residual") / F.col("deviation")).alias("z"), "ds_cargo", "nr_votavel", "observed", "expected"
     )
@@ -63,17 +66,17 @@ def rank_sections(lines: DataFrame, rolls: DataFrame) -> DataFrame:
     return with_position(sections, [], [F.desc("score"), *SECTION])
 
 
-def _measures(lines: DataFrame, rolls: DataFrame) -> DataFrame:
-    """Each section's turnout and option shares, as an ``observed`` fraction of some ``base``."""
-    office_ballots = F.sum("part").over(Window.partitionBy(*SECTION, "ds_cargo"))
+def _measures(lines: DataFrame, rolls: DataFrame, layout: Layout) -> DataFrame:
+    """Each section's ``TASK``, and its turnout and option shares as a ``part`` of some ``base``."""
+    office_ballots = F.sum("part").over(Window.partitionBy(*SECTION, TASK, "ds_cargo"))
+    scoring = lines.where((F.col("qt_votos") > 0) & all_present(*TALLY_KEY))
+    parts = scoring.select(*TALLY_KEY, F.col("qt_votos").alias("part"), "line_no")
+    # A line that was sent again is a delivery problem, so only its last copy counts.
+    last_copy = F.max_by("part", "line_no").alias("part"), F.max("line_no").alias("line_no")
     counts = (
-        # A line that was sent again is a delivery problem, so only its last copy counts.
-        lines.where((F.col("qt_votos") > 0) & all_present(*TALLY_KEY))
-        .groupBy(*TALLY_KEY)
-        .agg(F.max_by("qt_votos", "line_no").alias("part"))
-        .repartition(*SECTION)
+        layout.aggregate(parts, SECTION, ["ds_cargo", "nr_votavel"], *last_copy)
         .withColumns({"measure": F.lit(_SHARE), "base": office_ballots})
-        .groupBy(*SECTION)
+        .groupBy(*SECTION, TASK)
         .agg(F.max("base").alias("ballots"), F.collect_list(F.struct(*_MEASURE, "part", "base")).alias("shares"))
     )
     turnout = F.struct(
@@ -83,17 +86,21 @@ def _measures(lines: DataFrame, rolls: DataFrame) -> DataFrame:
         F.col("electorate").alias("base"),
     )
     return (
-        counts.join(section_places(lines).drop("ballots"), SECTION, "left")
-        .join(electorates(rolls), SECTION, "left")
-        .select(*SECTION, "place_key", "ballots", F.inline(F.concat("shares", F.array(turnout))))
+        join_dealt(counts, layout.deal(section_places(lines).drop("ballots"), SECTION), SECTION, "left")
+        .transform(join_dealt, layout.deal(electorates(rolls), SECTION), SECTION, "left")
+        .select(TASK, *SECTION, "place_key", "ballots", F.inline(F.concat("shares", F.array(turnout))))
         .where(F.col("base") > 0)
-        .withColumn("observed", F.col("part") / F.col("base"))
     )
 
 
-def _with_expectation(measures: DataFrame) -> DataFrame:
-    """Add the peers' ``expected`` fraction, and the ``residual`` in binomial standard errors."""
-    at_places = _peer_sums(measures.where(all_present("place_key")), PLACE, "place")
+def _observed() -> Column:
+    return F.col("part") / F.col("base")
+
+
+def _with_expectation(measures: DataFrame, layout: Layout) -> DataFrame:
+    """Add the ``observed`` and the peers' ``expected`` fraction, and the ``residual`` in binomial standard errors."""
+    dealt = layout.send(measures)
+    at_places = _peer_sums(dealt.where(all_present("place_key")), PLACE, "place", layout)
     observed, place_peers = F.col("observed"), F.zeroifnull(F.col("place_sections") - 1)
     zone_mean = F.try_divide(F.col("zone_sum") - observed, F.col("zone_sections") - 1)
     place_sum = F.zeroifnull(F.col("place_sum") - observed)
@@ -103,8 +110,8 @@ def _with_expectation(measures: DataFrame) -> DataFrame:
     )
     chance = F.least(F.greatest("expected", F.lit(0.02)), F.lit(0.98))
     return (
-        join_by_key(measures, at_places, [*PLACE, *_MEASURE], "left")
-        .transform(join_by_key, _peer_sums(measures, ZONE, "zone"), [*ZONE, *_MEASURE])
+        join_dealt(dealt.withColumn("observed", _observed()), at_places, [*PLACE, *_MEASURE], "left")
+        .transform(join_dealt, _peer_sums(measures, ZONE, "zone", layout), [*ZONE, *_MEASURE])
         .withColumns({"expected": expected, "has_place_peers": place_peers > 0})
         .withColumn(
             "residual", (observed - F.col("expected")) / F.sqrt(chance * (1 - chance) / F.col("base"))
@@ -112,16 +119,28 @@ def _with_expectation(measures: DataFrame) -> DataFrame:
     )
 
 
-def _peer_sums(measures: DataFrame, area: Sequence[str], name: str) -> DataFrame:
+def _strongest(compared: DataFrame) -> DataFrame:
+    """For a section's turnout and each of its offices, the row with the greatest residual, and all ``residuals``."""
+    office = [*SECTION, "place_key", "ballots", "measure", "ds_cargo", "has_place_peers"]
+    strongest = F.max(F.struct("residual", "nr_votavel", "observed", "expected"))
+    return (
+        compared.groupBy(*office, TASK)
+        .agg(strongest.alias("strongest"), F.collect_list("residual").alias("residuals"))
+        .select(*office, "strongest.*", "residuals")
+    )
+
+
+def _peer_sums(measures: DataFrame, area: Sequence[str], name: str, layout: Layout) -> DataFrame:
     """Per area and measure, the sum of the fractions and the number of sections it is over.
 
     A section without votes for an option still counts: its shares of an office add up to 1, so
     the shares of all that office's options add up to the number of sections.
+
+    An area may span many tasks. Only their sums meet, and each of them gets the totals back.
     """
-    all_options = F.round(F.sum("sum").over(Window.partitionBy(*area, "measure", "ds_cargo")))
-    sections = F.when(F.col("measure") == _SHARE, all_options).otherwise(F.col("rows"))
-    return (
-        measures.groupBy(*area, *_MEASURE)
-        .agg(F.sum("observed").alias("sum"), F.count("*").alias("rows"))
-        .select(*area, *_MEASURE, F.col("sum").alias(f"{name}_sum"), sections.alias(f"{name}_sections"))
-    )
+    own = measures.groupBy(*area, *_MEASURE, TASK).agg(F.sum(_observed()).alias("sum"), F.count("*").alias("rows"))
+    office, option = (Window.partitionBy(*area, TASK, *key) for key in (_MEASURE[:-1], _MEASURE))
+    sections = F.round(F.sum(F.when(F.col("measure") == _SHARE, F.col("sum")).otherwise(F.col("rows"))).over(office))
+    totals = {f"{name}_sum": F.sum("sum").over(option), f"{name}_sections": sections}
+    met = layout.deal(own.withColumnRenamed(TASK, "sender"), area).withColumns(totals)
+    return layout.send(met.select(F.col("sender").alias(TASK), *area, *_MEASURE, *totals))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tallymap.queries import ingestion
+from tallymap.queries import ingestion, models
 from tests.support import line, municipality, write_tables
 from tests.test_final_count import DELIVERY, change
 
@@ -79,6 +79,7 @@ def shuffled(spark, towns, configure, monkeypatch):
     "query",
     [
         ingestion.final_count_job,
+        models.flag_anomalous_sections,
     ],
 )
 def test_all_shuffles_together_cost_less_than_one_place_name_per_line(shuffled, query):
