@@ -3,7 +3,8 @@
 1. Tasks write drafts, under names that are private to their attempt, and describe them in rows.
 2. Spark commits those rows as a table, taking them from one successful attempt of each task. The drafts of an
    attempt that failed, was killed or came second are in no table, so nothing ever looks at them.
-3. Where several tasks wrote stretches of one file, their drafts are concatenated into one more.
+3. Where several tasks wrote stretches of one file, their drafts are concatenated into one more. Long stretches
+   wait for that compressed, so that a large file does not need twice its size in storage.
 4. ``promote`` renames the listed drafts to their paths.
 
 A rename uses its draft up. Repeating it does nothing, so a late attempt cannot undo a later publication.
@@ -14,7 +15,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -45,6 +46,11 @@ DESCRIPTION = {
 
 _DRAFT = f"draft string, {ddl(DESCRIPTION)}"
 
+# Ends the name of a stretch whose parts are compressed. Its description is that of the stored bytes.
+_PACKED = "-packed"
+_MIN_PACKED_BYTES = 1 << 20
+_LENGTH_BYTES = 8
+
 
 class Frame(NamedTuple):
     """The text before, between and after a file's entries."""
@@ -160,6 +166,14 @@ def _write_text(entries: DataFrame, writer: "_Writer", last_byte: bytes, folder:
     text_writer.options(maxRecordsPerFile=0, encoding="ISO-8859-1").text(folder, "none", last_byte.decode("latin-1"))
 
 
+def _pack(data: bytes) -> bytes:
+    return len(data).to_bytes(_LENGTH_BYTES) + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes) -> bytes:
+    return pa.decompress(packed[_LENGTH_BYTES:], int.from_bytes(packed[:_LENGTH_BYTES]), "zstd", asbytes=True)
+
+
 class _Run(NamedTuple):
     """Some consecutive entries, and their bytes."""
 
@@ -199,17 +213,17 @@ class _Writer:
     def write_stretches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         attempt = f"{self.place}/{uuid.uuid4().hex}"
         stretches = enumerate(self._stretches(batches))
-        drafts = ((*head, *self._write(f"{attempt}/{number}", runs)) for number, (head, runs) in stretches)
+        drafts = ((*head, *self._write_stretch(f"{attempt}/{number}", runs)) for number, (head, runs) in stretches)
         return as_batches(drafts, self.described)
 
     def finish(self, path: str, stretches: list[dict], publish: bool) -> tuple:
         """A row lists all stretches of its file, so an input that ends early cannot cut a file short."""
-        if len(stretches) == 1:
+        if len(stretches) == 1 and not stretches[0]["draft"].endswith(_PACKED):
             draft, entries, size, sha256, parts = (stretches[0][name] for name in ("draft", *DESCRIPTION))
         else:
             filled = sorted((stretch for stretch in stretches if stretch["entries"]), key=itemgetter("serial"))
             runs = (run for stretch in filled for run in self._read_runs(stretch))
-            draft, entries, size, sha256, parts = self._write(f"{self.place}/{uuid.uuid4().hex}", runs)
+            draft, entries, size, sha256, parts = self._write(f"{self.place}/{uuid.uuid4().hex}", self._parts(runs))
         if publish and not _place(self.files, draft, path, sha256)[0]:
             raise OSError(f"lost the draft of {path}")
         return draft, entries, size, sha256, parts
@@ -236,9 +250,17 @@ class _Writer:
                     held = []
                 held.append(rest)
 
-    def _write(self, draft: str, runs: Iterable[_Run]) -> tuple:
+    def _write_stretch(self, draft: str, runs: Iterable[_Run]) -> tuple:
+        rest = self._parts(runs)
+        first = next(rest)
+        parts = chain([first], rest)
+        if len(first.data) < _MIN_PACKED_BYTES:
+            return self._write(draft, parts)
+        return self._write(draft + _PACKED, (_Run(entries, _pack(data)) for entries, data in parts))
+
+    def _write(self, draft: str, parts: Iterable[_Run]) -> tuple:
         meter = _Meter()
-        self.files.write(draft, map(meter.add, self._parts(runs)))
+        self.files.write(draft, map(meter.add, parts))
         return draft, *meter.description()
 
     def _parts(self, runs: Iterable[_Run]) -> Iterator[_Run]:
@@ -260,6 +282,8 @@ class _Writer:
             _, data = self.files.read(stretch["draft"], part["start"], part["size"])
             if hashlib.sha256(data).hexdigest() != part["sha256"]:
                 raise OSError(f"the draft {stretch['draft']} has changed since it was written")
+            if stretch["draft"].endswith(_PACKED):
+                data = _unpack(data)
             before = 0 if part["start"] else opening
             after = closing if part is stretch["parts"][-1] else separator
             yield _Run(part["entries"], data[before : len(data) - after])
