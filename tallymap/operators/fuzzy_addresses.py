@@ -26,7 +26,7 @@ from tallymap.operators.joins import crowded_buckets, join_buckets, join_by_key
 from tallymap.operators.lines import all_present
 from tallymap.operators.ranking import top_per_group
 from tallymap.session import shuffle_partitions
-from tallymap.storage.scratch import materialize
+from tallymap.storage.scratch import materialize, stage_table
 
 DEFAULT_MAX_EDITS = 3
 DEFAULT_CROWD = 256
@@ -73,7 +73,7 @@ def fuzzy_matches(
 
 def _search_pieces(questions: DataFrame, hits: DataFrame, max_edits: int, crowd: int) -> DataFrame:
     filed, answers = _filed(hits, max_edits), []
-    crowded = materialize(crowded_buckets(filed, _BUCKET, crowd))
+    crowded = stage_table(crowded_buckets(filed, _BUCKET, crowd), "crowds")
     if crowded.isEmpty():
         return _best(join_buckets(_asked(questions, max_edits), filed, _BUCKET, crowded), max_edits)
     if max_edits > 1:
@@ -86,7 +86,9 @@ def _search_pieces(questions: DataFrame, hits: DataFrame, max_edits: int, crowd:
         questions = questions.join(answers[0], _QUESTION, "anti")
     asked = _asked(questions, max_edits)
     uncrowded = join_buckets(join_by_key(asked, crowded, _BUCKET, "anti"), filed, _BUCKET, crowded)
-    cuts = materialize(_telling_cuts(join_by_key(filed, crowded, _BUCKET, "semi"), max_edits + 2))
+    asked, filed = (join_by_key(rows, crowded, _BUCKET, "semi") for rows in (asked, filed))
+    # Spark sizes the signatures by the few texts that they come from, and could gather them all for a broadcast.
+    cuts = materialize(_telling_cuts(filed, max_edits + 2)).hint("merge")
     asking, members = (join_by_key(rows, cuts, _BUCKET).drop("signature").distinct() for rows in (asked, filed))
     in_crowds = _meeting(_asked(asking, max_edits), _filed(materialize(members), max_edits), crowd)
     return reduce(DataFrame.unionByName, [*answers, _best(uncrowded.unionByName(in_crowds), max_edits)])
