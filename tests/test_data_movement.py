@@ -84,3 +84,7 @@ def shuffled(spark, towns, configure, monkeypatch):
 )
 def test_all_shuffles_together_cost_less_than_one_place_name_per_line(shuffled, query):
     assert shuffled(query, "shuffleBytesWritten") < LINES * NAME_BYTES
+
+
+def test_corrections_leave_the_other_lines_unshuffled(shuffled):
+    assert shuffled(ingestion.apply_vote_corrections, "shuffleRecordsWritten") < LINES / 10
