@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tallymap.functions.ballots import is_valid, vote_sum
 from tallymap.operators.corrections import apply_corrections, unaddressed
-from tallymap.operators.joins import join_by_key
+from tallymap.operators.key_filter import KeyFilter, split_by_keys
+from tallymap.operators.layout import TASK, Layout, join_dealt
 from tallymap.operators.lines import all_present, at_known_places
 from tallymap.schemas import CANDIDATE, PLACE, TALLY_KEY
 from tallymap.storage.batch_table import BatchTable
-from tallymap.storage.scratch import materialize
+from tallymap.storage.scratch import stage_table
 from tallymap.storage.versions import publish
 
 RESULT_KEY = [*CANDIDATE, "place_key"]
@@ -25,12 +26,7 @@ def publish_corrected_lines(lines: DataFrame, feed: DataFrame, root: str) -> Dat
 
 def place_results(lines: DataFrame) -> DataFrame:
     """Each candidate id's ``votes`` at each place, and the ``total`` valid votes of those ids."""
-    return (
-        at_known_places(lines.where(all_present("sq_candidato")))
-        .groupBy(*RESULT_KEY)
-        .agg(vote_sum().alias("votes"), vote_sum(is_valid()).alias("valid"))
-        .select(*RESULT_KEY, "votes", F.sum("valid").over(Window.partitionBy(*PLACE)).alias("total"))
-    )
+    return _dealt_results(at_known_places(lines), Layout.of(lines)).drop(TASK)
 
 
 class StoredResults:
@@ -51,10 +47,14 @@ class StoredResults:
         """
         if not self._table.exists():
             self._table.write(place_results(lines))
-        reached = materialize(_places_reached(lines, feed))
-        corrected = at_known_places(apply_corrections(lines, feed))
-        new = place_results(corrected.join(reached, PLACE, "semi").drop("place_key"))
-        changes = materialize(_differences(self.read().join(reached, PLACE, "semi"), new))
+        layout = Layout.of(lines.select("cd_municipio").union(feed.select("cd_municipio")))
+        reached = stage_table(_places_reached(lines, feed), "reached-places")
+        wanted, places = KeyFilter.of(reached, PLACE), layout.deal(reached, PLACE)
+        stored, _ = wanted.split(self.read(), PLACE)
+        corrected, _ = wanted.split(at_known_places(apply_corrections(lines, feed)), PLACE)
+        old = join_dealt(layout.deal(stored, PLACE), places, PLACE)
+        new = join_dealt(_dealt_results(corrected, layout), places, PLACE)
+        changes = stage_table(_differences(old, new), "changed-results")
         self._table.write(
             changes.select(
                 *RESULT_KEY, F.col("new_votes").alias("votes"), F.col("new_total").alias("total")
@@ -63,10 +63,18 @@ class StoredResults:
         return changes
 
 
+def _dealt_results(lines: DataFrame, layout: Layout) -> DataFrame:
+    """The ``place_results`` of lines at known places, dealt by place."""
+    counts = {"votes": F.col("qt_votos"), "valid": F.when(is_valid(), F.col("qt_votos"))}
+    named = lines.where(all_present("sq_candidato")).withColumns(counts).select(*PLACE, "sq_candidato", *counts)
+    sums = layout.aggregate(named, PLACE, ["sq_candidato"], *(vote_sum(votes=name).alias(name) for name in counts))
+    return sums.select(*RESULT_KEY, TASK, "votes", F.sum("valid").over(Window.partitionBy(*PLACE, TASK)).alias("total"))
+
+
 def _places_reached(lines: DataFrame, feed: DataFrame) -> DataFrame:
     """The places that lose a line, and those named by any change, even an overruled one."""
     addressed = feed.where(all_present(*TALLY_KEY))
-    replaced = join_by_key(lines, addressed.select(*TALLY_KEY).distinct(), TALLY_KEY, "semi")
+    replaced, _ = split_by_keys(lines, addressed, TALLY_KEY)
     losing, gaining = (at_known_places(rows).select(*PLACE) for rows in (replaced, addressed))
     return losing.unionByName(gaining).distinct()
 
@@ -83,7 +91,7 @@ def _differences(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(differs, "updated")
     )
     return (
-        old.join(new, RESULT_KEY, "full")
+        old.join(new, [*RESULT_KEY, TASK], "full")
         .withColumn("change", change)
         .where(all_present("change"))
         .select(*RESULT_KEY, "change", "old_votes", "old_total", "new_votes", "new_total")

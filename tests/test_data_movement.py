@@ -80,6 +80,7 @@ def shuffled(spark, towns, configure, monkeypatch):
     [
         ingestion.final_count_job,
         models.flag_anomalous_sections,
+        ingestion.refresh_corrected_results,
     ],
 )
 def test_all_shuffles_together_cost_less_than_one_place_name_per_line(shuffled, query):
