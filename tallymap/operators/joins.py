@@ -1,6 +1,6 @@
 """Joins for keys that may be null or hot, and for sides whose size has to be measured."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,14 +35,16 @@ def hot_keys(counts: DataFrame, key: Sequence[str], rows: str, min_rows: int = H
     return [row.hash for row in heavy.orderBy(F.desc(rows)).take(2 * shuffle_partitions(counts.sparkSession))]
 
 
-def join_salted(rows: DataFrame, other: DataFrame, key: Sequence[str], hot: list[int], spread_by: str) -> DataFrame:
-    """``join_by_key``, with the rows of the ``hot_keys`` dealt over all partitions by ``spread_by``."""
+def join_salted(
+    rows: DataFrame, other: DataFrame, key: Sequence[str], hot: list[int], spread_by: str, join: Callable = join_by_key
+) -> DataFrame:
+    """An inner ``join``, with the rows of the ``hot_keys`` dealt over all partitions by ``spread_by``."""
     if not hot:
-        return join_by_key(rows, other, key)
+        return join(rows, other, key)
     salts = F.when(F.xxhash64(*key).isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_by_key(dealt, copies, [*key, "_salt"]).drop("_salt")
+    return join(dealt, copies, [*key, "_salt"]).drop("_salt")
 
 
 def crowded_buckets(entries: DataFrame, bucket: Sequence[str], shard_rows: int) -> DataFrame:

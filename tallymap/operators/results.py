@@ -10,6 +10,7 @@ from tallymap.functions.addresses import published_address
 from tallymap.functions.ballots import KEY_JOINT, is_valid, place_key, published_share, vote_sum
 from tallymap.operators.joins import HOT_KEY_ROWS, hot_keys, join_salted
 from tallymap.operators.labels import OPTION, with_labels
+from tallymap.operators.layout import TASK, Layout
 from tallymap.operators.lines import all_present, at_known_places, for_offices, valid_lines
 from tallymap.operators.ranking import with_position_by_size
 from tallymap.schemas import CANDIDATE, PLACE, PLACE_TEXTS
@@ -48,33 +49,43 @@ def valid_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def tally(lines: DataFrame, carry: Sequence[str], order: Column | str = "line_no") -> DataFrame:
+def tally(
+    lines: DataFrame, carry: Sequence[str], order: Column | str = "line_no", layout: Layout | None = None
+) -> DataFrame:
     """Sum the ``votes`` per municipality, place and candidate id, nulls grouping together.
 
     The columns in ``carry`` come from the group's first line in ``order``. That matters because
     blank and spoiled votes share one id, as do all party lists. ``total_votes_location`` is the
     place's valid vote over all given lines; null without a valid line or without a place. Carrying
     ``name_length`` lets ``with_place_texts`` recover the first line's name and address.
+
+    With the ``layout`` of the lines they are shuffled once, to tasks of a bounded size. Without it nothing is
+    measured beforehand, but each input task holds the groups of all its lines, and those are shuffled twice.
     """
-    # Grouping by the carried values first needs only numeric buffers, so the bulk of the lines
-    # is hash-aggregated before the shuffle; picking a first line directly would sort them all.
-    variants = (
+    variant = list(dict.fromkeys(["sq_candidato", "nr_votavel", *(name for name in carry if name not in PLACE)]))
+    position = F.col(order) if isinstance(order, str) else order
+    counts = (
         lines.where(all_present("cd_municipio"))
         .select("*", place_key(), _name_length())
-        .groupBy(*dict.fromkeys([*PLACE, "sq_candidato", "nr_votavel", *carry]))
-        .agg(vote_sum().alias("votes"), F.min(order).alias("first_line"))
+        .select(*PLACE, *variant, F.col("qt_votos").alias("votes"), position.alias("first_line"))
     )
+    # Grouping by the carried values first needs only numeric buffers, so the bulk of the lines
+    # is hash-aggregated; picking a first line directly would sort them all.
+    figures = vote_sum(votes="votes").alias("votes"), F.min("first_line").alias("first_line")
+    if layout:
+        place, variants = [*PLACE, TASK], layout.aggregate(counts, PLACE, variant, *figures)
+    else:
+        place, variants = PLACE, counts.groupBy(*PLACE, *variant).agg(*figures).repartition(*PLACE)
     # From here on a place has about one row per ballot option, however many lines it had.
     groups = (
-        variants.repartition(*PLACE)
-        .groupBy(*PLACE, "sq_candidato")
+        variants.groupBy(*place, "sq_candidato")
         .agg(
             F.sum("votes").alias("votes"),
             F.sum(F.when(is_valid(), F.col("votes"))).alias("valid_votes"),
             F.min_by(F.struct(*carry), "first_line").alias("first"),
         )
     )
-    place_total = F.sum("valid_votes").over(Window.partitionBy(*PLACE))
+    place_total = F.sum("valid_votes").over(Window.partitionBy(*place))
     return groups.select(
         *CANDIDATE,
         "place_key",
@@ -163,9 +174,10 @@ def crosswalk(earlier: DataFrame, later: DataFrame) -> DataFrame:
     )
 
 
-def with_location_id(rows: DataFrame, directory: DataFrame) -> DataFrame:
+def with_location_id(rows: DataFrame, directory: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Add the place's id: null without a place, and one row per id if a key has several."""
-    return rows.join(directory.select(*PLACE, "location_id"), PLACE, "left")
+    ids = directory.select(*PLACE, "location_id")
+    return layout.join(rows, ids, PLACE, "left") if layout else rows.join(ids, PLACE, "left")
 
 
 def compute_results(
@@ -177,27 +189,29 @@ def compute_results(
     order: Column | str = "line_no",
     hot_option_rows: int = HOT_KEY_ROWS,
 ) -> Results:
-    """The labelled results of every municipality in ``lines``, which are read once.
+    """The labelled results of every municipality in ``lines``, which are measured and then read once.
 
     Shares refer to the pooled valid votes of all selected offices. Places are numbered and ballot
-    options labelled in small tables of their own. Spark broadcasts those if their stored size allows;
-    otherwise the tallies are shuffled once for each, hot options being salted by place.
+    options labelled in small tables of their own. The tallies are shuffled once for each, a municipality's
+    rows staying together unless it is hot. Hot options are salted by place.
     """
     carry = ["nr_votavel", "nm_votavel", "name_length"]
-    tallies = stage_table(tally(for_offices(lines, offices), carry, order), "tallies")
+    lines = for_offices(lines, offices)
+    layout = Layout.of(lines, hot_option_rows)
+    tallies = stage_table(tally(lines, carry, order, layout), "tallies")
 
-    def number_places() -> tuple[DataFrame, list[int]]:
-        large = hot_municipalities(tallies, hot_option_rows)
-        return place_directory(tallies, municipalities, large), large
+    def number_places() -> DataFrame:
+        return place_directory(tallies, municipalities, layout.hot)
 
     def label_options() -> DataFrame:
         return stage_table(with_labels(tallies.groupBy(*OPTION).count(), registry), "options")
 
-    (directory, large), options = run_together(lines.sparkSession, [number_places, label_options])
+    directory, options = run_together(lines.sparkSession, [number_places, label_options])
     # An option has no more rows than its municipality.
-    hot = hot_keys(options, OPTION, "count", hot_option_rows) if large else []
-    located = with_location_id(with_proportion(tallies, precision), directory)
-    return Results(directory, join_salted(located, options, OPTION, hot, "location_id").select(*RESULT_COLUMNS))
+    hot = hot_keys(options, OPTION, "count", hot_option_rows) if layout.hot else []
+    located = with_location_id(tallies, directory, layout)
+    labelled = join_salted(located, options, OPTION, hot, "location_id", layout.join)
+    return Results(directory, with_proportion(labelled, precision).select(*RESULT_COLUMNS))
 
 
 def summarize_candidates(results: DataFrame) -> DataFrame:

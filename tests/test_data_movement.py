@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tallymap.queries import ingestion, models
+from tallymap.queries import ingestion, models, results
 from tests.support import line, municipality, write_tables
 from tests.test_final_count import DELIVERY, change
 
@@ -81,6 +81,7 @@ def shuffled(spark, towns, configure, monkeypatch):
         ingestion.final_count_job,
         models.flag_anomalous_sections,
         ingestion.refresh_corrected_results,
+        results.candidate_place_results,
     ],
 )
 def test_all_shuffles_together_cost_less_than_one_place_name_per_line(shuffled, query):
