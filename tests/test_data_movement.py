@@ -88,5 +88,9 @@ def test_all_shuffles_together_cost_less_than_one_place_name_per_line(shuffled,
     assert shuffled(query, "shuffleBytesWritten") < LINES * NAME_BYTES
 
 
+def test_each_release_of_a_site_costs_less_than_one_place_name_per_line(shuffled):
+    assert shuffled(results.deploy_site_job, "shuffleBytesWritten") < 2 * LINES * NAME_BYTES
+
+
 def test_corrections_leave_the_other_lines_unshuffled(shuffled):
     assert shuffled(ingestion.apply_vote_corrections, "shuffleRecordsWritten") < LINES / 10
