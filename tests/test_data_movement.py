@@ -82,6 +82,7 @@ def shuffled(spark, towns, configure, monkeypatch):
         models.flag_anomalous_sections,
         ingestion.refresh_corrected_results,
         results.candidate_place_results,
+        results.results_map_job,
     ],
 )
 def test_all_shuffles_together_cost_less_than_one_place_name_per_line(shuffled, query):
