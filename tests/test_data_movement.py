@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tallymap.queries import ingestion, models, results
+from tallymap.queries import ingestion, models, result_steps, results
 from tests.support import line, municipality, write_tables
 from tests.test_final_count import DELIVERY, change
 
@@ -83,6 +83,7 @@ def shuffled(spark, towns, configure, monkeypatch):
         ingestion.refresh_corrected_results,
         results.candidate_place_results,
         results.results_map_job,
+        result_steps.record_texts,
     ],
 )
 def test_all_shuffles_together_cost_less_than_one_place_name_per_line(shuffled, query):
