@@ -84,6 +84,7 @@ def shuffled(spark, towns, configure, monkeypatch):
         results.candidate_place_results,
         results.results_map_job,
         result_steps.record_texts,
+        results.national_results_job,
     ],
 )
 def test_all_shuffles_together_cost_less_than_one_place_name_per_line(shuffled, query):
