@@ -29,7 +29,7 @@ class TallyStore:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self._table = BatchTable(spark, root, SECTION)
+        self._table = BatchTable(spark, root, SECTION, sparse=True)
 
     def initialize(self, lines: DataFrame) -> None:
         """Start from ``lines``, which may be empty. Does nothing if the store already exists."""

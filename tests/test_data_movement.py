@@ -97,3 +97,7 @@ def test_each_release_of_a_site_costs_less_than_one_place_name_per_line(shuffled
 
 def test_corrections_leave_the_other_lines_unshuffled(shuffled):
     assert shuffled(ingestion.apply_vote_corrections, "shuffleRecordsWritten") < LINES / 10
+
+
+def test_deliveries_leave_the_other_sections_unshuffled(shuffled):
+    assert shuffled(ingestion.load_vote_deliveries, "shuffleRecordsWritten") < LINES / 10
