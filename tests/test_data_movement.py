@@ -86,6 +86,7 @@ def shuffled(spark, towns, configure, monkeypatch):
         result_steps.record_texts,
         results.national_results_job,
         results.export_candidate_records,
+        result_steps.written_records,
     ],
 )
 def test_all_shuffles_together_cost_less_than_one_place_name_per_line(shuffled, query):
