@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallymap.functions import ballots
 from tallymap.functions.addresses import published_address
 from tallymap.operators import labels, lines, results
+from tallymap.operators.layout import Layout
 from tallymap.operators.ranking import with_position
 from tallymap.queries import results as published
 from tallymap.schemas import CANDIDATE, PLACE
@@ -86,12 +87,12 @@ def valid_votes_by_place(spark: SparkSession, data_dir: str) -> DataFrame:
 def tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes per candidate id and place, with the details of the first line."""
     carry = ["nr_votavel", "nm_votavel", "ds_cargo", "name_length"]
-    return results.with_place_texts(results.tally(_votes(spark, data_dir), carry)).drop("total_votes_location")
+    return results.with_place_texts(_tally(spark, data_dir, carry)).drop("total_votes_location")
 
 
 def tallies_with_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Votes per candidate id and place, beside the place's valid votes."""
-    return results.tally(_votes(spark, data_dir), ["nr_votavel"])
+    return _tally(spark, data_dir, ["nr_votavel"])
 
 
 def vote_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +221,11 @@ def _published_by(query: Callable, spark: SparkSession, data_dir: str) -> str:
     return Versions(spark, root).current()
 
 
+def _tally(spark: SparkSession, data_dir: str, carry: list[str]) -> DataFrame:
+    votes = _votes(spark, data_dir)
+    return results.tally(votes, carry, layout=Layout.of(votes))
+
+
 def _spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.first_spellings(_votes(spark, data_dir))
 

@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from tallymap.models.anomalies import rank_sections
 from tallymap.operators.layout import Layout
+from tallymap.queries import result_steps
 from tallymap.schemas import SECTION
 from tallymap.sources.tables import read_tables
-from tests.support import assert_rows, line, rows_of, table
+from tests.support import assert_rows, line, rows_of, table, write_tables
 from tests.test_data_movement import total
 
 
@@ -23,3 +24,10 @@ def test_sections_get_the_same_scores_when_their_peers_span_tasks(spark, odd_dat
     together = rows_of(rank_sections(*inputs), *columns)
     monkeypatch.setattr(Layout, "of", partial(Layout.of, hot_rows=1))
     assert_rows(rows_of(rank_sections(*inputs), *columns), together)
+
+
+def test_more_lines_are_tallied_by_more_tasks_instead_of_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallymap.operators.layout.TASK_ROWS", 100)
+    data = write_tables(tmp_path, votes=[line("10", 1, cd_municipio=str(number)) for number in range(3000)])
+    sizes = [size for _, size in result_steps.tallies(spark, data).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 200
