@@ -88,6 +88,7 @@ def shuffled(spark, towns, configure, monkeypatch):
         results.export_candidate_records,
         result_steps.written_records,
         result_steps.record_rows,
+        result_steps.sorted_summary,
     ],
 )
 def test_all_shuffles_together_cost_less_than_one_place_name_per_line(shuffled, query):
