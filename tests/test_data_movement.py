@@ -90,6 +90,7 @@ def shuffled(spark, towns, configure, monkeypatch):
         result_steps.record_rows,
         result_steps.sorted_summary,
         results.candidate_summary,
+        result_steps.written_summaries,
     ],
 )
 def test_all_shuffles_together_cost_less_than_one_place_name_per_line(shuffled, query):
