@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallymap import cli
+from tallymap.functions.json_text import flat_records
 from tallymap.plans import import_site
 from tallymap.sinks import paths
+from tallymap.sources import listing
 from tallymap.storage.versions import read_published
 from tests.support import assert_rows, line, municipality, rows_of, write_tables
 
@@ -96,3 +98,30 @@ def test_a_deployed_site_comes_back_and_its_lost_lists_and_summaries_are_named(s
         ("data_3/processed/votes_%6310.json", "unknown_place"),
         ("data_3/processed/voting_locations.json", "unreadable"),
     ]
+
+
+def test_tasks_list_a_tree_and_pass_over_hidden_names(spark, tmp_path, monkeypatch):
+    shown = {"a b/%41+é.json": "[]", "a b/deep/empty": "", "top.csv": "x"}
+    for name, content in (shown | {"_journal/entry": "x", "a b/.top.crc": "x", "top._COPYING_": "x"}).items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    monkeypatch.delattr(listing, "list_files")
+    found = listing.open_tree(spark, str(tmp_path)).files
+    assert_rows(rows_of(found, "path", "file_size"), [(name, len(content)) for name, content in shown.items()])
+    assert len(set(rows_of(found, "file_id"))) == len(shown)
+
+
+def test_only_one_whole_array_of_fitting_records_is_parsed_in_one_pass(spark):
+    flat = {' [{"n":1},\n{"other":{"n":2}}]\n': [(1,), (None,)], "[ ]": []}
+    odd = ['[{"n":1}', '[{"n":1},]', '[{"n":"x"},{"n":2}]', '[7,{"n":2}]', '[],"value":[]', '{"n":1}', "", None]
+    texts = spark.createDataFrame([(text,) for text in [*flat, *odd]], "text string")
+    found = texts.withColumn("records", flat_records(F.col("text"), "n bigint"))
+    assert_rows(rows_of(found), [*flat.items(), *((text, None) for text in odd)])
+
+
+def test_an_odd_record_spoils_no_other_of_its_file(spark, tmp_path):
+    (folder := tmp_path / "site/data_1/processed").mkdir(parents=True)
+    (folder / "votes_1.json").write_text('[{"votes":"x"},7,{"votes":2,"note":[1]}]')
+    (folder / "votes_2.json").write_text('[null,{"votes":3}]')
+    found = import_site.run(spark, import_site.SiteImportSettings(f"{tmp_path}/site", f"{tmp_path}/out"))
+    assert rows_of(found["candidates"], "sq_candidato", "records", "votes") == [("1", 3, 2), ("2", 2, 3)]
