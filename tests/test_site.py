@@ -202,3 +202,18 @@ def test_the_command_publishes_every_product_at_its_own_path(spark, tmp_path):
     assert found["data_%C3%A9%2F2/processed/votes_%4E%6F%6E%65.json"][0]["location_id"] is None
     assert found["data_001/processed/voting_locations_geocoded.json"]["1"]["lat"] == -10
     assert found["maps/001.json"]["1"]["lat"] == -22 and found["maps/%C3%A9%2F2.json"] == {}
+
+
+def test_tasks_copy_files_without_turning_them_into_rows(spark, tmp_path, releases, monkeypatch):
+    monkeypatch.delattr(drafts.Drafts, "write")
+    deploy(spark, tmp_path, releases[0]).verify()
+    assert sorted(contents(tmp_path).values()) == [[1], [1], [2], [2], [3], [3]]
+
+
+def test_a_damaged_release_is_not_published(spark, tmp_path):
+    release = prepare(spark, [("1", "1", "10"), ("1", "2", "20")])
+    # The damage is made up for the test.
+    Folder(spark, release["records"]).direct.write("1/2.json", [b"[\n21\n]\n"])
+    with pytest.raises(Exception, match="damaged document .*/1/2.json: wrong_digest"):
+        deploy(spark, tmp_path, release)
+    assert not contents(tmp_path)
