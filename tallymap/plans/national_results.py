@@ -69,7 +69,7 @@ def result_steps(spark: SparkSession, settings: NationalSettings) -> list[dict[s
 
     def write_results(_: Edition, folder: str) -> None:
         results = compute_results(
-            lines, registry, municipalities, settings.offices, settings.precision
+            lines, registry, municipalities, settings.offices, settings.precision, ballot_names=False
         )
         write_tables(folder, directory=results.directory, rows=results.rows)
 
