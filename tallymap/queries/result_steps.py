@@ -179,7 +179,7 @@ def tallies_with_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results cut down to the fields of the published records."""
-    return published.compute_all(spark, data_dir).rows.select(*CANDIDATE, *products.RECORD_FIELDS)
+    return published.compute_all(spark, data_dir, ballot_names=False).rows.select(*CANDIDATE, *products.RECORD_FIELDS)
 
 
 def record_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 
 from tallymap.operators import labels
 from tallymap.operators import results as operators
-from tallymap.queries import results
+from tallymap.queries import result_steps, results
 from tests.support import assert_rows, line, municipality, rows_of, table, write_tables
 from tests.test_data_movement import total
 
@@ -49,6 +49,7 @@ class Tallied(Exception):
     "query",
     [
         results.results_map_job,
+        result_steps.record_texts,
     ],
 )
 def test_lines_of_labelled_parties_are_tallied_without_their_names(spark, long_names, monkeypatch, query):
