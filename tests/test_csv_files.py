@@ -1,5 +1,6 @@
 """The damaged files here are made up for the tests."""
 
+import cProfile
 import csv
 import gzip
 import io
@@ -21,7 +22,7 @@ from tallymap.sources.csv_files import (
     scan_files,
     scan_paths,
 )
-from tallymap.sources.csv_records import find_records
+from tallymap.sources.csv_records import _Dialect, find_records
 from tallymap.sources.listing import open_files
 from tallymap.sources.tables import read_table, table_path
 from tallymap.storage.versions import read_published
@@ -306,3 +307,14 @@ def test_deliveries_agree_with_pythons_csv_module(spark, data_dir):
     parsed = scan_deliveries(read_table(spark, data_dir, "vote_files"), TALLY_LAYOUT)
     assert expected
     assert_rows(rows_of(parsed.accepted()), expected)
+
+
+def test_a_block_is_measured_and_cut_without_a_call_per_line():
+    dialect, block = _Dialect(";", "utf-8", 1, False), b'a;"b,\n""c"""\r\n' * 20_000 + b'd;"open\n'
+    dialect.cut(block)
+    with cProfile.Profile() as profile:
+        (_, middle, _), (records,) = dialect.summarize(block), dialect.cut(block)
+    assert sum(entry.callcount for entry in profile.getstats()) < 5_000
+    assert middle["effects"][True] == {"lead_size": 8, "lead_lines": 1, "records": 20_000, "ends_inside": True}
+    wanted = [(line, 'a;"b,\n""c"""', False) for line in range(0, 40_000, 2)] + [(40_000, 'd;"open', True)]
+    assert [tuple(record.values()) for record in records.to_pylist()] == wanted
