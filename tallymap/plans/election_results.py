@@ -105,7 +105,7 @@ def _write_products(
     # One number rather than a struct, so that the first line is found by hash aggregation.
     file_order = F.col("file_id").cast("decimal(19,0)") * 10**15 + F.col("line_no")
     directory, rows = compute_results(
-        lines, registry, municipality, settings.offices, settings.precision, file_order
+        lines, registry, municipality, settings.offices, settings.precision, file_order, ballot_names=False
     )
 
     def write_places() -> None:

@@ -25,6 +25,7 @@ from tallymap.sources.csv_files import (
 from tallymap.sources.csv_records import _Dialect, find_records
 from tallymap.sources.listing import open_files
 from tallymap.sources.tables import read_table, table_path
+from tallymap.storage.ranges import DirectReader, StagedReader
 from tallymap.storage.versions import read_published
 from tests.support import assert_rows, rows_of, table
 
@@ -318,3 +319,14 @@ def test_a_block_is_measured_and_cut_without_a_call_per_line():
     assert middle["effects"][True] == {"lead_size": 8, "lead_lines": 1, "records": 20_000, "ends_inside": True}
     wanted = [(line, 'a;"b,\n""c"""', False) for line in range(0, 40_000, 2)] + [(40_000, 'd;"open', True)]
     assert [tuple(record.values()) for record in records.to_pylist()] == wanted
+
+
+@pytest.mark.parametrize(("limit", "reader"), [(10_000, DirectReader), (100, StagedReader)])
+def test_gzip_files_are_staged_only_if_one_is_large(spark, tmp_path, monkeypatch, limit, reader):
+    monkeypatch.setattr("tallymap.sources.listing.MAX_UNZIPPED_BYTES", limit)
+    lines = "".join(f'"a\nb";{number}\n' for number in range(200)).encode()
+    (tmp_path / "a.csv.gz").write_bytes(gzip.compress(b"\xef\xbb\xbfCODE;COUNT\n") + gzip.compress(lines[:-1]))
+    source = replace(open_files(spark, str(tmp_path)), block_bytes=500)
+    assert isinstance(source.reader, reader) and rows_of(source.files, "file_size") == [(11 + len(lines),)]
+    found = rows_of(scan_files(source, LAYOUT).rows, "record_no", "code", "count")
+    assert_rows(found, [(number + 1, "a\nb", number) for number in range(200)])
