@@ -189,7 +189,7 @@ def record_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate summary, with each row's position in its municipality's file."""
-    summary = results.summarize_candidates(published.compute_all(spark, data_dir).rows)
+    summary = results.summarize_candidates(published.compute_all(spark, data_dir, ballot_names=False).rows)
     return with_position(summary, ["cd_municipio"], ["sq_candidato"])
 
 
