@@ -73,7 +73,7 @@ def export_candidate_records(spark: SparkSession, data_dir: str, output: str | N
 
 def candidate_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the CSV summaries behind the map's candidate picker, and read them back."""
-    summary = results.summarize_candidates(compute_all(spark, data_dir).rows)
+    summary = results.summarize_candidates(compute_all(spark, data_dir, ballot_names=False).rows)
     with Versions(spark, output or scratch_folder(spark, "summaries")).new() as folder:
         products.write_summaries(summary, folder)
     return products.read_summaries(spark, folder).drop("path")
