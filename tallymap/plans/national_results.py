@@ -71,7 +71,7 @@ def result_steps(spark: SparkSession, settings: NationalSettings) -> list[dict[s
         results = compute_results(
             lines, registry, municipalities, settings.offices, settings.precision, ballot_names=False
         )
-        write_tables(folder, directory=results.directory, rows=results.rows)
+        write_tables(folder, "zstd", directory=results.directory, rows=results.rows)
 
     return [
         {"results": write_results},

@@ -72,7 +72,9 @@ def write_entries(entries: DataFrame, folder: str, frame: Frame = Frame(), part_
     if files.exists(entries.sparkSession, f"{folder}/{_INDEX}"):
         raise FileExistsError(f"{folder} holds published documents already")
     with Drafts(Folder.make(entries.sparkSession, folder)) as drafts:
-        drafts.write(entries, frame, part_bytes, publish=True).drop("draft").write.parquet(f"{folder}/{_INDEX}")
+        index = drafts.write(entries, frame, part_bytes, publish=True).drop("draft")
+        # Hexadecimal digests are most of an index. Zstandard halves them, which Snappy cannot.
+        index.write.parquet(f"{folder}/{_INDEX}", compression="zstd")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

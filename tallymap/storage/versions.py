@@ -96,16 +96,16 @@ def attempt_label() -> str:
     return uuid.uuid4().hex[:8]
 
 
-def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, *partition_by: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet to a path that does not exist yet, and read them back."""
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_tables(folder: str, **tables: DataFrame) -> dict[str, DataFrame]:
+def write_tables(folder: str, compression: str | None = None, /, **tables: DataFrame) -> dict[str, DataFrame]:
     """``write_table`` for several tables at once, each under its name in ``folder``."""
     spark = next(iter(tables.values())).sparkSession
-    writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+    writes = (partial(write_table, rows, f"{folder}/{name}", compression=compression) for name, rows in tables.items())
     return dict(zip(tables, run_together(spark, writes)))
 
 
