@@ -217,7 +217,9 @@ def compute_results(
     directory, options = run_together(lines.sparkSession, [number_places, label_options])
     # An option has no more rows than its municipality.
     hot = hot_keys(options, OPTION, "count", hot_option_rows) if layout.hot else []
-    located = with_location_id(tallies, directory, layout)
+    # Unless the place key parts them, the texts of an option compress as one run in a shuffle.
+    place_first = tallies.select(*PLACE, *tallies.drop(*PLACE).columns)
+    located = with_location_id(place_first, directory, layout)
     labelled = join_salted(located, options, OPTION, hot, "location_id", layout.join)
     rows = with_proportion(labelled, precision).select(*RESULT_COLUMNS)
     return Results(directory, rows if ballot_names else rows.drop("nm_votavel"))

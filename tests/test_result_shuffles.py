@@ -2,8 +2,9 @@
 
 import pyarrow.parquet as pq
 
-from tallymap.queries import results
+from tallymap.queries import result_steps, results
 from tests.support import line, municipality, rows_of, write_tables
+from tests.test_data_movement import executed_nodes
 
 
 def test_the_national_job_stores_its_tables_and_indexes_compactly(spark, tmp_path):
@@ -12,3 +13,10 @@ def test_the_national_job_stores_its_tables_and_indexes_compactly(spark, tmp_pat
     stored = [(path.parent.name, pq.read_metadata(path)) for path in (tmp_path / "out").rglob("*.parquet")]
     codecs = {(name, it.row_group(0).column(0).compression) for name, it in stored if it.num_rows}
     assert codecs == {("directory", "ZSTD"), ("rows", "ZSTD"), ("documents", "ZSTD")}
+
+
+def test_the_texts_of_an_option_are_shuffled_side_by_side(spark, tmp_path):
+    rows = result_steps.record_rows(spark, write_tables(tmp_path, votes=[line("10", 3), line("22", 4)]))
+    shuffled = [list(node.schema().fieldNames()) for node in executed_nodes(rows) if node.nodeName() == "Exchange"]
+    options = [columns[columns.index("sq_candidato") :][:3] for columns in shuffled if "votes" in columns]
+    assert options == [["sq_candidato", "nr_votavel", "nm_votavel"]] * 2
