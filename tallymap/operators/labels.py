@@ -75,7 +75,8 @@ def without_unshown_names(lines: DataFrame, registry: DataFrame) -> DataFrame:
     )
     if labelled.count() > MAX_BROADCAST_MUNICIPALITIES:
         return lines
-    has_label = F.col("_labelled").contains(F.concat(F.lit(","), ballots.party_number(), F.lit(",")))
+    has_party = F.col("_labelled").contains(F.concat(F.lit(","), ballots.party_number(), F.lit(",")))
+    has_label = has_party | ballots.is_blank_or_spoiled()
     joined = lines.join(F.broadcast(labelled), "cd_municipio", "left")
     return joined.withColumn("nm_votavel", F.when(has_label, None).otherwise(F.col("nm_votavel"))).select(lines.columns)
 

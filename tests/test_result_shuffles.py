@@ -2,8 +2,9 @@
 
 import pyarrow.parquet as pq
 
+from tallymap.operators import labels
 from tallymap.queries import result_steps, results
-from tests.support import line, municipality, rows_of, write_tables
+from tests.support import line, municipality, rows_of, table, write_tables
 from tests.test_data_movement import executed_nodes
 
 
@@ -20,3 +21,12 @@ def test_the_texts_of_an_option_are_shuffled_side_by_side(spark, tmp_path):
     shuffled = [list(node.schema().fieldNames()) for node in executed_nodes(rows) if node.nodeName() == "Exchange"]
     options = [columns[columns.index("sq_candidato") :][:3] for columns in shuffled if "votes" in columns]
     assert options == [["sq_candidato", "nr_votavel", "nm_votavel"]] * 2
+
+
+def test_blank_and_spoiled_lines_are_labelled_without_their_names(spark):
+    numbers = ["95", "96", "95001", None]
+    lines, registry = table(spark, "votes", [line(it, 1) for it in numbers]), table(spark, "candidates")
+    cleared = labels.without_unshown_names(lines, registry)
+    assert rows_of(cleared.where("nm_votavel IS NULL"), "nr_votavel") == [("95",), ("96",)]
+    unnamed, named = (rows_of(labels.with_labels(it, registry).drop("nm_votavel")) for it in (cleared, lines))
+    assert unnamed == named
