Shuffle place names only once in district_results_job

Symptom: district_results_job shuffled 534 MB for 0.11 GB of input, 4.85 times what it read.
Evidence: Summing lines by place and ballot option scattered their names and addresses over all partitions (197 MB for 4.9 million rows), and the join with the places then shuffled and sorted those texts again (117 MB).
Fix: Join the lines to their places first, in one shuffle by place with a hash join, and sum by district afterwards; only places that a counting pass finds huge are still summed beforehand, so none of them ends up in one task.
Effect: at 1 GB of input CPU 1537 -> 1319 s, shuffle 8.01 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.09 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 705 -> 304 MB; at 6 GB of input CPU 5064 -> 4247 s, shuffle 51.05 -> 21.94 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 6.72 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 738 -> 372 MB; with hot keys, at 1 GB of input CPU 1447 -> 1300 s, shuffle 7.91 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.06 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 738 -> 304 MB.

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallymap.functions.ballots import percent
-from tallymap.operators.joins import join_by_key
+from tallymap.operators.joins import hot_keys, join_by_key
 from tallymap.operators.lines import all_present, valid_lines
 from tallymap.operators.located import listed_once
 from tallymap.operators.polygons import containing_polygons
@@ -60,15 +60,32 @@ def district_results(lines: DataFrame, assigned: DataFrame) -> DataFrame:
     """
     used = valid_lines(lines).where((F.col("qt_votos") > 0) & all_present("cd_municipio", "ds_cargo"))
     spelled = used.withColumnsRenamed(dict(zip(PLACE_TEXTS, ("name", "address"))))
-    by_spelling = spelled.groupBy(*SPELLING, *_OPTION).agg(F.sum("qt_votos").alias("votes"))
+    # Shuffled by place alone, a place's lines stay together, and the texts that they share compress as one run.
+    # Summing all of them by place and option first would take a shuffle more, and one that scatters those texts.
+    counts = _fold_hot_places(spelled.select("nr_votavel", "ds_cargo", *SPELLING, "qt_votos"))
     homes = listed_once(assigned.where(all_present(*SPELLING))).select(*SPELLING, "district")
-    votes = join_by_key(by_spelling, homes, SPELLING, "left").groupBy(*_DISTRICT, *_OPTION)
-    votes = stage_table(votes.agg(F.sum("votes").alias("votes")), "district-votes")
+    # A task holds only its share of the places, one row each, and the lines stream past unsorted.
+    votes = join_by_key(counts, homes.hint("shuffle_hash"), SPELLING, "left").groupBy(*_DISTRICT, *_OPTION)
+    votes = stage_table(votes.agg(F.sum("qt_votos").alias("votes")), "district-votes")
     totals = votes.groupBy(*_DISTRICT, "ds_cargo").agg(F.sum("votes").alias("total"))
     shared = join_by_key(votes, totals, [*_DISTRICT, "ds_cargo"])
     return shared.select(*votes.columns, percent("votes", "total").alias("share"))
 
 
+def _fold_hot_places(counts: DataFrame) -> DataFrame:
+    """Sum the lines of places that measure huge by option, so that no one task has to join them all.
+
+    They compress so well that adaptive execution, which goes by bytes, would overlook them.
+    """
+    place = F.xxhash64(*SPELLING)
+    hot = hot_keys(counts.groupBy(place.alias("place")).count(), ["place"], "count")
+    if not hot:
+        return counts
+    is_hot = F.xxhash64(place).isin(hot)
+    sums = counts.where(is_hot).groupBy(*SPELLING, *_OPTION).agg(F.sum("qt_votos").alias("qt_votos"))
+    return counts.where(~is_hot).unionByName(sums)
+
+
 def _write_layers(districts: DataFrame, results: DataFrame, folder: str) -> None:
     """A feature lists its district's ballot options, and keeps the layer's own properties as ``source``."""
     options = F.sort_array(F.collect_list(F.struct(*_OPTION, "votes", "share")))

@@ -5,10 +5,15 @@ from hashlib import shake_128
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
+from tallymap.operators.joins import HOT_KEY_ROWS
+from tallymap.plans.districts import district_results
 from tallymap.queries import ingestion, models, result_steps, results
-from tests.support import line, municipality, write_tables
+from tallymap.schemas import PLACE_TEXTS
+from tallymap.sources.tables import read_table
+from tests.support import line, municipality, rows_of, write_tables
 from tests.test_final_count import DELIVERY, change
 
 PLACES, OPTIONS, NAME_BYTES = 300, 48, 384
@@ -107,3 +112,27 @@ def test_corrections_leave_the_other_lines_unshuffled(shuffled):
 
 def test_deliveries_leave_the_other_sections_unshuffled(shuffled):
     assert shuffled(ingestion.load_vote_deliveries, "shuffleRecordsWritten") < LINES / 10
+
+
+def in_one_district(lines):
+    """The district results of ``lines``, with each of their places registered in district 1."""
+    spellings = lines.select("cd_municipio", *PLACE_TEXTS).distinct().collect()
+    columns = "location_id bigint, cd_municipio string, name string, address string, district int"
+    assigned = lines.sparkSession.createDataFrame([(number, *it, 1) for number, it in enumerate(spellings)], columns)
+    return district_results(lines, assigned)
+
+
+def test_lines_reach_their_district_in_one_shuffle(shuffled):
+    def query(spark, data):
+        return in_one_district(read_table(spark, data, "votes"))
+
+    assert shuffled(query, "shuffleRecordsWritten") < 1.5 * LINES
+
+
+def test_the_lines_of_a_hot_place_are_summed_before_they_find_their_district(spark, towns, shuffled):
+    lines = read_table(spark, towns, "votes")
+    copies = lines.where("line_no = 1").withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(HOT_KEY_ROWS))))
+    skewed = lines.unionByName(copies.drop("copy"))
+    sums = skewed.groupBy("cd_municipio", "nr_votavel").sum("qt_votos")
+    assert rows_of(in_one_district(skewed), "cd_municipio", "nr_votavel", "votes") == rows_of(sums)
+    assert shuffled(lambda *_: in_one_district(skewed), "shuffleRecordsWritten") < 1.5 * LINES

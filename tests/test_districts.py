@@ -8,9 +8,10 @@ import pytest
 
 from tallymap import cli
 from tallymap.operators.polygons import containing_polygons
+from tallymap.plans.districts import district_results
 from tallymap.sources.boundaries import BoundaryLayer, UnreadableLayerError, read_boundaries
 from tallymap.storage.versions import read_published
-from tests.support import assert_rows, line, place, rows_of, write_tables
+from tests.support import assert_rows, line, place, rows_of, table, write_tables
 
 
 def square(west: float, south: float, side: float) -> list[list[float]]:
@@ -100,6 +101,24 @@ def test_every_vote_counts_once_in_the_lowest_district_that_holds_its_place(spar
     assert [it["share"] for it in islands["properties"]["results"]] == [25, 75]
 
 
+def test_null_spellings_match_no_place_and_repeated_places_double_no_vote(spark):
+    homes = [(1, "001", "A", "RUA 1", 7)] * 2 + [(2, "001", "A", "RUA 1", 8), (3, "002", "B", "RUA 1", 9)]
+    homes += [(4, "001", None, "RUA 1", 5), (5, "001", "A", None, 5), (6, None, "A", "RUA 1", 5)]
+    columns = "location_id bigint, cd_municipio string, name string, address string, district int"
+    assigned = spark.createDataFrame(homes, columns)
+    matched = [line("10", 1, "A"), line("10", 1, "A"), line("20", 6, "A")]
+    unmatched = [line("10", 10, None), line("10", 20, "A", ds_local_votacao_endereco=None), line("10", 40, "B")]
+    unused = [line("30", None, "A"), line("30", -1, "A"), line(None, 3, "A"), line("30", 3, "A", cd_municipio=None)]
+    lines = table(spark, "votes", matched + unmatched + unused)
+
+    def results(lines, assigned) -> list[tuple]:
+        return rows_of(district_results(lines, assigned), "district", "nr_votavel", "votes", "share")
+
+    assert_rows(results(lines, assigned), [(7, "10", 2, 25.0), (7, "20", 6, 75.0), (None, "10", 70, 100.0)])
+    assert_rows(results(lines, assigned.limit(0)), [(None, "10", 72, 7200 / 78), (None, "20", 6, 600 / 78)])
+    assert results(lines.limit(0), assigned) == []
+
+
 def test_a_large_layer_is_numbered_in_file_order_and_a_broken_one_is_refused(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
     features = [feature("Polygon", [square(number, 0, 1)], cd_municipio=60011) for number in range(1, 81)]
